@@ -7,6 +7,8 @@ quantifiers are possessive: matching is linear and needs no stack, however long
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,23 @@ _LENIENT_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
 _RECORD = rf"{_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+"
 
 
+def text_field(limit: int | None = None) -> str:
+    """The pattern of a field with up to ``limit`` characters once it is unquoted."""
+    if limit is None:
+        return _STRICT_FIELD
+    return rf'(?:"(?:[^"]|""){{0,{limit}}}+"|[^",]{{0,{limit}}}+)'
+
+
+def value_field(form: str) -> str:
+    """The pattern of a field, quoted or not, that is empty or has the given ``form``."""
+    return rf'(?>(?:{form}|"(?:{form})?"|)(?=,|\z))'
+
+
+def has_fields(line: Column, fields: Iterable[str]) -> Column:
+    """Whether ``line`` consists of exactly these field patterns."""
+    return line.rlike(rf"\A{','.join(fields)}\z")
+
+
 def without_carriage_return(line: Column) -> Column:
     """``line`` less the one carriage return that CRLF files leave at its end."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -46,6 +46,6 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(F.to_date(end), F.to_date(start))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Exact clock seconds from ``start`` to ``end``, untouched by daylight saving."""
-    return (end - start).cast("decimal(18,6)")
+def hours_between(start: Column, end: Column) -> Column:
+    """Clock hours from ``start`` to ``end`` with their fraction, untouched by daylight saving."""
+    return (end - start).cast("decimal(18,6)").cast("double") / 3600

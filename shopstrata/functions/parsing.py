@@ -1,33 +1,63 @@
-"""Strict conversion of text to typed values. Text that does not qualify becomes null.
+"""How the exports write numbers and times.
 
-Spark's casts accept more than an export should contain (blanks, exponents, partial dates), so each
-cast sits behind a check of the written form.
+Spark's casts accept more than an export should contain: blanks, exponents, partial dates. The
+patterns here accept exactly the texts that are properly written and also fit their type, so a whole
+line can be judged by one match, without converting anything.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, TimestampNTZType
 
-# How the exports write integers, decimals and times.
-WRITTEN_FORMS = {
-    IntegerType: r"\A-?[0-9]++\z",
-    DecimalType: r"\A-?[0-9]++(?:\.[0-9]++)?\z",
-    TimestampNTZType: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
-}
+_DAY_OF_EVERY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)"
+    r"|(?:0[13578]|1[02])-31"
+)
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_DAY = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
+_TIME = rf"(?:(?!0000)\d{{4}}-(?:{_DAY_OF_EVERY_YEAR})|{_LEAP_DAY}) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
-def empty_as_null(text: Column) -> Column:
-    """Null for empty text, the text itself otherwise."""
-    return F.when(text != "", text)
+def written_form(data_type: DataType) -> str:
+    """A regular expression for the values of an int, decimal or zone-less timestamp type."""
+    if isinstance(data_type, IntegerType):
+        return rf"(?:{_digits_up_to(2**31 - 1)}|-{_digits_up_to(2**31)})"
+    if isinstance(data_type, DecimalType):
+        whole, places = data_type.precision - data_type.scale, data_type.scale
+        overflows_when_rounded = rf"0*+9{{{whole}}}\.9{{{places}}}[5-9]"
+        return rf"-?(?=\d)(?!{overflows_when_rounded})0*+\d{{0,{whole}}}+(?:\.\d++)?"
+    if isinstance(data_type, TimestampNTZType):
+        return _TIME
+    raise TypeError(f"no written form is defined for {data_type.simpleString()}")
+
+
+def _digits_up_to(limit: int) -> str:
+    """Numbers that are shorter than ``limit``, fall below it at some digit, or equal it."""
+    digits = str(limit)
+    smaller = [
+        rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return rf"(?=\d)0*+(?:\d{{0,{len(digits) - 1}}}+|{'|'.join(smaller)}|{digits})"
 
 
 def parse(text: Column, data_type: DataType) -> Column:
     """``text`` as ``data_type``; null if it is empty, badly written, impossible or too large."""
-    if isinstance(data_type, StringType):
-        return empty_as_null(text)
-    return F.when(text.rlike(WRITTEN_FORMS[type(data_type)]), text.try_cast(data_type))
+    return F.when(is_written_as(text, data_type), text.try_cast(data_type))
+
+
+def is_written_as(text: Column, data_type: DataType) -> Column:
+    """Whether ``text`` is a value of ``data_type``."""
+    return text.rlike(rf"\A{written_form(data_type)}\z")
+
+
+def empty_as_null(text: Column) -> Column:
+    """Null for empty text, the text itself otherwise."""
+    return F.when(text != "", text)
 
 
 def longer_than(text: Column, limit: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from shopstrata.functions.decimals import percent, quotient
-from shopstrata.functions.parsing import parse
+from shopstrata.functions.parsing import is_written_as, parse
 
 # Length of 'yyyy-MM-dd HH:mm:ss'; fractions and offsets after it are ignored.
 TIME_TEXT_LENGTH = 19
@@ -29,6 +29,11 @@ def review_time(text: Column) -> Column:
     return parse(time_text(text), TimestampNTZType())
 
 
+def is_bad_time(text: Column) -> Column:
+    """Whether something is written that :func:`review_time` cannot read."""
+    return (text != "") & ~is_written_as(time_text(text), TimestampNTZType())
+
+
 def is_dissatisfied(score: Column) -> Column:
     """Scores 1 and 2."""
     return score <= 2

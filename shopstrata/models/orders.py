@@ -57,6 +57,7 @@ def _experience() -> dict[str, Column]:
     return {
         "late": delay > 0,
         "days_late": _log(delay),
+        "days_early": _clamp(-delay, 0, 14),
         "days": _log(F.col("dias_entrega")),
         "items": _log(F.col("items")),
         "split": F.col("split"),
@@ -76,7 +77,8 @@ def predict_delivery_days(
     """``predicted_days`` for every order bought from ``cutoff`` on, from what is known at purchase.
 
     It learns from deliveries completed before the cut-off. Fitting the logarithm of the days aims at
-    their median, which minimises the absolute error. An order is as slow as its farthest seller.
+    their median, which minimises the absolute error. An order with several sellers is placed by the
+    one with the highest freight, which is usually the farthest.
     """
     label = F.when(views.has_delivery_time(), F.col("dias_entrega"))
     placed = views.purchases(orders).select(
@@ -87,27 +89,22 @@ def predict_delivery_days(
         (F.col("data_compra") >= midnight(cutoff)).alias("is_new"),
         (label.isNotNull() & (F.col("data_entrega") < midnight(cutoff))).alias("is_example"),
     )
-    placed = placed.where(F.col("is_new") | F.col("is_example")).distinct()
-    placed = lookup(placed, views.buyers(customers, "estado", "zip_prefix"), "customer_id", "left").drop("customer_id")
-
-    lines = views.distinct_items(items, "seller_id", "product_id", "freight_value")
-    lines = lookup(lines, products.select("product_id", "product_weight_g"), "product_id", "left")
-    lines = lookup(lines, sellers.select("seller_id", "seller_state", "seller_zip_code_prefix"), "seller_id", "left")
-    lines = located(lines, "seller_zip_code_prefix", centres, "seller")
-    lines = located(placed, "zip_prefix", centres, "customer").join(lines, "order_id", "left")
-    described = (
-        lines.withColumn("km", shipping_km())
-        .groupBy(*placed.columns)
-        .agg(
-            F.max("km").alias("km"),
-            F.max(F.struct("km", "seller_id"))["seller_id"].alias("seller_id"),
-            F.max(F.col("seller_state") != F.col("estado")).alias("crosses_state"),
-            (F.min("seller_id") != F.max("seller_id")).alias("split"),
-            F.max("product_weight_g").alias("weight"),
-            F.max("freight_value").alias("freight"),
-        )
+    placed = placed.where(F.col("is_new") | F.col("is_example"))
+    placed = lookup(placed, views.buyers(customers, "estado", "zip_prefix"), "customer_id", "left")
+    placed = views.distinct_orders(placed, "dias_entrega", "promised", "is_new", "estado", "zip_prefix")
+
+    lines = lookup(items, products.select("product_id", "product_weight_g"), "product_id", "left")
+    parcels = lines.groupBy("order_id").agg(
+        F.max(F.struct("freight_value", "seller_id"))["seller_id"].alias("seller_id"),
+        (F.min("seller_id") != F.max("seller_id")).alias("split"),
+        F.max("product_weight_g").alias("weight"),
+        F.max("freight_value").alias("freight"),
     )
-    described = materialize(described, "delivery-features")
+    origins = sellers.select("seller_id", "seller_state", "seller_zip_code_prefix")
+    routed = lookup(placed.join(parcels, "order_id", "left"), origins, "seller_id", "left")
+    routed = located(located(routed, "zip_prefix", centres, "customer"), "seller_zip_code_prefix", centres, "seller")
+    route = [shipping_km().alias("km"), (F.col("seller_state") != F.col("estado")).alias("crosses_state")]
+    described = materialize(routed.select(*placed.columns, *parcels.columns[1:], *route), "delivery-features")
 
     km, promised = F.col("km"), _log(F.col("promised"))
     features = {
@@ -120,7 +117,7 @@ def predict_delivery_days(
         "weight": _log(F.col("weight")),
         "freight": _log(F.col("freight")),
     }
-    model = fit_regression(described.where("is_example"), F.log("dias_entrega"), features, ["estado", "seller_id"])
+    model = fit_regression(described.where("NOT is_new"), F.log("dias_entrega"), features, ["estado", "seller_id"])
     days = F.exp(_clamp(F.col("margin"), 0, math.log(MAX_PREDICTED_DAYS)))
     return model.with_margin(described.where("is_new")).select("order_id", "dias_entrega", days.alias("predicted_days"))
 

@@ -1,10 +1,10 @@
 """Products that a customer has not bought yet and is likely to want.
 
-A product's score is the best of three estimates of the chance that the person buys it:
+A product's score is the best of three estimates of the chance that the person buys it next:
 
-* ``bought_together``: its share among the buyers of something that the person bought and liked,
+* ``bought_together``: how often it shares an order with something that the person bought and liked,
   if it is one of that product's closest partners;
-* ``same_category``: its popularity, raised because the person has bought from its category;
+* ``same_category``: its popularity, raised because the person's latest liked purchase was of its kind;
 * ``best_seller``: its popularity alone.
 
 Popularity counts only buyers who left no bad review. The two popularity lists are read as deep as
@@ -13,7 +13,7 @@ each person needs, so even someone who owns all best sellers gets a full set of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata import views
@@ -23,30 +23,32 @@ from shopstrata.operators.frames import union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.sequences import Scan, scan_in_chunks
 from shopstrata.operators.summaries import top_per_group
-from shopstrata.sources.scratch import materialize_measuring
+from shopstrata.sources.scratch import join_side, materialize_measuring
 from shopstrata.sources.tables import Tables
 
 PARTNERS_PER_PRODUCT = 10
 CATEGORY_BOOST = 2.0
-# Added to a product's buyers, so that a coincidence among a few of them does not look like a rule.
-PRIOR_BUYERS = 20
+# Added to a product's orders, so that a coincidence among a few of them does not look like a rule.
+PRIOR_ORDERS = 20
+# Someone who left a partner out of the order is much less likely to come back for it.
+PARTNER_DISCOUNT = 0.1
 
-_REASONS = ("bought_together", "same_category", "best_seller")
+_ALL_PRODUCTS = ""
 
 
 def purchased_products(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame
+    staged: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame
 ) -> DataFrame:
-    """One row per person and catalogue product they ordered, and whether they ever ``liked`` it.
+    """One row per order of a person and catalogue product in it, and whether the purchase was ``liked``.
 
-    A purchase is liked unless its order was lost or badly reviewed.
+    It was unless the order was lost or badly reviewed. ``shelf`` names the product's category list.
     """
-    placed = views.distinct_orders(orders, customers, "cliente_id", "status").dropna(subset="cliente_id")
+    placed = views.distinct_orders(staged.dropna(subset="cliente_id"), "cliente_id", "status", "data_compra")
     disliked = F.coalesce(views.is_lost() | is_dissatisfied(F.col("lowest_score")), F.lit(False))
     placed = placed.join(views.order_scores(reviews), "order_id", "left").withColumn("liked", ~disliked)
-    lines = lookup(items, placed.select("order_id", "cliente_id", "liked"), "order_id")
-    lines = lookup(lines, products.select("product_id", "product_category_name"), "product_id")
-    return lines.groupBy("cliente_id", "product_id", "product_category_name").agg(F.max("liked").alias("liked"))
+    shelves = products.select("product_id", F.concat(F.lit("/"), "product_category_name").alias("shelf"))
+    lines = lookup(items.select("order_id", "product_id").distinct(), shelves, "product_id")
+    return lookup(lines, placed.select("order_id", "cliente_id", "data_compra", "liked"), "order_id")
 
 
 def recommend_products(persons: DataFrame, purchased: DataFrame, limit: int = 5) -> DataFrame:
@@ -56,7 +58,8 @@ def recommend_products(persons: DataFrame, purchased: DataFrame, limit: int = 5)
     owned = purchased.select("cliente_id", "product_id", F.lit(None).alias("reason"), F.lit(0.0).alias("score"))
     offers = union_all([owned, _partner_offers(purchased), _popular_offers(persons, purchased, max(likes, 1), limit)])
 
-    scores = {reason: F.max(F.when(F.col("reason") == reason, F.col("score"))) for reason in _REASONS}
+    reasons = ("bought_together", "same_category", "best_seller")
+    scores = {reason: F.max(F.when(F.col("reason") == reason, F.col("score"))) for reason in reasons}
     best = F.greatest(*scores.values())
     candidates = offers.groupBy("cliente_id", "product_id").agg(
         best.alias("score"),
@@ -68,39 +71,45 @@ def recommend_products(persons: DataFrame, purchased: DataFrame, limit: int = 5)
 
 
 def _partner_offers(purchased: DataFrame) -> DataFrame:
-    liked = purchased.where("liked").select(F.col("cliente_id").alias("basket"), F.col("product_id").alias("item"))
-    rules = top_partners(liked, PARTNERS_PER_PRODUCT).where(F.col("shared") > 1)
-    rules = rules.select("item", "partner", ((F.col("shared") - 1) / (F.col("baskets") + PRIOR_BUYERS)).alias("score"))
-    offers = lookup(liked, rules, "item").select("basket", "partner", F.lit("bought_together"), "score")
-    return offers.toDF("cliente_id", "product_id", "reason", "score")
-
-
-def _shelves() -> Column:
-    """A generator of the popularity lists that a product is on: the overall one and its category's."""
-    return F.explode(F.array_compact(F.array(F.lit(""), F.concat(F.lit("/"), "product_category_name"))))
+    entries = purchased.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
+    score = PARTNER_DISCOUNT * (F.col("shared") - 1) / (F.col("baskets") + PRIOR_ORDERS)
+    rules = top_partners(entries, PARTNERS_PER_PRODUCT).where(F.col("shared") > 1).select("item", "partner", score)
+    offers = lookup(purchased.where("liked"), rules.toDF("product_id", "partner", "score"), "product_id")
+    return offers.selectExpr("cliente_id", "partner AS product_id", "'bought_together' AS reason", "score")
 
 
 def _popular_offers(persons: DataFrame, purchased: DataFrame, likes: int, limit: int) -> DataFrame:
-    popularity = purchased.groupBy("product_id", "product_category_name").agg(F.count_if("liked").alias("likes"))
-    listed = popularity.select(_shelves().alias("shelf"), "product_id", "likes")
-    listed = scan_in_chunks(listed, Scan(["shelf"], [F.desc("likes"), "product_id"], running={"place": F.lit(1)}))
-
-    # Among the first limit + n places of a list on which a person owns n, at least limit are new.
-    visits = purchased.select("cliente_id", _shelves().alias("shelf"), F.lit(1).alias("owned"))
-    visits = visits.unionByName(persons.select("cliente_id", F.lit("").alias("shelf"), F.lit(0).alias("owned")))
-    depths = visits.dropna().groupBy("cliente_id", "shelf").agg((F.sum("owned") + limit).alias("depth"))
-    places = depths.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
-    in_category = F.col("shelf") != ""
-    return places.join(listed, ["shelf", "place"]).select(
-        "cliente_id",
-        "product_id",
-        F.when(in_category, "same_category").otherwise("best_seller").alias("reason"),
-        (F.when(in_category, CATEGORY_BOOST).otherwise(1.0) * F.col("likes") / likes).alias("score"),
+    # Among the first limit + n places of a list, at least limit are new to someone with n purchases.
+    everyone = purchased.unionByName(persons.select("cliente_id").dropna(), allowMissingColumns=True)
+    visitors = everyone.groupBy("cliente_id").agg(
+        (F.count("product_id") + limit).alias("depth"),
+        F.max(F.when(F.col("liked"), F.struct("data_compra", "shelf")))["shelf"].alias("shelf"),
     )
+    visitors, deepest = materialize_measuring(visitors, "visitors", F.max("depth"))
+    listed = join_side(_popularity_lists(purchased, likes).where(F.col("place") <= (deepest or 0)), "shelves")
+    overall = listed.where(F.col("shelf") == _ALL_PRODUCTS)
+
+    # The overall list alone fills a person's places, so nothing below its last needed entry matters.
+    floors = overall.selectExpr("place AS depth", "score AS floor")
+    visits = visitors.join(floors, "depth", "left")
+    visits = visits.withColumn("shelf", F.explode(F.array(F.lit(_ALL_PRODUCTS), "shelf")))
+    offers = visits.withColumn("place", F.explode(F.sequence(F.lit(1), "depth"))).join(listed, ["shelf", "place"])
+    reason = F.when(F.col("shelf") == _ALL_PRODUCTS, "best_seller").otherwise("same_category").alias("reason")
+    return offers.where(F.col("score") >= F.zeroifnull("floor")).select("cliente_id", "product_id", reason, "score")
+
+
+def _popularity_lists(purchased: DataFrame, likes: int) -> DataFrame:
+    """Every sold product's ``place`` and ``score`` on the overall list and on that of its category."""
+    popularity = purchased.groupBy("product_id", "shelf").agg((F.count_if("liked") / likes).alias("share"))
+    listed = popularity.withColumn("shelf", F.explode(F.array_compact(F.array(F.lit(_ALL_PRODUCTS), "shelf"))))
+    boost = F.when(F.col("shelf") == _ALL_PRODUCTS, 1.0).otherwise(CATEGORY_BOOST)
+    scored = listed.select("shelf", "product_id", (boost * F.col("share")).alias("score"))
+    return scan_in_chunks(scored, Scan(["shelf"], [F.desc("score"), "product_id"], running={"place": F.lit(1)}))
 
 
 def run_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend five new products to every customer, to lift the low repeat rate."""
     tables = Tables(spark, data_dir)
-    purchased = purchased_products(tables.orders, tables.customers, tables.items, tables.products, tables.reviews)
+    staged = views.staged_orders(tables.orders, tables.customers, "cliente_id")
+    purchased = purchased_products(staged, tables.items, tables.products, tables.reviews)
     return recommend_products(views.buyers(tables.customers, "cliente_id"), purchased)

@@ -1,29 +1,39 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In every step each node merges into the neighbour that comes first in a fresh pseudo-random order.
-That removes a constant share of the nodes on any graph, so even a long chain takes a logarithmic
-number of steps, each over fewer edges than the last. No neighbourhood is ever gathered.
+In every step the edges are dealt into blocks of a bounded size, and each node merges into the node
+that comes first, in a fresh pseudo-random order, among all that some block connects it to. That
+removes a constant share of the nodes on any graph, so even a long chain takes a logarithmic number
+of steps, each over fewer edges than the last. A node's edges are never gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.sources.scratch import materialize, materialize_measuring
 
+BLOCK_EDGES = 250_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """``node`` and ``component`` for every node that ``links`` (``a``, ``b``) ties to another one.
 
     A component is named after one of its own nodes.
     """
-    edges, remaining = _store_edges(links)
     merges: list[DataFrame] = []
-    while remaining or not merges:
-        merge = materialize(_merge_targets(edges, seed=len(merges)), "merges")
-        merges.append(merge)
-        edges, remaining = _store_edges(_relabel(_relabel(edges, "a", merge), "b", merge))
+    while True:
+        edges, count = _store_edges(links)
+        blocks = max(math.ceil(count / block_edges), 1)
+        merges.append(materialize(_merge_targets(edges, blocks, seed=len(merges)), "merges"))
+        if blocks == 1:
+            break
+        links = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
     # Going from the last and smallest merge back to the first keeps every join small.
     labels = merges.pop()
@@ -40,12 +50,23 @@ def _store_edges(links: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measuring(edges, "edges", F.count("*"))
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+def _merge_targets(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
+    # A nested function travels with its tasks, so executors need not have this package installed.
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if block := list(batches):
+            ends, nodes = pd.factorize(pd.concat([batch[end] for end in ("a", "b") for batch in block]))
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            rank = pd.Series(pd.util.hash_array(nodes.astype(str).to_numpy(), hash_key=f"{seed:016d}").view("int64"))
+            first = rank.groupby(root).transform("idxmin").to_numpy()
+            yield pd.DataFrame({"node": nodes, "rank": rank.to_numpy()[first], "component": nodes[first]})
 
-    offers = edges.select(F.least(ranked("a"), ranked("b")).alias("first"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("first")["node"].alias("component"))
+    kind = edges.schema["a"].dataType.simpleString()
+    offers = edges.repartition(blocks, "a", "b").mapInPandas(connect, f"node {kind}, rank long, component {kind}")
+    return offers.groupBy("node").agg(F.min(F.struct("rank", "component"))["component"].alias("component"))
 
 
 def _relabel(edges: DataFrame, end: str, merge: DataFrame) -> DataFrame:

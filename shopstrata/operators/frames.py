@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import weight_of
@@ -49,6 +49,12 @@ def labelled_rows(label: str, cases: Mapping[str, Mapping[str, Column]]) -> Colu
     return F.inline(F.array(*rows))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str) -> DataFrame:
+    """A few rows with DDL ``columns``. Unlike ``createDataFrame``, this starts no Python workers."""
+    values = F.array(*[F.struct(*map(F.lit, row)) for row in rows]).cast(f"array<struct<{columns}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(values))
+
+
 def count_classes(rows: DataFrame, label: str, classes: Sequence[str]) -> DataFrame:
     """How many rows (``qtd``) have each of ``classes`` in column ``label``; 0 for one that never occurs."""
     found = rows.groupBy(label).agg(F.sum(weight_of(rows)).alias("qtd"))

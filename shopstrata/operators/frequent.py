@@ -39,13 +39,12 @@ def heavy_hitters(rows: DataFrame, key: str, value: str, share: float, tolerance
     return estimates.where(F.col("estimate") >= F.col("total") * (share - tolerance / 2))
 
 
-def frequent_sets(entries: DataFrame, min_count: int, min_share: Fraction) -> DataFrame:
+def frequent_sets(baskets: DataFrame, min_count: int, min_share: Fraction) -> DataFrame:
     """All sets of two or more items that lie in at least ``min_count`` and ``min_share`` of the baskets.
 
-    ``entries`` has a ``basket`` and an ``item`` from a vocabulary, such as categories, which bounds
-    a basket however many rows it has. Returns the sorted ``items`` and their ``support``.
+    Each basket is an array of distinct ``items`` from a vocabulary, such as categories. Returns the
+    sorted ``items`` and their ``support``.
     """
-    baskets = entries.groupBy("basket").agg(F.collect_set("item").alias("items"))
     # Baskets of one item count towards the share but need not be mined.
     baskets = baskets.select(F.when(F.size("items") > 1, F.col("items")).alias("items"))
     stored, (total, mined) = materialize_measuring(baskets, "baskets", F.array(F.count("*"), F.count("items")))

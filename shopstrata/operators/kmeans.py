@@ -28,12 +28,11 @@ def weighted_kmeans(points: DataFrame, starts: Sequence[tuple[float, float]], st
     that returns a row per centre. Once nothing moves, the remaining steps would repeat the last.
     """
     clusters = [Cluster(x, y) for x, y in starts]
-    weight = F.col("weight")
-    means = [F.sum(F.col(axis) * weight) / F.sum(weight) for axis in ("x", "y")]
+    measures = [F.expr(f"sum({axis} * weight) / sum(weight)") for axis in ("x", "y")] + [F.count("*"), F.sum("weight")]
     for _ in range(steps if clusters else 0):
-        assigned = points.groupBy(_nearest(clusters)).agg(*means, F.count("*"), F.sum(weight))
+        assigned = points.groupBy(_nearest(clusters)).agg(*measures)
         found = {number: Cluster(*values) for number, *values in assigned.collect()}
-        moved = [found.get(number, Cluster(old.x, old.y)) for number, old in enumerate(clusters, start=1)]
+        moved = [found.get(number, Cluster(old.x, old.y)) for number, old in enumerate(clusters)]
         settled = all((new.x, new.y) == (old.x, old.y) for new, old in zip(moved, clusters))
         clusters = moved
         if settled:
@@ -42,7 +41,7 @@ def weighted_kmeans(points: DataFrame, starts: Sequence[tuple[float, float]], st
 
 
 def _nearest(clusters: Sequence[Cluster]) -> Column:
-    """The number, from 1, of the nearest centre."""
-    offsets = [(F.col("x") - cluster.x, F.col("y") - cluster.y) for cluster in clusters]
-    distances = F.array(*[dx * dx + dy * dy for dx, dy in offsets])
-    return F.array_position(distances, F.array_min(distances)).alias("number")
+    """The index of the nearest centre. As one array the centres need no new generated code per step."""
+    centres = ", ".join(f"array({cluster.x!r}D, {cluster.y!r}D)" for cluster in clusters)
+    distance = "(x - c[0]) * (x - c[0]) + (y - c[1]) * (y - c[1])"
+    return F.expr(f"array_min(transform(array({centres}), (c, i) -> struct({distance}, i AS index))).index")

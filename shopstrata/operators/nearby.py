@@ -39,9 +39,11 @@ def sites_nearby(
     reach = km_to_chord(radius_km) ** 2
     unknown = {"weight": F.lit(0), "near": F.lit(None).cast("double"), "far": F.lit(None).cast("double")}
     walk = places.withColumns(unit_vector(F.col("lat"), F.col("lng"))).select(*kept, *_AXES)
-    walk = walk.withColumns({"open": _cell(F.lit(0)), **unknown})
+    # Few places grow into many rows, so their partitions must not be merged for being small.
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    walk = walk.repartition(partitions, key).withColumns({"open": _cell(0), **unknown})
     for parent_level, level in enumerate([*range(1, depth + 1), _SITE_LEVEL]):
-        children = tree.where(F.col("level") == level).withColumn("open", _cell(F.lit(parent_level), "low_"))
+        children = tree.where(F.col("level") == level).withColumn("open", _cell(parent_level, "low_"))
         walk = _descend(walk, children, key, reach)
 
     return walk.groupBy(*kept).agg(
@@ -50,13 +52,11 @@ def sites_nearby(
     )
 
 
-def _cell(level: Column, prefix: str = "") -> Column:
-    """The id of the cell of ``level`` around a point."""
-    cell = F.lit(0).cast("long")
-    for axis in _AXES:
-        finest = F.least(F.floor((F.col(prefix + axis) + 1) * 2 ** (_BITS - 1)), F.lit(2**_BITS - 1))
-        cell = F.shiftleft(cell, _BITS) + F.call_function("shiftright", finest, _BITS - level * _BITS_PER_LEVEL)
-    return cell
+def _cell(level: int | str, prefix: str = "") -> Column:
+    """The id of the cell around a point, at a fixed ``level`` or that in the named column."""
+    finest = [f"least(floor(({prefix}{axis} + 1) * {2 ** (_BITS - 1)}), {2**_BITS - 1})" for axis in _AXES]
+    coarse = [f"shiftright({index}, {_BITS} - {level} * {_BITS_PER_LEVEL})" for index in finest]
+    return F.expr(" + ".join(f"shiftleft({index}, {place * _BITS})" for place, index in enumerate(coarse)))
 
 
 def _tree(sites: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def _tree(sites: DataFrame) -> DataFrame:
     points = points.groupBy(*_AXES).agg(F.sum("weight").alias("weight"))
     levels = points.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_SITE_LEVEL))))
     is_site = F.col("level") == _SITE_LEVEL
-    node = [F.when(~is_site, _cell(F.col("level"))).alias("cell"), F.when(is_site, F.struct(*_AXES)).alias("site")]
+    node = [F.when(~is_site, _cell("level")).alias("cell"), F.when(is_site, F.struct(*_AXES)).alias("site")]
     nodes = levels.groupBy("level", *node).agg(
         F.count("*").alias("sites"),
         F.sum("weight").alias("cell_weight"),
@@ -77,17 +77,15 @@ def _tree(sites: DataFrame) -> DataFrame:
 
 def _descend(walk: DataFrame, children: DataFrame, key: str, reach: float) -> DataFrame:
     """Replace each open cell by its children; ``near`` and ``far`` bound their squared distances."""
-    near, far = F.lit(0.0), F.lit(0.0)
-    for axis in _AXES:
-        before, beyond = F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")
-        gap, extent = F.greatest(before, beyond, F.lit(0.0)), F.least(before, beyond)
-        near, far = near + gap * gap, far + extent * extent
+    gaps = [f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in _AXES]
+    extents = [f"greatest({axis} - low_{axis}, high_{axis} - {axis})" for axis in _AXES]
+    near, far = (F.expr(" + ".join(f"{side} * {side}" for side in sides)) for sides in (gaps, extents))
 
     opened = F.col("cell_weight").isNotNull()
     child = {"near": near, "far": far, "weight": F.col("cell_weight")}
     cells = walk.join(children, "open", "left")
     cells = cells.withColumns({name: F.when(opened, value).otherwise(F.col(name)) for name, value in child.items()})
-    cells = cells.withColumn("open", F.when(opened, _cell(F.col("level"), "low_"))).select(*walk.columns)
+    cells = cells.withColumn("open", F.when(opened, _cell("level", "low_"))).select(*walk.columns)
     cells = cells.withColumn("best", F.min("far").over(Window.partitionBy(key)))
 
     may_be_nearest = F.col("near") <= F.col("best")

@@ -1,8 +1,9 @@
-"""Exact medians and percentiles without gathering or sorting a group.
+"""Exact medians and percentiles of groups of any size.
 
-Spark's exact ``percentile`` holds all distinct values of a group in one task. Here a histogram
-finds the cell in which each wanted rank lies, crowded cells are subdivided until they are small,
-and only the values of those few cells are ever shuffled and ordered.
+Spark's exact ``percentile`` holds all distinct values of a group in one task. Here only groups of a
+bounded size are gathered and sorted. For a huge group a histogram finds the cell in which each
+wanted rank lies, crowded cells are subdivided until they are small, and only the values of those
+few cells are ever shuffled and ordered.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.operators.frames import any_of, join_null_safe
+from shopstrata.operators.skew import MAX_GROUP_ROWS, by_group_size
 from shopstrata.sources.scratch import materialize_measuring
 
-MAX_CELL_ROWS = 100_000
 _SUBDIVISIONS = 1024
 
 # Maps a group's number of values to the position, from 1, of the wanted one.
@@ -37,17 +38,48 @@ MIDDLE_RANKS: dict[str, Rank] = {
 def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],
-    value: str,
+    columns: Sequence[str],
     ranks: Mapping[str, Rank],
     grain: float,
-    max_cell_rows: int = MAX_CELL_ROWS,
+    max_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """One row per group with values: ``keys``, ``count``, ``mean`` and the value at each of ``ranks``.
+    """One row per group, in which each of ``columns`` is a struct of ``count``, ``mean`` and ``ranks``.
 
-    Null values are ignored and a null key is a group. ``grain``, the width of the first histogram's
-    cells, affects speed only.
+    The columns share a numeric type. Null values are ignored, a column without values gives null,
+    and a null key is a group. ``grain``, the width of the first histogram's cells, affects speed only.
     """
-    values = rows.select(*keys, F.col(value).alias("_value")).where(F.col("_value").isNotNull())
+    return by_group_size(
+        rows,
+        keys,
+        ordinary=lambda groups: _by_sorting(groups, keys, columns, ranks),
+        huge=lambda groups: _by_narrowing(groups, keys, columns, ranks, grain, max_rows),
+        max_rows=max_rows,
+    )
+
+
+def _by_sorting(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+    def statistics(column: str) -> Column:
+        count, ordered = F.count(column), F.sort_array(F.collect_list(column))
+        picks = [F.get(ordered, (rank(count) - 1).cast("int")).alias(name) for name, rank in ranks.items()]
+        mean = F.avg(F.col(column).cast("double"))
+        return F.when(count > 0, F.struct(count.alias("count"), mean.alias("mean"), *picks)).alias(column)
+
+    # Lists do not shrink when they are combined, so gathering them before the shuffle would gain nothing.
+    return rows.repartition(*keys).groupBy(*keys).agg(*map(statistics, columns))
+
+
+def _by_narrowing(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ranks: Mapping[str, Rank], grain: float, max_rows: int
+) -> DataFrame:
+    values = rows.unpivot(list(keys), list(columns), "_column", "_value").where(F.col("_value").isNotNull())
+    found = _narrow(values, [*keys, "_column"], ranks, grain, max_rows)
+    statistics = F.struct("count", "mean", *ranks)
+    return found.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_column") == column, statistics)).alias(column) for column in columns]
+    )
+
+
+def _narrow(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], grain: float, max_rows: int) -> DataFrame:
     number = F.col("_value").cast("double")
     histogram = values.groupBy(*keys, F.floor(number / grain)).agg(*_cell_columns(), F.sum(number).alias("_sum"))
     count, total = (F.sum(name).over(Window.partitionBy(*keys)) for name in ("_rows", "_sum"))
@@ -58,7 +90,7 @@ def order_statistics(
     subdivision = F.floor((F.col("_value") - F.col("_low")).cast("double") / span * _SUBDIVISIONS)
     while True:
         cells, most_crowded = materialize_measuring(cells, "rank-cells", F.max(F.when(_is_mixed(), F.col("_rows"))))
-        if (most_crowded or 0) <= max_cell_rows:
+        if (most_crowded or 0) <= max_rows:
             break
         cells = _subdivide(cells, values, keys, ranks, subdivision)
 

@@ -14,15 +14,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstrata.operators.skew import MAX_GROUP_ROWS, by_group_size
 from shopstrata.sources.scratch import materialize
 
-CHUNK_ROWS = 100_000
-_SAMPLES_PER_CHUNK = 100
-
 
 @dataclass(frozen=True)
 class Scan:
-    """Columns to add along ``order``, which must be unique within each group of ``keys``.
+    """Columns to add along ``order`` within each group of ``keys``; only equal rows may tie.
 
     Each mapping gives new column names and their inputs: ``running`` sums up to and including the
     row, ``totals`` sums the whole group, ``previous`` and ``following`` take a neighbour's value.
@@ -52,7 +50,7 @@ def scan_whole(rows: DataFrame, scan: Scan) -> DataFrame:
     )
 
 
-def scan_in_chunks(rows: DataFrame, scan: Scan, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def scan_in_chunks(rows: DataFrame, scan: Scan, chunk_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Run ``scan`` with no window wider than ``chunk_rows``. Keys are not null, and may be none."""
     ordered = rows.orderBy(*scan.keys, *scan.order).withColumn("_position", F.monotonically_increasing_id())
     placed = materialize(ordered, "ordered").withColumn("_chunk", F.expr(f"_position div {chunk_rows}"))
@@ -101,19 +99,10 @@ def per_sequence(
     rows: DataFrame,
     key: str,
     work: Callable[[DataFrame, Scanner], DataFrame],
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Apply ``work(rows, scanner)`` to all groups of a non-null ``key``, chunking only the huge ones.
-
-    A sample picks the groups of about ``chunk_rows`` rows or more. It only chooses the plan: every
-    row is processed, and both plans give the same result.
-    """
-    fraction = min(1.0, _SAMPLES_PER_CHUNK / chunk_rows)
-    sampled = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    huge = sampled.where(F.col("count") >= fraction * chunk_rows).select(key)
-    if huge.isEmpty():
-        return work(rows, scan_whole)
-    huge = materialize(huge, "huge-groups")
-    ordinary = work(rows.join(huge, key, "left_anti"), scan_whole)
-    chunked = work(rows.join(huge, key, "left_semi"), partial(scan_in_chunks, chunk_rows=chunk_rows))
-    return ordinary.unionByName(chunked)
+    """Apply ``work(rows, scanner)`` to all groups of a non-null ``key``, chunking only the huge ones."""
+    in_chunks = partial(scan_in_chunks, chunk_rows=chunk_rows)
+    return by_group_size(
+        rows, [key], lambda groups: work(groups, scan_whole), lambda groups: work(groups, in_chunks), chunk_rows
+    )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shopstrata import views
 from shopstrata.functions.dates import month_label
-from shopstrata.operators.sequences import CHUNK_ROWS, Scan, Scanner, per_sequence
+from shopstrata.operators.sequences import Scan, Scanner, per_sequence
+from shopstrata.operators.skew import MAX_GROUP_ROWS
 from shopstrata.sources.schemas import ORDER_UPDATES, ORDERS
 from shopstrata.sources.scratch import materialize_measuring
 from shopstrata.sources.tables import Tables
@@ -105,13 +106,14 @@ def run_monthly_refresh(spark: SparkSession, data_dir: str, target: str | None =
     )
 
 
-def status_history(updates: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def status_history(updates: DataFrame, chunk_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each order's numbered periods of one status, or of being deleted; the last has no ``valid_to``.
 
-    Changes are placed by when they happened, not by when they arrived.
+    Changes are placed by when they happened, not by when they arrived. A change that was delivered
+    twice follows its own copy and so starts no period.
     """
     status = F.when(~F.col("is_deleted"), F.col("order_status")).alias("order_status")
-    changes = updates.select("order_id", *_PRECEDENCE, status, "is_deleted").distinct()
+    changes = updates.select("order_id", *_PRECEDENCE, status, "is_deleted")
     state = F.struct("order_status", "is_deleted")
     compare = Scan(["order_id"], _PRECEDENCE, previous={"state_before": state})
     number = Scan(["order_id"], _PRECEDENCE, running={"version": F.lit(1)}, following={"valid_to": F.col("updated_at")})

@@ -11,15 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.functions.collation import collated
 from shopstrata.operators.frames import row_counts
 from shopstrata.plans.marts import MARTS, publish
-from shopstrata.plans.raw import load_report, load_reviews, load_table, raw_table
+from shopstrata.plans.raw import load_report, load_reviews, load_table
 from shopstrata.plans.staging import STAGING_TABLES, stage
 from shopstrata.session import concurrently
 from shopstrata.sources.files import FileStore
 from shopstrata.sources.reviews import clean_review_files
 from shopstrata.sources.schemas import CLEAN_REVIEWS, LINE_EXPORTS, REVIEWS, TableSpec
 from shopstrata.sources.scratch import materialize
+from shopstrata.sources.tables import raw_table
 from shopstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,13 +35,15 @@ class Build:
 
     ``locations`` names the file or folder of any data set that lies elsewhere. Every table is
     published under the ``run_id``. A build that reuses the id of a stopped one skips the tables that
-    were finished and redoes the rest; a new id rebuilds everything.
+    were finished and redoes the rest; a new id rebuilds everything. With a ``collation``, staging and
+    marts compare text under it instead of exactly.
     """
 
     warehouse: Warehouse
     landing: str
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     locations: Mapping[str, str] = field(default_factory=dict)
+    collation: str | None = None
 
     def run(self, layers: Sequence[str] = BUILD_ORDER) -> DataFrame:
         """Build ``layers`` in order, and count the rows of their stored tables."""
@@ -78,7 +82,7 @@ class Build:
         return self.locations.get(spec.name, f"{self.landing}/{spec.name}")
 
     def _raw(self, spec: TableSpec) -> DataFrame:
-        return self.warehouse.read(raw_table(spec))
+        return collated(self.warehouse.read(raw_table(spec)), self.collation)
 
     def _load_reviews(self, location: str, label: str) -> DataFrame:
         cleaned = materialize(clean_review_files(self.warehouse.spark, location), "cleaned-reviews")

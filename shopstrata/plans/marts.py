@@ -12,14 +12,14 @@ from shopstrata import views
 from shopstrata.functions.decimals import money_sum
 from shopstrata.operators.frames import union_all
 from shopstrata.operators.joins import lookup
-from shopstrata.plans.raw import load_reviews, raw_table
+from shopstrata.plans.raw import load_reviews
 from shopstrata.plans.staging import CATEGORIES_TABLE, ORDERS_TABLE, STAGING_TABLES, RawReader, stage
 from shopstrata.quality.results import require_whole_shares
 from shopstrata.reports import questions
 from shopstrata.session import concurrently
 from shopstrata.sources.reviews import clean_reviews
 from shopstrata.sources.schemas import CLEAN_REVIEWS, ORDER_ITEMS, PAYMENTS, SELLERS, TableSpec
-from shopstrata.sources.tables import Tables
+from shopstrata.sources.tables import Tables, raw_table
 from shopstrata.sources.warehouse import Warehouse
 
 ORDER_FACTS_TABLE = "mart.order_facts"
@@ -125,11 +125,9 @@ def order_facts(
             F.max_by("payment_type", precedence).alias("main_payment_type"),
         )
     )
-    own_columns = ["status", "data_compra", "dias_entrega"]
-    placed = views.named_orders(orders).select("order_id", "customer_id", *own_columns).distinct()
+    placed = lookup(views.named_orders(orders), views.buyers(customers, "cliente_id", "estado"), "customer_id", "left")
     return (
-        lookup(placed, views.buyers(customers, "cliente_id", "estado"), "customer_id", "left")
-        .select("order_id", "cliente_id", "estado", *own_columns)
+        views.distinct_orders(placed, "cliente_id", "estado", "status", "data_compra", "dias_entrega")
         .join(bought, "order_id", "left")
         .join(paid, "order_id", "left")
         .join(views.order_scores(reviews), "order_id", "left")

@@ -8,15 +8,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.operators.frames import union_all
-from shopstrata.sources import reviews
-from shopstrata.sources.csv_lines import file_verdicts, is_blank, parse_lines
-from shopstrata.sources.landing import number_lines, scan_lines
+from shopstrata.sources import csv_lines, reviews
+from shopstrata.sources.landing import SPLIT, line_number, place_splits, scan_lines
 from shopstrata.sources.schemas import CLEAN_REVIEWS, LINE_EXPORTS, TableSpec
-from shopstrata.sources.tables import Tables
+from shopstrata.sources.scratch import join_side, materialize
+from shopstrata.sources.tables import Tables, raw_table
 from shopstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,11 +32,6 @@ _CSV_DIALECT = {
 _CSV_FILE_ROWS = 1_000_000
 
 
-def raw_table(spec: TableSpec) -> str:
-    """The table that holds the loaded rows of an input."""
-    return f"raw.{spec.name}"
-
-
 def reject_table(spec: TableSpec) -> str:
     """The table that holds what the last load rejected, with the reason."""
     return f"quarantine.{spec.name}"
@@ -53,28 +48,52 @@ def load_table(warehouse: Warehouse, spec: TableSpec, location: str, label: str
     A file with more rejects than ``spec.max_rejects`` is refused and loads nothing. The text is read
     and parsed only once.
     """
-    scanned = scan_lines(warehouse.spark, location).withColumn("is_blank", is_blank(F.col("line")))
-    parsed = parse_lines(scanned, spec).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    lines = number_lines(parsed, location)
-    records = lines.where((F.col("line_no") > 1) & ~F.col("is_blank"))
+    lines = materialize(_parsed_lines(warehouse.spark, spec, location), "lines")
+    splits = join_side(_judged_splits(lines, spec, location), "splits")
+    placed = lines.join(splits, SPLIT).withColumn("line_no", line_number()).where("line_no > 1 AND has_text")
 
-    rejects = records.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+    rejects = placed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
+    verdicts = splits.where("lines_before = 0").select("file_name", "records", "rejects", "within_budget")
+    accepted = placed.where("reason IS NULL AND within_budget").select("file_name", *spec.names)
     warehouse.write(reject_table(spec), rejects.hint("rebalance"), label)
-    files = warehouse.write(verdict_table(spec), file_verdicts(lines, ["file_name"], F.lit(spec.max_rejects)), label)
-    accepted = records.where(F.col("reason").isNull()).join(files.where("within_budget"), "file_name", "left_semi")
-    return warehouse.write(raw_table(spec), accepted.select("file_name", *spec.names), label)
+    warehouse.write(verdict_table(spec), verdicts, label)
+    return warehouse.write(raw_table(spec), accepted, label)
+
+
+def _parsed_lines(spark: SparkSession, spec: TableSpec, location: str) -> DataFrame:
+    """Every line's place with either its typed columns, or its text and the ``reason`` against it."""
+    lines = csv_lines.without_line_ends(scan_lines(spark, location))
+    judged = lines.withColumn("reason", csv_lines.reject_reason(spec))
+    parsed = judged.withColumn("record", F.when(F.isnull("reason"), csv_lines.typed_record(spec)))
+    return parsed.selectExpr(
+        *SPLIT, "ordinal", "line != '' AS has_text", "reason", "if(reason IS NULL, NULL, line) AS line", "record.*"
+    )
+
+
+def _judged_splits(lines: DataFrame, spec: TableSpec, location: str) -> DataFrame:
+    """Every split with the ``records`` and ``rejects`` of its whole file, and if that is ``within_budget``."""
+    kinds = {"records": F.col("has_text"), "rejects": F.expr("has_text AND reason IS NOT NULL")}
+    splits = place_splits(
+        lines,
+        location,
+        *[F.count_if(applies).alias(kind) for kind, applies in kinds.items()],
+        *[F.min_by(applies, "ordinal").alias(f"starts_with_{kind}") for kind, applies in kinds.items()],
+    )
+    # A file's first split starts with the header, which is neither a record nor a reject.
+    less_header = {kind: F.expr(f"{kind} - int(lines_before = 0 AND starts_with_{kind})") for kind in kinds}
+    totals = {kind: F.sum(count).over(Window.partitionBy("file_name")) for kind, count in less_header.items()}
+    return splits.withColumns(totals).withColumn("within_budget", F.col("rejects") <= spec.max_rejects)
 
 
 def load_report(warehouse: Warehouse, specs: Sequence[TableSpec] = LINE_EXPORTS) -> DataFrame:
     """Per table: files seen and refused, rows stored, and lines rejected, also those of refused files."""
     measures = ["files", "files_refused", "rows_loaded", "rows_rejected"]
-    zero = F.lit(0)
     parts = []
     for spec in specs:
         files, rows = warehouse.read(verdict_table(spec)), warehouse.read(raw_table(spec))
-        refused = F.count_if(~F.col("within_budget"))
-        parts.append(files.agg(F.lit(spec.name), F.count("*"), refused, zero, F.sum("rejects")))
-        parts.append(rows.agg(F.lit(spec.name), zero, zero, F.count("*"), zero))
+        name = f"'{spec.name}'"
+        parts.append(files.selectExpr(name, "1", "int(NOT within_budget)", "0", "rejects"))
+        parts.append(rows.selectExpr(name, "0", "0", "count(*)", "0"))
     figures = union_all(part.toDF("tabela", *measures) for part in parts)
     return figures.groupBy("tabela").agg(*[F.sum(name).alias(name) for name in measures])
 

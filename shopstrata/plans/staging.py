@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstrata import views
-from shopstrata.operators.frames import row_counts
+from shopstrata.operators.frames import row_counts, union_all
 from shopstrata.session import concurrently
 from shopstrata.sources import schemas
+from shopstrata.sources.catalog import register
 from shopstrata.sources.schemas import TableSpec
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
@@ -53,8 +55,24 @@ def run_category_staging(spark: SparkSession, data_dir: str, target: str | None
     return stage(Warehouse.at(spark, target), CATEGORIES_TABLE, Tables(spark, data_dir).read)
 
 
+def stage_all(warehouse: Warehouse, raw: RawReader) -> dict[str, DataFrame]:
+    """Replace both staging tables side by side and return their stored rows."""
+    stored = concurrently(warehouse.spark, lambda table: stage(warehouse, table, raw), STAGING_TABLES)
+    return dict(zip(STAGING_TABLES, stored))
+
+
 def run_staging_layer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild both staging tables and count what was stored."""
-    warehouse, raw = Warehouse.at(spark, target), Tables(spark, data_dir).read
-    stored = concurrently(spark, lambda table: stage(warehouse, table, raw), STAGING_TABLES)
-    return row_counts({table.partition(".")[2]: rows for table, rows in zip(STAGING_TABLES, stored)})
+    stored = stage_all(Warehouse.at(spark, target), Tables(spark, data_dir).read)
+    return row_counts({table.partition(".")[2]: rows for table, rows in stored.items()})
+
+
+def run_staging_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the staging layer, open the warehouse to SQL users, and list the tables as SQL sees them."""
+    warehouse = Warehouse.at(spark, target)
+    stage_all(warehouse, Tables(spark, data_dir).read)
+    tables = {name: spark.table(name) for name in register(warehouse)}
+    return union_all(
+        rows.agg(F.lit(name), F.lit(len(rows.columns)), F.count("*")).toDF("tabela", "column_count", "total")
+        for name, rows in tables.items()
+    )

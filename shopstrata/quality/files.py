@@ -1,7 +1,8 @@
 """Checks on landed files before they are loaded.
 
 They work on *lines*: one row per physical line, with ``dataset``, ``file_name``, ``line_no`` and
-``line``. Data sets other than the declared ones are ignored.
+``line``, such as :func:`shopstrata.sources.landing.read_landing` makes of a folder. Data sets
+other than the declared ones are ignored.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions import csv_text
 from shopstrata.functions.parsing import empty_as_null
-from shopstrata.sources.csv_lines import data_lines, file_verdicts, is_blank, judge_lines
+from shopstrata.sources.csv_lines import is_acceptable, is_record, reject_reason, without_line_ends
 from shopstrata.sources.schemas import EXPORTS, LINE_EXPORTS, TableSpec
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
@@ -22,15 +23,27 @@ BAD_LINES_TABLE = "quarantine.bad_lines"
 _FILE = ["dataset", "file_name"]
 
 
+def _of_datasets(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    return lines.where(F.col("dataset").isin([spec.name for spec in specs]))
+
+
 def _declared(specs: Sequence[TableSpec], value: Callable[[TableSpec], object]) -> Column:
-    """Something that the declaration of a line's data set says."""
-    return F.coalesce(*[F.when(F.col("dataset") == spec.name, F.lit(value(spec))) for spec in specs])
+    """Something that follows from the declaration of a line's data set."""
+    first, *others = specs
+    cases = F.when(F.col("dataset") == first.name, F.lit(value(first)))
+    for spec in others:
+        cases = cases.when(F.col("dataset") == spec.name, F.lit(value(spec)))
+    return cases
+
+
+def _is_reject() -> Column:
+    return is_record() & ~_declared(LINE_EXPORTS, is_acceptable)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every line that a load would reject, with its place and ``reason``."""
-    judged = judge_lines(data_lines(lines), LINE_EXPORTS)
-    return judged.where(F.col("reason").isNotNull()).select(*_FILE, "line_no", "reason", "line")
+    rejects = without_line_ends(_of_datasets(lines, LINE_EXPORTS)).where(_is_reject())
+    return rejects.select(*_FILE, "line_no", _declared(LINE_EXPORTS, reject_reason).alias("reason"), "line")
 
 
 def run_line_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -41,8 +54,15 @@ def run_line_quarantine(spark: SparkSession, data_dir: str, target: str | None =
 
 def reject_budgets(lines: DataFrame) -> DataFrame:
     """Per file: its records, its rejects, the first of them, and whether a load would take the file."""
-    judged = judge_lines(lines.withColumn("is_blank", is_blank(F.col("line"))), LINE_EXPORTS)
-    return file_verdicts(judged, _FILE, _declared(LINE_EXPORTS, lambda spec: spec.max_rejects))
+    judged = without_line_ends(_of_datasets(lines, LINE_EXPORTS)).select(
+        *_FILE, is_record().alias("is_record"), F.when(_is_reject(), F.col("line_no")).alias("bad_line")
+    )
+    return judged.groupBy(*_FILE).agg(
+        F.count_if("is_record").alias("records"),
+        F.count("bad_line").alias("rejects"),
+        (F.count("bad_line") <= _declared(LINE_EXPORTS, lambda spec: spec.max_rejects)).alias("within_budget"),
+        F.min("bad_line").alias("first_bad_line"),
+    )
 
 
 def run_reject_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +72,7 @@ def run_reject_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: whether line 1 names exactly the declared columns, and which are missing or unexpected."""
-    known = lines.where(F.col("dataset").isin([spec.name for spec in EXPORTS]))
+    known = _of_datasets(lines, EXPORTS)
     headers = known.where(F.col("line_no") == 1).select(*_FILE, F.col("line").alias("header"))
     files = known.select(*_FILE).distinct().join(headers, _FILE, "left")
     text = empty_as_null(csv_text.without_carriage_return(csv_text.without_byte_order_mark(F.col("header"))))
@@ -72,3 +92,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def run_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find renamed or reordered columns, which a load by position would take without complaint."""
     return file_headers(Tables(spark, data_dir).csv_lines)
+
+
+def file_problems(lines: DataFrame) -> DataFrame:
+    """The files that need attention before a load: those with a wrong header or over their budget."""
+    files = file_headers(lines).join(reject_budgets(lines), _FILE, "left")
+    return files.where(~F.col("header_ok") | ~F.col("within_budget")).drop("has_bom")

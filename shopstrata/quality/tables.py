@@ -6,30 +6,35 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from shopstrata.functions.parsing import longer_than
 from shopstrata.functions.reviews import valid_score
-from shopstrata.operators.frames import any_of, count_classes, labelled_rows, row_counts, union_all
+from shopstrata.operators.frames import any_of, count_classes, row_counts, union_all
 from shopstrata.session import concurrently
 from shopstrata.sources import schemas
 from shopstrata.sources.reviews import reject_reason
 from shopstrata.sources.schemas import EXPORTS, TableSpec
+from shopstrata.sources.scratch import join_side
 from shopstrata.sources.tables import Tables, table_name
 from shopstrata.sources.warehouse import Warehouse
 
 DIMENSIONS = (schemas.CUSTOMERS, schemas.SELLERS, schemas.GEOLOCATION, schemas.PRODUCTS)
 
-# Child table and column, then the parent table and column that they point at.
+# Each parent table and column, with the tables and columns that point at it.
 FOREIGN_KEYS = (
-    (schemas.ORDERS, "customer_id", schemas.CUSTOMERS, "customer_id"),
-    (schemas.ORDER_ITEMS, "product_id", schemas.PRODUCTS, "product_id"),
-    (schemas.ORDER_ITEMS, "seller_id", schemas.SELLERS, "seller_id"),
-    (schemas.ORDER_ITEMS, "order_id", schemas.ORDERS, "order_id"),
-    (schemas.PAYMENTS, "order_id", schemas.ORDERS, "order_id"),
-    (schemas.REVIEWS, "order_id", schemas.ORDERS, "order_id"),
-    (schemas.CUSTOMERS, "customer_zip_code_prefix", schemas.GEOLOCATION, "geolocation_zip_code_prefix"),
-    (schemas.SELLERS, "seller_zip_code_prefix", schemas.GEOLOCATION, "geolocation_zip_code_prefix"),
+    (schemas.CUSTOMERS, "customer_id", [(schemas.ORDERS, "customer_id")]),
+    (schemas.PRODUCTS, "product_id", [(schemas.ORDER_ITEMS, "product_id")]),
+    (schemas.SELLERS, "seller_id", [(schemas.ORDER_ITEMS, "seller_id")]),
+    (
+        schemas.ORDERS,
+        "order_id",
+        [(schemas.ORDER_ITEMS, "order_id"), (schemas.PAYMENTS, "order_id"), (schemas.REVIEWS, "order_id")],
+    ),
+    (
+        schemas.GEOLOCATION,
+        "geolocation_zip_code_prefix",
+        [(schemas.CUSTOMERS, "customer_zip_code_prefix"), (schemas.SELLERS, "seller_zip_code_prefix")],
+    ),
 )
 
 REVIEW_OUTCOMES = ("missing_score", "not_integer", "out_of_range", "id_too_long", "bad_date", "kept")
@@ -101,58 +106,80 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def run_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find repeated keys before they multiply rows in joins."""
-    tables = Tables(spark, data_dir)
-    return union_all(_of_table(spec, repeated_keys(tables.read(spec), spec.key)) for spec in EXPORTS if spec.key)
-
+    """Find repeated keys before they multiply rows in joins.
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row that counts the child's rows, those without a key, and those whose key the parent lacks."""
-    used = child.groupBy(F.col(column).alias("key")).count()
-    known = parent.select(F.col(parent_column).alias("key")).distinct().withColumn("known", F.lit(True))
-    is_orphan = F.col("key").isNotNull() & F.col("known").isNull()
+    Few keys repeat, so hashes of the keys are counted first, and only the rows under a repeated
+    hash are shuffled whole.
+    """
+    tables = Tables(spark, data_dir)
+    keyed = [spec for spec in EXPORTS if spec.key]
+    hashed = [tables.read(spec).withColumn("hash", F.xxhash64(F.lit(spec.name), *spec.key)) for spec in keyed]
+    counts = union_all(rows.select("hash") for rows in hashed).groupBy("hash").count()
+    suspects = join_side(counts.where(F.col("count") > 1).select("hash"), "repeated-hashes")
+    return union_all(
+        _of_table(spec, repeated_keys(rows.join(suspects, "hash", "left_semi"), spec.key))
+        for spec, rows in zip(keyed, hashed)
+    )
 
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
-    return used.join(known, "key", "left").agg(
-        rows_where(F.lit(True)).alias("child_rows"),
-        rows_where(F.col("key").isNull()).alias("null_rows"),
-        rows_where(is_orphan).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_keys"),
-    )
+def orphans(parent: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named ``child``: its rows, those without a key, and those whose key the parent lacks.
+
+    Every frame holds just its key column. One aggregation serves all children, and nothing is joined.
+    """
+    tagged = [keys.toDF("key").withColumn("side", F.lit(side)) for side, keys in enumerate([parent, *children.values()])]
+    uses = [F.expr(f"count_if(side = {side}) AS uses_{side}") for side in range(len(tagged))]
+    keys = union_all(tagged).groupBy("key").agg(*uses).withColumn("orphan", F.expr("key IS NOT NULL AND uses_0 = 0"))
+    findings = [
+        F.struct(
+            F.lit(name).alias("child"),
+            F.expr(f"zeroifnull(sum(uses_{side})) AS child_rows"),
+            F.expr(f"zeroifnull(sum(uses_{side}) FILTER (WHERE key IS NULL)) AS null_rows"),
+            F.expr(f"zeroifnull(sum(uses_{side}) FILTER (WHERE orphan)) AS orphan_rows"),
+            F.expr(f"count_if(orphan AND uses_{side} > 0) AS orphan_keys"),
+        )
+        for side, name in enumerate(children, start=1)
+    ]
+    return keys.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
 def run_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows would each join drop silently?"""
     tables = Tables(spark, data_dir)
-    return union_all(
-        orphans(tables.read(child), column, tables.read(parent), parent_column).select(
-            F.lit(table_name(child)).alias("child_table"), F.lit(column).alias("child_column"), "*"
+    findings = union_all(
+        orphans(
+            tables.read(parent).select(key),
+            {f"{table_name(child)}.{column}": tables.read(child).select(column) for child, column in children},
         )
-        for child, column, parent, parent_column in FOREIGN_KEYS
+        for parent, key, children in FOREIGN_KEYS
     )
+    child = F.split("child", r"\.")
+    return findings.select(child[0].alias("child_table"), child[1].alias("child_column"), "*").drop("child")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and longest text of every column, from one scan."""
     # Values keep their type: a cell has one slot per type in the table and fills just its own.
-    kinds = dict.fromkeys([StringType(), *(field.dataType for field in rows.schema)])
-    slots = {kind: f"slot_{number}" for number, kind in enumerate(kinds)}
-    blank = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()}
-    cells = {field.name: {**blank, slots[field.dataType]: F.col(field.name)} for field in rows.schema}
-    values = rows.select(labelled_rows("column_name", cells)).groupBy("column_name", *blank).count()
-
-    # A row of no weight for each column keeps it in the profile when the table is empty.
-    placeholders = {name: {**blank, "count": F.lit(0)} for name in cells}
-    values = values.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(labelled_rows("column_name", placeholders)))
-    has_value = any_of(F.col(slot).isNotNull() for slot in blank)
-    return values.groupBy("column_name").agg(
-        F.sum("count").alias("total"),
-        F.sum(F.when(has_value, 0).otherwise(F.col("count"))).alias("null_count"),
+    kinds = list(dict.fromkeys(["string", *(kind for _, kind in rows.dtypes)]))
+    slots = [f"slot_{number}" for number in range(len(kinds))]
+    cells = ", ".join(
+        ", ".join([str(position), *(f"`{name}`" if kind == own_kind else "NULL" for kind in kinds)])
+        for position, (name, own_kind) in enumerate(rows.dtypes)
+    )
+    # One row of nulls and of no weight keeps every column in the profile when the table is empty.
+    placeholder = rows.sparkSession.range(0, 1, 1, 1).toDF("weight")
+    weighted = rows.withColumn("weight", F.lit(1)).unionByName(placeholder, allowMissingColumns=True)
+    stacked = weighted.selectExpr("weight", f"stack({len(rows.columns)}, {cells}) AS (position, {', '.join(slots)})")
+    values = stacked.groupBy("position", *slots).agg(F.sum("weight").alias("weight"))
+
+    has_value = any_of(F.isnotnull(slot) for slot in slots)
+    columns = values.groupBy("position").agg(
+        F.sum("weight").alias("total"),
+        F.sum(F.when(has_value, 0).otherwise(F.col("weight"))).alias("null_count"),
         F.count_if(has_value).alias("distinct_count"),
-        F.max(F.length(slots[StringType()])).alias("max_length"),
+        F.max(F.length(slots[0])).alias("max_length"),
     )
+    return columns.select(F.get(F.lit(rows.columns), "position").alias("column_name"), "*").drop("position")
 
 
 def run_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

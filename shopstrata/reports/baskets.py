@@ -36,10 +36,10 @@ def run_products_bought_together(spark: SparkSession, data_dir: str) -> DataFram
 
 def copurchase_groups(items: DataFrame) -> DataFrame:
     """Every product's group of products linked through shared orders, named after its smallest id."""
-    entries = items.select("order_id", "product_id").dropna().distinct()
+    entries = items.select("order_id", "product_id").dropna()
     # Tying each product to one anchor of its order connects the same products as all pairs would.
-    anchors = entries.groupBy("order_id").agg(F.min("product_id").alias("a"), F.count("*").alias("products"))
-    links = lookup(entries, anchors.where(F.col("products") > 1).drop("products"), "order_id")
+    anchors = entries.groupBy("order_id").agg(F.min("product_id").alias("a"), F.max("product_id").alias("last"))
+    links = lookup(entries, anchors.where(F.col("a") != F.col("last")).drop("last"), "order_id")
     labels = connected_components(links.select("a", F.col("product_id").alias("b")))
 
     labels = materialize(labels.withColumnRenamed("node", "product_id"), "components")
@@ -61,8 +61,8 @@ def frequent_category_sets(
     items: DataFrame, categories: DataFrame, min_orders: int = 3, min_share: Fraction = Fraction(2, 10_000)
 ) -> DataFrame:
     """All sets of two or more categories that are found together in enough orders."""
-    entries = views.order_categories(items, categories).toDF("basket", "item")
-    return frequent_sets(entries, min_orders, min_share).select(
+    baskets = views.order_categories(items, categories).select(F.col("categories").alias("items"))
+    return frequent_sets(baskets, min_orders, min_share).select(
         F.col("items").alias("categories"), F.size("items").alias("set_size"), "support"
     )
 

@@ -6,17 +6,18 @@ A customer is a person (``cliente_id``); the raw ``customer_id`` names only one
 from __future__ import annotations
 
 from collections.abc import Iterable
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata import views
+from shopstrata.functions.collation import folded
 from shopstrata.functions.dates import days_between, month_label, month_of
-from shopstrata.functions.decimals import MONEY, money_or_zero, percent
+from shopstrata.functions.decimals import money_or_zero, percent
 from shopstrata.operators.frames import labelled_rows
 from shopstrata.operators.quantiles import order_statistics, percentile_rank
-from shopstrata.operators.sequences import CHUNK_ROWS, Scan, Scanner, per_sequence
+from shopstrata.operators.sequences import Scan, Scanner, per_sequence
+from shopstrata.operators.skew import MAX_GROUP_ROWS
 from shopstrata.operators.summaries import with_share
 from shopstrata.sources.scratch import materialize, materialize_measuring
 from shopstrata.sources.tables import Tables
@@ -46,7 +47,7 @@ def run_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_by_city(customers: DataFrame) -> DataFrame:
     """Persons per state and city, ignoring case and trailing spaces, and the spellings that merged."""
     state, city = F.col("customer_state"), F.col("customer_city")
-    return customers.groupBy(F.lower(F.rtrim(state)).alias("estado"), F.lower(F.rtrim(city)).alias("cidade")).agg(
+    return customers.groupBy(folded(state).alias("estado"), folded(city).alias("cidade")).agg(
         F.count_distinct("customer_unique_id").alias("qtd_clientes"),
         F.count_distinct(F.struct(state, city)).alias("spellings"),
     )
@@ -79,9 +80,9 @@ def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(views.staged_orders(tables.orders, tables.customers, "cliente_id"))
 
 
-def repurchase_gaps(orders: DataFrame, customers: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def repurchase_gaps(staged: DataFrame, chunk_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Every order after a person's first, with the one before it and the calendar days between them."""
-    placed = views.distinct_orders(orders, customers, "cliente_id", "estado", "data_compra").dropna(subset="cliente_id")
+    placed = views.distinct_orders(staged.dropna(subset="cliente_id"), "cliente_id", "estado", "data_compra")
     history = Scan(
         keys=["cliente_id"],
         order=["data_compra", "order_id"],
@@ -105,20 +106,20 @@ def repurchase_gaps(orders: DataFrame, customers: DataFrame, chunk_rows: int = C
 def run_repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long do returning customers wait between orders?"""
     tables = Tables(spark, data_dir)
-    return repurchase_gaps(tables.orders, tables.customers)
+    return repurchase_gaps(views.staged_orders(tables.orders, tables.customers, "cliente_id", "estado"))
 
 
-def customer_value(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+def customer_value(staged: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders, spending and recency of every person, with quintile scores from 1 (worst) to 5.
 
     Lost orders do not count, and equal values get equal scores. A score is one plus the number of
     exact quintile borders below the value, so the persons never have to be ranked.
     """
-    placed = views.distinct_orders(orders, customers, "cliente_id", "status", "data_compra")
+    active = staged.where(~views.is_lost() & F.col("cliente_id").isNotNull())
     paid = views.distinct_payments(payments, "payment_value")
     paid = paid.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
     persons = (
-        placed.where(~views.is_lost() & F.col("cliente_id").isNotNull())
+        views.distinct_orders(active, "cliente_id", "data_compra")
         .join(paid, "order_id", "left")
         .groupBy("cliente_id")
         .agg(
@@ -129,28 +130,28 @@ def customer_value(orders: DataFrame, customers: DataFrame, payments: DataFrame)
     )
     persons, latest_day = materialize_measuring(persons, "persons", F.max("last_day"))
 
-    measures = {name: {"value": F.col(name).cast(MONEY)} for name in ("spent", "last_day")}
+    measures = {"spend_score": (F.col("spent") * 100).cast("long"), "recency_score": F.col("last_day").cast("long")}
     quintiles = {f"p{share}": percentile_rank(share) for share in (20, 40, 60, 80)}
-    found = order_statistics(persons.select(labelled_rows("measure", measures)), ["measure"], "value", quintiles, 1)
-    borders = {row["measure"]: [row[name] for name in quintiles] for row in found.collect()}
+    everyone = persons.withColumns({"everyone": F.lit(True), **measures})
+    found = order_statistics(everyone, ["everyone"], list(measures), quintiles, grain=100).first()
+    borders = {score: [found[score][name] for name in quintiles] if found else [] for score in measures}
     return persons.select(
         "cliente_id",
         "qtd_pedidos",
         "spent",
         (F.lit(latest_day) - F.col("last_day")).alias("recency_days"),
-        _score(F.col("spent"), borders.get("spent", ())).alias("spend_score"),
-        _score(F.col("last_day"), borders.get("last_day", ())).alias("recency_score"),
+        *[_score(measure, borders[score]).alias(score) for score, measure in measures.items()],
     )
 
 
-def _score(value: Column, borders: Iterable[Decimal]) -> Column:
+def _score(value: Column, borders: Iterable[int]) -> Column:
     return sum(((value > border).cast("int") for border in borders), F.lit(1))
 
 
 def run_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every customer by recency, frequency and spending, for a loyalty programme."""
     tables = Tables(spark, data_dir)
-    return customer_value(tables.orders, tables.customers, tables.payments)
+    return customer_value(views.staged_orders(tables.orders, tables.customers, "cliente_id"), tables.payments)
 
 
 def active_customer_sketches(staged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata import views
-from shopstrata.functions.dates import Period, days_between, seconds_between
+from shopstrata.functions.dates import Period, days_between, hours_between
 from shopstrata.functions.decimals import mean, percent, quotient
 from shopstrata.operators.frames import labelled_rows
 from shopstrata.operators.joins import lookup, weight_of
@@ -15,8 +15,6 @@ from shopstrata.reports.questions import delivery_time
 from shopstrata.sources.scratch import materialize
 from shopstrata.sources.tables import Tables
 
-SECONDS_PER_HOUR = 3600
-
 # The stages of a delivery, with the times at which each starts and ends.
 STAGES = {
     "approval": ("data_compra", "data_aprovacao"),
@@ -71,16 +69,17 @@ def run_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_percentiles(views.staged_orders(tables.orders, tables.customers, "estado"))
 
 
-def late_delivery_by_route(orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+def late_delivery_by_route(staged: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Delivery days and late orders per seller state and customer state; an order counts once per route."""
-    delivered = views.distinct_orders(
-        orders, customers, "estado", "status", "dias_entrega", "data_entrega", "data_estimada"
-    ).where(views.has_delivery_time())
-    origins = lookup(items, sellers.select("seller_id", F.col("seller_state").alias("estado_vendedor")), "seller_id")
-    promised = F.count("data_estimada")
-    late = F.count_if(days_between("data_estimada", "data_entrega") > 0)
+    timed = staged.where(views.has_delivery_time()).withColumn("late", days_between("data_estimada", "data_entrega") > 0)
+    # A set would skip a null state, but not a struct that holds one.
+    states = F.collect_set(F.struct(F.col("seller_state").alias("estado_vendedor"))).alias("origins")
+    origins = lookup(items, sellers.select("seller_id", "seller_state"), "seller_id").groupBy("order_id").agg(states)
+    promised, late = F.count("late"), F.count_if("late")
     return (
-        delivered.join(origins.select("order_id", "estado_vendedor").distinct(), "order_id")
+        views.distinct_orders(timed, "estado", "dias_entrega", "late")
+        .join(origins, "order_id")
+        .select("*", F.inline("origins"))
         .groupBy("estado_vendedor", "estado")
         .agg(
             F.count("*").alias("qtd_pedidos"),
@@ -95,40 +94,40 @@ def late_delivery_by_route(orders: DataFrame, customers: DataFrame, items: DataF
 def run_late_delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which routes between states are promises broken?"""
     tables = Tables(spark, data_dir)
-    return late_delivery_by_route(tables.orders, tables.customers, tables.items, tables.sellers)
+    staged = views.staged_orders(tables.orders, tables.customers, "estado")
+    return late_delivery_by_route(staged, tables.items, tables.sellers)
 
 
-def stage_durations(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def stage_durations(staged: DataFrame) -> DataFrame:
     """Mean, exact median and exact 90th percentile of hours per state and stage of delivered orders.
 
     An order counts in a stage that has both its times and does not end before it starts.
     """
-    times = sorted({time for ends in STAGES.values() for time in ends})
-    delivered = views.distinct_orders(orders, customers, "estado", "status", *times).where(views.is_delivered())
-    stages = {stage: {"seconds": seconds_between(F.col(start), F.col(end))} for stage, (start, end) in STAGES.items()}
-    durations = delivered.select("estado", labelled_rows("stage", stages)).where(F.col("seconds") >= 0)
+    elapsed = {stage: hours_between(F.col(start), F.col(end)) for stage, (start, end) in STAGES.items()}
+    delivered = staged.where(views.is_delivered())
+    timed = delivered.withColumns({stage: F.when(hours >= 0, hours) for stage, hours in elapsed.items()})
+    durations = materialize(views.distinct_orders(timed, "estado", *STAGES).drop("order_id"), "stages")
 
-    ranks = {"p50": percentile_rank(50), "p90": percentile_rank(90)}
-    found = order_statistics(materialize(durations, "stages"), ["estado", "stage"], "seconds", ranks, SECONDS_PER_HOUR)
-    hours = [(F.col(name).cast("double") / SECONDS_PER_HOUR).alias(f"{name}_hours") for name in ("mean", *ranks)]
-    return found.select("estado", "stage", F.col("count").alias("qtd_pedidos"), *hours)
+    ranks = {"p50_hours": percentile_rank(50), "p90_hours": percentile_rank(90)}
+    states = order_statistics(durations, ["estado"], list(STAGES), ranks, grain=1)
+    stages = states.unpivot("estado", list(STAGES), "stage", "found").where(F.isnotnull("found"))
+    return stages.select("estado", "stage", "found.*").withColumnsRenamed({"count": "qtd_pedidos", "mean": "mean_hours"})
 
 
 def run_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is the time lost in approval, at the seller or with the carrier?"""
     tables = Tables(spark, data_dir)
-    return stage_durations(tables.orders, tables.customers)
+    return stage_durations(views.staged_orders(tables.orders, tables.customers, "estado"))
 
 
-def order_backlog(orders: DataFrame, customers: DataFrame, period: Period = views.REPORTING_PERIOD) -> DataFrame:
+def order_backlog(staged: DataFrame, period: Period = views.REPORTING_PERIOD) -> DataFrame:
     """Orders on their way, and those past their promised day, per day and state.
 
     A delivered order is open from its purchase day until the day before delivery. It contributes
     only the days on which a count changes, so a long wait costs no more than a short one.
     """
-    delivered = views.distinct_orders(
-        orders, customers, "estado", "status", "dias_entrega", "data_compra", "data_entrega", "data_estimada"
-    ).where(views.has_delivery_time())
+    times = ["data_compra", "data_entrega", "data_estimada"]
+    delivered = views.distinct_orders(staged.where(views.has_delivery_time()), "estado", *times)
     start = F.greatest(F.to_date("data_compra"), F.lit(period.start))
     end = F.least(F.to_date("data_entrega"), F.lit(period.end))
     overdue_from = F.greatest(start, F.date_add(F.to_date("data_estimada"), 1))
@@ -163,4 +162,4 @@ def order_backlog(orders: DataFrame, customers: DataFrame, period: Period = view
 def run_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders were under way, and overdue, on each day?"""
     tables = Tables(spark, data_dir)
-    return order_backlog(tables.orders, tables.customers)
+    return order_backlog(views.staged_orders(tables.orders, tables.customers, "estado"))

@@ -6,13 +6,13 @@ its address points, which stray points cannot drag away.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata import views
 from shopstrata.functions.decimals import mean
 from shopstrata.functions.geo import great_circle_km
+from shopstrata.operators.frames import literal_rows
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.kmeans import weighted_kmeans
 from shopstrata.operators.nearby import sites_nearby
@@ -22,6 +22,7 @@ from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
 
 CENTROID_TABLE = "staging.zip_centroids"
+_AXES = ("lat", "lng")
 # About 200 metres: a small part of the area that a prefix covers.
 _HISTOGRAM_DEGREES = 0.002
 
@@ -33,17 +34,13 @@ def _address_points(geolocation: DataFrame) -> DataFrame:
 
 def prefix_centres(geolocation: DataFrame) -> DataFrame:
     """``zip_prefix``, ``points``, ``lat`` and ``lng`` of the prefixes that have a possible coordinate."""
-    lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
-    on_earth = _address_points(geolocation).where(lat.between(-90, 90) & lng.between(-180, 180))
-    degrees = on_earth.select("zip_prefix", F.posexplode(F.array(lat, lng)).alias("axis", "degrees"))
-    middles = order_statistics(degrees, ["zip_prefix", "axis"], "degrees", MIDDLE_RANKS, _HISTOGRAM_DEGREES)
-
-    def median(axis: int) -> Column:
-        return F.max(F.when(F.col("axis") == axis, (F.col("lower") + F.col("upper")).cast("double") / 2))
-
-    return middles.groupBy("zip_prefix").agg(
-        F.max("count").alias("points"), median(0).alias("lat"), median(1).alias("lng")
+    points = _address_points(geolocation).where(
+        F.col("geolocation_lat").between(-90, 90) & F.col("geolocation_lng").between(-180, 180)
     )
+    degrees = points.select("zip_prefix", *[F.col(f"geolocation_{axis}").cast("double").alias(axis) for axis in _AXES])
+    middles = order_statistics(degrees, ["zip_prefix"], _AXES, MIDDLE_RANKS, _HISTOGRAM_DEGREES)
+    medians = [((F.col(f"{axis}.lower") + F.col(f"{axis}.upper")) / 2).alias(axis) for axis in _AXES]
+    return middles.select("zip_prefix", F.col("lat.count").alias("points"), *medians)
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
@@ -141,11 +138,11 @@ def run_seller_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_hubs(customers: DataFrame, centres: DataFrame, hubs: int = 8, steps: int = 20) -> DataFrame:
     """Hub positions by k-means over customer prefixes, starting from the most populous ones."""
     points = _population(customers, "customer", centres).withColumnsRenamed({"lat": "x", "lng": "y"})
-    points = materialize(points, "hub-points")
+    points = materialize(points.hint("rebalance"), "hub-points")
     starts = points.orderBy(F.desc("weight"), "zip_prefix").select("x", "y").take(hubs)
     clusters = weighted_kmeans(points, starts, steps)
-    placed = pd.DataFrame([(hub, *cluster) for hub, cluster in enumerate(clusters, start=1)], columns=range(5))
-    return points.sparkSession.createDataFrame(placed, "hub int, lat double, lng double, prefixes long, customers long")
+    placed = [(hub, *cluster) for hub, cluster in enumerate(clusters, start=1)]
+    return literal_rows(points.sparkSession, placed, "hub int, lat double, lng double, prefixes long, customers long")
 
 
 def run_delivery_hubs(spark: SparkSession, data_dir: str) -> DataFrame:

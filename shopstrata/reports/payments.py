@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shopstrata import views
 from shopstrata.functions.dates import month_label, month_of
 from shopstrata.functions.decimals import mean, money_sum, percent
-from shopstrata.operators.frames import labelled_rows
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.summaries import with_share
 from shopstrata.reports.questions import payment_totals
@@ -47,34 +46,30 @@ def run_installment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return installment_mix(Tables(spark, data_dir).payments)
 
 
-def cancellation_rates(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
-    """Lost orders per state, per month and per payment type; an order counts under each type it used.
+def cancellation_rates(staged: DataFrame, payments: DataFrame) -> DataFrame:
+    """Lost orders per state, per month and per payment type; an order counts under each type it used."""
 
-    Every order meets one marker row besides its payment types, so one join feeds all three views.
-    """
-    placed = views.distinct_orders(orders, customers, "estado", "status", "data_compra")
-    types = payments.select("order_id", "payment_type", F.lit(True).alias("is_payment"))
-    markers = orders.select("order_id", F.lit(False).alias("is_payment"))
-    tags = types.unionByName(markers, allowMissingColumns=True).distinct()
+    def group(dimension: str, value: Column) -> Column:
+        return F.struct(F.lit(dimension).alias("dimension"), value.alias("dimension_value"))
+
+    # A set would skip a null type, but not a struct that holds one.
+    types = payments.groupBy("order_id").agg(F.sort_array(F.collect_set(F.struct("payment_type"))).alias("types"))
     cells = (
-        placed.join(tags, "order_id")
-        .groupBy("estado", month_of("data_compra").alias("month"), "status", "is_payment", "payment_type")
+        views.distinct_orders(staged.withColumn("month", month_of("data_compra")), "estado", "status", "month")
+        .join(types, "order_id", "left")
+        .groupBy("estado", "month", "status", "types")
         .count()
     )
-
-    is_payment = F.col("is_payment")
-    dimensions = {
-        "estado": {"dimension_value": F.col("estado"), "applies": ~is_payment},
-        "ano_mes": {"dimension_value": month_label("month"), "applies": ~is_payment},
-        "tipo_pagamento": {"dimension_value": F.col("payment_type"), "applies": is_payment},
-    }
+    groups = F.concat(
+        F.array(group("estado", F.col("estado")), group("ano_mes", month_label("month"))),
+        F.transform(F.coalesce("types.payment_type", F.array()), lambda kind: group("tipo_pagamento", kind)),
+    )
     canceled, unavailable = (
         F.sum(F.when(F.col("status") == status, F.col("count")).otherwise(0))
         for status in (views.CANCELED, views.UNAVAILABLE)
     )
     return (
-        cells.select("status", "count", labelled_rows("dimension", dimensions))
-        .where("applies")
+        cells.select("status", "count", F.inline(groups))
         .groupBy("dimension", "dimension_value")
         .agg(
             F.sum("count").alias("qtd_pedidos"),
@@ -88,4 +83,4 @@ def cancellation_rates(orders: DataFrame, customers: DataFrame, payments: DataFr
 def run_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where are orders lost? The data states no reason, so rates are compared instead."""
     tables = Tables(spark, data_dir)
-    return cancellation_rates(tables.orders, tables.customers, tables.payments)
+    return cancellation_rates(views.staged_orders(tables.orders, tables.customers, "estado"), tables.payments)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata import views
+from shopstrata.functions.collation import CASE_INSENSITIVE, collated, folded
 from shopstrata.functions.dates import Period, month_label, month_name, month_of
 from shopstrata.functions.decimals import money_sum, percent, quotient
 from shopstrata.functions.reviews import score_measures
@@ -176,6 +177,13 @@ def run_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_mix(views.staged_orders(tables.orders, tables.customers))
 
 
+def run_collated_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status mix as a database sees it that ignores case and trailing spaces."""
+    tables = Tables(spark, data_dir)
+    staged = views.staged_orders(collated(tables.orders, CASE_INSENSITIVE), collated(tables.customers, CASE_INSENSITIVE))
+    return status_mix(staged).withColumn("status", folded(F.col("status").cast("string")))
+
+
 def top_sellers(items: DataFrame, sellers: DataFrame, limit: int = 10) -> DataFrame:
     """Known sellers by revenue before freight, over orders of any status.
 

@@ -105,18 +105,18 @@ def run_top_products_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_products_per_state(tables.items, views.staged_orders(tables.orders, tables.customers, "estado"))
 
 
-def sales_rollup(orders: DataFrame, customers: DataFrame, items: DataFrame, regions: DataFrame) -> DataFrame:
+def sales_rollup(staged: DataFrame, items: DataFrame, regions: DataFrame) -> DataFrame:
     """Delivered sales by region, state and month (``level`` 3), rolled up to the grand total (0).
 
     Repeated rows count once. Customers are counted afresh at each level, so they need not add up.
     """
-    delivered = views.distinct_orders(orders, customers, "cliente_id", "estado", "status", "data_compra")
+    delivered = views.distinct_orders(staged.where(views.is_delivered()), "cliente_id", "estado", "data_compra")
     baskets = (
         views.distinct_items(items, "price")
         .groupBy("order_id")
         .agg(F.count("*").alias("items"), F.sum("price").alias("revenue"))
     )
-    sales = views.with_region(delivered.where(views.is_delivered()).join(baskets, "order_id"), regions)
+    sales = views.with_region(delivered.join(baskets, "order_id"), regions)
     keys = ["macro_region", "estado", "ano_mes"]
     measures = {
         "qtd_pedidos": F.count("*"),
@@ -137,7 +137,8 @@ def sales_rollup(orders: DataFrame, customers: DataFrame, items: DataFrame, regi
 def run_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered sales by region, state and month, with subtotals."""
     tables = Tables(spark, data_dir)
-    return sales_rollup(tables.orders, tables.customers, tables.items, tables.regions)
+    staged = views.staged_orders(tables.orders, tables.customers, "cliente_id", "estado")
+    return sales_rollup(staged, tables.items, tables.regions)
 
 
 def dominant_ids(items: DataFrame, share: float = 0.002, tolerance: float = 0.001) -> DataFrame:

@@ -11,21 +11,25 @@ from shopstrata.functions.reviews import score_measures
 from shopstrata.sources.tables import Tables
 
 
-def satisfaction_by(reviews: DataFrame, order_traits: DataFrame, trait: str) -> DataFrame:
-    """Mean score and satisfied shares per ``trait``; a review counts once for each its order has."""
-    # At most five rows per order meet the order's few traits, so no order can swamp the join.
-    scores = views.scored_reviews(reviews).groupBy("order_id", "review_score").count()
+def _satisfaction_by(reviews: DataFrame, order_traits: DataFrame, trait: str) -> DataFrame:
+    """Mean score and satisfied shares per ``trait``, given one row for each trait that an order has."""
+    # One row of tallies per order meets the order's few traits, so no order can swamp the join.
+    tallies = F.array(*[F.count_if(F.col("review_score") == score) for score in range(1, 6)]).alias("tallies")
+    orders = views.scored_reviews(reviews).groupBy("order_id").agg(tallies)
     return (
-        scores.join(order_traits.select("order_id", trait).distinct(), "order_id")
+        orders.join(order_traits, "order_id")
+        .select(trait, F.posexplode("tallies").alias("index", "reviews"))
+        .where(F.col("reviews") > 0)
         .groupBy(trait)
-        .agg(*score_measures(F.col("review_score"), F.col("count")))
+        .agg(*score_measures(F.col("index") + 1, F.col("reviews")))
         .select(trait, "total_avaliacoes", "nota_media", "pct_satisfeitos", "pct_insatisfeitos")
     )
 
 
 def satisfaction_by_category(reviews: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
     """Satisfaction per category of the reviewed order's products."""
-    return satisfaction_by(reviews, views.order_categories(items, categories), "categoria")
+    bought = views.order_categories(items, categories).withColumn("categoria", F.explode("categories"))
+    return _satisfaction_by(reviews, bought, "categoria")
 
 
 def run_satisfaction_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def satisfaction_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     delay = days_between("data_estimada", "data_entrega")
     band = F.when(delay < 0, "early").when(delay == 0, "on_day").when(delay <= 7, "late_1_7").otherwise("late_8_plus")
     delivered = views.named_orders(orders).where(views.is_delivered() & delay.isNotNull())
-    return satisfaction_by(reviews, delivered.withColumn("band", band), "band")
+    return _satisfaction_by(reviews, views.distinct_orders(delivered.withColumn("band", band), "band"), "band")
 
 
 def run_satisfaction_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:

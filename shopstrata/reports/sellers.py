@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shopstrata import views
 from shopstrata.functions.decimals import mean, money_or_zero
 from shopstrata.operators.joins import lookup
-from shopstrata.operators.sequences import CHUNK_ROWS, Scan, scan_in_chunks
+from shopstrata.operators.sequences import Scan, scan_in_chunks
+from shopstrata.operators.skew import MAX_GROUP_ROWS
 from shopstrata.sources.tables import Tables
 
 
-def revenue_concentration(items: DataFrame, sellers: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def revenue_concentration(items: DataFrame, sellers: DataFrame, chunk_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Every known seller with sales, ranked by revenue, with its share and the cumulative share.
 
     Repeated rows multiply, as in the ranking of top sellers; ties go to the smaller id.
@@ -56,7 +57,7 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame, re
         .groupBy("order_id", "seller_id")
         .agg(F.count("*").alias("items"), F.sum("price").alias("revenue"), F.min("shipping_limit_date").alias("due"))
     )
-    outcomes = views.named_orders(orders).select("order_id", "status", "data_envio").distinct()
+    outcomes = views.distinct_orders(views.named_orders(orders), "status", "data_envio")
     outcomes = outcomes.join(views.order_scores(reviews), "order_id", "left")
     figures = (
         lookup(shipments, outcomes, "order_id")

@@ -12,14 +12,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These settings affect speed only: results hold under any time zone and ANSI mode.
-RECOMMENDED_SETTINGS = {
+# Settings that can only be made when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These affect speed only: results hold under any planner setting, time zone and ANSI mode.
+PLANNER_SETTINGS = {
+    # Split a hot join key even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting once every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 12
@@ -34,7 +39,17 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, PLANNER_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Make those ``settings`` for which the session has no value of its own, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -2,80 +2,59 @@
 
 The reason is the first that applies: ``malformed`` for broken quoting or a wrong field count,
 ``bad_value`` for a number or time that does not parse or fit, ``too_long`` for text over its limit.
-Empty fields are null and never an error, and nothing is trimmed.
+Empty fields are null and never an error, and nothing is trimmed. Spark's CSV parser would let many
+of these faults pass, so it only gets the lines that have been found acceptable.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from shopstrata.functions.csv_text import split_fields_strictly, unquote, without_carriage_return
-from shopstrata.functions.parsing import longer_than, parse
-from shopstrata.operators.frames import any_of, compute_once
+from shopstrata.functions.csv_text import has_fields, text_field, value_field, without_carriage_return
+from shopstrata.functions.parsing import written_form
 from shopstrata.sources.schemas import TableSpec
 
-
-def is_blank(line: Column) -> Column:
-    """Whether a line is empty apart from its line end."""
-    return line.isin("", "\r")
+# RFC 4180 has nothing that escapes the escape. The parser wants such a character and would take
+# NUL, so it is given the one that no line contains.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The numbered lines that hold a record: all but the header and empty lines."""
-    return lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
+def without_line_ends(lines: DataFrame) -> DataFrame:
+    """Take the carriage return of CRLF files off every ``line``; the other functions expect that."""
+    return lines.withColumn("line", without_carriage_return(F.col("line")))
 
 
-def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the typed columns of ``spec`` and a ``reason``, which is null for an acceptable ``line``."""
-    typed = _with_fields(lines, len(spec.names)).withColumns(_values(spec))
-    reason = _reason(spec, {name: F.col(name) for name in spec.names})
-    return compute_once(typed, {"reason": reason}).select(*lines.columns, *spec.names, "reason")
+def is_record() -> Column:
+    """Whether a numbered line holds a record: all do but the header and empty lines."""
+    return (F.col("line_no") > 1) & (F.col("line") != "")
 
 
-def judge_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """Keep the lines whose ``dataset`` is one of ``specs`` and add their ``reason``, in one pass."""
-    known = lines.where(F.col("dataset").isin([spec.name for spec in specs]))
-    split = _with_fields(known, max(len(spec.names) for spec in specs))
-    reason = F.coalesce(*[F.when(F.col("dataset") == spec.name, _reason(spec, _values(spec))) for spec in specs])
-    return compute_once(split, {"reason": reason}).select(*lines.columns, "reason")
+def is_acceptable(spec: TableSpec) -> Column:
+    """Whether ``line`` meets the declared schema."""
+    return has_fields(F.col("line"), _field_patterns(spec, spec.limits))
 
 
-def file_verdicts(judged: DataFrame, file_key: Sequence[str], max_rejects: Column) -> DataFrame:
-    """Per file its ``records``, ``rejects``, ``within_budget`` and ``first_bad_line``.
-
-    ``judged`` holds all lines, so that a file with only a header is listed too, with ``line_no``,
-    ``reason`` and ``is_blank``.
-    """
-    is_record = (F.col("line_no") > 1) & ~F.col("is_blank")
-    is_reject = is_record & F.col("reason").isNotNull()
-    return judged.groupBy(*file_key).agg(
-        F.count_if(is_record).alias("records"),
-        F.count_if(is_reject).alias("rejects"),
-        (F.count_if(is_reject) <= max_rejects).alias("within_budget"),
-        F.min(F.when(is_reject, F.col("line_no"))).alias("first_bad_line"),
+def reject_reason(spec: TableSpec) -> Column:
+    """Why ``line`` breaks the declared schema; null if it does not."""
+    return (
+        F.when(is_acceptable(spec), None)
+        .when(has_fields(F.col("line"), _field_patterns(spec, {})), "too_long")
+        .when(has_fields(F.col("line"), [text_field()] * len(spec.names)), "bad_value")
+        .otherwise("malformed")
     )
 
 
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
-    stripped = lines.withColumn("line", without_carriage_return(F.col("line")))
-    split = stripped.withColumn("_fields", split_fields_strictly(F.col("line")))
-    return split.withColumns({f"_text_{position}": unquote(F.get("_fields", position)) for position in range(width)})
-
-
-def _texts(spec: TableSpec) -> dict[str, Column]:
-    return {name: F.col(f"_text_{position}") for position, name in enumerate(spec.names)}
-
-
-def _values(spec: TableSpec) -> dict[str, Column]:
-    return {name: parse(text, spec.schema[name].dataType) for name, text in _texts(spec).items()}
+def typed_record(spec: TableSpec) -> Column:
+    """An acceptable ``line`` as a struct of the declared columns."""
+    return F.from_csv("line", spec.schema.simpleString(), _DIALECT)
 
 
-def _reason(spec: TableSpec, values: dict[str, Column]) -> Column:
-    texts = _texts(spec)
-    malformed = F.col("_fields").isNull() | (F.size("_fields") != len(texts))
-    bad_value = any_of((texts[name] != "") & values[name].isNull() for name in texts if name not in spec.limits)
-    too_long = any_of(longer_than(texts[name], limit) for name, limit in spec.limits.items())
-    return F.when(malformed, "malformed").when(bad_value, "bad_value").when(too_long, "too_long")
+def _field_patterns(spec: TableSpec, limits: dict[str, int]) -> list[str]:
+    return [
+        text_field(limits.get(field.name))
+        if isinstance(field.dataType, StringType)
+        else value_field(written_form(field.dataType))
+        for field in spec.schema
+    ]

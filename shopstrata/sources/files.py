@@ -15,6 +15,7 @@ class FileStore:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
     def qualified(self, path: str) -> str:
@@ -22,6 +23,7 @@ class FileStore:
         return self._system.makeQualified(self._path(path)).toString()
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it exists."""
         self._system.mkdirs(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
@@ -31,7 +33,16 @@ class FileStore:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def has_entry(self, folder: str, prefix: str) -> bool:
+        """Whether a folder has an entry whose name starts with ``prefix``; the listing stops at the first."""
+        entries = self._system.listStatusIterator(self._path(folder))
+        while entries.hasNext():
+            if entries.next().getPath().getName().startswith(prefix):
+                return True
+        return False
+
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -1,18 +1,24 @@
 """Landed text files as rows of lines, read in parallel splits however large a file is.
 
 A data set is a file, or a folder of files. A file that was uploaded in pieces may land as a folder
-``<name>.parts`` whose entries, in name order, continue one another at line borders.
+``<name>.parts`` whose files, in path order, continue one another at line borders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstrata.operators.frames import union_all
+from shopstrata.session import concurrently
 from shopstrata.sources.files import FileStore
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import join_side, materialize
 
 PARTS_SUFFIX = ".parts"
+# The columns that name the stretch of a file which one task reads.
+SPLIT = ["path", "offset"]
 
 
 def scan_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -23,32 +29,48 @@ def scan_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     paths = [location] if FileStore(spark, location).exists(location) else []
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("ordinal"),
-        F.col("value").alias("line"),
+    return text.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS offset",
+        "monotonically_increasing_id() AS ordinal",
+        "value AS line",
     )
 
 
 def file_name(spark: SparkSession, location: str) -> Column:
     """The name, relative to ``location``, of the landed file that a scanned ``path`` belongs to."""
-    depth = FileStore(spark, location).qualified(location).count("/") + 1
-    path = F.regexp_replace("path", rf"\Q{PARTS_SUFFIX}\E/[^/]*\z", "")
-    relative = F.regexp_replace(path, rf"\A(?:[^/]*/){{1,{depth}}}", "")
+    depth = FileStore(spark, location).qualified(location).count("/")
+    from_location = F.regexp_replace("path", rf"\A(?:[^/]*/){{{depth}}}", "")
+    whole_file = F.substring_index(from_location, f"{PARTS_SUFFIX}/", 1)
+    relative = F.regexp_replace(whole_file, r"\A[^/]*/", "")
     # Paths are percent-encoded, but unlike in a web form a plus sign stands for itself.
     return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
 
-def number_lines(scanned: DataFrame, location: str) -> DataFrame:
-    """Give rows made from :func:`scan_lines`, one per line, their ``file_name`` and ``line_no``.
+def place_splits(lines: DataFrame, location: str, *measures: Column) -> DataFrame:
+    """Per split of stored :func:`scan_lines` rows: ``file_name``, ``lines_before`` it, and ``measures``.
 
-    The rows are stored once. Only one summary row per split is put in order, so they are not sorted.
+    Only these summaries are put in order, so lines get their :func:`line_number` without a sort.
     """
-    lines = materialize(scanned, "lines")
-    splits = lines.groupBy("path", "offset").agg(F.count("*").alias("lines"), F.min("ordinal").alias("first"))
-    splits = splits.withColumn("file_name", file_name(lines.sparkSession, location))
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("path", "offset")) - F.col("lines")
-    shifts = splits.select("path", "offset", "file_name", (lines_before + 1 - F.col("first")).alias("shift"))
-    placed = lines.join(materialize(shifts, "splits"), ["path", "offset"])
-    return placed.withColumn("line_no", F.col("ordinal") + F.col("shift")).drop("path", "offset", "ordinal", "shift")
+    extent = [F.count("*").alias("lines"), F.min("ordinal").alias("first_ordinal")]
+    splits = lines.groupBy(*SPLIT).agg(*extent, *measures)
+    named = splits.withColumn("file_name", file_name(lines.sparkSession, location))
+    in_file = Window.partitionBy("file_name").orderBy(*SPLIT)
+    return named.withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+
+
+def line_number() -> Column:
+    """The number, from 1, of a line that has been joined to its row of :func:`place_splits`."""
+    return F.expr("lines_before + ordinal - first_ordinal + 1")
+
+
+def read_landing(spark: SparkSession, landing: str, datasets: Iterable[str]) -> DataFrame:
+    """``dataset``, ``file_name``, ``line_no`` and ``line`` for all files in these subfolders of ``landing``."""
+
+    def read(dataset: str) -> DataFrame:
+        location = f"{landing}/{dataset}"
+        lines = materialize(scan_lines(spark, location), "lines")
+        placed = lines.join(join_side(place_splits(lines, location), "splits"), SPLIT)
+        return placed.select(F.lit(dataset).alias("dataset"), "file_name", line_number().alias("line_no"), "line")
+
+    return union_all(concurrently(spark, read, datasets))

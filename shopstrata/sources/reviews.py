@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.parsing import empty_as_null, longer_than
-from shopstrata.functions.reviews import review_time, time_text, valid_score
+from shopstrata.functions.reviews import is_bad_time, review_time, time_text, valid_score
 from shopstrata.operators.frames import any_of
 from shopstrata.sources.csv_multiline import read_records
 from shopstrata.sources.schemas import CLEAN_REVIEWS, REVIEWS
@@ -44,7 +44,7 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
 def reject_reason() -> Column:
     """Why a review breaks the declared schema, ``id_too_long`` or ``bad_date``; null if it does not."""
     long_id = any_of(longer_than(F.col(name), limit) for name, limit in CLEAN_REVIEWS.limits.items())
-    bad_date = any_of((F.col(name) != "") & review_time(F.col(name)).isNull() for name in TIME_COLUMNS)
+    bad_date = any_of(is_bad_time(F.col(name)) for name in TIME_COLUMNS)
     return F.when(long_id, "id_too_long").when(bad_date, "bad_date")
 
 

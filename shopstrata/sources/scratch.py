@@ -7,6 +7,10 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+# At a few hundred bytes each, this many rows stay near 100 MB in memory.
+MAX_BROADCAST_ROWS = 400_000
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -43,3 +47,14 @@ def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tup
     observation = Observation()
     written = materialize(rows.observe(observation, measure.alias("measure")), purpose)
     return written, observation.get["measure"]
+
+
+def join_side(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store narrow rows for a join, marked for broadcast only if they turn out to be few enough."""
+    stored, count = materialize_measuring(rows, purpose, F.count("*"))
+    return broadcast_if_few(stored, count)
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcast if that is safe; more of them are joined by a shuffle."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopstrata.session import PLANNER_SETTINGS, set_defaults
 from shopstrata.sources import schemas
 from shopstrata.sources.schemas import TableSpec
+from shopstrata.sources.warehouse import Warehouse
 
 # A stream takes its backlog in batches of about this size.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -18,16 +19,20 @@ def table_name(spec: TableSpec) -> str:
     return f"raw_{spec.name}" if spec in schemas.EXPORTS else spec.name
 
 
+def raw_table(spec: TableSpec) -> str:
+    """The name under which a warehouse holds the loaded rows of an input."""
+    return f"raw.{spec.name}"
+
+
 def _table(spec: TableSpec) -> property:
     return property(lambda tables: tables.read(spec))
 
 
-@dataclass(frozen=True)
 class Tables:
-    """A folder with one Parquet file or folder, ``<table>.parquet``, for each input table."""
+    """A folder with a Parquet file or folder ``<table>.parquet`` per input, or a warehouse's raw layer.
 
-    spark: SparkSession
-    folder: str
+    Opening one makes the :data:`~shopstrata.session.PLANNER_SETTINGS` that the session has left unset.
+    """
 
     customers = _table(schemas.CUSTOMERS)
     orders = _table(schemas.ORDERS)
@@ -42,12 +47,25 @@ class Tables:
     order_updates = _table(schemas.ORDER_UPDATES)
     csv_lines = _table(schemas.CSV_LINES)
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        set_defaults(spark, PLANNER_SETTINGS)
+        self.spark = spark
+        self.folder = str(folder)
+        self._warehouse = Warehouse.find(spark, self.folder)
+
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table as it is now."""
-        return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{table_name(spec)}.parquet")
+        """The table as it is now. Inputs that no build loads are Parquet tables in a warehouse folder too."""
+        if self._warehouse is None or spec not in schemas.EXPORTS:
+            return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{table_name(spec)}.parquet")
+        if spec != schemas.REVIEWS:
+            return self._warehouse.read(raw_table(spec)).select(*spec.names)
+        # A warehouse keeps only cleaned reviews. As text they are raw reviews without comments.
+        cleaned = self._warehouse.read(raw_table(schemas.CLEAN_REVIEWS))
+        values = {name: F.col(name) if name in cleaned.columns else F.lit(None) for name in spec.names}
+        return cleaned.select(*[value.cast("string").alias(name) for name, value in values.items()])
 
     def stream(self, spec: TableSpec, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        """The table as a stream of the files that arrive in it."""
+        """The table as a stream of the Parquet files that arrive in it."""
         reader = self.spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", max_batch_bytes)
         # A file stream insists on a folder unless its path is a pattern, which braces make it.
         return reader.parquet(f"{self.folder}/{{{table_name(spec)}.parquet}}")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopstrata.session import PLANNER_SETTINGS, set_defaults
 from shopstrata.sources.files import FileStore
 from shopstrata.sources.scratch import scratch_folder
 
@@ -47,9 +48,10 @@ class Warehouse:
     """Tables named ``layer.table`` under one root folder. A table has one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        set_defaults(spark, PLANNER_SETTINGS)
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._files = FileStore(spark, self.root)
+        self._files = FileStore(spark, root)
+        self.root = self._files.qualified(root)
         for layer in LAYERS:
             self._files.make_folder(f"{self.root}/{layer}")
 
@@ -58,6 +60,11 @@ class Warehouse:
         """The warehouse at ``root``, or a new one in the shared scratch folder."""
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> Warehouse | None:
+        """The warehouse at ``root`` if orders were ever loaded into one there. Nothing is created."""
+        return cls(spark, root) if FileStore(spark, root).exists(f"{root}/raw/orders/versions") else None
+
     def location(self, table: str) -> str:
         """The folder that holds everything belonging to ``table``."""
         layer, _, name = table.partition(".")
@@ -87,6 +94,11 @@ class Warehouse:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         return reader.parquet(*folders)
 
+    def has_files(self, table: str) -> bool:
+        """Whether any data file has been written for the current version."""
+        folders = (f"{self.location(table)}/{folder}" for folder in self.version(table).folders.values())
+        return any(self._files.has_entry(folder, "part-") for folder in folders)
+
     def changed_months(self, table: str, since: int) -> set[str]:
         """The months that were rewritten, added or removed after version ``since``."""
         then, now = self.version(table, since).folders, self.version(table).folders

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstrata.sources.csv_lines import data_lines, parse_lines
+from shopstrata.sources.csv_lines import is_acceptable, is_record, reject_reason, typed_record, without_line_ends
 from shopstrata.sources.schemas import CSV_LINES, ORDER_ITEMS
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
@@ -21,10 +21,13 @@ def start_item_load(lines: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
 
     A file may arrive across many batches, so there is no moment at which to apply an error budget.
     """
-    parsed = parse_lines(data_lines(lines.where(F.col("dataset") == ORDER_ITEMS.name)), ORDER_ITEMS)
-    accepted = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *ORDER_ITEMS.names)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    return [sinks.append(ITEMS_TABLE, accepted), sinks.append(REJECTS_TABLE, rejected)]
+    records = without_line_ends(lines.where(F.col("dataset") == ORDER_ITEMS.name)).where(is_record())
+    accepted = records.where(is_acceptable(ORDER_ITEMS)).withColumn("item", typed_record(ORDER_ITEMS))
+    rejected = records.where(~is_acceptable(ORDER_ITEMS)).withColumn("reason", reject_reason(ORDER_ITEMS))
+    return [
+        sinks.append(ITEMS_TABLE, accepted.select("file_name", "line_no", "item.*")),
+        sinks.append(REJECTS_TABLE, rejected.select("file_name", "line_no", "reason", "line")),
+    ]
 
 
 def run_item_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

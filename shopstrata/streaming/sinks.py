@@ -9,14 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopstrata.session import set_defaults
 from shopstrata.sources.warehouse import Warehouse
 
-# Used where the session has no setting of its own: state on disk, uploaded as changes only.
+# Used where the session has no setting of its own: state on disk, uploaded as changes only,
+# written without a lookup to count it, and kept in one store per join partition instead of four.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -61,9 +65,7 @@ class Sinks:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only for that moment."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+    unset = set_defaults(spark, STATE_SETTINGS)
     try:
         yield
     finally:

@@ -78,12 +78,12 @@ def staged_orders(orders: DataFrame, customers: DataFrame, *customer_columns: st
     return weighted_join(purchases(orders), buyers(customers, *customer_columns), "customer_id")
 
 
-def distinct_orders(orders: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
-    """One row per purchase of a known customer: ``order_id`` and the order or customer ``columns``."""
-    of_customer = [name for name in columns if name in CUSTOMER_NAMES.values()]
-    of_order = [name for name in columns if name not in of_customer]
-    once = purchases(orders).select("order_id", "customer_id", *of_order).distinct()
-    return lookup(once, buyers(customers, *of_customer), "customer_id").select("order_id", *columns)
+def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """One row per order: ``order_id`` and ``columns``. Filter first, so that the filter reaches the scan.
+
+    The rows come out partitioned by order, which spares a join to other per-order rows its shuffle.
+    """
+    return orders.select("order_id", *columns).dropDuplicates(["order_id"])
 
 
 def distinct_items(items: DataFrame, *columns: str) -> DataFrame:
@@ -109,8 +109,8 @@ def product_categories(products: DataFrame, translations: DataFrame) -> DataFram
 
 
 def order_categories(items: DataFrame, categories: DataFrame) -> DataFrame:
-    """``order_id`` and ``categoria`` for every item row whose product is known."""
-    return lookup(items, categories, "product_id").select("order_id", "categoria")
+    """Per order, the distinct ``categories`` of its known products; the vocabulary bounds the list."""
+    return lookup(items, categories, "product_id").groupBy("order_id").agg(F.collect_set("categoria").alias("categories"))
 
 
 def delivered_items(items: DataFrame, staged: DataFrame, *order_columns: str) -> DataFrame:

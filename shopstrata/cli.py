@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], int | None]) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         return options
@@ -63,6 +63,10 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql)
     sql.add_argument("warehouse", help="folder that holds the layers")
     sql.add_argument("statement")
+
+    unused = add("unused", _unused)
+    unused.add_argument("warehouse", help="folder that holds the layers")
+    unused.add_argument("--keep", type=int, default=2, help="how many versions of each table stay readable")
     return parser
 
 
@@ -118,3 +122,11 @@ def _sql(args: argparse.Namespace) -> None:
     spark = build_session()
     register(Warehouse(spark, args.warehouse))
     _show(spark.sql(args.statement), args)
+
+
+def _unused(args: argparse.Namespace) -> None:
+    """List the data folders of old and unfinished table versions, for a retention job. Nothing is removed."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    for table in warehouse.tables():
+        for folder in warehouse.unused_folders(table, args.keep):
+            print(folder)

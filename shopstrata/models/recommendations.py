@@ -36,9 +36,7 @@ PARTNER_DISCOUNT = 0.1
 _ALL_PRODUCTS = ""
 
 
-def purchased_products(
-    staged: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame
-) -> DataFrame:
+def purchased_products(staged: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per order of a person and catalogue product in it, and whether the purchase was ``liked``.
 
     It was unless the order was lost or badly reviewed. ``shelf`` names the product's category list.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.frames import union_all
 from shopstrata.operators.summaries import top_per_group
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import materialize, materialize_measuring
 
 MAX_PAIRED_ROWS = 64
 # An item in more large baskets than this forms a class of its own, which bounds the class key.
@@ -31,10 +31,10 @@ def top_partners(entries: DataFrame, limit: int, max_paired_rows: int = MAX_PAIR
     """
     entries = entries.select("basket", "item").dropna()
     large = entries.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > max_paired_rows)
-    if large.isEmpty():
+    large, large_count = materialize_measuring(large, "large-baskets", F.count("*"))
+    if not large_count:
         pairs = _count_pairs(entries)
     else:
-        large = materialize(large, "large-baskets")
         members = materialize(entries.join(large, "basket").distinct(), "large-basket-items")
         pairs = _add_large_baskets(_count_pairs(entries.join(large, "basket", "left_anti")), members, limit)
 

@@ -37,7 +37,7 @@ MIDDLE_RANKS: dict[str, Rank] = {
 
 def order_statistics(
     rows: DataFrame,
-    keys: Sequence[str],
+    key: str,
     columns: Sequence[str],
     ranks: Mapping[str, Rank],
     grain: float,
@@ -50,14 +50,14 @@ def order_statistics(
     """
     return by_group_size(
         rows,
-        keys,
-        ordinary=lambda groups: _by_sorting(groups, keys, columns, ranks),
-        huge=lambda groups: _by_narrowing(groups, keys, columns, ranks, grain, max_rows),
+        key,
+        ordinary=lambda groups: _by_sorting(groups, key, columns, ranks),
+        huge=lambda groups: _by_narrowing(groups, key, columns, ranks, grain, max_rows),
         max_rows=max_rows,
     )
 
 
-def _by_sorting(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+def _by_sorting(rows: DataFrame, key: str, columns: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
     def statistics(column: str) -> Column:
         count, ordered = F.count(column), F.sort_array(F.collect_list(column))
         picks = [F.get(ordered, (rank(count) - 1).cast("int")).alias(name) for name, rank in ranks.items()]
@@ -65,21 +65,23 @@ def _by_sorting(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ra
         return F.when(count > 0, F.struct(count.alias("count"), mean.alias("mean"), *picks)).alias(column)
 
     # Lists do not shrink when they are combined, so gathering them before the shuffle would gain nothing.
-    return rows.repartition(*keys).groupBy(*keys).agg(*map(statistics, columns))
+    return rows.repartition(key).groupBy(key).agg(*map(statistics, columns))
 
 
 def _by_narrowing(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ranks: Mapping[str, Rank], grain: float, max_rows: int
+    rows: DataFrame, key: str, columns: Sequence[str], ranks: Mapping[str, Rank], grain: float, max_rows: int
 ) -> DataFrame:
-    values = rows.unpivot(list(keys), list(columns), "_column", "_value").where(F.col("_value").isNotNull())
-    found = _narrow(values, [*keys, "_column"], ranks, grain, max_rows)
+    values = rows.unpivot(key, list(columns), "_column", "_value").where(F.col("_value").isNotNull())
+    found = _narrow(values, [key, "_column"], ranks, grain, max_rows)
     statistics = F.struct("count", "mean", *ranks)
-    return found.groupBy(*keys).agg(
+    return found.groupBy(key).agg(
         *[F.max(F.when(F.col("_column") == column, statistics)).alias(column) for column in columns]
     )
 
 
-def _narrow(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], grain: float, max_rows: int) -> DataFrame:
+def _narrow(
+    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], grain: float, max_rows: int
+) -> DataFrame:
     number = F.col("_value").cast("double")
     histogram = values.groupBy(*keys, F.floor(number / grain)).agg(*_cell_columns(), F.sum(number).alias("_sum"))
     count, total = (F.sum(name).over(Window.partitionBy(*keys)) for name in ("_rows", "_sum"))

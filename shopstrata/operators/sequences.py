@@ -104,5 +104,5 @@ def per_sequence(
     """Apply ``work(rows, scanner)`` to all groups of a non-null ``key``, chunking only the huge ones."""
     in_chunks = partial(scan_in_chunks, chunk_rows=chunk_rows)
     return by_group_size(
-        rows, [key], lambda groups: work(groups, scan_whole), lambda groups: work(groups, in_chunks), chunk_rows
+        rows, key, lambda groups: work(groups, scan_whole), lambda groups: work(groups, in_chunks), chunk_rows
     )

@@ -2,35 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.operators.frames import join_null_safe
-from shopstrata.sources.scratch import join_side
-
 # About this many rows of one group may meet in one task.
 MAX_GROUP_ROWS = 100_000
+# With more huge groups than this they are the rule, and all groups are treated as huge.
+MAX_NAMED_GROUPS = 100
 # With this many sampled rows expected at the limit, a group of twice the limit is missed once in 10**14.
 _SAMPLES_AT_LIMIT = 100
 
 Plan = Callable[[DataFrame], DataFrame]
 
 
-def by_group_size(
-    rows: DataFrame, keys: Sequence[str], ordinary: Plan, huge: Plan, max_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def by_group_size(rows: DataFrame, key: str, ordinary: Plan, huge: Plan, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Apply ``huge`` to the groups of about ``max_rows`` rows or more, and ``ordinary`` to the others.
 
     A sample of the keys chooses the plan for each group and nothing else: every row is processed,
     and both plans must give the same result. ``rows`` is read again afterwards, so store costly rows.
     """
     fraction = min(1.0, _SAMPLES_AT_LIMIT / max_rows)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    found = sampled.where(F.col("count") >= fraction * max_rows).select(*keys)
-    if found.isEmpty():
+    sampled = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    found = [row[key] for row in sampled.where(F.col("count") >= fraction * max_rows).take(MAX_NAMED_GROUPS + 1)]
+    if not found:
         return ordinary(rows)
-    found = join_side(found, "huge-groups")
-    ordinary_rows, huge_rows = (join_null_safe(rows, found, keys, how) for how in ("left_anti", "left_semi"))
-    return ordinary(ordinary_rows).unionByName(huge(huge_rows))
+    if len(found) > MAX_NAMED_GROUPS:
+        return huge(rows)
+    is_named = F.col(key).isin([value for value in found if value is not None])
+    is_huge = F.when(F.isnull(key), None in found).otherwise(is_named)
+    return ordinary(rows.where(~is_huge)).unionByName(huge(rows.where(is_huge)))

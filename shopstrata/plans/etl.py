@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from shopstrata.functions.collation import collated
 from shopstrata.operators.frames import row_counts
 from shopstrata.plans.marts import MARTS, publish
-from shopstrata.plans.raw import load_report, load_reviews, load_table
+from shopstrata.plans.raw import load_report, load_review_files, load_table
 from shopstrata.plans.staging import STAGING_TABLES, stage
 from shopstrata.session import concurrently
 from shopstrata.sources.files import FileStore
-from shopstrata.sources.reviews import clean_review_files
 from shopstrata.sources.schemas import CLEAN_REVIEWS, LINE_EXPORTS, REVIEWS, TableSpec
-from shopstrata.sources.scratch import materialize
 from shopstrata.sources.tables import raw_table
 from shopstrata.sources.warehouse import Warehouse
 
@@ -84,17 +82,13 @@ class Build:
     def _raw(self, spec: TableSpec) -> DataFrame:
         return collated(self.warehouse.read(raw_table(spec)), self.collation)
 
-    def _load_reviews(self, location: str, label: str) -> DataFrame:
-        cleaned = materialize(clean_review_files(self.warehouse.spark, location), "cleaned-reviews")
-        return load_reviews(self.warehouse, cleaned, label=label)
-
     def _line_export_steps(self) -> dict[str, partial]:
         return {
             raw_table(spec): partial(load_table, self.warehouse, spec, self._location(spec)) for spec in LINE_EXPORTS
         }
 
     def _raw_steps(self) -> dict[str, partial]:
-        review_step = {raw_table(CLEAN_REVIEWS): partial(self._load_reviews, self._location(REVIEWS))}
+        review_step = {raw_table(CLEAN_REVIEWS): partial(load_review_files, self.warehouse, self._location(REVIEWS))}
         return self._line_export_steps() | review_step
 
     def _staging_steps(self) -> dict[str, partial]:

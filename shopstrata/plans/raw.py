@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shopstrata.operators.frames import union_all
 from shopstrata.sources import csv_lines, reviews
 from shopstrata.sources.landing import SPLIT, line_number, place_splits, scan_lines
-from shopstrata.sources.schemas import CLEAN_REVIEWS, LINE_EXPORTS, TableSpec
-from shopstrata.sources.scratch import join_side, materialize
+from shopstrata.sources.schemas import CLEAN_REVIEWS, LINE_EXPORTS, REVIEWS, TableSpec
+from shopstrata.sources.scratch import join_side, materialize, temporary_scratch
 from shopstrata.sources.tables import Tables, raw_table
 from shopstrata.sources.warehouse import Warehouse
 
@@ -48,16 +48,17 @@ def load_table(warehouse: Warehouse, spec: TableSpec, location: str, label: str
     A file with more rejects than ``spec.max_rejects`` is refused and loads nothing. The text is read
     and parsed only once.
     """
-    lines = materialize(_parsed_lines(warehouse.spark, spec, location), "lines")
-    splits = join_side(_judged_splits(lines, spec, location), "splits")
-    placed = lines.join(splits, SPLIT).withColumn("line_no", line_number()).where("line_no > 1 AND has_text")
+    with temporary_scratch(warehouse.spark):
+        lines = materialize(_parsed_lines(warehouse.spark, spec, location), "lines")
+        splits = join_side(_judged_splits(lines, spec, location), "splits")
+        placed = lines.join(splits, SPLIT).withColumn("line_no", line_number()).where("line_no > 1 AND has_text")
 
-    rejects = placed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
-    verdicts = splits.where("lines_before = 0").select("file_name", "records", "rejects", "within_budget")
-    accepted = placed.where("reason IS NULL AND within_budget").select("file_name", *spec.names)
-    warehouse.write(reject_table(spec), rejects.hint("rebalance"), label)
-    warehouse.write(verdict_table(spec), verdicts, label)
-    return warehouse.write(raw_table(spec), accepted, label)
+        rejects = placed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
+        verdicts = splits.where("lines_before = 0").select("file_name", "records", "rejects", "within_budget")
+        accepted = placed.where("reason IS NULL AND within_budget").select("file_name", *spec.names)
+        warehouse.write(reject_table(spec), rejects.hint("rebalance"), label)
+        warehouse.write(verdict_table(spec), verdicts, label)
+        return warehouse.write(raw_table(spec), accepted, label)
 
 
 def _parsed_lines(spark: SparkSession, spec: TableSpec, location: str) -> DataFrame:
@@ -122,6 +123,14 @@ def load_reviews(
     return stored
 
 
+def load_review_files(warehouse: Warehouse, location: str, label: str | None = None) -> DataFrame:
+    """Clean landed review files and load them. What cleaning skips is kept too, outside the budget."""
+    with temporary_scratch(warehouse.spark):
+        records = materialize(reviews.read_review_records(warehouse.spark, location), "reviews")
+        warehouse.write(reject_table(REVIEWS), records.where("skipped IS NOT NULL").hint("rebalance"), label)
+        return load_reviews(warehouse, reviews.clean_reviews(records.where("skipped IS NULL")), label=label)
+
+
 def run_review_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean the raw reviews and rebuild the typed review table under its error budget."""
     return load_reviews(Warehouse.at(spark, target), reviews.clean_reviews(Tables(spark, data_dir).reviews))
@@ -129,11 +138,17 @@ def run_review_load(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def export_clean_reviews(spark: SparkSession, location: str, folder: str) -> int:
     """Write the cleaned reviews of landed files to a new CSV ``folder``, and return how many there are."""
-    exported = Observation()
-    cleaned = reviews.clean_review_files(spark, location).observe(exported, F.count("*").alias("rows"))
-    cleaned.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_FILE_ROWS).csv(folder)
-    log.info("exported %d reviews to %s", exported.get["rows"], folder)
-    return exported.get["rows"]
+    seen = Observation()
+    counts = [F.count_if(F.isnull("skipped")).alias("exported"), F.count("skipped").alias("skipped")]
+    with temporary_scratch(spark):
+        records = reviews.read_review_records(spark, location)
+        records = records.observe(seen, *counts, F.count_if(F.col("skipped") == "bad_header").alias("bad_header"))
+        cleaned = reviews.clean_reviews(records.where("skipped IS NULL"))
+        cleaned.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_FILE_ROWS).csv(folder)
+    log.info("exported %(exported)d reviews and skipped %(skipped)d", seen.get)
+    if seen.get["bad_header"]:
+        log.warning("%(bad_header)d of the skipped reviews are in files whose header lacks a column", seen.get)
+    return seen.get["exported"]
 
 
 def read_exported_reviews(spark: SparkSession, folder: str) -> DataFrame:

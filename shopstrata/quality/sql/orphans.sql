@@ -8,7 +8,8 @@ FROM (VALUES
     (7, 'raw_customers', 'customer_zip_code_prefix'), (8, 'raw_sellers', 'seller_zip_code_prefix')
 ) AS links(number, child_table, child_column)
 LEFT JOIN (
-    SELECT 1 AS link, customer_id AS key, customer_id IN (SELECT customer_id FROM raw_customers) AS known FROM raw_orders
+    SELECT 1 AS link, customer_id AS key, customer_id IN (SELECT customer_id FROM raw_customers) AS known
+    FROM raw_orders
     UNION ALL SELECT 2, product_id, product_id IN (SELECT product_id FROM raw_products) FROM raw_order_items
     UNION ALL SELECT 3, seller_id, seller_id IN (SELECT seller_id FROM raw_sellers) FROM raw_order_items
     UNION ALL SELECT 4, order_id, order_id IN (SELECT order_id FROM raw_orders) FROM raw_order_items

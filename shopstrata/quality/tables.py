@@ -127,7 +127,8 @@ def orphans(parent: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
 
     Every frame holds just its key column. One aggregation serves all children, and nothing is joined.
     """
-    tagged = [keys.toDF("key").withColumn("side", F.lit(side)) for side, keys in enumerate([parent, *children.values()])]
+    sides = [parent, *children.values()]
+    tagged = [keys.toDF("key").withColumn("side", F.lit(side)) for side, keys in enumerate(sides)]
     uses = [F.expr(f"count_if(side = {side}) AS uses_{side}") for side in range(len(tagged))]
     keys = union_all(tagged).groupBy("key").agg(*uses).withColumn("orphan", F.expr("key IS NOT NULL AND uses_0 = 0"))
     findings = [

@@ -133,7 +133,7 @@ def customer_value(staged: DataFrame, payments: DataFrame) -> DataFrame:
     measures = {"spend_score": (F.col("spent") * 100).cast("long"), "recency_score": F.col("last_day").cast("long")}
     quintiles = {f"p{share}": percentile_rank(share) for share in (20, 40, 60, 80)}
     everyone = persons.withColumns({"everyone": F.lit(True), **measures})
-    found = order_statistics(everyone, ["everyone"], list(measures), quintiles, grain=100).first()
+    found = order_statistics(everyone, "everyone", list(measures), quintiles, grain=100).first()
     borders = {score: [found[score][name] for name in quintiles] if found else [] for score in measures}
     return persons.select(
         "cliente_id",

@@ -71,7 +71,8 @@ def run_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_by_route(staged: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Delivery days and late orders per seller state and customer state; an order counts once per route."""
-    timed = staged.where(views.has_delivery_time()).withColumn("late", days_between("data_estimada", "data_entrega") > 0)
+    is_late = days_between("data_estimada", "data_entrega") > 0
+    timed = staged.where(views.has_delivery_time()).withColumn("late", is_late)
     # A set would skip a null state, but not a struct that holds one.
     states = F.collect_set(F.struct(F.col("seller_state").alias("estado_vendedor"))).alias("origins")
     origins = lookup(items, sellers.select("seller_id", "seller_state"), "seller_id").groupBy("order_id").agg(states)
@@ -109,9 +110,10 @@ def stage_durations(staged: DataFrame) -> DataFrame:
     durations = materialize(views.distinct_orders(timed, "estado", *STAGES).drop("order_id"), "stages")
 
     ranks = {"p50_hours": percentile_rank(50), "p90_hours": percentile_rank(90)}
-    states = order_statistics(durations, ["estado"], list(STAGES), ranks, grain=1)
+    states = order_statistics(durations, "estado", list(STAGES), ranks, grain=1)
     stages = states.unpivot("estado", list(STAGES), "stage", "found").where(F.isnotnull("found"))
-    return stages.select("estado", "stage", "found.*").withColumnsRenamed({"count": "qtd_pedidos", "mean": "mean_hours"})
+    names = {"count": "qtd_pedidos", "mean": "mean_hours"}
+    return stages.select("estado", "stage", "found.*").withColumnsRenamed(names)
 
 
 def run_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:

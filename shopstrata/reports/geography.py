@@ -38,7 +38,7 @@ def prefix_centres(geolocation: DataFrame) -> DataFrame:
         F.col("geolocation_lat").between(-90, 90) & F.col("geolocation_lng").between(-180, 180)
     )
     degrees = points.select("zip_prefix", *[F.col(f"geolocation_{axis}").cast("double").alias(axis) for axis in _AXES])
-    middles = order_statistics(degrees, ["zip_prefix"], _AXES, MIDDLE_RANKS, _HISTOGRAM_DEGREES)
+    middles = order_statistics(degrees, "zip_prefix", _AXES, MIDDLE_RANKS, _HISTOGRAM_DEGREES)
     medians = [((F.col(f"{axis}.lower") + F.col(f"{axis}.upper")) / 2).alias(axis) for axis in _AXES]
     return middles.select("zip_prefix", F.col("lat.count").alias("points"), *medians)
 

@@ -180,7 +180,8 @@ def run_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_collated_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status mix as a database sees it that ignores case and trailing spaces."""
     tables = Tables(spark, data_dir)
-    staged = views.staged_orders(collated(tables.orders, CASE_INSENSITIVE), collated(tables.customers, CASE_INSENSITIVE))
+    orders, customers = (collated(rows, CASE_INSENSITIVE) for rows in (tables.orders, tables.customers))
+    staged = views.staged_orders(orders, customers)
     return status_mix(staged).withColumn("status", folded(F.col("status").cast("string")))
 
 

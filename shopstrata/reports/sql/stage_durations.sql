@@ -3,7 +3,8 @@ WITH stages AS (
     SELECT customer_state AS estado, unnest(['approval', 'handover', 'transit']) AS stage,
            unnest([date_diff('microsecond', order_purchase_timestamp, order_approved_at),
                    date_diff('microsecond', order_approved_at, order_delivered_carrier_date),
-                   date_diff('microsecond', order_delivered_carrier_date, order_delivered_customer_date)]) / 3.6e9 AS hours
+                   date_diff('microsecond', order_delivered_carrier_date, order_delivered_customer_date)
+           ]) / 3.6e9 AS hours
     FROM (SELECT DISTINCT * FROM raw_orders JOIN raw_customers USING (customer_id))
     WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
 )

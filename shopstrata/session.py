@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -19,13 +20,9 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# These affect speed only: results hold under any planner setting, time zone and ANSI mode.
-PLANNER_SETTINGS = {
-    # Split a hot join key even where a later step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join without sorting once every partition of one side has been measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
+_MAX_PARTITION_BYTES = 64 * 1024**2
+# A task may hold a few partitions as hash tables at once, each several times its compressed size.
+_MEMORY_PER_PARTITION_BYTE = 32
 
 MAX_CONCURRENT_JOBS = 12
 
@@ -40,10 +37,42 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    set_defaults(spark, PLANNER_SETTINGS)
+    tune(spark)
     return spark
 
 
+def tune(spark: SparkSession) -> None:
+    """Make the planner settings that suit these jobs, except where the session has its own.
+
+    They affect speed only: results hold under any planner setting, time zone and ANSI mode.
+    """
+    partition_bytes = str(min(_MAX_PARTITION_BYTES, _memory_per_task(spark) // _MEMORY_PER_PARTITION_BYTE))
+    settings = {
+        # Split a hot join key although it compresses well, and even if that costs a later shuffle.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": partition_bytes,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Join without sorting once every partition of one side has been measured to fit in memory.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": partition_bytes,
+    }
+    set_defaults(spark, settings)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _memory_per_task(spark: SparkSession) -> int:
+    if is_local(spark):
+        heap, cores = spark.conf.get("spark.driver.memory", "1g"), spark.sparkContext.defaultParallelism
+    else:
+        heap, cores = spark.conf.get("spark.executor.memory", "1g"), int(spark.conf.get("spark.executor.cores", "8"))
+    amount, unit = re.match(r"\s*(\d+)([kmgt]?)", heap.lower()).groups()
+    return int(amount) * 1024 ** "bkmgt".index(unit or "m") // cores
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Make those ``settings`` for which the session has no value of its own, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]

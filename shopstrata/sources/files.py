@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,16 @@ class FileStore:
         """Create a folder and its parents, unless it exists."""
         self._system.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new, random name inside ``parent``, and remove just that folder afterwards."""
+        folder = f"{parent}/step-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if it does not exist."""
         if not self.exists(folder):

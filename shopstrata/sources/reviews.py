@@ -25,10 +25,18 @@ def read_review_files(spark: SparkSession, location: str) -> DataFrame:
     return read_records(spark, location, REVIEWS.names).where("well_formed").select("file_name", *REVIEWS.names)
 
 
-def clean_review_files(spark: SparkSession, location: str) -> DataFrame:
-    """The cleaned reviews of landed files. A file whose header lacks a needed column yields none."""
+def read_review_records(spark: SparkSession, location: str) -> DataFrame:
+    """Every record of landed review files without its comments, and why it must be ``skipped``, if so.
+
+    The reasons are ``bad_header`` if the file lacks a needed column, ``malformed`` and ``bad_score``.
+    """
+    skipped = (
+        F.when(~F.col("header_complete"), "bad_header")
+        .when(~F.col("well_formed"), "malformed")
+        .when(valid_score(F.col("review_score")).isNull(), "bad_score")
+    )
     records = read_records(spark, location, CLEAN_REVIEWS.names)
-    return clean_reviews(records.where(F.col("well_formed") & F.col("header_complete")))
+    return records.select("file_name", *CLEAN_REVIEWS.names, skipped.alias("skipped"))
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:

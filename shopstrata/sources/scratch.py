@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.session import is_local
+from shopstrata.sources.files import FileStore
+
 # At a few hundred bytes each, this many rows stay near 100 MB in memory.
 MAX_BROADCAST_ROWS = 400_000
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -19,7 +27,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shopstrata-"))
     return context.getCheckpointDir()
@@ -27,7 +35,23 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unused folder."""
-    return f"{scratch_root(spark)}/shopstrata/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_step_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{scratch_root(spark)}/shopstrata/{spark.sparkContext.applicationId}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard what this thread materialises inside the block, for a step that ends in a stored table."""
+    parent = _application_folder(spark)
+    with FileStore(spark, parent).temporary_folder(parent) as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
 
 
 def materialize(rows: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
@@ -52,9 +76,4 @@ def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tup
 def join_side(rows: DataFrame, purpose: str) -> DataFrame:
     """Store narrow rows for a join, marked for broadcast only if they turn out to be few enough."""
     stored, count = materialize_measuring(rows, purpose, F.count("*"))
-    return broadcast_if_few(stored, count)
-
-
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` narrow rows for broadcast if that is safe; more of them are joined by a shuffle."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS else stored

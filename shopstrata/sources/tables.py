@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.session import PLANNER_SETTINGS, set_defaults
+from shopstrata.session import tune
 from shopstrata.sources import schemas
 from shopstrata.sources.schemas import TableSpec
 from shopstrata.sources.warehouse import Warehouse
 
 # A stream takes its backlog in batches of about this size.
-MAX_BATCH_BYTES = 64 * 1024**3
+MAX_BATCH_BYTES = 32 * 1024**3
 
 
 def table_name(spec: TableSpec) -> str:
@@ -31,7 +31,7 @@ def _table(spec: TableSpec) -> property:
 class Tables:
     """A folder with a Parquet file or folder ``<table>.parquet`` per input, or a warehouse's raw layer.
 
-    Opening one makes the :data:`~shopstrata.session.PLANNER_SETTINGS` that the session has left unset.
+    Opening one applies :func:`shopstrata.session.tune` to the session.
     """
 
     customers = _table(schemas.CUSTOMERS)
@@ -48,7 +48,7 @@ class Tables:
     csv_lines = _table(schemas.CSV_LINES)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        set_defaults(spark, PLANNER_SETTINGS)
+        tune(spark)
         self.spark = spark
         self.folder = str(folder)
         self._warehouse = Warehouse.find(spark, self.folder)

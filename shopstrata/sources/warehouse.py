@@ -8,13 +8,14 @@ then publishes a small numbered pointer file::
     <root>/<layer>/<table>/versions/0000000002.json
 
 Readers follow the highest pointer. A folder that no pointer names is simply never read. Nothing is
-deleted: earlier versions stay readable until the storage's retention rules remove them.
+deleted here; :meth:`Warehouse.unused_folders` tells a retention job what it may remove.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstrata.session import PLANNER_SETTINGS, set_defaults
+from shopstrata.session import tune
 from shopstrata.sources.files import FileStore
 from shopstrata.sources.scratch import scratch_folder
 
@@ -48,7 +49,7 @@ class Warehouse:
     """Tables named ``layer.table`` under one root folder. A table has one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        set_defaults(spark, PLANNER_SETTINGS)
+        tune(spark)
         self.spark = spark
         self._files = FileStore(spark, root)
         self.root = self._files.qualified(root)
@@ -104,6 +105,14 @@ class Warehouse:
         then, now = self.version(table, since).folders, self.version(table).folders
         return {month for month in then.keys() | now.keys() if then.get(month) != now.get(month)}
 
+    def unused_folders(self, table: str, keep: int = 2) -> list[str]:
+        """The data folders that none of the last ``keep`` versions needs. Ask while nothing writes the table."""
+        latest = self._latest_number(table)
+        kept = [self.version(table, number) for number in range(latest, 0, -1)[: max(keep, 1)]]
+        used = {folder.partition("/")[0] for version in kept for folder in version.folders.values()}
+        names = self._files.names_in(self.location(table))
+        return [f"{self.location(table)}/{name}" for name in names if name.startswith("data-") and name not in used]
+
     def declare(self, table: str, schema: StructType) -> None:
         """Create ``table`` without rows, unless it exists."""
         if self.version(table) is None:
@@ -165,8 +174,15 @@ class Warehouse:
         return f"{self.location(table)}/versions/{number:010d}.json"
 
     def _latest_number(self, table: str) -> int:
-        names = self._files.names_in(f"{self.location(table)}/versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Versions have no gaps, so bisection finds the last without listing a stream's long history."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._pointer(table, number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def _publish(self, table: str, schema: StructType, folders: dict[str, str], label: str | None) -> None:
         version = Version(self._latest_number(table) + 1, schema.jsonValue(), folders, label)

@@ -7,11 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shopstrata import views
 from shopstrata.operators.joins import lookup
 from shopstrata.plans.changes import CURRENT_ORDERS_TABLE, current_orders, declare_current_orders, merge_changes
 from shopstrata.sources.schemas import ORDER_UPDATES, ORDERS
+from shopstrata.sources.scratch import MAX_BROADCAST_ROWS, materialize_measuring
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming.sinks import Sinks, await_all
@@ -20,16 +22,27 @@ DAILY_ORDERS_TABLE = "mart.live_daily_orders"
 DAILY_CHANGES_TABLE = "mart.live_daily_changes"
 LATE_CHANGES_TABLE = "quarantine.late_order_updates"
 
+_DAILY_ORDERS_COLUMNS = "dia date, estado string, qtd_pedidos long, lost_orders long"
+
 
 def start_daily_orders(orders: DataFrame, customers: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
-    """Keep orders and lost orders per purchase day and state; ``customers`` is a stored table."""
+    """Keep orders and lost orders per purchase day and state; ``customers`` is a stored table.
+
+    The stream only drops repeats. The join runs as a batch job, in which Spark can split a hot
+    customer, and a small batch picks out its customers instead of shuffling them all.
+    """
+
+    def count(batch: DataFrame) -> DataFrame:
+        placed, rows = materialize_measuring(batch.drop("order_id"), "new-orders", F.count("*"))
+        buyers = views.buyers(customers, "estado")
+        if rows <= MAX_BROADCAST_ROWS:
+            buyers = buyers.join(F.broadcast(placed.select("customer_id")), "customer_id", "left_semi")
+        days = lookup(placed, buyers, "customer_id").groupBy("dia", "estado")
+        return days.agg(F.count("*").alias("qtd_pedidos"), F.count_if(views.is_lost()).alias("lost_orders"))
+
     arrived = views.purchases(orders).select("order_id", "customer_id", "status", F.to_date("data_compra").alias("dia"))
-    totals = (
-        lookup(arrived.dropDuplicates(["order_id"]), views.buyers(customers, "estado"), "customer_id")
-        .groupBy("dia", "estado")
-        .agg(F.count("*").alias("qtd_pedidos"), F.count_if(views.is_lost()).alias("lost_orders"))
-    )
-    return [sinks.replace(DAILY_ORDERS_TABLE, totals)]
+    sinks.warehouse.declare(DAILY_ORDERS_TABLE, StructType.fromDDL(_DAILY_ORDERS_COLUMNS))
+    return [sinks.accumulate(DAILY_ORDERS_TABLE, arrived.dropDuplicates(["order_id"]), count, ["dia", "estado"])]
 
 
 def run_daily_order_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -53,7 +66,9 @@ def run_order_status_stream(spark: SparkSession, data_dir: str, target: str | No
     return current.select("order_id", "update_id", "updated_at", "status", "dias_entrega")
 
 
-def start_change_lateness(updates: DataFrame, sinks: Sinks, allowed: timedelta = timedelta(days=1)) -> list[StreamingQuery]:
+def start_change_lateness(
+    updates: DataFrame, sinks: Sinks, allowed: timedelta = timedelta(days=1)
+) -> list[StreamingQuery]:
     """Keep counts of changes per day on which they happened, and set aside those received too late.
 
     Lateness comes from each change's own two times, not from a watermark, so a replay gives the same.

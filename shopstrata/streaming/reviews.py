@@ -61,7 +61,7 @@ def start_bad_review_alerts(
     wait = F.col("first_answer") - F.col("data_entrega")
     matches = (
         deliveries.dropna()
-        .dropDuplicates()
+        .dropDuplicates(["order_id"])
         .join(complaints.dropna().dropDuplicates(), "order_id")
         .where(wait.between(F.lit(timedelta(0)), F.lit(within)))
         .withColumn("ano_mes", month_label("data_entrega"))

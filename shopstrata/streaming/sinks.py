@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstrata.session import set_defaults
+from shopstrata.sources.scratch import temporary_scratch
 from shopstrata.sources.warehouse import Warehouse
 
 # Used where the session has no setting of its own: state on disk, uploaded as changes only,
@@ -53,7 +55,30 @@ class Sinks:
 
     def merge(self, table: str, rows: DataFrame, merge: Callable[[Warehouse, DataFrame], None]) -> StreamingQuery:
         """Hand each batch to ``merge``, which must have no effect on rows that it has seen before."""
-        return self._start(table, rows.writeStream.foreachBatch(lambda batch, _: merge(self.warehouse, batch)))
+
+        def apply(batch: DataFrame, _: int) -> None:
+            with temporary_scratch(self.warehouse.spark):
+                merge(self.warehouse, batch)
+
+        return self._start(table, rows.writeStream.foreachBatch(apply))
+
+    def accumulate(
+        self, table: str, rows: DataFrame, count: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+    ) -> StreamingQuery:
+        """Add ``count`` of each batch to a small, declared table of sums per ``keys``.
+
+        The table is published with the number of its last batch, so a replay is not added again.
+        ``count`` must itself read the batch, because Spark saves a batch's state only as it is read.
+        """
+
+        def add(batch: DataFrame, number: int) -> None:
+            with temporary_scratch(self.warehouse.spark):
+                both = self.warehouse.read(table).unionByName(count(batch))
+                totals = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in both.drop(*keys).columns])
+                if self.warehouse.version(table).label != str(number):
+                    self.warehouse.write(table, totals, label=str(number))
+
+        return self._start(table, rows.writeStream.foreachBatch(add))
 
     def _start(self, table: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

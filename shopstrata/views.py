@@ -110,7 +110,8 @@ def product_categories(products: DataFrame, translations: DataFrame) -> DataFram
 
 def order_categories(items: DataFrame, categories: DataFrame) -> DataFrame:
     """Per order, the distinct ``categories`` of its known products; the vocabulary bounds the list."""
-    return lookup(items, categories, "product_id").groupBy("order_id").agg(F.collect_set("categoria").alias("categories"))
+    known = lookup(items, categories, "product_id")
+    return known.groupBy("order_id").agg(F.collect_set("categoria").alias("categories"))
 
 
 def delivered_items(items: DataFrame, staged: DataFrame, *order_columns: str) -> DataFrame:

@@ -49,6 +49,11 @@ def test_marts_hold_the_answers(built, mart):
     assert sorted(shop.as_text(built.read(f"mart.{mart}"))) == sorted(shop.ANSWERS[mart])
 
 
+def test_reviews_that_were_not_loaded_are_kept_with_their_reason(built):
+    assert_same_rows(built.read("quarantine.reviews").select("review_id", "skipped"), [("r4", "bad_score")])
+    assert_same_rows(built.read("quarantine.reviews_limpo").select("review_id", "reason"), [("r5", "bad_date")])
+
+
 def test_a_stopped_build_resumes_without_redoing_or_doubling_anything(spark, landing, built, tmp_path):
     with pytest.raises(InterruptedError):
         Build(DyingWarehouse(spark, str(tmp_path)), landing, "nightly").run()

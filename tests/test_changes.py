@@ -26,7 +26,8 @@ def test_batches_may_come_in_any_order_and_twice(spark, warehouse, odd_dir):
 
     merged = changes.current_orders(warehouse).select(*schemas.ORDERS.names)
     assert_matches_sql(merged, odd_dir, f"SELECT * EXCLUDE (origin) FROM ({definition('order_merge')})")
-    assert_matches_sql(mart, odd_dir, f"SELECT ano_mes, status, pedidos FROM ({definition('monthly_refresh')}) WHERE pedidos")
+    rebuilt = f"SELECT ano_mes, status, pedidos FROM ({definition('monthly_refresh')}) WHERE pedidos > 0"
+    assert_matches_sql(mart, odd_dir, rebuilt)
 
 
 def test_a_moved_order_rewrites_its_old_and_its_new_month_only(spark, warehouse):

@@ -42,7 +42,8 @@ def test_dominant_ids_are_all_found_and_closely_counted(spark, data_dir):
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_copurchase_groups_are_the_linked_baskets(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    _, orders = run_sql(data_dir, "SELECT list(product_id) FROM raw_order_items WHERE product_id NOTNULL GROUP BY order_id")
+    statement = "SELECT list(product_id) FROM raw_order_items WHERE product_id IS NOT NULL GROUP BY order_id"
+    _, orders = run_sql(data_dir, statement)
     groups = brute_force.linked_groups(products for (products,) in orders)
     expected = [(product, min(group), len(group)) for group in groups for product in group]
     assert_same_rows(baskets.run_copurchase_groups(spark, data_dir), expected)

@@ -80,7 +80,8 @@ def test_odd_rows_get_a_prediction_too(spark, odd_dir, model):
 
 def test_delivery_days_are_much_closer_than_the_median(spark, large_dir):
     found = predictions(spark, "delivery", large_dir).dropna()
-    error, naive = ((found.dias_entrega - guess).abs().mean() for guess in (found.predicted_days, found.dias_entrega.median()))
+    days = found.dias_entrega
+    error, naive = ((days - guess).abs().mean() for guess in (found.predicted_days, days.median()))
     assert error < 0.7 * naive
 
 
@@ -96,7 +97,8 @@ def test_propensity_ranks_returning_customers_first(spark, large_dir):
 
 def test_the_forecast_beats_last_months_mean(spark, large_dir):
     days = predictions(spark, "forecast", large_dir).groupby("dia")[["pedidos", "forecast"]].sum()
-    _, [(july,)] = run_sql(large_dir, f"SELECT count(*) FROM ({definition('distinct_orders')}) WHERE ano_mes = '2018-07'")
+    statement = f"SELECT count(*) FROM ({definition('distinct_orders')}) WHERE ano_mes = '2018-07'"
+    _, [(july,)] = run_sql(large_dir, statement)
     assert (days.pedidos - days.forecast).abs().mean() < 0.75 * (days.pedidos - july / 31).abs().mean()
 
 
@@ -105,7 +107,8 @@ def test_delivery_predictions_ignore_what_became_of_the_order(spark, sample_dir)
     others = tables.customers, tables.items, tables.sellers, tables.products, stored_centres(tables)
     later = ["order_status", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
     blind = tables.orders.withColumns({name: F.when(bought_before(orders.ORDER_CUTOFF), F.col(name)) for name in later})
-    assert_same_rows(*(orders.predict_delivery_days(rows, *others).drop("dias_entrega") for rows in (tables.orders, blind)))
+    results = [orders.predict_delivery_days(rows, *others) for rows in (tables.orders, blind)]
+    assert_same_rows(*(result.drop("dias_entrega") for result in results))
 
 
 def test_risk_ignores_the_reviews_that_it_predicts(spark, sample_dir):
@@ -126,7 +129,8 @@ def test_hidden_categories_are_recovered_with_honest_confidence(spark, large_dir
     tables, name = Tables(spark, large_dir), "product_category_name"
     hidden = tables.products.withColumn(name, F.when(F.xxhash64("product_id") % 5 != 0, F.col(name)))
     truth = views.product_categories(tables.products.dropna(subset=name), tables.translations).distinct()
-    found = categories.propose_categories(hidden, tables.items, tables.translations).join(truth, "product_id").toPandas()
+    proposals = categories.propose_categories(hidden, tables.items, tables.translations)
+    found = proposals.join(truth, "product_id").toPandas()
     accuracy = (found.proposed_category == found.categoria).mean()
     assert accuracy > 3 * found.categoria.value_counts(normalize=True).max()
     assert found.confidence.mean() == pytest.approx(accuracy, abs=0.08)
@@ -159,7 +163,8 @@ def test_everyone_gets_as_many_new_products_as_there_are_up_to_five(spark, odd_d
 def test_a_partner_or_a_product_of_the_same_kind_beats_a_slightly_better_seller(spark):
     history = [(f"pair{n}", product, None) for n in range(20) for product in ("camera", "tripod")]
     history += [(f"reader{n}", "novel", "/books") for n in range(20)] + [(f"crowd{n}", "mug", None) for n in range(25)]
-    history += [(f"other{n}", f"rarity{n}", None) for n in range(900)] + [("ana", "camera", None), ("bia", "atlas", "/books")]
+    history += [(f"other{n}", f"rarity{n}", None) for n in range(900)]
+    history += [("ana", "camera", None), ("bia", "atlas", "/books")]
     purchased = frame(spark, history, "cliente_id string, product_id string, shelf string").selectExpr(
         "*", "cliente_id AS order_id", "true AS liked", "TIMESTAMP_NTZ '2018-01-01' AS data_compra"
     )

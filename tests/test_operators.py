@@ -31,14 +31,18 @@ def test_a_weighted_join_stands_for_the_plain_join(spark):
     assert_same_rows(lookup(facts, dimension, "key", "left"), facts.join(dimension.distinct(), "key", "left"))
 
 
-def test_huge_groups_take_the_other_plan_and_no_row_is_lost(spark):
+@pytest.mark.parametrize(
+    ("max_named", "expected"), [(2, {"huge": 20_000, "ordinary": 10_000}), (1, {"huge": 30_000})]
+)
+def test_huge_groups_take_the_other_plan_and_no_row_is_lost(spark, monkeypatch, max_named, expected):
+    monkeypatch.setattr("shopstrata.operators.skew.MAX_NAMED_GROUPS", max_named)
     rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key")
 
     def plan(name):
         return lambda groups: groups.withColumn("plan", F.lit(name))
 
-    planned = by_group_size(rows, ["key"], plan("ordinary"), plan("huge"), max_rows=2000)
-    assert_same_rows(planned.groupBy("plan").count(), [("huge", 20_000), ("ordinary", 10_000)])
+    planned = by_group_size(rows, "key", plan("ordinary"), plan("huge"), max_rows=2000)
+    assert_same_rows(planned.groupBy("plan").count(), expected.items())
 
 
 @pytest.mark.parametrize("chunk_rows", [1, 7, 1000])
@@ -76,7 +80,8 @@ def test_order_statistics_are_exact(spark, max_rows):
     }
     rows = [(key, value, None) for key, values in groups.items() for value in [*values, None]]
     ranks = {**MIDDLE_RANKS, "p90": percentile_rank(90)}
-    found = order_statistics(frame(spark, rows, "key string, a double, b double"), ["key"], ["a", "b"], ranks, 1, max_rows)
+    table = frame(spark, rows, "key string, a double, b double")
+    found = order_statistics(table, "key", ["a", "b"], ranks, grain=1, max_rows=max_rows)
 
     def summary(values):
         p90 = sorted(values)[math.ceil(Fraction(9, 10) * len(values)) - 1]

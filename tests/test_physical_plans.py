@@ -51,7 +51,8 @@ def test_rankings_are_cut_before_their_shuffle(spark, odd_dir, plan_of):
 def test_per_order_rows_join_without_a_further_shuffle(spark, odd_dir, plan_of):
     tables = Tables(spark, odd_dir)
     with settings(spark, LARGE_TABLES):
-        scored = views.distinct_orders(tables.orders, "order_status").join(views.order_scores(tables.reviews), "order_id")
+        orders = views.distinct_orders(tables.orders, "order_status")
+        scored = orders.join(views.order_scores(tables.reviews), "order_id")
         assert plan_of(scored).count("Exchange") == 2
 
 

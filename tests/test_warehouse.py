@@ -4,9 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from shopstrata.session import concurrently, set_defaults
+from shopstrata.session import concurrently, tune
 from shopstrata.sources import scratch
 from shopstrata.sources.catalog import register
+from shopstrata.sources.files import FileStore
 from shopstrata.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, settings
 
@@ -22,7 +23,7 @@ def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(s
 def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     warehouse.write("raw.numbers", spark.range(3))
     with pytest.raises(Exception, match="disk is gone"):
-        warehouse.write("raw.numbers", spark.range(100).selectExpr("if(id = 99, raise_error('disk is gone'), id) AS id"))
+        warehouse.write("raw.numbers", spark.range(100).where("assert_true(id < 99, 'disk is gone') IS NULL"))
     assert warehouse.read("raw.numbers").count() == 3
 
 
@@ -36,6 +37,14 @@ def test_only_the_named_months_are_replaced(spark, warehouse):
     assert warehouse.changed_months("mart.sales", since=1) == {"2018-02", "2018-03", "2018-04"}
 
 
+def test_unused_folders_spare_every_month_that_a_kept_version_reads(spark, warehouse):
+    for amount, month in enumerate(["2018-01", *["2018-02"] * 5], start=1):
+        warehouse.write_months("mart.sales", frame(spark, [(month, amount)], SALES), "month", replacing=[month])
+        assert warehouse.version("mart.sales").number == amount
+    unused = warehouse.unused_folders("mart.sales", keep=2)
+    assert sorted(spark.read.parquet(folder).first()["amount"] for folder in unused) == [2, 3, 4]
+
+
 @pytest.mark.parametrize("table", ["orders", "gold.orders", "raw.../orders", "raw."])
 def test_table_names_cannot_leave_their_layer(warehouse, table):
     with pytest.raises(ValueError):
@@ -48,7 +57,8 @@ def test_reading_a_table_that_was_never_built_is_an_error(warehouse):
 
 
 def test_the_catalog_shows_every_kind_of_table_and_moves_on_when_asked(spark, tmp_path):
-    warehouse, sales = Warehouse(spark, f"{tmp_path}/team's data"), frame(spark, [("2018-01", 1), ("2018-02", 2)], SALES)
+    warehouse = Warehouse(spark, f"{tmp_path}/team's data")
+    sales = frame(spark, [("2018-01", 1), ("2018-02", 2)], SALES)
     warehouse.write("raw.whole", sales)
     warehouse.write_months("mart.monthly", sales, "month")
     warehouse.declare("staging.declared", sales.schema)
@@ -69,6 +79,15 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_step_discards_its_own_intermediate_tables_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(5), "numbers")
+    with scratch.temporary_scratch(spark):
+        (own,) = scratch.materialize(spark.range(0, 5, 1, 1), "numbers").inputFiles()
+    later = scratch.materialize(spark.range(5), "numbers")
+    assert not FileStore(spark, own).exists(own)
+    assert earlier.count() == later.count() == 5
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -83,9 +102,14 @@ def test_a_join_side_is_broadcast_only_within_its_bound(spark, monkeypatch, caps
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
-def test_defaults_do_not_override_what_the_session_chose(spark):
-    assert set_defaults(spark, {"spark.sql.shuffle.partitions": "3"}) == []
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+@pytest.mark.parametrize(("memory", "megabytes"), [("2g", 16), ("4096M", 32), ("64gb", 64)])
+def test_tuning_follows_executor_memory_and_keeps_what_the_session_chose(memory, megabytes):
+    factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    values = {"spark.executor.memory": memory, "spark.executor.cores": "4", factor: "9"}
+    conf = SimpleNamespace(get=values.get, set=values.__setitem__)
+    tune(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=conf))
+    assert int(values["spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"]) == megabytes * 1024**2
+    assert values[factor] == "9"
 
 
 def test_concurrent_jobs_keep_their_order_and_raise_failures(spark):

@@ -19,9 +19,16 @@ from shopstrata.sources.landing import read_landing
 from shopstrata.sources.schemas import EXPORTS
 from shopstrata.sources.scratch import materialize
 from shopstrata.sources.warehouse import Warehouse
+from shopstrata.streaming.ingest import start_ingest
+from shopstrata.streaming.sinks import Sinks, await_all
 
 DATASETS = [spec.name for spec in EXPORTS]
 
+_FOLDERS = {
+    "landing": "folder with a subfolder of CSV files per data set",
+    "warehouse": "folder that holds the layers",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -36,23 +43,25 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Callable[[argparse.Namespace], int | None]) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], int | None], *folders: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
+        for folder in folders:
+            options.add_argument(folder, help=_FOLDERS[folder])
         return options
 
-    check = add("check", _check)
-    check.add_argument("landing", help="folder with a subfolder of CSV files per data set")
+    add("check", _check, "landing")
 
-    build = add("build", _build)
-    build.add_argument("landing", help="folder with a subfolder of CSV files per data set")
-    build.add_argument("warehouse", help="folder that holds the layers")
+    build = add("build", _build, "landing", "warehouse")
     build.add_argument("--layers", nargs="+", choices=BUILD_ORDER, default=BUILD_ORDER)
     build.add_argument("--run-id", default=uuid.uuid4().hex, help="give the id of a stopped build to resume it")
     build.add_argument("--file", action="append", type=_location, default=[], metavar="DATASET=PATH", dest="files")
     build.add_argument("--collation", help="compare text under this Spark collation, such as UTF8_LCASE_RTRIM")
     build.add_argument("--register", nargs="?", const="", metavar="PREFIX", help="add the tables to the catalog")
 
+    ingest = add("ingest", _ingest, "landing", "warehouse")
+    ingest.add_argument("--every", metavar="INTERVAL", help='keep running and look for files this often: "5 minutes"')
+
     add("list", _list)
 
     run = add("run", _run)
@@ -60,12 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data", help="folder of Parquet input tables, or a warehouse with a raw layer")
     run.add_argument("--target", help="warehouse in which to keep the result")
 
-    sql = add("sql", _sql)
-    sql.add_argument("warehouse", help="folder that holds the layers")
+    sql = add("sql", _sql, "warehouse")
     sql.add_argument("statement")
 
-    unused = add("unused", _unused)
-    unused.add_argument("warehouse", help="folder that holds the layers")
+    unused = add("unused", _unused, "warehouse")
     unused.add_argument("--keep", type=int, default=2, help="how many versions of each table stay readable")
     return parser
 
@@ -99,6 +106,13 @@ def _build(args: argparse.Namespace) -> None:
     _show(counts, args)
 
 
+def _ingest(args: argparse.Namespace) -> None:
+    """Add the files that have landed since the last time to the raw layer."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    await_all(start_ingest(args.landing, Sinks(warehouse, args.every)))
+    _show(load_report(warehouse).orderBy("tabela"), args)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the jobs and what each is for."""
     for name, job in jobs.all_jobs().items():

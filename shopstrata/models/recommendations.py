@@ -13,7 +13,7 @@ each person needs, so even someone who owns all best sellers gets a full set of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata import views
@@ -91,11 +91,17 @@ def _popular_offers(persons: DataFrame, purchased: DataFrame, likes: int, limit:
     floors = overall.selectExpr("place AS depth", "score AS floor")
     visits = visitors.join(floors, "depth", "left")
     visits = visits.withColumn("shelf", F.explode(F.array(F.lit(_ALL_PRODUCTS), "shelf")))
-    offers = visits.withColumn("place", F.explode(F.sequence(F.lit(1), "depth"))).join(listed, ["shelf", "place"])
+    visits = visits.withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
+    offers = visits.join(listed.withColumn("page", _page("place")), ["shelf", "page"]).where("place <= depth")
     reason = F.when(F.col("shelf") == _ALL_PRODUCTS, "best_seller").otherwise("same_category").alias("reason")
     return offers.where(F.col("score") >= F.zeroifnull("floor")).select("cliente_id", "product_id", reason, "score")
 
 
+def _page(place: str) -> Column:
+    """Lists are read in pages that end at places 8, 16, 32 and so on, so even a reseller needs few."""
+    return F.length(F.bin(F.greatest(F.col(place) - 1, F.lit(7)))) - 3
+
+
 def _popularity_lists(purchased: DataFrame, likes: int) -> DataFrame:
     """Every sold product's ``place`` and ``score`` on the overall list and on that of its category."""
     popularity = purchased.groupBy("product_id", "shelf").agg((F.count_if("liked") / likes).alias("share"))

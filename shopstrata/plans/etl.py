@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from shopstrata.functions.collation import collated
 from shopstrata.operators.frames import row_counts
 from shopstrata.plans.marts import MARTS, publish
-from shopstrata.plans.raw import load_report, load_review_files, load_table
+from shopstrata.plans.raw import load_files, load_report, loaded_table
 from shopstrata.plans.staging import STAGING_TABLES, stage
 from shopstrata.session import concurrently
 from shopstrata.sources.files import FileStore
-from shopstrata.sources.schemas import CLEAN_REVIEWS, LINE_EXPORTS, REVIEWS, TableSpec
+from shopstrata.sources.schemas import EXPORTS, LINE_EXPORTS, TableSpec
 from shopstrata.sources.tables import raw_table
 from shopstrata.sources.warehouse import Warehouse
 
@@ -60,7 +60,7 @@ class Build:
 
     def load_line_exports(self) -> DataFrame:
         """Load only the eight data sets with one record per line, and report files, rows and rejects."""
-        self._finish(self._line_export_steps())
+        self._finish(self._raw_steps(LINE_EXPORTS))
         return load_report(self.warehouse)
 
     def _finish(self, steps: Mapping[str, Callable[..., DataFrame]]) -> None:
@@ -82,14 +82,8 @@ class Build:
     def _raw(self, spec: TableSpec) -> DataFrame:
         return collated(self.warehouse.read(raw_table(spec)), self.collation)
 
-    def _line_export_steps(self) -> dict[str, partial]:
-        return {
-            raw_table(spec): partial(load_table, self.warehouse, spec, self._location(spec)) for spec in LINE_EXPORTS
-        }
-
-    def _raw_steps(self) -> dict[str, partial]:
-        review_step = {raw_table(CLEAN_REVIEWS): partial(load_review_files, self.warehouse, self._location(REVIEWS))}
-        return self._line_export_steps() | review_step
+    def _raw_steps(self, specs: Sequence[TableSpec] = EXPORTS) -> dict[str, partial]:
+        return {loaded_table(spec): partial(load_files, self.warehouse, spec, self._location(spec)) for spec in specs}
 
     def _staging_steps(self) -> dict[str, partial]:
         return {table: partial(stage, self.warehouse, table, self._raw) for table in STAGING_TABLES}

@@ -90,7 +90,7 @@ def run_mart_layer(spark: SparkSession, data_dir: str, target: str | None = None
 
     def prepare(table: str) -> DataFrame:
         if table == _REVIEWS_TABLE:
-            return load_reviews(warehouse, clean_reviews(tables.reviews), max_rejects=None)
+            return load_reviews(clean_reviews(tables.reviews), warehouse.write, max_rejects=None)
         return stage(warehouse, table, tables.read)
 
     concurrently(spark, prepare, [*STAGING_TABLES, _REVIEWS_TABLE])

@@ -6,10 +6,12 @@ A load publishes its raw table last, so a finished raw table implies a finished
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shopstrata.operators.frames import union_all
 from shopstrata.sources import csv_lines, reviews
@@ -30,6 +32,10 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _CSV_FILE_ROWS = 1_000_000
+_VERDICT_COLUMNS = "file_name string, records long, rejects long, within_budget boolean"
+
+# Stores rows in the named warehouse table and returns them as stored.
+Writer = Callable[[str, DataFrame], DataFrame]
 
 
 def reject_table(spec: TableSpec) -> str:
@@ -42,29 +48,50 @@ def verdict_table(spec: TableSpec) -> str:
     return f"quarantine.{spec.name}_files"
 
 
-def load_table(warehouse: Warehouse, spec: TableSpec, location: str, label: str | None = None) -> DataFrame:
-    """Replace a raw table by the CSV files at ``location``, and return its rows with their ``file_name``.
+def loaded_table(spec: TableSpec) -> str:
+    """The raw table in which the files of an export end up; reviews are kept only in their cleaned form."""
+    return raw_table(CLEAN_REVIEWS if spec == REVIEWS else spec)
 
-    A file with more rejects than ``spec.max_rejects`` is refused and loads nothing. The text is read
-    and parsed only once.
-    """
-    with temporary_scratch(warehouse.spark):
-        lines = materialize(_parsed_lines(warehouse.spark, spec, location), "lines")
-        splits = join_side(_judged_splits(lines, spec, location), "splits")
-        placed = lines.join(splits, SPLIT).withColumn("line_no", line_number()).where("line_no > 1 AND has_text")
 
-        rejects = placed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
-        verdicts = splits.where("lines_before = 0").select("file_name", "records", "rejects", "within_budget")
-        accepted = placed.where("reason IS NULL AND within_budget").select("file_name", *spec.names)
-        warehouse.write(reject_table(spec), rejects.hint("rebalance"), label)
-        warehouse.write(verdict_table(spec), verdicts, label)
-        return warehouse.write(raw_table(spec), accepted, label)
+def declare_tables(warehouse: Warehouse, spec: TableSpec) -> None:
+    """Give an export of which nothing was loaded yet the empty tables that later steps read."""
+    if spec == REVIEWS:
+        warehouse.declare(loaded_table(spec), CLEAN_REVIEWS.schema)
+    else:
+        warehouse.declare(loaded_table(spec), StructType([StructField("file_name", StringType()), *spec.schema]))
+        warehouse.declare(verdict_table(spec), StructType.fromDDL(_VERDICT_COLUMNS))
+
+
+def load_files(warehouse: Warehouse, spec: TableSpec, location: str, label: str | None = None) -> DataFrame:
+    """Replace an export's raw table by the CSV files at ``location``, and return its stored rows."""
+    return load_lines(scan_lines(warehouse.spark, location), spec, location, partial(warehouse.write, label=label))
+
+
+def load_lines(scanned: DataFrame, spec: TableSpec, location: str, write: Writer) -> DataFrame:
+    """Check, type and ``write`` the lines of whole files. Their text is read and parsed only once."""
+    with temporary_scratch(scanned.sparkSession):
+        if spec == REVIEWS:
+            return _load_review_lines(scanned, location, write)
+        return _load_record_lines(scanned, spec, location, write)
+
+
+def _load_record_lines(scanned: DataFrame, spec: TableSpec, location: str, write: Writer) -> DataFrame:
+    """A file with more rejects than ``spec.max_rejects`` loads nothing. Rows keep their ``file_name``."""
+    lines = materialize(_parsed_lines(scanned, spec), "lines")
+    splits = join_side(_judged_splits(lines, spec, location), "splits")
+    placed = lines.join(splits, SPLIT).withColumn("line_no", line_number()).where("line_no > 1 AND has_text")
+
+    rejects = placed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
+    verdicts = splits.where("lines_before = 0").select("file_name", "records", "rejects", "within_budget")
+    accepted = placed.where("reason IS NULL AND within_budget").select("file_name", *spec.names)
+    write(reject_table(spec), rejects.hint("rebalance"))
+    write(verdict_table(spec), verdicts)
+    return write(raw_table(spec), accepted)
 
 
-def _parsed_lines(spark: SparkSession, spec: TableSpec, location: str) -> DataFrame:
+def _parsed_lines(scanned: DataFrame, spec: TableSpec) -> DataFrame:
     """Every line's place with either its typed columns, or its text and the ``reason`` against it."""
-    lines = csv_lines.without_line_ends(scan_lines(spark, location))
-    judged = lines.withColumn("reason", csv_lines.reject_reason(spec))
+    judged = csv_lines.without_line_ends(scanned).withColumn("reason", csv_lines.reject_reason(spec))
     parsed = judged.withColumn("record", F.when(F.isnull("reason"), csv_lines.typed_record(spec)))
     return parsed.selectExpr(
         *SPLIT, "ordinal", "line != '' AS has_text", "reason", "if(reason IS NULL, NULL, line) AS line", "record.*"
@@ -99,41 +126,35 @@ def load_report(warehouse: Warehouse, specs: Sequence[TableSpec] = LINE_EXPORTS)
     return figures.groupBy("tabela").agg(*[F.sum(name).alias(name) for name in measures])
 
 
-def load_reviews(
-    warehouse: Warehouse,
-    cleaned: DataFrame,
-    max_rejects: int | None = CLEAN_REVIEWS.max_rejects,
-    label: str | None = None,
-) -> DataFrame:
-    """Replace the typed review table by ``cleaned`` reviews, and return its rows.
+def load_reviews(cleaned: DataFrame, write: Writer, max_rejects: int | None = CLEAN_REVIEWS.max_rejects) -> DataFrame:
+    """Type and ``write`` cleaned reviews, and return the stored rows.
 
-    With more rejects than ``max_rejects`` the table is left empty; None lifts the budget.
+    With more rejects than ``max_rejects`` none are loaded; None lifts the budget.
     """
     rejected, loaded = Observation(), Observation()
     rows = F.count("*").alias("rows")
     rejects = reviews.rejected_reviews(cleaned).hint("rebalance").observe(rejected, rows)
-    warehouse.write(reject_table(CLEAN_REVIEWS), rejects, label)
+    write(reject_table(CLEAN_REVIEWS), rejects)
 
     typed = reviews.typed_reviews(cleaned)
     if max_rejects is not None and rejected.get["rows"] > max_rejects:
         log.error("%d rejected reviews exceed the budget of %d", rejected.get["rows"], max_rejects)
         typed = typed.where(F.lit(False))
-    stored = warehouse.write(raw_table(CLEAN_REVIEWS), typed.observe(loaded, rows), label)
+    stored = write(raw_table(CLEAN_REVIEWS), typed.observe(loaded, rows))
     log.info("loaded %d reviews and rejected %d", loaded.get["rows"], rejected.get["rows"])
     return stored
 
 
-def load_review_files(warehouse: Warehouse, location: str, label: str | None = None) -> DataFrame:
-    """Clean landed review files and load them. What cleaning skips is kept too, outside the budget."""
-    with temporary_scratch(warehouse.spark):
-        records = materialize(reviews.read_review_records(warehouse.spark, location), "reviews")
-        warehouse.write(reject_table(REVIEWS), records.where("skipped IS NOT NULL").hint("rebalance"), label)
-        return load_reviews(warehouse, reviews.clean_reviews(records.where("skipped IS NULL")), label=label)
+def _load_review_lines(scanned: DataFrame, location: str, write: Writer) -> DataFrame:
+    """What cleaning skips is quarantined too, but outside the budget."""
+    records = materialize(reviews.review_records(scanned, location), "reviews")
+    write(reject_table(REVIEWS), records.where("skipped IS NOT NULL").hint("rebalance"))
+    return load_reviews(reviews.clean_reviews(records.where("skipped IS NULL")), write)
 
 
 def run_review_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean the raw reviews and rebuild the typed review table under its error budget."""
-    return load_reviews(Warehouse.at(spark, target), reviews.clean_reviews(Tables(spark, data_dir).reviews))
+    return load_reviews(reviews.clean_reviews(Tables(spark, data_dir).reviews), Warehouse.at(spark, target).write)
 
 
 def export_clean_reviews(spark: SparkSession, location: str, folder: str) -> int:
@@ -141,7 +162,7 @@ def export_clean_reviews(spark: SparkSession, location: str, folder: str) -> int
     seen = Observation()
     counts = [F.count_if(F.isnull("skipped")).alias("exported"), F.count("skipped").alias("skipped")]
     with temporary_scratch(spark):
-        records = reviews.read_review_records(spark, location)
+        records = reviews.review_records(scan_lines(spark, location), location)
         records = records.observe(seen, *counts, F.count_if(F.col("skipped") == "bad_header").alias("bad_header"))
         cleaned = reviews.clean_reviews(records.where("skipped IS NULL"))
         cleaned.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_FILE_ROWS).csv(folder)

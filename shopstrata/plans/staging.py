@@ -71,7 +71,9 @@ def run_staging_catalog(spark: SparkSession, data_dir: str, target: str | None =
     """Rebuild the staging layer, open the warehouse to SQL users, and list the tables as SQL sees them."""
     warehouse = Warehouse.at(spark, target)
     stage_all(warehouse, Tables(spark, data_dir).read)
-    tables = {name: spark.table(name) for name in register(warehouse)}
+    # A trial run must not point the real databases at a scratch folder.
+    prefix = "" if target else "trial_"
+    tables = {view.removeprefix(prefix): spark.table(view) for view in register(warehouse, prefix)}
     return union_all(
         rows.agg(F.lit(name), F.lit(len(rows.columns)), F.count("*")).toDF("tabela", "column_count", "total")
         for name, rows in tables.items()

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions import csv_text
 from shopstrata.functions.parsing import empty_as_null
 from shopstrata.operators.frames import compute_once
-from shopstrata.sources.landing import file_name, scan_lines
+from shopstrata.sources.landing import SPLIT, file_name
 from shopstrata.sources.scratch import materialize
 
 CHUNK_LINES = 1024
@@ -25,16 +25,14 @@ CHUNK_LINES = 1024
 _CHUNK_STORAGE = {"parquet.block.size": str(8 * 1024**2), "parquet.page.size.row.check.min": "10"}
 
 
-def read_records(
-    spark: SparkSession, location: str, names: Sequence[str], chunk_lines: int = CHUNK_LINES
-) -> DataFrame:
-    """One row per record after each file's header: ``file_name``, ``names`` as text, and two flags.
+def read_records(scanned: DataFrame, location: str, names: Sequence[str], chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The records in the lines ``scanned`` at ``location``: ``file_name``, ``names`` as text, and two flags.
 
     ``well_formed`` tells whether the record has as many fields as its header, and ``header_complete``
     whether that header has all of ``names``. Empty and missing fields are null, and line breaks in
     a field come back as line feeds. Text after a quote that never closes belongs to no record.
     """
-    chunks = materialize(_chunks(spark, location, chunk_lines), "chunks", _CHUNK_STORAGE)
+    chunks = materialize(_chunks(scanned, location, chunk_lines), "chunks", _CHUNK_STORAGE)
     seams = materialize(_seams(chunks), "seams")
     text = F.concat_ws("", F.substr("text", F.zeroifnull("skip") + 1), "tail")
     aligned = chunks.join(seams, ["file_name", "chunk"], "left").join(_layouts(seams, names), "file_name")
@@ -61,7 +59,7 @@ def _in_order(text: Column, order: str) -> Column:
     return F.array_join(pieces["text"], "")
 
 
-def _chunks(spark: SparkSession, location: str, chunk_lines: int) -> DataFrame:
+def _chunks(scanned: DataFrame, location: str, chunk_lines: int) -> DataFrame:
     """Runs of up to ``chunk_lines`` lines, with what is needed to mend their borders.
 
     ``opens`` and ``stays_open`` tell whether the chunk ends inside quotes if it begins outside or
@@ -69,7 +67,7 @@ def _chunks(spark: SparkSession, location: str, chunk_lines: int) -> DataFrame:
     """
     line = F.concat(csv_text.without_carriage_return(F.col("line")), F.lit("\n"))
     number = F.expr(f"ordinal div {chunk_lines}").alias("number")
-    chunks = scan_lines(spark, location).groupBy("path", "offset", number).agg(_in_order(line, "ordinal").alias("text"))
+    chunks = scanned.groupBy(*SPLIT, number).agg(_in_order(line, "ordinal").alias("text"))
 
     def through_first_record(text: Column) -> Column:
         return F.coalesce(F.concat(F.nullif(csv_text.first_record(text), F.lit("")), F.lit("\n")), text)
@@ -77,8 +75,8 @@ def _chunks(spark: SparkSession, location: str, chunk_lines: int) -> DataFrame:
     text = F.col("text")
     resumed = F.concat(F.lit('"'), text)
     return chunks.select(
-        file_name(spark, location).alias("file_name"),
-        F.struct("path", "offset", "number").alias("chunk"),
+        file_name(scanned.sparkSession, location).alias("file_name"),
+        F.struct(*SPLIT, "number").alias("chunk"),
         "text",
         text.rlike(r"[^\n]").alias("has_text"),
         csv_text.ends_inside_quotes(text).alias("opens"),

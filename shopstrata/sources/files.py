@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores files that are a week older than its newest, as a late copy may be.
+ANY_FILE_AGE = "36500d"
+
 
 class FileStore:
     """The file system that holds ``location``."""

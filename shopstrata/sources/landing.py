@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.frames import union_all
 from shopstrata.session import concurrently
-from shopstrata.sources.files import FileStore
+from shopstrata.sources.files import ANY_FILE_AGE, FileStore
 from shopstrata.sources.scratch import join_side, materialize
 
 PARTS_SUFFIX = ".parts"
 # The columns that name the stretch of a file which one task reads.
 SPLIT = ["path", "offset"]
 
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_LINE_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS offset", "value AS line")
+
 
 def scan_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every ``line`` with its ``path``, the ``offset`` of its split and an ``ordinal`` inside that.
@@ -28,13 +31,18 @@ def scan_lines(spark: SparkSession, location: str) -> DataFrame:
     Ordinals differ from scan to scan, so store the rows before using them more than once.
     """
     paths = [location] if FileStore(spark, location).exists(location) else []
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    return text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS offset",
-        "monotonically_increasing_id() AS ordinal",
-        "value AS line",
-    )
+    return with_ordinals(spark.read.text(paths, **_TEXT_OPTIONS).selectExpr(*_LINE_COLUMNS))
+
+
+def stream_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of the files that arrive in a folder. :func:`with_ordinals` makes a batch of them a scan."""
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    return reader.text(location, **_TEXT_OPTIONS).selectExpr(*_LINE_COLUMNS)
+
+
+def with_ordinals(lines: DataFrame) -> DataFrame:
+    """Number lines that come straight from their files; within a split the numbers have no gaps."""
+    return lines.withColumn("ordinal", F.monotonically_increasing_id())
 
 
 def file_name(spark: SparkSession, location: str) -> Column:

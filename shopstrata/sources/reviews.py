@@ -14,6 +14,7 @@ from shopstrata.functions.parsing import empty_as_null, longer_than
 from shopstrata.functions.reviews import is_bad_time, review_time, time_text, valid_score
 from shopstrata.operators.frames import any_of
 from shopstrata.sources.csv_multiline import read_records
+from shopstrata.sources.landing import scan_lines
 from shopstrata.sources.schemas import CLEAN_REVIEWS, REVIEWS
 
 ID_COLUMNS = ("review_id", "order_id")
@@ -22,11 +23,12 @@ TIME_COLUMNS = ("review_creation_date", "review_answer_timestamp")
 
 def read_review_files(spark: SparkSession, location: str) -> DataFrame:
     """The well-formed records of landed review files, as text with comments intact, and ``file_name``."""
-    return read_records(spark, location, REVIEWS.names).where("well_formed").select("file_name", *REVIEWS.names)
+    records = read_records(scan_lines(spark, location), location, REVIEWS.names)
+    return records.where("well_formed").select("file_name", *REVIEWS.names)
 
 
-def read_review_records(spark: SparkSession, location: str) -> DataFrame:
-    """Every record of landed review files without its comments, and why it must be ``skipped``, if so.
+def review_records(scanned: DataFrame, location: str) -> DataFrame:
+    """Every record of scanned review files without its comments, and why it must be ``skipped``, if so.
 
     The reasons are ``bad_header`` if the file lacks a needed column, ``malformed`` and ``bad_score``.
     """
@@ -35,7 +37,7 @@ def read_review_records(spark: SparkSession, location: str) -> DataFrame:
         .when(~F.col("well_formed"), "malformed")
         .when(valid_score(F.col("review_score")).isNull(), "bad_score")
     )
-    records = read_records(spark, location, CLEAN_REVIEWS.names)
+    records = read_records(scanned, location, CLEAN_REVIEWS.names)
     return records.select("file_name", *CLEAN_REVIEWS.names, skipped.alias("skipped"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.session import tune
 from shopstrata.sources import schemas
+from shopstrata.sources.files import ANY_FILE_AGE
 from shopstrata.sources.schemas import TableSpec
 from shopstrata.sources.warehouse import Warehouse
 
@@ -66,6 +67,6 @@ class Tables:
 
     def stream(self, spec: TableSpec, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The table as a stream of the Parquet files that arrive in it."""
-        reader = self.spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", max_batch_bytes)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=ANY_FILE_AGE)
         # A file stream insists on a folder unless its path is a pattern, which braces make it.
-        return reader.parquet(f"{self.folder}/{{{table_name(spec)}.parquet}}")
+        return reader.schema(spec.schema).parquet(f"{self.folder}/{{{table_name(spec)}.parquet}}")

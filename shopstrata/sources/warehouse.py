@@ -119,9 +119,14 @@ class Warehouse:
             self._publish(table, schema, {}, None)
 
     def write(
-        self, table: str, rows: DataFrame, label: str | None = None, audit: Callable[[DataFrame], None] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        label: str | None = None,
+        audit: Callable[[DataFrame], None] | None = None,
+        part: str | None = None,
     ) -> DataFrame:
-        """Replace the whole table and return its stored rows.
+        """Replace the whole table, or add or replace a named ``part`` of it, and return the stored rows.
 
         ``audit`` sees the written rows before anyone else can, and keeps them unpublished by raising.
         """
@@ -131,7 +136,9 @@ class Warehouse:
         stored = self.spark.read.schema(rows.schema).parquet(target)
         if audit:
             audit(stored)
-        self._publish(table, rows.schema, {_WHOLE_TABLE: folder}, label)
+        current = self.version(table) if part else None
+        kept = current.folders if current else {}
+        self._publish(table, rows.schema, kept | {part or _WHOLE_TABLE: folder}, label)
         return stored
 
     def write_months(

@@ -15,16 +15,17 @@ from shopstrata.sources.scratch import temporary_scratch
 from shopstrata.sources.warehouse import Warehouse
 
 # Used where the session has no setting of its own: state on disk, uploaded as changes only,
-# written without a lookup to count it, and kept in one store per join partition instead of four.
+# and written without a lookup just to count it.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_CHECKPOINT = "checkpoint"
+
 
 @dataclass(frozen=True)
 class Sinks:
@@ -55,12 +56,7 @@ class Sinks:
 
     def merge(self, table: str, rows: DataFrame, merge: Callable[[Warehouse, DataFrame], None]) -> StreamingQuery:
         """Hand each batch to ``merge``, which must have no effect on rows that it has seen before."""
-
-        def apply(batch: DataFrame, _: int) -> None:
-            with temporary_scratch(self.warehouse.spark):
-                merge(self.warehouse, batch)
-
-        return self._start(table, rows.writeStream.foreachBatch(apply))
+        return self.each_batch(table, rows, lambda batch, _: merge(self.warehouse, batch))
 
     def accumulate(
         self, table: str, rows: DataFrame, count: Callable[[DataFrame], DataFrame], keys: Sequence[str]
@@ -72,19 +68,28 @@ class Sinks:
         """
 
         def add(batch: DataFrame, number: int) -> None:
+            both = self.warehouse.read(table).unionByName(count(batch))
+            totals = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in both.drop(*keys).columns])
+            if self.warehouse.version(table).label != str(number):
+                self.warehouse.write(table, totals, label=str(number))
+
+        return self.each_batch(table, rows, add)
+
+    def each_batch(
+        self, table: str, rows: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str = _CHECKPOINT
+    ) -> StreamingQuery:
+        """Hand each batch and its number to ``store``, whose intermediate tables last only that long."""
+
+        def apply(batch: DataFrame, number: int) -> None:
             with temporary_scratch(self.warehouse.spark):
-                both = self.warehouse.read(table).unionByName(count(batch))
-                totals = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in both.drop(*keys).columns])
-                if self.warehouse.version(table).label != str(number):
-                    self.warehouse.write(table, totals, label=str(number))
+                store(batch, number)
 
-        return self._start(table, rows.writeStream.foreachBatch(add))
+        return self._start(table, rows.writeStream.foreachBatch(apply), checkpoint)
 
-    def _start(self, table: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, table: str, writer: DataStreamWriter, checkpoint: str = _CHECKPOINT) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.warehouse.location(table)}/checkpoint")
         with _state_settings(self.warehouse.spark):
-            return writer.start()
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.warehouse.location(table)}/{checkpoint}")
 
 
 @contextmanager

@@ -80,6 +80,14 @@ def test_a_later_build_replaces_only_the_layers_asked_for(spark, landing, tmp_pa
     assert counts == [1, 6, 6]
 
 
+def test_the_ingest_command_fills_the_raw_layer_like_a_build(spark, landing, built, tmp_path):
+    assert main(["ingest", landing, str(tmp_path)]) == 0
+    warehouse = Warehouse(spark, str(tmp_path))
+    for table in built.tables():
+        if table.startswith(("raw.", "quarantine.")):
+            assert_same_rows(warehouse.read(table), built.read(table))
+
+
 def test_a_mistyped_landing_folder_or_layer_changes_nothing(built, landing):
     with pytest.raises(FileNotFoundError):
         Build(built, f"{landing}-typo").run()

@@ -9,7 +9,7 @@ import pytest
 from shopstrata.plans import raw
 from shopstrata.sources import schemas
 from shopstrata.sources.csv_multiline import read_records
-from shopstrata.sources.landing import read_landing
+from shopstrata.sources.landing import read_landing, scan_lines
 from shopstrata.sources.reviews import clean_reviews
 from shopstrata.sources.schemas import CATEGORY_TRANSLATION, CLEAN_REVIEWS, REVIEWS, SELLERS
 from tests import brute_force
@@ -27,7 +27,7 @@ def test_every_line_is_loaded_quarantined_or_refused_with_its_file(spark, wareho
     files = {name: odd_file(chance, spec, *shape) for name, shape in shapes.items()}
     landing = write_files(tmp_path / "landing", {name: "\n".join(lines) + "\n" for name, lines in files.items()})
     with settings(spark, TINY_SPLITS):
-        raw.load_table(warehouse, spec, landing)
+        raw.load_files(warehouse, spec, landing)
 
     loaded, rejected, verdicts = [], [], []
     for name, lines in files.items():
@@ -49,20 +49,20 @@ def test_awkward_text_survives_the_load(warehouse, tmp_path, quoting):
     texts = ["".join(chance.choices('a"",, \t\\\r#\0\'é😀', k=chance.randrange(6))) for _ in range(4000)]
     records = list(zip(texts[::2], texts[1::2]))
     landing = write_files(tmp_path / "landing", {"a.csv": csv_text([("name", "english"), *records], quoting=quoting)})
-    loaded = raw.load_table(warehouse, CATEGORY_TRANSLATION, landing)
+    loaded = raw.load_files(warehouse, CATEGORY_TRANSLATION, landing)
     assert_same_rows(loaded, [("a.csv", name or None, english or None) for name, english in records])
 
 
 def test_the_budget_allows_ten_rejects_and_not_eleven(warehouse, tmp_path):
     files = {f"{bad}.csv": "header\n" + "s1,01000,city,too long\n" * bad + f"s{bad},01000,city,AA" for bad in (10, 11)}
-    loaded = raw.load_table(warehouse, SELLERS, write_files(tmp_path / "landing", files))
+    loaded = raw.load_files(warehouse, SELLERS, write_files(tmp_path / "landing", files))
     assert_same_rows(loaded, [("10.csv", "s10", "01000", "city", "AA")])
     assert_same_rows(raw.load_report(warehouse, [SELLERS]), [("sellers", 2, 1, 1, 21)])
 
 
 def test_only_the_first_line_is_a_header_even_if_it_looks_like_data(warehouse, tmp_path):
     write_files(tmp_path, {"names.csv": "\ufeffa,b\r\na,b\r\n\r\nc,d"})
-    loaded = raw.load_table(warehouse, CATEGORY_TRANSLATION, str(tmp_path / "names.csv"))
+    loaded = raw.load_files(warehouse, CATEGORY_TRANSLATION, str(tmp_path / "names.csv"))
     assert_same_rows(loaded, [("names.csv", "a", "b"), ("names.csv", "c", "d")])
 
 
@@ -89,7 +89,7 @@ def test_records_that_span_lines_chunks_and_splits_come_back_whole(spark, tmp_pa
     }
     landing = write_files(tmp_path, files)
     with settings(spark, TINY_SPLITS):
-        found = read_records(spark, landing, ["x", "y", "z"], chunk_lines)
+        found = read_records(scan_lines(spark, landing), landing, ["x", "y", "z"], chunk_lines)
     expected = [
         (name, record.get("x"), record.get("y"), record.get("z"), True, "y" in record)
         for name, text in files.items()
@@ -100,7 +100,7 @@ def test_records_that_span_lines_chunks_and_splits_come_back_whole(spark, tmp_pa
 
 def test_a_quote_that_never_closes_spoils_nothing_before_it(spark, tmp_path):
     landing = write_files(tmp_path, {"a.csv": 'x,y\n1,2\n3,"open\n4,5\n', "b.csv": "x,y\n6,7\n"})
-    found = read_records(spark, landing, ["x", "y"], chunk_lines=1).where("well_formed")
+    found = read_records(scan_lines(spark, landing), landing, ["x", "y"], chunk_lines=1).where("well_formed")
     assert_same_rows(found.select("x", "y"), [("1", "2"), ("6", "7")])
 
 
@@ -122,5 +122,5 @@ def test_the_cleaned_export_holds_only_valid_scores_and_no_comments(spark, tmp_p
 @pytest.mark.parametrize(("rejects", "loaded"), [(1000, 1), (1001, 0)])
 def test_too_many_bad_reviews_leave_the_table_empty(spark, warehouse, rejects, loaded):
     rows = [("r", "o", "5"), ("dropped", "o", "9"), *[("r", "o", "5", None, None, "2018-02-30 00:00:00")] * rejects]
-    assert raw.load_reviews(warehouse, clean_reviews(frame(spark, rows, REVIEWS))).count() == loaded
+    assert raw.load_reviews(clean_reviews(frame(spark, rows, REVIEWS)), warehouse.write).count() == loaded
     assert warehouse.read(raw.reject_table(CLEAN_REVIEWS)).count() == rejects

@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from shopstrata import views
 from shopstrata.operators.joins import lookup
@@ -17,13 +16,16 @@ from shopstrata.sources.scratch import MAX_BROADCAST_ROWS, materialize_measuring
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming.sinks import Sinks, await_all
-
-DAILY_ORDERS_TABLE = "mart.live_daily_orders"
-DAILY_CHANGES_TABLE = "mart.live_daily_changes"
+from shopstrata.streaming.totals import Totals, start_totals
+
+DAILY_ORDERS = Totals(
+    "mart.live_daily_orders", "dia date, estado string, qtd_pedidos long, lost_orders long", keys=["dia", "estado"]
+)
+DAILY_CHANGES = Totals(
+    "mart.live_daily_changes", "dia date, on_time long, late long, delivered long, canceled long", keys=["dia"]
+)
 LATE_CHANGES_TABLE = "quarantine.late_order_updates"
 
-_DAILY_ORDERS_COLUMNS = "dia date, estado string, qtd_pedidos long, lost_orders long"
-
 
 def start_daily_orders(orders: DataFrame, customers: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
     """Keep orders and lost orders per purchase day and state; ``customers`` is a stored table.
@@ -41,15 +43,14 @@ def start_daily_orders(orders: DataFrame, customers: DataFrame, sinks: Sinks) ->
         return days.agg(F.count("*").alias("qtd_pedidos"), F.count_if(views.is_lost()).alias("lost_orders"))
 
     arrived = views.purchases(orders).select("order_id", "customer_id", "status", F.to_date("data_compra").alias("dia"))
-    sinks.warehouse.declare(DAILY_ORDERS_TABLE, StructType.fromDDL(_DAILY_ORDERS_COLUMNS))
-    return [sinks.accumulate(DAILY_ORDERS_TABLE, arrived.dropDuplicates(["order_id"]), count, ["dia", "estado"])]
+    return [start_totals(DAILY_ORDERS, arrived, count, sinks)]
 
 
 def run_daily_order_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring the daily order counts up to date with the orders that have arrived."""
     warehouse, tables = Warehouse.at(spark, target), Tables(spark, data_dir)
     await_all(start_daily_orders(tables.stream(ORDERS), tables.customers, Sinks(warehouse)))
-    return warehouse.read(DAILY_ORDERS_TABLE)
+    return warehouse.read(DAILY_ORDERS.table)
 
 
 def start_order_status(updates: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
@@ -77,22 +78,22 @@ def start_change_lateness(
     set_aside = updates.where(is_late).dropDuplicates(["update_id"])
 
     status = F.when(~is_late & ~F.col("is_deleted"), F.col("order_status"))
-    totals = (
-        updates.select("update_id", F.to_date("updated_at").alias("dia"), is_late.alias("late"), status.alias("status"))
-        .dropDuplicates(["update_id"])
-        .groupBy("dia")
-        .agg(
-            F.count_if(~F.col("late")).alias("on_time"),
-            F.count_if("late").alias("late"),
-            F.count_if(views.is_delivered()).alias("delivered"),
-            F.count_if(F.col("status") == views.CANCELED).alias("canceled"),
-        )
+    arrived = updates.withColumns({"dia": F.to_date("updated_at"), "late": is_late, "status": status})
+    counting = start_totals(DAILY_CHANGES, arrived.select("update_id", "dia", "late", "status"), _count_changes, sinks)
+    return [counting, sinks.append(LATE_CHANGES_TABLE, set_aside)]
+
+
+def _count_changes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("dia").agg(
+        F.count_if(~F.col("late")).alias("on_time"),
+        F.count_if("late").alias("late"),
+        F.count_if(views.is_delivered()).alias("delivered"),
+        F.count_if(F.col("status") == views.CANCELED).alias("canceled"),
     )
-    return [sinks.append(LATE_CHANGES_TABLE, set_aside), sinks.replace(DAILY_CHANGES_TABLE, totals)]
 
 
 def run_change_lateness_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring the daily counts of punctual and late order changes up to date."""
     warehouse = Warehouse.at(spark, target)
     await_all(start_change_lateness(Tables(spark, data_dir).stream(ORDER_UPDATES), Sinks(warehouse)))
-    return warehouse.read(DAILY_CHANGES_TABLE)
+    return warehouse.read(DAILY_CHANGES.table)

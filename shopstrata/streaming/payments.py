@@ -11,18 +11,23 @@ from shopstrata.sources.schemas import PAYMENTS
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming.sinks import Sinks, await_all
+from shopstrata.streaming.totals import Totals, start_totals
 
-PAYMENT_MIX_TABLE = "mart.live_payment_mix"
+PAYMENT_MIX = Totals(
+    "mart.live_payment_mix",
+    "tipo_pagamento string, qtd_transacoes long, valor_total decimal(20,2), percentual decimal(5,2)",
+    keys=["tipo_pagamento"],
+    finish=lambda types: with_share(types, "qtd_transacoes"),
+)
 
 
 def start_payment_mix(payments: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
     """Keep transactions, value and share per payment type. A payment that is sent again counts once."""
-    totals = payment_totals(payments.dropDuplicates(list(PAYMENTS.key)))
-    return [sinks.replace(PAYMENT_MIX_TABLE, totals, lambda types: with_share(types, "qtd_transacoes"))]
+    return [start_totals(PAYMENT_MIX, payments.drop("payment_installments"), payment_totals, sinks)]
 
 
 def run_payment_mix_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring the payment mix up to date with the payments that have arrived."""
     warehouse = Warehouse.at(spark, target)
     await_all(start_payment_mix(Tables(spark, data_dir).stream(PAYMENTS), Sinks(warehouse)))
-    return warehouse.read(PAYMENT_MIX_TABLE)
+    return warehouse.read(PAYMENT_MIX.table)

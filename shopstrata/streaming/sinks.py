@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstrata.session import set_defaults
@@ -43,40 +42,26 @@ class Sinks:
         folder = self.warehouse.stream_target(table, rows.schema)
         return self._start(table, rows.writeStream.format("parquet").option("path", folder))
 
-    def replace(
-        self, table: str, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> StreamingQuery:
-        """After each batch, replace a small table by ``finish`` of a running aggregation."""
+    def replace(self, table: str, totals: DataFrame) -> StreamingQuery:
+        """After each batch, replace a small table by the current result of a running aggregation."""
 
         def publish(batch: DataFrame, _: int) -> None:
-            self.warehouse.write(table, finish(batch).repartition(1))
+            self.warehouse.write(table, batch.repartition(1))
 
-        self.warehouse.declare(table, finish(totals).schema)
-        return self._start(table, totals.writeStream.outputMode("complete").foreachBatch(publish))
+        self.warehouse.declare(table, totals.schema)
+        return self.each_batch(table, totals, publish, mode="complete")
 
     def merge(self, table: str, rows: DataFrame, merge: Callable[[Warehouse, DataFrame], None]) -> StreamingQuery:
         """Hand each batch to ``merge``, which must have no effect on rows that it has seen before."""
         return self.each_batch(table, rows, lambda batch, _: merge(self.warehouse, batch))
 
-    def accumulate(
-        self, table: str, rows: DataFrame, count: Callable[[DataFrame], DataFrame], keys: Sequence[str]
-    ) -> StreamingQuery:
-        """Add ``count`` of each batch to a small, declared table of sums per ``keys``.
-
-        The table is published with the number of its last batch, so a replay is not added again.
-        ``count`` must itself read the batch, because Spark saves a batch's state only as it is read.
-        """
-
-        def add(batch: DataFrame, number: int) -> None:
-            both = self.warehouse.read(table).unionByName(count(batch))
-            totals = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in both.drop(*keys).columns])
-            if self.warehouse.version(table).label != str(number):
-                self.warehouse.write(table, totals, label=str(number))
-
-        return self.each_batch(table, rows, add)
-
     def each_batch(
-        self, table: str, rows: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str = _CHECKPOINT
+        self,
+        table: str,
+        rows: DataFrame,
+        store: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        checkpoint: str = _CHECKPOINT,
     ) -> StreamingQuery:
         """Hand each batch and its number to ``store``, whose intermediate tables last only that long."""
 
@@ -84,7 +69,7 @@ class Sinks:
             with temporary_scratch(self.warehouse.spark):
                 store(batch, number)
 
-        return self._start(table, rows.writeStream.foreachBatch(apply), checkpoint)
+        return self._start(table, rows.writeStream.outputMode(mode).foreachBatch(apply), checkpoint)
 
     def _start(self, table: str, writer: DataStreamWriter, checkpoint: str = _CHECKPOINT) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

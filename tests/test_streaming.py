@@ -11,7 +11,9 @@ from shopstrata.jobs import all_jobs
 from shopstrata.sources.schemas import CUSTOMERS, PAYMENTS
 from shopstrata.sources.tables import Tables, table_name
 from shopstrata.sources.warehouse import Warehouse
-from shopstrata.streaming.payments import PAYMENT_MIX_TABLE, start_payment_mix
+from shopstrata.streaming.items import REJECTS_TABLE
+from shopstrata.streaming.orders import LATE_CHANGES_TABLE
+from shopstrata.streaming.payments import PAYMENT_MIX, start_payment_mix
 from shopstrata.streaming.sinks import STATE_SETTINGS, Sinks
 from tests.support import INPUTS, assert_matches_sql
 
@@ -56,6 +58,16 @@ def test_a_batch_that_fails_while_writing_is_done_again(spark, odd_dir, tmp_path
     assert_matches_sql(STREAMS[name](spark, odd_dir, str(tmp_path)), odd_dir, definition(name))
 
 
+def test_late_changes_and_bad_lines_are_set_aside_once(spark, warehouse, odd_dir):
+    STREAMS["change_lateness_stream"](spark, odd_dir, warehouse.root)
+    late = "SELECT DISTINCT * FROM order_updates WHERE received_at > updated_at + INTERVAL 24 HOURS"
+    assert_matches_sql(warehouse.read(LATE_CHANGES_TABLE), odd_dir, late)
+
+    STREAMS["item_stream"](spark, odd_dir, warehouse.root)
+    bad = f"SELECT * EXCLUDE (dataset) FROM ({definition('line_quarantine')}) WHERE dataset = 'order_items'"
+    assert_matches_sql(warehouse.read(REJECTS_TABLE), odd_dir, bad)
+
+
 def test_a_running_query_keeps_its_table_current(spark, warehouse, odd_dir, tmp_path):
     payments = Tables(spark, deliver(odd_dir, tmp_path / "inbox", 0)).stream(PAYMENTS)
     (query,) = start_payment_mix(payments, Sinks(warehouse, interval="200 milliseconds"))
@@ -66,5 +78,5 @@ def test_a_running_query_keeps_its_table_current(spark, warehouse, odd_dir, tmp_
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_matches_sql(warehouse.read(PAYMENT_MIX_TABLE), odd_dir, definition("payment_mix_stream"))
+    assert_matches_sql(warehouse.read(PAYMENT_MIX.table), odd_dir, definition("payment_mix_stream"))
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)

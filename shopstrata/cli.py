@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import argparse
 import logging
+import sys
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from shopstrata import jobs
 from shopstrata.plans.etl import BUILD_ORDER, Build
 from shopstrata.plans.raw import load_report
 from shopstrata.quality.files import file_problems
+from shopstrata.quality.results import QualityError
 from shopstrata.session import build_session
 from shopstrata.sources.catalog import register
 from shopstrata.sources.landing import read_landing
 from shopstrata.sources.schemas import EXPORTS
 from shopstrata.sources.scratch import materialize
-from shopstrata.sources.warehouse import Warehouse
+from shopstrata.sources.warehouse import MissingTableError, Warehouse
 from shopstrata.streaming.ingest import start_ingest
 from shopstrata.streaming.sinks import Sinks, await_all
 
@@ -35,7 +38,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shopstrata").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    return args.command(args) or 0
+    try:
+        return args.command(args) or 0
+    except (AnalysisException, FileNotFoundError, MissingTableError, QualityError) as error:
+        print(f"shopstrata: {error}", file=sys.stderr)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata import views
@@ -37,17 +37,15 @@ def _log(value: Column) -> Column:
 
 
 def _baskets(items: DataFrame) -> DataFrame:
-    """Per order: its ``items``, ``price``, ``freight``, whether it is ``split`` and its main ``seller_id``."""
-    return (
-        views.distinct_items(items, "seller_id", "price", "freight_value")
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("items"),
-            F.sum("price").alias("price"),
-            F.sum("freight_value").alias("freight"),
-            (F.min("seller_id") != F.max("seller_id")).alias("split"),
-            F.max(F.struct("price", "seller_id"))["seller_id"].alias("seller_id"),
-        )
+    """Per order: its ``items``, highest ``price``, one ``seller_id`` and whether it is ``split`` over several.
+
+    Extremes are blind to repeated rows, which therefore need not be removed first.
+    """
+    return items.groupBy("order_id").agg(
+        F.max("order_item_id").alias("items"),
+        F.max("price").alias("price"),
+        F.min("seller_id").alias("seller_id"),
+        (F.min("seller_id") != F.max("seller_id")).alias("split"),
     )
 
 
@@ -139,8 +137,7 @@ def predict_dissatisfaction(
     """
     delivered = views.named_orders(orders).where(views.is_delivered() & F.col("data_entrega").isNotNull())
     described = (
-        delivered.select("order_id", "data_entrega", "data_estimada", "dias_entrega")
-        .distinct()
+        views.distinct_orders(delivered, "data_entrega", "data_estimada", "dias_entrega")
         .join(_baskets(items), "order_id", "left")
         .join(views.order_scores(reviews), "order_id", "left")
         .withColumn("dissatisfied", is_dissatisfied(F.col("lowest_score")))
@@ -159,26 +156,22 @@ def run_dissatisfaction_prediction(spark: SparkSession, data_dir: str) -> DataFr
     return predict_dissatisfaction(tables.orders, tables.items, tables.reviews)
 
 
-def first_orders(orders: DataFrame, customers: DataFrame, within_days: int) -> DataFrame:
+def first_orders(staged: DataFrame, within_days: int) -> DataFrame:
     """Each person's first order, and whether they ``repeated`` within so many calendar days of it."""
     details = ["data_compra", "order_id", "data_entrega", "data_estimada", "dias_entrega"]
-    placed = views.staged_orders(orders, customers, "cliente_id").dropna(subset="cliente_id")
-    # One row per person and day bounds the list of days by the calendar, however often someone orders.
+    placed = staged.dropna(subset="cliente_id")
+    # One row per person and day bounds the window by the calendar, however often someone orders.
     days = placed.groupBy("cliente_id", F.to_date("data_compra").alias("day")).agg(
         F.min(F.struct(*details)).alias("first"), (F.min("order_id") != F.max("order_id")).alias("several")
     )
-    persons = days.groupBy("cliente_id").agg(
-        F.min("first").alias("first"),
-        F.min_by("several", "day").alias("same_day"),
-        F.get(F.sort_array(F.collect_list("day")), 1).alias("second_day"),
-    )
-    in_time = F.coalesce(days_between("first.data_compra", "second_day") <= within_days, F.lit(False))
-    return persons.select("cliente_id", "first.*", (F.col("same_day") | in_time).alias("repeated"))
+    calendar = Window.partitionBy("cliente_id").orderBy("day")
+    in_time = F.coalesce(F.datediff(F.lead("day").over(calendar), "day") <= within_days, F.lit(False))
+    days = days.withColumns({"repeated": F.col("several") | in_time, "earlier_day": F.lag("day").over(calendar)})
+    return days.where(F.isnull("earlier_day")).select("cliente_id", "first.*", "repeated")
 
 
 def predict_repeat_purchase(
-    orders: DataFrame,
-    customers: DataFrame,
+    staged: DataFrame,
     items: DataFrame,
     payments: DataFrame,
     cutoff: date = CUSTOMER_CUTOFF,
@@ -192,7 +185,7 @@ def predict_repeat_purchase(
     paid = payments.groupBy("order_id").agg(F.max("payment_installments").alias("installments"))
     is_example, is_new = F.col("data_compra") < midnight(cutoff), newcomers.contains(F.col("data_compra"))
     described = (
-        first_orders(orders, customers, within_days)
+        first_orders(staged, within_days)
         .where(is_example | is_new)
         .join(_baskets(items), "order_id", "left")
         .join(paid, "order_id", "left")
@@ -208,4 +201,5 @@ def predict_repeat_purchase(
 def run_repeat_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which new customers will buy again? Retention offers can then be aimed."""
     tables = Tables(spark, data_dir)
-    return predict_repeat_purchase(tables.orders, tables.customers, tables.items, tables.payments)
+    staged = views.staged_orders(tables.orders, tables.customers, "cliente_id")
+    return predict_repeat_purchase(staged, tables.items, tables.payments)

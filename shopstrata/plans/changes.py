@@ -15,7 +15,7 @@ from shopstrata.functions.dates import month_label
 from shopstrata.operators.sequences import Scan, Scanner, per_sequence
 from shopstrata.operators.skew import MAX_GROUP_ROWS
 from shopstrata.sources.schemas import ORDER_UPDATES, ORDERS
-from shopstrata.sources.scratch import materialize_measuring
+from shopstrata.sources.scratch import MAX_BROADCAST_ROWS, broadcast_if_few, materialize_measuring, temporary_scratch
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import NO_MONTH, Warehouse
 
@@ -46,7 +46,21 @@ def declare_current_orders(warehouse: Warehouse, updates: DataFrame) -> None:
 
 def merge_changes(warehouse: Warehouse, updates: DataFrame) -> None:
     """Apply inserts, updates and deletions in one step, rewriting only the months they touch."""
-    stored = warehouse.read(CURRENT_ORDERS_TABLE)
+    touched = F.array_union(F.collect_set("ano_mes"), F.collect_set("old.ano_mes")).alias("months")
+    with temporary_scratch(warehouse.spark):
+        newer = _newer_changes(warehouse.read(CURRENT_ORDERS_TABLE), updates)
+        newer, (count, months) = materialize_measuring(newer, "changes", F.struct(F.count("*"), touched))
+        if not count:
+            return
+        replaced = broadcast_if_few(newer.select("order_id"), count)
+        kept = warehouse.read(CURRENT_ORDERS_TABLE, months).join(replaced, "order_id", "left_anti")
+        merged = kept.unionByName(newer.drop("old").hint("rebalance", "ano_mes"))
+        # A small batch lets the unchanged orders pass from old files to new ones without any shuffle.
+        warehouse.write_months(CURRENT_ORDERS_TABLE, merged, "ano_mes", months, regroup=count > MAX_BROADCAST_ROWS)
+
+
+def _newer_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each order's winning change if it beats the stored one, as a row to store and beside the ``old`` one."""
     change = F.struct(*ORDERS.names, *_PRECEDENCE, "is_deleted")
     winners = updates.groupBy("order_id").agg(F.max_by(change, F.struct(*_PRECEDENCE)).alias("new"))
     # Narrowing the stored side first lets Spark avoid shuffling it when the batch is small.
@@ -55,12 +69,7 @@ def merge_changes(warehouse: Warehouse, updates: DataFrame) -> None:
 
     old, new = (F.struct(*[F.col(side)[name].alias(name) for name in _PRECEDENCE]) for side in ("old", "new"))
     newer = winners.join(known, "order_id", "left").where(F.col("old.update_id").isNull() | (new > old))
-    newer = _as_stored(newer.select("new.*", "old"), F.coalesce("old.in_base", F.lit(False)))
-    touched = F.array_union(F.collect_set("ano_mes"), F.collect_set("old.ano_mes"))
-    newer, months = materialize_measuring(newer, "changes", touched)
-    if months:
-        kept = warehouse.read(CURRENT_ORDERS_TABLE, months).join(newer, "order_id", "left_anti")
-        warehouse.write_months(CURRENT_ORDERS_TABLE, kept.unionByName(newer.drop("old")), "ano_mes", replacing=months)
+    return _as_stored(newer.select("new.*", "old"), F.coalesce("old.in_base", F.lit(False)))
 
 
 def current_orders(warehouse: Warehouse, months: set[str] | None = None) -> DataFrame:

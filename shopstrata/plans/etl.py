@@ -75,8 +75,7 @@ class Build:
     def _location(self, spec: TableSpec) -> str:
         # A data set may be absent, but a mistyped path must not empty the raw layer.
         given = self.locations.get(spec.name, self.landing)
-        if not FileStore(self.warehouse.spark, given).exists(given):
-            raise FileNotFoundError(given)
+        FileStore(self.warehouse.spark, given).require(given)
         return self.locations.get(spec.name, f"{self.landing}/{spec.name}")
 
     def _raw(self, spec: TableSpec) -> DataFrame:

@@ -17,7 +17,7 @@ from shopstrata.operators.frames import union_all
 from shopstrata.sources import csv_lines, reviews
 from shopstrata.sources.landing import SPLIT, line_number, place_splits, scan_lines
 from shopstrata.sources.schemas import CLEAN_REVIEWS, LINE_EXPORTS, REVIEWS, TableSpec
-from shopstrata.sources.scratch import join_side, materialize, temporary_scratch
+from shopstrata.sources.scratch import broadcast_if_few, materialize, materialize_measuring, temporary_scratch
 from shopstrata.sources.tables import Tables, raw_table
 from shopstrata.sources.warehouse import Warehouse
 
@@ -78,8 +78,9 @@ def load_lines(scanned: DataFrame, spec: TableSpec, location: str, write: Writer
 def _load_record_lines(scanned: DataFrame, spec: TableSpec, location: str, write: Writer) -> DataFrame:
     """A file with more rejects than ``spec.max_rejects`` loads nothing. Rows keep their ``file_name``."""
     lines = materialize(_parsed_lines(scanned, spec), "lines")
-    splits = join_side(_judged_splits(lines, spec, location), "splits")
-    placed = lines.join(splits, SPLIT).withColumn("line_no", line_number()).where("line_no > 1 AND has_text")
+    splits, count = materialize_measuring(_judged_splits(lines, spec, location), "splits", F.count("*"))
+    numbered = lines.join(broadcast_if_few(splits, count), SPLIT).withColumn("line_no", line_number())
+    placed = numbered.where("line_no > 1 AND has_text")
 
     rejects = placed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
     verdicts = splits.where("lines_before = 0").select("file_name", "records", "rejects", "within_budget")

@@ -11,9 +11,11 @@ from shopstrata import views
 from shopstrata.functions.dates import month_label
 from shopstrata.functions.decimals import MONEY, money_or_zero
 from shopstrata.operators.frames import count_classes, union_all
+from shopstrata.operators.joins import COPIES
 from shopstrata.operators.summaries import with_share
 from shopstrata.reports import questions
 from shopstrata.sources.reviews import accepted_reviews
+from shopstrata.sources.scratch import materialize
 from shopstrata.sources.tables import Tables
 
 # A share with two places is off by at most this much.
@@ -83,12 +85,12 @@ def require_whole_shares(name: str, groups: DataFrame) -> None:
 def run_share_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the shares of the five published distributions, over all groups rather than the top ten."""
     tables = Tables(spark, data_dir)
-    staged = views.staged_orders(tables.orders, tables.customers)
-    located = views.staged_orders(tables.orders, tables.customers, "cliente_id", "estado")
+    staged = views.staged_orders(tables.orders, tables.customers, "cliente_id", "estado")
+    staged = materialize(staged.select("order_id", "cliente_id", "estado", "status", COPIES), "staged")
     categories = views.product_categories(tables.products, tables.translations)
     distributions = {
         "q01_payment_mix": questions.payment_mix(tables.payments),
-        "q03_top_states": questions.top_states(located, limit=None),
+        "q03_top_states": questions.top_states(staged, limit=None),
         "q05_top_categories": questions.top_categories(tables.items, staged, categories, limit=None),
         "q08_status_mix": questions.status_mix(staged),
         "q10a_score_distribution": questions.score_distribution(accepted_reviews(tables.reviews)),

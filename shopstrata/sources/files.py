@@ -23,6 +23,11 @@ class FileStore:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def require(self, path: str) -> None:
+        """Raise ``FileNotFoundError`` unless ``path`` exists."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
+
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme, as Spark reports it for the files it reads."""
         return self._system.makeQualified(self._path(path)).toString()

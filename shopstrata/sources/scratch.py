@@ -75,5 +75,9 @@ def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tup
 
 def join_side(rows: DataFrame, purpose: str) -> DataFrame:
     """Store narrow rows for a join, marked for broadcast only if they turn out to be few enough."""
-    stored, count = materialize_measuring(rows, purpose, F.count("*"))
-    return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS else stored
+    return broadcast_if_few(*materialize_measuring(rows, purpose, F.count("*")))
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcast if that is safe; more of them are joined by a shuffle."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows

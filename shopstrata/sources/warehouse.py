@@ -35,6 +35,10 @@ _WHOLE_TABLE = "all"
 _MONTH_FOLDER = "stored_month"
 
 
+class MissingTableError(LookupError):
+    """A table was read that has never been published."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. ``label`` is free text on what it was built from."""
@@ -89,7 +93,7 @@ class Warehouse:
         """The current rows of a table, or only some months of one that is stored by month."""
         version = self.version(table)
         if version is None:
-            raise LookupError(f"{table} has not been built in {self.root}")
+            raise MissingTableError(f"{table} has not been built in {self.root}")
         wanted = version.folders.keys() if months is None else version.folders.keys() & set(months)
         folders = [f"{self.location(table)}/{version.folders[part]}" for part in sorted(wanted)]
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
@@ -148,17 +152,19 @@ class Warehouse:
         month: str,
         replacing: Iterable[str] | None = None,
         label: str | None = None,
+        regroup: bool = True,
     ) -> None:
         """Store rows by their ``month`` column, which holds ``yyyy-MM`` or :data:`NO_MONTH`.
 
         With ``replacing``, only those months change, and one that gets no rows disappears; the
         files of the other months are kept as they are. Without it the whole table is replaced.
+        Turn ``regroup`` off for rows that are still laid out as they were read from monthly files.
         """
         folder = _new_folder()
         target = f"{self.location(table)}/{folder}"
         # Rebalancing merges small months into few files and spreads a large one over many tasks.
-        by_month = rows.hint("rebalance", month).withColumn(_MONTH_FOLDER, F.col(month))
-        by_month.write.partitionBy(_MONTH_FOLDER).parquet(target)
+        by_month = rows.hint("rebalance", month) if regroup else rows
+        by_month.withColumn(_MONTH_FOLDER, F.col(month)).write.partitionBy(_MONTH_FOLDER).parquet(target)
 
         folders = {}
         if replacing is not None and (current := self.version(table)):

@@ -26,8 +26,7 @@ _SERIES_PREFIX = "ingest-"
 def start_ingest(landing: str, sinks: Sinks, specs: Sequence[TableSpec] = EXPORTS) -> list[StreamingQuery]:
     """Load each file in the data sets' subfolders of ``landing`` exactly once. Missing subfolders are made."""
     files = FileStore(sinks.warehouse.spark, landing)
-    if not files.exists(landing):
-        raise FileNotFoundError(landing)
+    files.require(landing)
     for spec in specs:
         files.make_folder(f"{landing}/{spec.name}")
     return [_start(spec, f"{landing}/{spec.name}", sinks) for spec in specs]

@@ -134,6 +134,14 @@ def test_the_check_command_fails_on_a_renamed_column(spark, landing, tmp_path, c
     assert "[method]" in capsys.readouterr().out
 
 
+def test_a_mistake_on_the_command_line_is_reported_in_plain_words(built, landing, tmp_path, capsys):
+    assert main(["build", f"{landing}-typo", built.root]) == 2
+    assert main(["build", landing, str(tmp_path), "--layers", "mart"]) == 2
+    assert main(["run", "region_share", built.root]) == 2
+    errors = capsys.readouterr().err
+    assert "-typo does not exist" in errors and "has not been built" in errors and "state_regions.parquet" in errors
+
+
 def test_the_list_command_explains_every_job(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -1,16 +1,20 @@
 """Merging order changes gives the same tables however the changes are split, ordered or repeated."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstrata.definitions import definition
 from shopstrata.plans import changes
-from shopstrata.sources import schemas
+from shopstrata.sources import schemas, scratch
 from shopstrata.sources.tables import Tables
 from tests import shop
 from tests.support import assert_matches_sql, assert_same_rows, frame
 
 
-def test_batches_may_come_in_any_order_and_twice(spark, warehouse, odd_dir):
+@pytest.mark.parametrize("small_batch_rows", [0, 1000])
+def test_batches_may_come_in_any_order_and_twice(spark, warehouse, odd_dir, monkeypatch, small_batch_rows):
+    for module in (changes, scratch):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", small_batch_rows)
     tables = Tables(spark, odd_dir)
     changes.store_base_orders(warehouse, tables.orders)
     changes.refresh_monthly_orders(warehouse, tables.customers)

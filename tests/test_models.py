@@ -118,6 +118,14 @@ def test_risk_ignores_the_reviews_that_it_predicts(spark, sample_dir):
     assert_same_rows(found.drop("dissatisfied"), blind.drop("dissatisfied"))
 
 
+def test_propensity_ignores_a_newcomers_later_orders(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    histories = tables.orders, tables.orders.where(bought_before(orders.NEW_CUSTOMER_PERIOD.end))
+    staged = [views.staged_orders(history, tables.customers, "cliente_id") for history in histories]
+    results = [orders.predict_repeat_purchase(rows, tables.items, tables.payments) for rows in staged]
+    assert_same_rows(*(result.drop("repeated") for result in results))
+
+
 def test_the_forecast_ignores_its_own_month(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     histories = tables.orders, tables.orders.where(bought_before(forecast.FORECAST_PERIOD.start))

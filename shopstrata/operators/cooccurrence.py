@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.operators.frames import union_all
+from shopstrata.operators.joins import lookup
 from shopstrata.operators.summaries import top_per_group
 from shopstrata.sources.scratch import materialize, materialize_measuring
 
@@ -69,7 +70,7 @@ def _add_large_baskets(small_pairs: DataFrame, members: DataFrame, limit: int) -
 
     # One more than the limit, because the item itself may be among them.
     first_ids = top_per_group(in_largest, ["largest"], ["partner"], limit + 1, "rank").select("largest", "partner")
-    offered = classes.select("class", "largest").distinct().join(first_ids, "largest")
+    offered = lookup(classes.select("class", "largest").distinct(), first_ids, "largest")
     contenders = with_overlap(offered.unionByName(in_others.drop("in_others")).distinct())
     class_best = top_per_group(contenders, ["class"], [F.desc("overlap"), "partner"], limit + 1, "rank")
     class_best = materialize(class_best.select("class", "partner"), "class-partners")
@@ -92,7 +93,7 @@ def _classes(members: DataFrame) -> DataFrame:
     items = members.groupBy("item").agg(
         F.count("*").alias("count"), F.max_by("basket", F.struct("size", "basket")).alias("largest")
     )
-    in_few = members.join(items.where(F.col("count") <= _MAX_CLASS_BASKETS), "item", "left_semi")
+    in_few = lookup(members, items.where(F.col("count") <= _MAX_CLASS_BASKETS).select("item"), "item")
     listed = in_few.groupBy("item").agg(F.to_json(F.sort_array(F.collect_list("basket"))).alias("baskets"))
     name = F.coalesce("baskets", F.to_json(F.struct("item")))
     return items.join(listed, "item", "left").select("item", "largest", name.alias("class"))

@@ -1,13 +1,13 @@
 """Many-to-one joins that withstand repeated rows and hot keys.
 
 Loads append, so any row can occur many times, and a plain join multiplies the copies of its two
-sides. These joins first reduce the dimension to one row per record, so the output is never larger
-than the fact side. Where the multiplication is meant to count, it travels as a weight instead.
+sides. These joins first reduce the dimension to one row per record, so its repeats never enlarge
+the output. Where the multiplication is meant to count, it travels as a weight instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES = "copies"
@@ -20,22 +20,22 @@ def weight_of(rows: DataFrame) -> Column:
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Attach the dimension's columns to each fact; repeated dimension rows count once."""
-    records = _records(dimension, key, dimension.columns).agg(F.count("*").alias("_matches"))
-    return facts.join(records.select(*dimension.columns), key, how)
+    return facts.join(_records(dimension, key).drop("_matches"), key, how)
 
 
 def weighted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Inner join in which ``copies`` tells how many rows a plain join would have produced."""
-    columns = [name for name in dimension.columns if name != COPIES]
-    records = _records(dimension, key, columns).agg(F.sum(weight_of(dimension)).alias("_matches"))
-    joined = facts.join(records.select(*columns, "_matches"), key)
+    joined = facts.join(_records(dimension, key), key)
     return joined.withColumn(COPIES, weight_of(facts) * F.col("_matches")).drop("_matches")
 
 
-def _records(dimension: DataFrame, key: str, columns: list[str]) -> GroupedData:
-    """The dimension grouped by record, in a way that leaves the join free to split a hot key.
+def _records(dimension: DataFrame, key: str) -> DataFrame:
+    """One row per record with its number of ``_matches``, leaving the join free to split a hot key.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
-    Grouping by the key alone would let the join reuse this aggregation's shuffle and rule that out.
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. If
+    Spark knew that these rows are already partitioned by the key it would skip that shuffle, so the
+    key is passed through a condition that always holds.
     """
-    return dimension.groupBy(*columns, F.hash(key))
+    records = dimension.groupBy(*[name for name in dimension.columns if name != COPIES])
+    counted = records.agg(F.sum(weight_of(dimension)).alias("_matches"))
+    return counted.withColumn(key, F.when(F.col("_matches") > 0, F.col(key)))

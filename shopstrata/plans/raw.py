@@ -9,42 +9,32 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shopstrata.operators.frames import union_all
-from shopstrata.sources import csv_lines, reviews
-from shopstrata.sources.landing import SPLIT, line_number, place_splits, scan_lines
+from shopstrata.sources import reviews
+from shopstrata.sources.csv_lines import VERDICT_COLUMNS, check_files
+from shopstrata.sources.landing import scan_lines
 from shopstrata.sources.schemas import CLEAN_REVIEWS, LINE_EXPORTS, REVIEWS, TableSpec
-from shopstrata.sources.scratch import broadcast_if_few, materialize, materialize_measuring, temporary_scratch
+from shopstrata.sources.scratch import materialize, temporary_scratch
 from shopstrata.sources.tables import Tables, raw_table
 from shopstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Values are written and read back untouched, with RFC 4180 quoting.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_CSV_FILE_ROWS = 1_000_000
-_VERDICT_COLUMNS = "file_name string, records long, rejects long, within_budget boolean"
-
 # Stores rows in the named warehouse table and returns them as stored.
 Writer = Callable[[str, DataFrame], DataFrame]
 
 
 def reject_table(spec: TableSpec) -> str:
-    """The table that holds what the last load rejected, with the reason."""
+    """The table that holds what loading rejected, with the reason."""
     return f"quarantine.{spec.name}"
 
 
 def verdict_table(spec: TableSpec) -> str:
-    """The table that tells for each file of the last load whether it kept to its budget."""
+    """The table that tells for each landed file whether it kept to its budget."""
     return f"quarantine.{spec.name}_files"
 
 
@@ -59,7 +49,7 @@ def declare_tables(warehouse: Warehouse, spec: TableSpec) -> None:
         warehouse.declare(loaded_table(spec), CLEAN_REVIEWS.schema)
     else:
         warehouse.declare(loaded_table(spec), StructType([StructField("file_name", StringType()), *spec.schema]))
-        warehouse.declare(verdict_table(spec), StructType.fromDDL(_VERDICT_COLUMNS))
+        warehouse.declare(verdict_table(spec), StructType.fromDDL(VERDICT_COLUMNS))
 
 
 def load_files(warehouse: Warehouse, spec: TableSpec, location: str, label: str | None = None) -> DataFrame:
@@ -68,50 +58,14 @@ def load_files(warehouse: Warehouse, spec: TableSpec, location: str, label: str
 
 
 def load_lines(scanned: DataFrame, spec: TableSpec, location: str, write: Writer) -> DataFrame:
-    """Check, type and ``write`` the lines of whole files. Their text is read and parsed only once."""
+    """Check, type and ``write`` the lines of whole files, and return the rows stored in the raw table."""
     with temporary_scratch(scanned.sparkSession):
         if spec == REVIEWS:
             return _load_review_lines(scanned, location, write)
-        return _load_record_lines(scanned, spec, location, write)
-
-
-def _load_record_lines(scanned: DataFrame, spec: TableSpec, location: str, write: Writer) -> DataFrame:
-    """A file with more rejects than ``spec.max_rejects`` loads nothing. Rows keep their ``file_name``."""
-    lines = materialize(_parsed_lines(scanned, spec), "lines")
-    splits, count = materialize_measuring(_judged_splits(lines, spec, location), "splits", F.count("*"))
-    numbered = lines.join(broadcast_if_few(splits, count), SPLIT).withColumn("line_no", line_number())
-    placed = numbered.where("line_no > 1 AND has_text")
-
-    rejects = placed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
-    verdicts = splits.where("lines_before = 0").select("file_name", "records", "rejects", "within_budget")
-    accepted = placed.where("reason IS NULL AND within_budget").select("file_name", *spec.names)
-    write(reject_table(spec), rejects.hint("rebalance"))
-    write(verdict_table(spec), verdicts)
-    return write(raw_table(spec), accepted)
-
-
-def _parsed_lines(scanned: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every line's place with either its typed columns, or its text and the ``reason`` against it."""
-    judged = csv_lines.without_line_ends(scanned).withColumn("reason", csv_lines.reject_reason(spec))
-    parsed = judged.withColumn("record", F.when(F.isnull("reason"), csv_lines.typed_record(spec)))
-    return parsed.selectExpr(
-        *SPLIT, "ordinal", "line != '' AS has_text", "reason", "if(reason IS NULL, NULL, line) AS line", "record.*"
-    )
-
-
-def _judged_splits(lines: DataFrame, spec: TableSpec, location: str) -> DataFrame:
-    """Every split with the ``records`` and ``rejects`` of its whole file, and if that is ``within_budget``."""
-    kinds = {"records": F.col("has_text"), "rejects": F.expr("has_text AND reason IS NOT NULL")}
-    splits = place_splits(
-        lines,
-        location,
-        *[F.count_if(applies).alias(kind) for kind, applies in kinds.items()],
-        *[F.min_by(applies, "ordinal").alias(f"starts_with_{kind}") for kind, applies in kinds.items()],
-    )
-    # A file's first split starts with the header, which is neither a record nor a reject.
-    less_header = {kind: F.expr(f"{kind} - int(lines_before = 0 AND starts_with_{kind})") for kind in kinds}
-    totals = {kind: F.sum(count).over(Window.partitionBy("file_name")) for kind, count in less_header.items()}
-    return splits.withColumns(totals).withColumn("within_budget", F.col("rejects") <= spec.max_rejects)
+        files = check_files(scanned, spec, location)
+        write(reject_table(spec), files.rejects.hint("rebalance"))
+        write(verdict_table(spec), files.verdicts)
+        return write(raw_table(spec), files.accepted)
 
 
 def load_report(warehouse: Warehouse, specs: Sequence[TableSpec] = LINE_EXPORTS) -> DataFrame:
@@ -156,24 +110,3 @@ def _load_review_lines(scanned: DataFrame, location: str, write: Writer) -> Data
 def run_review_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean the raw reviews and rebuild the typed review table under its error budget."""
     return load_reviews(reviews.clean_reviews(Tables(spark, data_dir).reviews), Warehouse.at(spark, target).write)
-
-
-def export_clean_reviews(spark: SparkSession, location: str, folder: str) -> int:
-    """Write the cleaned reviews of landed files to a new CSV ``folder``, and return how many there are."""
-    seen = Observation()
-    counts = [F.count_if(F.isnull("skipped")).alias("exported"), F.count("skipped").alias("skipped")]
-    with temporary_scratch(spark):
-        records = reviews.review_records(scan_lines(spark, location), location)
-        records = records.observe(seen, *counts, F.count_if(F.col("skipped") == "bad_header").alias("bad_header"))
-        cleaned = reviews.clean_reviews(records.where("skipped IS NULL"))
-        cleaned.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_FILE_ROWS).csv(folder)
-    log.info("exported %(exported)d reviews and skipped %(skipped)d", seen.get)
-    if seen.get["bad_header"]:
-        log.warning("%(bad_header)d of the skipped reviews are in files whose header lacks a column", seen.get)
-    return seen.get["exported"]
-
-
-def read_exported_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what :func:`export_clean_reviews` wrote; its files are small enough for one task each."""
-    schema = ", ".join(f"{name} {'int' if name == 'review_score' else 'string'}" for name in CLEAN_REVIEWS.names)
-    return spark.read.options(**_CSV_DIALECT, multiLine=True).csv(folder, schema)

@@ -20,9 +20,16 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_MAX_PARTITION_BYTES = 64 * 1024**2
+# Split a hot join key although its rows compress well, and even if that costs a later shuffle.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_MAX_HASHED_BYTES = 64 * 1024**2
 # A task may hold a few partitions as hash tables at once, each several times its compressed size.
-_MEMORY_PER_PARTITION_BYTE = 32
+_MEMORY_PER_HASHED_BYTE = 32
 
 MAX_CONCURRENT_JOBS = 12
 
@@ -46,17 +53,10 @@ def tune(spark: SparkSession) -> None:
 
     They affect speed only: results hold under any planner setting, time zone and ANSI mode.
     """
-    partition_bytes = str(min(_MAX_PARTITION_BYTES, _memory_per_task(spark) // _MEMORY_PER_PARTITION_BYTE))
-    settings = {
-        # Split a hot join key although it compresses well, and even if that costs a later shuffle.
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": partition_bytes,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Join without sorting once every partition of one side has been measured to fit in memory.
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": partition_bytes,
-    }
-    set_defaults(spark, settings)
+    set_defaults(spark, SKEW_SETTINGS)
+    # A hash table cannot spill, and at cluster scale a small partition may hide many millions of copies.
+    if is_local(spark):
+        set_defaults(spark, _hash_join_settings(spark))
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -64,13 +64,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _memory_per_task(spark: SparkSession) -> int:
-    if is_local(spark):
-        heap, cores = spark.conf.get("spark.driver.memory", "1g"), spark.sparkContext.defaultParallelism
-    else:
-        heap, cores = spark.conf.get("spark.executor.memory", "1g"), int(spark.conf.get("spark.executor.cores", "8"))
-    amount, unit = re.match(r"\s*(\d+)([kmgt]?)", heap.lower()).groups()
-    return int(amount) * 1024 ** "bkmgt".index(unit or "m") // cores
+def _hash_join_settings(spark: SparkSession) -> dict[str, str]:
+    """Join without sorting once every partition of one side has been measured to fit a task's memory."""
+    amount, unit = re.match(r"\s*(\d+)([kmgt]?)", spark.conf.get("spark.driver.memory", "1g").lower()).groups()
+    task_memory = int(amount) * 1024 ** "bkmgt".index(unit or "m") // spark.sparkContext.defaultParallelism
+    limit = str(min(_MAX_HASHED_BYTES, task_memory // _MEMORY_PER_HASHED_BYTE))
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": limit,
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": limit,
+    }
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

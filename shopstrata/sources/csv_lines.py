@@ -8,19 +8,33 @@ of these faults pass, so it only gets the lines that have been found acceptable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shopstrata.functions.csv_text import has_fields, text_field, value_field, without_carriage_return
 from shopstrata.functions.parsing import written_form
+from shopstrata.sources.landing import SPLIT, line_number, place_splits
 from shopstrata.sources.schemas import TableSpec
+from shopstrata.sources.scratch import broadcast_if_few, materialize, materialize_measuring
+
+VERDICT_COLUMNS = "file_name string, records long, rejects long, within_budget boolean"
 
 # RFC 4180 has nothing that escapes the escape. The parser wants such a character and would take
 # NUL, so it is given the one that no line contains.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
 
 
+class CheckedFiles(NamedTuple):
+    """The typed rows with their ``file_name``, the rejected lines, and one verdict per file."""
+
+    accepted: DataFrame
+    rejects: DataFrame
+    verdicts: DataFrame
+
+
 def without_line_ends(lines: DataFrame) -> DataFrame:
     """Take the carriage return of CRLF files off every ``line``; the other functions expect that."""
     return lines.withColumn("line", without_carriage_return(F.col("line")))
@@ -51,6 +65,47 @@ def typed_record(spec: TableSpec) -> Column:
     return F.from_csv("line", spec.schema.simpleString(), _DIALECT)
 
 
+def check_files(scanned: DataFrame, spec: TableSpec, location: str) -> CheckedFiles:
+    """Sort out the lines ``scanned`` at ``location``. A file over ``spec.max_rejects`` has no accepted rows.
+
+    Whether a file is over its budget is known only at its end, so the parsed lines are stored once
+    rather than read and parsed twice.
+    """
+    lines = materialize(_parsed_lines(scanned, spec), "lines")
+    splits, count = materialize_measuring(_judged_splits(lines, spec, location), "splits", F.count("*"))
+    numbered = lines.join(broadcast_if_few(splits, count), SPLIT).withColumn("line_no", line_number())
+    records = numbered.where("line_no > 1 AND has_text")
+    return CheckedFiles(
+        accepted=records.where("reason IS NULL AND within_budget").select("file_name", *spec.names),
+        rejects=records.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line"),
+        verdicts=splits.where("lines_before = 0").select("file_name", "records", "rejects", "within_budget"),
+    )
+
+
+def _parsed_lines(scanned: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every line's place with either its typed columns, or its text and the ``reason`` against it."""
+    judged = without_line_ends(scanned).withColumn("reason", reject_reason(spec))
+    parsed = judged.withColumn("record", F.when(F.isnull("reason"), typed_record(spec)))
+    return parsed.selectExpr(
+        *SPLIT, "ordinal", "line != '' AS has_text", "reason", "if(reason IS NULL, NULL, line) AS line", "record.*"
+    )
+
+
+def _judged_splits(lines: DataFrame, spec: TableSpec, location: str) -> DataFrame:
+    """Every split with the ``records`` and ``rejects`` of its whole file, and if that is ``within_budget``."""
+    kinds = {"records": F.col("has_text"), "rejects": F.expr("has_text AND reason IS NOT NULL")}
+    splits = place_splits(
+        lines,
+        location,
+        *[F.count_if(applies).alias(kind) for kind, applies in kinds.items()],
+        *[F.min_by(applies, "ordinal").alias(f"starts_with_{kind}") for kind, applies in kinds.items()],
+    )
+    # A file's first split starts with the header, which is neither a record nor a reject.
+    less_header = {kind: F.expr(f"{kind} - int(lines_before = 0 AND starts_with_{kind})") for kind in kinds}
+    totals = {kind: F.sum(count).over(Window.partitionBy("file_name")) for kind, count in less_header.items()}
+    return splits.withColumns(totals).withColumn("within_budget", F.col("rejects") <= spec.max_rejects)
+
+
 def _field_patterns(spec: TableSpec, limits: dict[str, int]) -> list[str]:
     return [
         text_field(limits.get(field.name))

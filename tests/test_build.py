@@ -21,7 +21,9 @@ FILES = {f"{spec.name}/export.csv": csv_text([spec.names, *shop.TABLES[spec.name
 class DyingWarehouse(Warehouse):
     """Writes the files of one table, and fails before it can publish them."""
 
-    fatal_table = "raw.orders"
+    def __init__(self, spark, root, fatal_table):
+        super().__init__(spark, root)
+        self.fatal_table = fatal_table
 
     def write(self, table, rows, label=None, audit=None):
         def die(_):
@@ -55,10 +57,11 @@ def test_reviews_that_were_not_loaded_are_kept_with_their_reason(built):
 
 
 def test_a_stopped_build_resumes_without_redoing_or_doubling_anything(spark, landing, built, tmp_path):
-    with pytest.raises(InterruptedError):
-        Build(DyingWarehouse(spark, str(tmp_path)), landing, "nightly").run()
     warehouse = Warehouse(spark, str(tmp_path))
-    assert list(tmp_path.glob("raw/orders/data-*/*.parquet")) and "raw.orders" not in warehouse.tables()
+    for table in ("quarantine.orders_files", "raw.orders", "staging.orders_clientes", "mart.q05_top_categories"):
+        with pytest.raises(InterruptedError):
+            Build(DyingWarehouse(spark, warehouse.root, table), landing, "nightly").run()
+        assert warehouse.unused_folders(table) and table not in warehouse.tables()
 
     Build(warehouse, landing, "nightly").run()
     assert warehouse.version("raw.customers").number == 1

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from shopstrata.plans import raw
+from shopstrata.plans import exports, raw
 from shopstrata.sources import schemas
 from shopstrata.sources.csv_multiline import read_records
 from shopstrata.sources.landing import read_landing, scan_lines
@@ -114,9 +114,9 @@ def test_the_cleaned_export_holds_only_valid_scores_and_no_comments(spark, tmp_p
     ]
     files = {"good.csv": csv_text(records), "renamed.csv": csv_text(records).replace("order_id", "ORDER_ID")}
     folder = str(tmp_path / "clean")
-    assert raw.export_clean_reviews(spark, write_files(tmp_path / "landing", files), folder) == 2
+    assert exports.export_clean_reviews(spark, write_files(tmp_path / "landing", files), folder) == 2
     expected = [(' r"1, ', "o\n1", 5, "2018-01-02 03:04:05", "not a time"), (None, "o2", 1, None, None)]
-    assert_same_rows(raw.read_exported_reviews(spark, folder), expected)
+    assert_same_rows(exports.read_exported_reviews(spark, folder), expected)
 
 
 @pytest.mark.parametrize(("rejects", "loaded"), [(1000, 1), (1001, 0)])

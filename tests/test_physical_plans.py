@@ -57,15 +57,19 @@ def test_per_order_rows_join_without_a_further_shuffle(spark, odd_dir, plan_of):
 
 
 @pytest.mark.parametrize("join", [lookup, weighted_join])
-def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, plan_of, join):
+@pytest.mark.parametrize("already_grouped", [False, True])
+def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, plan_of, join, already_grouped):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.shuffle.partitions": 32,
     }
     facts = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS fact")
+    dimension = spark.range(90_000).selectExpr("89999 - id AS key", "id AS label")
+    if already_grouped:
+        dimension = dimension.groupBy("key").agg(F.max("label").alias("label"))
     with settings(spark, LARGE_TABLES | small_partitions):
-        total = join(facts, spark.range(90_000).toDF("key"), "key").agg(F.count("*"), F.max("fact"))
+        total = join(facts, dimension, "key").agg(F.count("*"), F.max("fact"), F.max("label"))
         assert total.collect()[0][0] == 90_000
         assert "skew=true" in plan_of(total)
 

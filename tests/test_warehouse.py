@@ -102,13 +102,16 @@ def test_a_join_side_is_broadcast_only_within_its_bound(spark, monkeypatch, caps
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
-@pytest.mark.parametrize(("memory", "megabytes"), [("2g", 16), ("4096M", 32), ("64gb", 64)])
-def test_tuning_follows_executor_memory_and_keeps_what_the_session_chose(memory, megabytes):
+@pytest.mark.parametrize(
+    ("master", "memory", "megabytes"),
+    [("local[4]", "2g", 16), ("local[4]", "4096M", 32), ("local[4]", "64gb", 64), ("yarn", "64g", 0)],
+)
+def test_tuning_allows_hash_joins_only_locally_and_keeps_what_the_session_chose(master, memory, megabytes):
     factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
-    values = {"spark.executor.memory": memory, "spark.executor.cores": "4", factor: "9"}
+    values = {"spark.driver.memory": memory, factor: "9"}
     conf = SimpleNamespace(get=values.get, set=values.__setitem__)
-    tune(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=conf))
-    assert int(values["spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"]) == megabytes * 1024**2
+    tune(SimpleNamespace(sparkContext=SimpleNamespace(master=master, defaultParallelism=4), conf=conf))
+    assert int(values.get("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", 0)) == megabytes * 1024**2
     assert values[factor] == "9"
 
 

@@ -27,6 +27,7 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_LOCAL_PARTITION_BYTES = 8 * 1024**2
 _MAX_HASHED_BYTES = 64 * 1024**2
 # A task may hold a few partitions as hash tables at once, each several times its compressed size.
 _MEMORY_PER_HASHED_BYTE = 32
@@ -53,10 +54,7 @@ def tune(spark: SparkSession) -> None:
 
     They affect speed only: results hold under any planner setting, time zone and ANSI mode.
     """
-    set_defaults(spark, SKEW_SETTINGS)
-    # A hash table cannot spill, and at cluster scale a small partition may hide many millions of copies.
-    if is_local(spark):
-        set_defaults(spark, _hash_join_settings(spark))
+    set_defaults(spark, SKEW_SETTINGS | (_local_settings(spark) if is_local(spark) else {}))
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -64,14 +62,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _hash_join_settings(spark: SparkSession) -> dict[str, str]:
-    """Join without sorting once every partition of one side has been measured to fit a task's memory."""
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """Smaller partitions, and joins without sorting once one side has been measured to fit in memory.
+
+    A cluster keeps sorting: a hash table cannot spill, and at that scale even a small compressed
+    partition may hide many millions of copies.
+    """
     amount, unit = re.match(r"\s*(\d+)([kmgt]?)", spark.conf.get("spark.driver.memory", "1g").lower()).groups()
     task_memory = int(amount) * 1024 ** "bkmgt".index(unit or "m") // spark.sparkContext.defaultParallelism
-    limit = str(min(_MAX_HASHED_BYTES, task_memory // _MEMORY_PER_HASHED_BYTE))
+    hashed_bytes = min(_MAX_HASHED_BYTES, task_memory // _MEMORY_PER_HASHED_BYTE)
+    partition_bytes = min(_LOCAL_PARTITION_BYTES, hashed_bytes)
     return {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": limit,
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": limit,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(hashed_bytes),
     }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
 }
 
 _CHECKPOINT = "checkpoint"
+# Keeps one starting query from taking the state settings away under another.
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,7 @@ class Sinks:
 
     def _start(self, table: str, writer: DataStreamWriter, checkpoint: str = _CHECKPOINT) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_settings(self.warehouse.spark):
+        with _starting, _state_settings(self.warehouse.spark):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.warehouse.location(table)}/{checkpoint}")
 
 

@@ -1,5 +1,7 @@
 """Every job against the plain SQL statement of what it returns, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shopstrata.definitions import definition
@@ -26,11 +28,22 @@ WITHOUT_STATEMENT = (
 )
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The finished comparison of every selected job. They run side by side, as each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, definition(STATEMENT_NAMES.get(name, name)))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_STATEMENT])
-def test_job_returns_what_its_statement_says(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, definition(STATEMENT_NAMES.get(name, name)))
+def test_job_returns_what_its_statement_says(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)

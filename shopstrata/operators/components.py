@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.sources.scratch import materialize, materialize_measuring
+from shopstrata.sources.scratch import materialize, materialize_measuring, materialize_step
 
 BLOCK_EDGES = 250_000
 
@@ -26,6 +26,10 @@ def connected_components(links: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 
     A component is named after one of its own nodes.
     """
+    return materialize_step(links.sparkSession, "components", lambda: _contract(links, block_edges))
+
+
+def _contract(links: DataFrame, block_edges: int) -> DataFrame:
     merges: list[DataFrame] = []
     while True:
         edges, count = _store_edges(links)

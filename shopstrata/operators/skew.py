@@ -1,35 +1,81 @@
-"""Setting huge groups apart, so that ordinary ones can take the plain and faster plan."""
+"""Setting huge groups apart, so that ordinary ones can take the plain and faster plan.
+
+A sample of the keys chooses the plan for each group and nothing else: every row is processed, and
+all plans give the same result. The rows are read again afterwards, so store costly ones first.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.sources.scratch import MAX_BROADCAST_ROWS, materialize_measuring
+
 # About this many rows of one group may meet in one task.
 MAX_GROUP_ROWS = 100_000
-# With more huge groups than this they are the rule, and all groups are treated as huge.
+# Only this many of the largest groups are told apart by name. Each of the others has under 1 % of the rows.
 MAX_NAMED_GROUPS = 100
+# A hot key is spread over at most this many tasks.
+SALTS = 1024
 # With this many sampled rows expected at the limit, a group of twice the limit is missed once in 10**14.
 _SAMPLES_AT_LIMIT = 100
 
 Plan = Callable[[DataFrame], DataFrame]
 
 
+def hot_keys(rows: DataFrame, key: str, max_rows: int = MAX_GROUP_ROWS) -> list:
+    """The keys of the largest groups that have about ``max_rows`` rows or more; ``MAX_NAMED_GROUPS`` at most."""
+    fraction = min(1.0, _SAMPLES_AT_LIMIT / max_rows)
+    sampled = rows.select(F.col(key).alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    huge = sampled.where(F.col("count") >= fraction * max_rows)
+    return [row["key"] for row in huge.orderBy(F.desc("count")).take(MAX_NAMED_GROUPS)]
+
+
+def is_among(key: str, values: list) -> Column:
+    """Whether ``key`` is one of ``values``, with null as a value like any other."""
+    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin([v for v in values if v is not None]))
+
+
+def salt_of(key: str, hot: list) -> Column:
+    """0 for ordinary keys. Rows of a ``hot`` key stay as spread out as they come, also when a task is retried."""
+    return F.when(is_among(key, hot), F.spark_partition_id() % SALTS).otherwise(0) if hot else F.lit(0)
+
+
 def by_group_size(rows: DataFrame, key: str, ordinary: Plan, huge: Plan, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Apply ``huge`` to the groups of about ``max_rows`` rows or more, and ``ordinary`` to the others.
 
-    A sample of the keys chooses the plan for each group and nothing else: every row is processed,
-    and both plans must give the same result. ``rows`` is read again afterwards, so store costly rows.
+    If huge groups are too many to name they are the rule, and all groups are treated as huge.
     """
-    fraction = min(1.0, _SAMPLES_AT_LIMIT / max_rows)
-    sampled = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    found = [row[key] for row in sampled.where(F.col("count") >= fraction * max_rows).take(MAX_NAMED_GROUPS + 1)]
-    if not found:
+    hot = hot_keys(rows, key, max_rows)
+    if not hot:
         return ordinary(rows)
-    if len(found) > MAX_NAMED_GROUPS:
+    if len(hot) == MAX_NAMED_GROUPS:
         return huge(rows)
-    is_named = F.col(key).isin([value for value in found if value is not None])
-    is_huge = F.when(F.isnull(key), None in found).otherwise(is_named)
+    is_huge = is_among(key, hot)
     return ordinary(rows.where(~is_huge)).unionByName(huge(rows.where(is_huge)))
+
+
+def salted_join(facts: DataFrame, records: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+    """An inner or left join that spreads the facts of the ``hot`` keys, and copies their records to every part."""
+    if not hot:
+        return facts.join(records, key, how)
+    salts = F.sequence(F.lit(0), F.when(is_among(key, hot), SALTS - 1).otherwise(0))
+    spread, copied = facts.withColumn("_salt", salt_of(key, hot)), records.withColumn("_salt", F.explode(salts))
+    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def measured_join(
+    facts: DataFrame,
+    records: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Join facts to narrow records: by broadcast if the records turn out to be few, else with hot keys salted."""
+    stored, count = materialize_measuring(records, "records", F.count("*"))
+    if count <= max_broadcast_rows:
+        return facts.join(F.broadcast(stored), key, how)
+    return salted_join(facts, stored, key, how, hot_keys(facts, key, max_rows))

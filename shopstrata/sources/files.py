@@ -69,13 +69,13 @@ class FileStore:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         folder = path.rsplit("/", 1)[0]
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -35,17 +35,18 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unused folder."""
-    return f"{_step_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_step_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The folder of this application's scratch files."""
     return f"{scratch_root(spark)}/shopstrata/{spark.sparkContext.applicationId}"
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Discard what this thread materialises inside the block, for a step that ends in a stored table."""
-    parent = _application_folder(spark)
+    parent = application_folder(spark)
     with FileStore(spark, parent).temporary_folder(parent) as folder:
         token = _step_folder.set(folder)
         try:
@@ -60,10 +61,19 @@ def materialize(rows: DataFrame, purpose: str, options: dict[str, str] | None =
     This cuts the lineage, pins anything non-deterministic, and gives Spark the table's true size
     when it decides whether a later join may broadcast it.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, purpose), options)
+
+
+def materialize_step(spark: SparkSession, purpose: str, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``step`` returns, and discard whatever it materialised on the way."""
     folder = scratch_folder(spark, purpose)
+    with temporary_scratch(spark):
+        return _store(step(), folder)
+
+
+def _store(rows: DataFrame, folder: str, options: dict[str, str] | None = None) -> DataFrame:
     rows.write.options(**(options or {})).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:

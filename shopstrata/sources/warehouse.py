@@ -199,7 +199,7 @@ class Warehouse:
 
     def _publish(self, table: str, schema: StructType, folders: dict[str, str], label: str | None) -> None:
         version = Version(self._latest_number(table) + 1, schema.jsonValue(), folders, label)
-        self._files.publish_text(self._pointer(table, version.number), json.dumps(asdict(version)))
+        self._files.publish(self._pointer(table, version.number), json.dumps(asdict(version)).encode())
 
 
 def _new_folder() -> str:

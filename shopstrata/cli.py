@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from shopstrata import jobs
 from shopstrata.plans.etl import BUILD_ORDER, Build
 from shopstrata.plans.raw import load_report
+from shopstrata.plans.repair import repair_double_loads
 from shopstrata.quality.files import file_problems
 from shopstrata.quality.results import QualityError
 from shopstrata.session import build_session
-from shopstrata.sources.catalog import register
 from shopstrata.sources.landing import read_landing
-from shopstrata.sources.schemas import EXPORTS
+from shopstrata.sources.schemas import EXPORTS, STATE_REGIONS
 from shopstrata.sources.scratch import materialize
 from shopstrata.sources.warehouse import MissingTableError, Warehouse
 from shopstrata.streaming.ingest import start_ingest
@@ -69,6 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest", _ingest, "landing", "warehouse")
     ingest.add_argument("--every", metavar="INTERVAL", help='keep running and look for files this often: "5 minutes"')
 
+    add("repair", _repair, "warehouse")
+
     add("list", _list)
 
     run = add("run", _run)
@@ -86,8 +88,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _location(text: str) -> tuple[str, str]:
     dataset, _, path = text.partition("=")
-    if dataset not in DATASETS or not path:
-        raise argparse.ArgumentTypeError(f"expected DATASET=PATH with one of {', '.join(DATASETS)}")
+    if dataset not in (known := [*DATASETS, STATE_REGIONS.name]) or not path:
+        raise argparse.ArgumentTypeError(f"expected DATASET=PATH with one of {', '.join(known)}")
     return dataset, path
 
 
@@ -107,7 +109,7 @@ def _build(args: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), args.warehouse)
     counts = Build(warehouse, args.landing, args.run_id, dict(args.files), args.collation).run(args.layers)
     if args.register is not None:
-        register(warehouse, args.register)
+        warehouse.register(args.register)
     if "raw" in args.layers:
         _show(load_report(warehouse).orderBy("tabela"), args)
     _show(counts, args)
@@ -120,6 +122,11 @@ def _ingest(args: argparse.Namespace) -> None:
     _show(load_report(warehouse).orderBy("tabela"), args)
 
 
+def _repair(args: argparse.Namespace) -> None:
+    """Set aside rows that were loaded twice, rebuild staging, and show how far counts and money were inflated."""
+    _show(repair_double_loads(Warehouse(build_session(), args.warehouse)).orderBy("layer", "tabela"), args)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the jobs and what each is for."""
     for name, job in jobs.all_jobs().items():
@@ -141,7 +148,7 @@ def _run(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Query the tables of a warehouse with Spark SQL."""
     spark = build_session()
-    register(Warehouse(spark, args.warehouse))
+    Warehouse(spark, args.warehouse).register()
     _show(spark.sql(args.statement), args)
 
 

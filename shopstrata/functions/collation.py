@@ -22,3 +22,8 @@ def collated(rows: DataFrame, collation: str | None) -> DataFrame:
 def folded(text: Column | str) -> Column:
     """The one spelling that stands for all texts that differ only in case and trailing spaces."""
     return F.lower(F.rtrim(text))
+
+
+def with_folded_text(rows: DataFrame) -> DataFrame:
+    """Replace every text column by its :func:`folded` spelling."""
+    return rows.withColumns({name: folded(name) for name, data_type in rows.dtypes if data_type == "string"})

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{QUOTED_TEXT}"'
 _STRICT_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 # In free text a quote is special only at the start of a field, so that 5" screen survives.
 _LENIENT_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
-_RECORD = rf"{_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+"
+RECORD = rf"{_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+"
 
 
 def text_field(limit: int | None = None) -> str:
@@ -67,16 +68,6 @@ def unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_records(text: Column) -> Column:
-    """The whole records in ``text``, whose lines each end in a line feed."""
-    return F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})\n"), 1)
-
-
-def first_record(text: Column) -> Column:
-    """The first record of ``text`` after any empty lines; empty if it has no whole record."""
-    return F.regexp_extract(text, rf"\A\n*+({_RECORD})\n", 1)
-
-
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether ``text`` stops in the middle of a quoted field."""
-    return ~text.rlike(rf"\A(?:{_RECORD}\n)*+\z")
+def covers(fields: Column, record: Column) -> Column:
+    """Whether the result of :func:`split_fields` holds the whole record; it stops at a quote that never closes."""
+    return F.octet_length(F.array_join(fields, ",")) == F.octet_length(record)

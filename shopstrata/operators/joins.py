@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.operators.skew import MAX_GROUP_ROWS, MAX_NAMED_GROUPS, hot_keys, is_among, will_be_broadcast
+
 COPIES = "copies"
 
 
@@ -25,17 +27,42 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
 
 def weighted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Inner join in which ``copies`` tells how many rows a plain join would have produced."""
-    joined = facts.join(_records(dimension, key), key)
-    return joined.withColumn(COPIES, weight_of(facts) * F.col("_matches")).drop("_matches")
+    return _weigh(facts, _records(dimension, key), key)
+
+
+def weighted_table_join(facts: DataFrame, dimension: DataFrame, key: str, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """:func:`weighted_join` for two stored tables, which shuffles a large dimension once instead of twice.
+
+    The shuffle that removes its repeats serves the join too. Such a join cannot be split, so the keys
+    of both tables are sampled first, and the hot ones take the way that can.
+    """
+    if will_be_broadcast(dimension):
+        return weighted_join(facts, dimension, key)
+    hot = hot_keys(facts.select(key).union(dimension.select(key)).dropna(), key, max_rows)
+    if len(hot) == MAX_NAMED_GROUPS:
+        return weighted_join(facts, dimension, key)
+    if not hot:
+        return _weigh(facts, _counted(dimension.repartition(key)), key)
+    is_hot = is_among(key, hot)
+    ordinary = _weigh(facts.where(~is_hot), _counted(dimension.where(~is_hot).repartition(key)), key)
+    return ordinary.unionByName(weighted_join(facts.where(is_hot), dimension.where(is_hot), key))
+
+
+def _weigh(facts: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    return facts.join(records, key).withColumn(COPIES, weight_of(facts) * F.col("_matches")).drop("_matches")
+
+
+def _counted(dimension: DataFrame) -> DataFrame:
+    """One row per record, with its number of ``_matches``."""
+    records = dimension.groupBy(*[name for name in dimension.columns if name != COPIES])
+    return records.agg(F.sum(weight_of(dimension)).alias("_matches"))
 
 
 def _records(dimension: DataFrame, key: str) -> DataFrame:
-    """One row per record with its number of ``_matches``, leaving the join free to split a hot key.
+    """The counted records, leaving the join free to split a hot key.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. If
     Spark knew that these rows are already partitioned by the key it would skip that shuffle, so the
     key is passed through a condition that always holds.
     """
-    records = dimension.groupBy(*[name for name in dimension.columns if name != COPIES])
-    counted = records.agg(F.sum(weight_of(dimension)).alias("_matches"))
-    return counted.withColumn(key, F.when(F.col("_matches") > 0, F.col(key)))
+    return _counted(dimension).withColumn(key, F.when(F.col("_matches") > 0, F.col(key)))

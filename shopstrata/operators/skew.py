@@ -57,6 +57,12 @@ def by_group_size(rows: DataFrame, key: str, ordinary: Plan, huge: Plan, max_row
     return ordinary(rows.where(~is_huge)).unionByName(huge(rows.where(is_huge)))
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark expects ``rows`` to be small enough to broadcast, so that no key of a join can be hot."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def salted_join(facts: DataFrame, records: DataFrame, key: str, how: str, hot: list) -> DataFrame:
     """An inner or left join that spreads the facts of the ``hot`` keys, and copies their records to every part."""
     if not hot:

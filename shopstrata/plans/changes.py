@@ -31,6 +31,12 @@ def _as_stored(rows: DataFrame, in_base: Column) -> DataFrame:
     return rows.withColumns({"in_base": in_base, "ano_mes": month})
 
 
+def winning_changes(changes: DataFrame) -> DataFrame:
+    """The winning row of each order."""
+    winners = changes.groupBy("order_id").agg(F.max_by(F.struct(*changes.columns), F.struct(*_PRECEDENCE)).alias("won"))
+    return winners.select("won.*")
+
+
 def store_base_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     """Start the stored orders afresh from a full export. They are kept by month of purchase."""
     unchanged = {name: F.lit(None).cast(ORDER_UPDATES.schema[name].dataType) for name in _PRECEDENCE}
@@ -38,12 +44,6 @@ def store_base_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     warehouse.write_months(CURRENT_ORDERS_TABLE, _as_stored(base, F.lit(True)), "ano_mes")
 
 
-def declare_current_orders(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Start the stored orders without rows, unless they exist."""
-    shape = updates.select(*ORDERS.names, *_PRECEDENCE, "is_deleted")
-    warehouse.declare(CURRENT_ORDERS_TABLE, _as_stored(shape, F.lit(False)).schema)
-
-
 def merge_changes(warehouse: Warehouse, updates: DataFrame) -> None:
     """Apply inserts, updates and deletions in one step, rewriting only the months they touch."""
     touched = F.array_union(F.collect_set("ano_mes"), F.collect_set("old.ano_mes")).alias("months")
@@ -61,8 +61,8 @@ def merge_changes(warehouse: Warehouse, updates: DataFrame) -> None:
 
 def _newer_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Each order's winning change if it beats the stored one, as a row to store and beside the ``old`` one."""
-    change = F.struct(*ORDERS.names, *_PRECEDENCE, "is_deleted")
-    winners = updates.groupBy("order_id").agg(F.max_by(change, F.struct(*_PRECEDENCE)).alias("new"))
+    winners = winning_changes(updates.select(*ORDERS.names, *_PRECEDENCE, "is_deleted"))
+    winners = winners.select("order_id", F.struct("*").alias("new"))
     # Narrowing the stored side first lets Spark avoid shuffling it when the batch is small.
     concerned = stored.join(updates.select("order_id").distinct(), "order_id", "left_semi")
     known = concerned.select("order_id", F.struct(*_PRECEDENCE, "in_base", "ano_mes").alias("old"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.collation import collated
 from shopstrata.operators.frames import row_counts
-from shopstrata.plans.marts import MARTS, publish
+from shopstrata.plans.marts import MARTS, Mart, publish
 from shopstrata.plans.raw import load_files, load_report, loaded_table
-from shopstrata.plans.staging import STAGING_TABLES, stage
+from shopstrata.plans.regions import REGIONAL_INPUTS, REGIONAL_MARTS, regional_summary
+from shopstrata.plans.staging import ORDERS_TABLE, STAGING_TABLES, stage
 from shopstrata.session import concurrently
 from shopstrata.sources.files import FileStore
-from shopstrata.sources.schemas import EXPORTS, LINE_EXPORTS, TableSpec
+from shopstrata.sources.schemas import EXPORTS, LINE_EXPORTS, STATE_REGIONS, TableSpec
 from shopstrata.sources.tables import raw_table
 from shopstrata.sources.warehouse import Warehouse
 
@@ -34,7 +35,8 @@ class Build:
     ``locations`` names the file or folder of any data set that lies elsewhere. Every table is
     published under the ``run_id``. A build that reuses the id of a stopped one skips the tables that
     were finished and redoes the rest; a new id rebuilds everything. With a ``collation``, staging and
-    marts compare text under it instead of exactly.
+    marts compare text under it instead of exactly. If the lookup ``state_regions`` has landed too, it is
+    loaded like an export, and the regional marts are published with the others.
     """
 
     warehouse: Warehouse
@@ -48,10 +50,9 @@ class Build:
         if unknown := set(layers) - set(BUILD_ORDER):
             raise ValueError(f"unknown layers: {sorted(unknown)}")
         log.info("build %s of %s", self.run_id, self.warehouse.root)
-        steps_of = {"raw": self._raw_steps, "staging": self._staging_steps, "mart": self._mart_steps}
         tables: list[str] = []
         for layer in sorted(set(layers), key=BUILD_ORDER.index):
-            steps = steps_of[layer]()
+            steps = self._steps(layer)
             self._finish(steps)
             tables += steps
         counts = row_counts({table: self.warehouse.read(table) for table in tables})
@@ -63,6 +64,22 @@ class Build:
         self._finish(self._raw_steps(LINE_EXPORTS))
         return load_report(self.warehouse)
 
+    def run_regional(self) -> DataFrame:
+        """Build only the regional marts and the tables that they read, and sum up each macro-region."""
+        self._finish(self._raw_steps(REGIONAL_INPUTS))
+        self._finish(self._staging_steps([ORDERS_TABLE]))
+        self._finish(self._mart_steps(REGIONAL_MARTS))
+        return regional_summary(self.warehouse)
+
+    def _steps(self, layer: str) -> dict[str, partial]:
+        if layer == "raw":
+            lookup = self._location(STATE_REGIONS)
+            has_landed = FileStore(self.warehouse.spark, lookup).exists(lookup)
+            return self._raw_steps((*EXPORTS, STATE_REGIONS) if has_landed else EXPORTS)
+        if layer == "staging":
+            return self._staging_steps(STAGING_TABLES)
+        return self._mart_steps(MARTS + REGIONAL_MARTS if self.warehouse.version(raw_table(STATE_REGIONS)) else MARTS)
+
     def _finish(self, steps: Mapping[str, Callable[..., DataFrame]]) -> None:
         pending = [table for table in steps if not self._is_finished(table)]
         log.info("building %s", ", ".join(pending) or "nothing")
@@ -81,14 +98,14 @@ class Build:
     def _raw(self, spec: TableSpec) -> DataFrame:
         return collated(self.warehouse.read(raw_table(spec)), self.collation)
 
-    def _raw_steps(self, specs: Sequence[TableSpec] = EXPORTS) -> dict[str, partial]:
+    def _raw_steps(self, specs: Iterable[TableSpec]) -> dict[str, partial]:
         return {loaded_table(spec): partial(load_files, self.warehouse, spec, self._location(spec)) for spec in specs}
 
-    def _staging_steps(self) -> dict[str, partial]:
-        return {table: partial(stage, self.warehouse, table, self._raw) for table in STAGING_TABLES}
+    def _staging_steps(self, tables: Iterable[str]) -> dict[str, partial]:
+        return {table: partial(stage, self.warehouse, table, self._raw) for table in tables}
 
-    def _mart_steps(self) -> dict[str, partial]:
-        return {mart.table: partial(publish, self.warehouse, mart, self._raw) for mart in MARTS}
+    def _mart_steps(self, marts: Iterable[Mart]) -> dict[str, partial]:
+        return {mart.table: partial(publish, self.warehouse, mart, self._raw) for mart in marts}
 
 
 def build_warehouse(spark: SparkSession, landing: str, target: str) -> dict[str, int]:

@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata import views
-from shopstrata.functions.decimals import money_sum
+from shopstrata.functions.collation import folded, with_folded_text
+from shopstrata.functions.decimals import MONEY, money_sum
 from shopstrata.operators.frames import union_all
 from shopstrata.operators.joins import lookup
-from shopstrata.plans.raw import load_reviews
 from shopstrata.plans.staging import CATEGORIES_TABLE, ORDERS_TABLE, STAGING_TABLES, RawReader, stage
 from shopstrata.quality.results import require_whole_shares
 from shopstrata.reports import questions
 from shopstrata.session import concurrently
-from shopstrata.sources.reviews import clean_reviews
-from shopstrata.sources.schemas import CLEAN_REVIEWS, ORDER_ITEMS, PAYMENTS, SELLERS, TableSpec
-from shopstrata.sources.tables import Tables, raw_table
+from shopstrata.sources.reviews import accepted_reviews
+from shopstrata.sources.schemas import CLEAN_REVIEWS, ORDER_ITEMS, PAYMENTS, REVIEWS, SELLERS, TableSpec
+from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
 
 ORDER_FACTS_TABLE = "mart.order_facts"
-_REVIEWS_TABLE = raw_table(CLEAN_REVIEWS)
+STAGED_REVIEWS_TABLE = "staging.reviews_limpo"
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,6 @@ class Mart:
     name: str
     report: Callable[..., DataFrame]
     inputs: tuple[TableSpec | str, ...]
-    main_count: str
     is_distribution: bool = False
 
     @property
@@ -45,25 +44,34 @@ class Mart:
 
 
 MARTS = (
-    Mart("q01_payment_mix", questions.payment_mix, (PAYMENTS,), "qtd_transacoes", is_distribution=True),
-    Mart("q02_repeat_rate", questions.repeat_rate, (ORDERS_TABLE,), "total_clientes"),
-    Mart("q03_top_states", questions.top_states, (ORDERS_TABLE,), "qtd_clientes"),
-    Mart("q04_top_months", questions.top_months, (ORDERS_TABLE,), "qtd_pedidos"),
-    Mart("q05_top_categories", questions.top_categories, (ORDER_ITEMS, ORDERS_TABLE, CATEGORIES_TABLE), "qtd_vendida"),
-    Mart("q06_mom_growth", questions.monthly_growth, (ORDERS_TABLE,), "pedidos"),
-    Mart("q07_delivery_time", questions.delivery_time, (ORDERS_TABLE,), "qtd_pedidos_entregues"),
-    Mart("q08_status_mix", questions.status_mix, (ORDERS_TABLE,), "qtd", is_distribution=True),
-    Mart("q09_top_sellers", questions.top_sellers, (ORDER_ITEMS, SELLERS), "qtd_itens_vendidos"),
-    Mart(
-        "q10a_score_distribution",
-        questions.score_distribution,
-        (_REVIEWS_TABLE,),
-        "qtd_avaliacoes",
-        is_distribution=True,
-    ),
-    Mart("q10b_satisfaction", questions.satisfaction, (_REVIEWS_TABLE,), "total_avaliacoes"),
+    Mart("q01_payment_mix", questions.payment_mix, (PAYMENTS,), is_distribution=True),
+    Mart("q02_repeat_rate", questions.repeat_rate, (ORDERS_TABLE,)),
+    Mart("q03_top_states", questions.top_states, (ORDERS_TABLE,)),
+    Mart("q04_top_months", questions.top_months, (ORDERS_TABLE,)),
+    Mart("q05_top_categories", questions.top_categories, (ORDER_ITEMS, ORDERS_TABLE, CATEGORIES_TABLE)),
+    Mart("q06_mom_growth", questions.monthly_growth, (ORDERS_TABLE,)),
+    Mart("q07_delivery_time", questions.delivery_time, (ORDERS_TABLE,)),
+    Mart("q08_status_mix", questions.status_mix, (ORDERS_TABLE,), is_distribution=True),
+    Mart("q09_top_sellers", questions.top_sellers, (ORDER_ITEMS, SELLERS)),
+    Mart("q10a_score_distribution", questions.score_distribution, (CLEAN_REVIEWS,), is_distribution=True),
+    Mart("q10b_satisfaction", questions.satisfaction, (CLEAN_REVIEWS,)),
 )
 
+# Each mart's columns with its label, main count, main amount and main percentage.
+_HEADLINES = {
+    "q01_payment_mix": ("tipo_pagamento", "qtd_transacoes", "valor_total", "percentual"),
+    "q02_repeat_rate": (None, "total_clientes", None, "taxa_recompra_pct"),
+    "q03_top_states": ("estado", "qtd_clientes", None, "percentual"),
+    "q04_top_months": ("ano_mes", "qtd_pedidos", None, None),
+    "q05_top_categories": ("categoria", "qtd_vendida", "receita_total", "percentual"),
+    "q06_mom_growth": ("ano_mes", "pedidos", None, "crescimento_mom_pct"),
+    "q07_delivery_time": ("estado", "qtd_pedidos_entregues", "media_dias_entrega", None),
+    "q08_status_mix": ("status", "qtd", None, "percentual"),
+    "q09_top_sellers": ("seller_id", "qtd_itens_vendidos", "receita_total", None),
+    "q10a_score_distribution": ("nota", "qtd_avaliacoes", None, "percentual"),
+    "q10b_satisfaction": (None, "total_avaliacoes", "nota_media", "pct_satisfeitos"),
+}
+
 
 def publish(warehouse: Warehouse, mart: Mart, raw: RawReader, label: str | None = None) -> DataFrame:
     """Replace one mart. A distribution whose shares do not add up raises, and the old mart stays."""
@@ -72,30 +80,57 @@ def publish(warehouse: Warehouse, mart: Mart, raw: RawReader, label: str | None
     return warehouse.write(mart.table, mart.report(*inputs), label, audit)
 
 
+def publish_answers(warehouse: Warehouse, raw: RawReader) -> None:
+    """Stage the inputs once, clean reviews included, and publish all answers. No raw table or quarantine changes."""
+
+    def prepare(table: str) -> DataFrame:
+        if table == STAGED_REVIEWS_TABLE:
+            return warehouse.write(table, accepted_reviews(raw(REVIEWS)))
+        return stage(warehouse, table, raw)
+
+    def read(spec: TableSpec) -> DataFrame:
+        return warehouse.read(STAGED_REVIEWS_TABLE) if spec == CLEAN_REVIEWS else raw(spec)
+
+    concurrently(warehouse.spark, prepare, [*STAGING_TABLES, STAGED_REVIEWS_TABLE])
+    concurrently(warehouse.spark, lambda mart: publish(warehouse, mart, read), MARTS)
+
+
 def mart_summary(warehouse: Warehouse) -> DataFrame:
     """Each stored mart's row count, and the sum of its main count as a checksum."""
     return union_all(
-        warehouse.read(mart.table).agg(
-            F.lit(mart.name).alias("mart"),
-            F.count("*").alias("total"),
-            F.zeroifnull(F.sum(mart.main_count)).alias("checksum"),
+        warehouse.read(f"mart.{name}").agg(
+            F.lit(name).alias("mart"), F.count("*").alias("total"), F.zeroifnull(F.sum(count)).alias("checksum")
         )
-        for mart in MARTS
+        for name, (_, count, _, _) in _HEADLINES.items()
     )
 
 
+def mart_headlines(warehouse: Warehouse) -> DataFrame:
+    """Every stored mart row as its folded ``label``, main count, main amount and main percentage."""
+
+    def of(name: str) -> DataFrame:
+        label, count, amount, share = (F.col(column) if column else F.lit(None) for column in _HEADLINES[name])
+        values = F.lit(name), folded(label.cast("string")), count, amount.cast(MONEY), share.cast("decimal(6,2)")
+        return warehouse.read(f"mart.{name}").select(*values).toDF("mart", "label", "qtd", "amount", "pct")
+
+    return union_all(map(of, _HEADLINES))
+
+
 def run_mart_layer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the raw tables once, publish all answers from them and summarise what was stored."""
-    warehouse, tables = Warehouse.at(spark, target), Tables(spark, data_dir)
+    warehouse = Warehouse.at(spark, target)
+    publish_answers(warehouse, Tables(spark, data_dir).read)
+    return mart_summary(warehouse)
 
-    def prepare(table: str) -> DataFrame:
-        if table == _REVIEWS_TABLE:
-            return load_reviews(clean_reviews(tables.reviews), warehouse.write, max_rejects=None)
-        return stage(warehouse, table, tables.read)
 
-    concurrently(spark, prepare, [*STAGING_TABLES, _REVIEWS_TABLE])
-    concurrently(spark, lambda mart: publish(warehouse, mart, tables.read), MARTS)
-    return mart_summary(warehouse)
+def run_collated_mart_layer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish all answers as a database gives them that ignores case and trailing spaces, and list their rows.
+
+    Text is folded as it is read, ids included, so that joins and groups keep comparing plain bytes.
+    """
+    warehouse, tables = Warehouse.at(spark, target), Tables(spark, data_dir)
+    publish_answers(warehouse, lambda spec: tables.reviews if spec == REVIEWS else with_folded_text(tables.read(spec)))
+    return mart_headlines(warehouse)
 
 
 def order_facts(

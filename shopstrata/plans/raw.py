@@ -15,17 +15,25 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shopstrata.operators.frames import union_all
 from shopstrata.sources import reviews
-from shopstrata.sources.csv_lines import VERDICT_COLUMNS, check_files
+from shopstrata.sources.csv_lines import check_files
+from shopstrata.sources.files import FileStore
 from shopstrata.sources.landing import scan_lines
 from shopstrata.sources.schemas import CLEAN_REVIEWS, LINE_EXPORTS, REVIEWS, TableSpec
-from shopstrata.sources.scratch import materialize, temporary_scratch
+from shopstrata.sources.scratch import temporary_scratch
 from shopstrata.sources.tables import Tables, raw_table
 from shopstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # Stores rows in the named warehouse table and returns them as stored.
-Writer = Callable[[str, DataFrame], DataFrame]
+Writer = Callable[..., DataFrame]
+
+VERDICT_COLUMNS = "file_name string, records long, rejects long, within_budget boolean, location string"
+
+
+def writer(warehouse: Warehouse, label: str | None = None, part: str | None = None) -> Writer:
+    """Writes whole tables, or one ``part`` of each, under a ``label``."""
+    return partial(warehouse.write, label=label, part=part)
 
 
 def reject_table(spec: TableSpec) -> str:
@@ -34,38 +42,40 @@ def reject_table(spec: TableSpec) -> str:
 
 
 def verdict_table(spec: TableSpec) -> str:
-    """The table that tells for each landed file whether it kept to its budget."""
+    """The table that tells for each landed file where it lay and whether it kept to its budget."""
     return f"quarantine.{spec.name}_files"
 
 
 def loaded_table(spec: TableSpec) -> str:
-    """The raw table in which the files of an export end up; reviews are kept only in their cleaned form."""
+    """The raw table that a load of an export publishes last: for reviews, their cleaned form."""
     return raw_table(CLEAN_REVIEWS if spec == REVIEWS else spec)
 
 
 def declare_tables(warehouse: Warehouse, spec: TableSpec) -> None:
     """Give an export of which nothing was loaded yet the empty tables that later steps read."""
+    warehouse.declare(verdict_table(spec), StructType.fromDDL(VERDICT_COLUMNS))
+    warehouse.declare(raw_table(spec), StructType([StructField("file_name", StringType()), *spec.schema]))
     if spec == REVIEWS:
         warehouse.declare(loaded_table(spec), CLEAN_REVIEWS.schema)
-    else:
-        warehouse.declare(loaded_table(spec), StructType([StructField("file_name", StringType()), *spec.schema]))
-        warehouse.declare(verdict_table(spec), StructType.fromDDL(VERDICT_COLUMNS))
 
 
 def load_files(warehouse: Warehouse, spec: TableSpec, location: str, label: str | None = None) -> DataFrame:
     """Replace an export's raw table by the CSV files at ``location``, and return its stored rows."""
-    return load_lines(scan_lines(warehouse.spark, location), spec, location, partial(warehouse.write, label=label))
+    return load_lines(warehouse, scan_lines(warehouse.spark, location), spec, location, label)
 
 
-def load_lines(scanned: DataFrame, spec: TableSpec, location: str, write: Writer) -> DataFrame:
-    """Check, type and ``write`` the lines of whole files, and return the rows stored in the raw table."""
-    with temporary_scratch(scanned.sparkSession):
-        if spec == REVIEWS:
-            return _load_review_lines(scanned, location, write)
-        files = check_files(scanned, spec, location)
+def load_lines(
+    warehouse: Warehouse, scanned: DataFrame, spec: TableSpec, location: str, label: str | None, part: str | None = None
+) -> DataFrame:
+    """Check, type and store the lines of whole files, and return the rows stored in the :func:`loaded_table`."""
+    write, origin = writer(warehouse, label, part), F.lit(FileStore(warehouse.spark, location).qualified(location))
+    with temporary_scratch(warehouse.spark), warehouse.workspace(raw_table(spec)) as workspace:
+        check = reviews.check_review_files if spec == REVIEWS else partial(check_files, spec=spec)
+        files = check(scanned, location=location, folder=f"{workspace}/lines")
         write(reject_table(spec), files.rejects.hint("rebalance"))
-        write(verdict_table(spec), files.verdicts)
-        return write(raw_table(spec), files.accepted)
+        write(verdict_table(spec), files.verdicts.withColumn("location", origin))
+        stored = write(raw_table(spec), files.accepted, adopt=files.finished)
+    return load_reviews(reviews.clean_reviews(stored), write) if spec == REVIEWS else stored
 
 
 def load_report(warehouse: Warehouse, specs: Sequence[TableSpec] = LINE_EXPORTS) -> DataFrame:
@@ -81,18 +91,15 @@ def load_report(warehouse: Warehouse, specs: Sequence[TableSpec] = LINE_EXPORTS)
     return figures.groupBy("tabela").agg(*[F.sum(name).alias(name) for name in measures])
 
 
-def load_reviews(cleaned: DataFrame, write: Writer, max_rejects: int | None = CLEAN_REVIEWS.max_rejects) -> DataFrame:
-    """Type and ``write`` cleaned reviews, and return the stored rows.
-
-    With more rejects than ``max_rejects`` none are loaded; None lifts the budget.
-    """
+def load_reviews(cleaned: DataFrame, write: Writer, max_rejects: int = CLEAN_REVIEWS.max_rejects) -> DataFrame:
+    """Type and ``write`` cleaned reviews, and return the stored rows: none with over ``max_rejects`` rejects."""
     rejected, loaded = Observation(), Observation()
     rows = F.count("*").alias("rows")
     rejects = reviews.rejected_reviews(cleaned).hint("rebalance").observe(rejected, rows)
     write(reject_table(CLEAN_REVIEWS), rejects)
 
     typed = reviews.typed_reviews(cleaned)
-    if max_rejects is not None and rejected.get["rows"] > max_rejects:
+    if rejected.get["rows"] > max_rejects:
         log.error("%d rejected reviews exceed the budget of %d", rejected.get["rows"], max_rejects)
         typed = typed.where(F.lit(False))
     stored = write(raw_table(CLEAN_REVIEWS), typed.observe(loaded, rows))
@@ -100,13 +107,6 @@ def load_reviews(cleaned: DataFrame, write: Writer, max_rejects: int | None = CL
     return stored
 
 
-def _load_review_lines(scanned: DataFrame, location: str, write: Writer) -> DataFrame:
-    """What cleaning skips is quarantined too, but outside the budget."""
-    records = materialize(reviews.review_records(scanned, location), "reviews")
-    write(reject_table(REVIEWS), records.where("skipped IS NOT NULL").hint("rebalance"))
-    return load_reviews(reviews.clean_reviews(records.where("skipped IS NULL")), write)
-
-
 def run_review_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean the raw reviews and rebuild the typed review table under its error budget."""
     return load_reviews(reviews.clean_reviews(Tables(spark, data_dir).reviews), Warehouse.at(spark, target).write)

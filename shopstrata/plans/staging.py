@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shopstrata import views
 from shopstrata.operators.frames import row_counts, union_all
+from shopstrata.operators.skew import hot_keys, salted_join, will_be_broadcast
 from shopstrata.session import concurrently
 from shopstrata.sources import schemas
-from shopstrata.sources.catalog import register
 from shopstrata.sources.schemas import TableSpec
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
@@ -26,7 +26,9 @@ RawReader = Callable[[TableSpec], DataFrame]
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """A row for each pair of a purchase and a customer row with its id, so repeated rows multiply."""
     of_customer = ["cliente_id", "estado", "cidade"]
-    joined = views.purchases(orders).join(views.buyers(customers, *of_customer), "customer_id")
+    placed, buyers = views.purchases(orders), views.buyers(customers, *of_customer)
+    hot = [] if will_be_broadcast(buyers) else hot_keys(placed, "customer_id")
+    joined = salted_join(placed, buyers, "customer_id", "inner", hot)
     return joined.select(
         "order_id", *of_customer, "status", "data_compra", "data_entrega", "data_estimada", "dias_entrega"
     )
@@ -68,12 +70,13 @@ def run_staging_layer(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def run_staging_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rebuild the staging layer, open the warehouse to SQL users, and list the tables as SQL sees them."""
+    """Rebuild the staging layer, open the warehouse to SQL users, and list that layer as SQL sees it."""
     warehouse = Warehouse.at(spark, target)
     stage_all(warehouse, Tables(spark, data_dir).read)
     # A trial run must not point the real databases at a scratch folder.
     prefix = "" if target else "trial_"
-    tables = {view.removeprefix(prefix): spark.table(view) for view in register(warehouse, prefix)}
+    warehouse.register(prefix)
+    tables = {table: spark.table(prefix + table) for table in STAGING_TABLES}
     return union_all(
         rows.agg(F.lit(name), F.lit(len(rows.columns)), F.count("*")).toDF("tabela", "column_count", "total")
         for name, rows in tables.items()

@@ -17,7 +17,8 @@ from shopstrata.operators.joins import lookup
 from shopstrata.operators.kmeans import weighted_kmeans
 from shopstrata.operators.nearby import sites_nearby
 from shopstrata.operators.quantiles import MIDDLE_RANKS, order_statistics
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.schemas import GEOLOCATION
+from shopstrata.sources.scratch import join_side, materialize
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
 
@@ -65,7 +66,9 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
 
 def run_zip_centroids(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage one location per zip prefix, so that joins to the address points do not multiply."""
-    return Warehouse.at(spark, target).write(CENTROID_TABLE, zip_centroids(Tables(spark, data_dir).geolocation))
+    tables = Tables(spark, data_dir)
+    edition = tables.edition(GEOLOCATION)
+    return Warehouse.at(spark, target).write(CENTROID_TABLE, zip_centroids(tables.geolocation), edition)
 
 
 def located(rows: DataFrame, prefix: str, centres: DataFrame, role: str) -> DataFrame:
@@ -101,8 +104,10 @@ def delivery_by_distance(
 
 
 def stored_centres(tables: Tables) -> DataFrame:
-    """The prefix centres of a data folder, computed once for jobs that use them repeatedly."""
-    return materialize(prefix_centres(tables.geolocation), "centres")
+    """The prefix centres of a data folder, ready for joins: the staged ones while they are current, else new ones."""
+    centres = tables.derived(CENTROID_TABLE, GEOLOCATION)
+    centres = prefix_centres(tables.geolocation) if centres is None else centres.where("points > 0")
+    return join_side(centres.select("zip_prefix", *_AXES), "centres")
 
 
 def run_delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,4 +153,4 @@ def delivery_hubs(customers: DataFrame, centres: DataFrame, hubs: int = 8, steps
 def run_delivery_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where would eight distribution hubs be closest to the customers?"""
     tables = Tables(spark, data_dir)
-    return delivery_hubs(tables.customers, prefix_centres(tables.geolocation))
+    return delivery_hubs(tables.customers, stored_centres(tables))

@@ -117,13 +117,17 @@ def sales_rollup(staged: DataFrame, items: DataFrame, regions: DataFrame) -> Dat
         .agg(F.count("*").alias("items"), F.sum("price").alias("revenue"))
     )
     sales = views.with_region(delivered.join(baskets, "order_id"), regions)
-    keys = ["macro_region", "estado", "ano_mes"]
-    measures = {
-        "qtd_pedidos": F.count("*"),
-        "qtd_clientes": F.count_distinct("cliente_id"),
-        "qtd_vendida": F.sum("items"),
-        "receita_total": money_or_zero(F.sum("revenue")),
-    }
+    return _roll_up(sales, F.count("*"), F.sum("items"), money_or_zero(F.sum("revenue")))
+
+
+def roll_up_lines(sold: DataFrame, regions: DataFrame) -> DataFrame:
+    """Like :func:`sales_rollup`, for weighted delivered items, among which an order may have several customers."""
+    return _roll_up(views.with_region(sold, regions), F.count_distinct("order_id"), F.sum(COPIES), _weighted_revenue())
+
+
+def _roll_up(sales: DataFrame, orders: Column, items: Column, revenue: Column) -> DataFrame:
+    keys, customers = ["macro_region", "estado", "ano_mes"], F.count_distinct("cliente_id")
+    measures = {"qtd_pedidos": orders, "qtd_clientes": customers, "qtd_vendida": items, "receita_total": revenue}
     level = (len(keys) - F.bit_count(F.grouping_id())).alias("level")
     return (
         sales.withColumn("ano_mes", month_of("data_compra"))

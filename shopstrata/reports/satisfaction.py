@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata import views
@@ -51,3 +51,30 @@ def run_satisfaction_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far do scores fall when a delivery misses the promised day?"""
     tables = Tables(spark, data_dir)
     return satisfaction_by_delay(tables.reviews, tables.orders)
+
+
+def complaint_terms(reviews: DataFrame) -> DataFrame:
+    """For every word and two-word phrase in the comments: the reviews that hold it, and how badly they score."""
+    terms = F.array_union(_terms("review_comment_title"), _terms("review_comment_message"))
+    written = views.scored_reviews(reviews).dropna("all", subset=["review_comment_title", "review_comment_message"])
+    found = written.select("review_score", terms.alias("terms")).withColumn("term", F.explode("terms"))
+    measures = found.groupBy("term").agg(*score_measures(F.col("review_score")))
+    return measures.select("term", "total_avaliacoes", "nota_media", "insatisfeitos", "pct_insatisfeitos")
+
+
+def _terms(field: str) -> Column:
+    """The runs of letters in lower case and composed form, and each two that only spaces part."""
+    lowered = F.lower(F.coalesce(field, F.lit("")))
+    # Spark has no function that composes accents, but ships the library that does.
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), lowered, F.lit(False))
+
+    def find(text: Column) -> Column:
+        words, phrases = r"(\p{L}++)", r"(?=(\p{L}++ \p{L}++)?)\p{L}++"
+        return F.concat(*[F.regexp_extract_all(text, F.lit(pattern)) for pattern in (words, phrases)])
+
+    return F.array_remove(F.flatten(F.transform(F.array(F.regexp_replace(composed, "  +", " ")), find)), "")
+
+
+def run_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words and phrases in review comments go with low scores?"""
+    return complaint_terms(Tables(spark, data_dir).reviews)

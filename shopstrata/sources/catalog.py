@@ -1,45 +1,55 @@
-"""The layers as SQL databases, so that analysts can write ``SELECT * FROM staging.orders_clientes``."""
+"""The layers as SQL databases, so that analysts can write ``SELECT * FROM staging.orders_clientes``.
+
+A table is a view of its current folders. A warehouse keeps an empty folder for each database under
+which it was registered, and such a database names the warehouse in its comment.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from shopstrata.sources.warehouse import LAYERS, Warehouse
+from shopstrata.sources.files import FileStore
+
 
+class Catalog:
+    """The databases of the session's catalog that show the warehouse at ``root``."""
 
-def register(warehouse: Warehouse, prefix: str = "") -> list[str]:
-    """Create a database per layer with a view per table in the session's catalog, and return the views.
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._root, self._files = spark, root, FileStore(spark, root)
 
-    A view shows the version that is current now, and registering again moves it on in one step.
-    ``prefix`` goes before the database names, so that several warehouses can share a catalog.
-    """
-    spark = warehouse.spark
-    for layer in LAYERS:
+    def add_database(self, database: str) -> None:
+        """Create a database for this warehouse, or take over an existing one."""
         # Dropping a database removes its location, which is therefore not where the data lies.
-        location = f"{warehouse.root}/catalog/{layer}".replace("'", r"\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(prefix + layer)} LOCATION '{location}'")
-    tables = warehouse.tables()
-    for table in tables:
-        version = warehouse.version(table)
-        view = ".".join(map(_quoted, (prefix + table).split(".")))
-        folders = list(version.folders.values()) if warehouse.has_files(table) else []
-        select = _select(StructType.fromJson(version.schema), warehouse.location(table), folders)
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
-    return [prefix + table for table in tables]
+        location = f"{self._root}/catalog/{database}"
+        self._files.make_folder(location)
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_literal(location)}")
+        self._spark.sql(f"COMMENT ON DATABASE {_quoted(database)} IS {_literal(self._root)}")
+
+    def databases(self, layer: str) -> list[str]:
+        """The databases that show a layer."""
+        catalog = self._spark.catalog
+        names = [name for name in self._files.names_in(f"{self._root}/catalog") if name.endswith(layer)]
+        existing = [name for name in names if catalog.databaseExists(_quoted(name))]
+        return [name for name in existing if catalog.getDatabase(_quoted(name)).description == self._root]
 
+    def show(self, database: str, name: str, schema: StructType, location: str, folders: Sequence[str]) -> None:
+        """Point a view at some ``folders`` inside ``location``, in one step."""
 
-def _select(schema: StructType, location: str, folders: Sequence[str]) -> str:
-    def column(name: str, data_type: str) -> str:
-        return f"CAST({_quoted(name) if folders else 'NULL'} AS {data_type}) AS {_quoted(name)}"
+        def column(field: str, data_type: str) -> str:
+            return f"CAST({_quoted(field) if folders else 'NULL'} AS {data_type}) AS {_quoted(field)}"
 
-    columns = ", ".join(column(field.name, field.dataType.simpleString()) for field in schema)
-    if not folders:
-        return f"SELECT {columns} WHERE false"
-    pattern = f"{location}/{{{','.join(folders)}}}" if len(folders) > 1 else f"{location}/{folders[0]}"
-    return f"SELECT {columns} FROM parquet.{_quoted(pattern)}"
+        columns = ", ".join(column(field.name, field.dataType.simpleString()) for field in schema)
+        pattern = f"{{{','.join(folders)}}}" if len(folders) > 1 else "".join(folders)
+        source = f"FROM parquet.{_quoted(f'{location}/{pattern}')}" if folders else "WHERE false"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS SELECT {columns} {source}")
 
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", r"\'") + "'"

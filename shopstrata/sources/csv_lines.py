@@ -16,11 +16,10 @@ from pyspark.sql.types import StringType
 
 from shopstrata.functions.csv_text import has_fields, text_field, value_field, without_carriage_return
 from shopstrata.functions.parsing import written_form
-from shopstrata.sources.landing import SPLIT, line_number, place_splits
+from shopstrata.sources.files import FileStore
+from shopstrata.sources.landing import SPLIT, file_name, line_number, place_splits
 from shopstrata.sources.schemas import TableSpec
-from shopstrata.sources.scratch import broadcast_if_few, materialize, materialize_measuring
-
-VERDICT_COLUMNS = "file_name string, records long, rejects long, within_budget boolean"
+from shopstrata.sources.scratch import broadcast_if_few, materialize_measuring
 
 # RFC 4180 has nothing that escapes the escape. The parser wants such a character and would take
 # NUL, so it is given the one that no line contains.
@@ -28,8 +27,12 @@ _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
 
 
 class CheckedFiles(NamedTuple):
-    """The typed rows with their ``file_name``, the rejected lines, and one verdict per file."""
+    """The typed rows with their ``file_name``, the rejected lines, and one verdict per file.
+
+    Most typed rows lie in the ``finished`` Parquet files, which hold nothing else; ``accepted`` has the others.
+    """
 
+    finished: list[str]
     accepted: DataFrame
     rejects: DataFrame
     verdicts: DataFrame
@@ -65,45 +68,72 @@ def typed_record(spec: TableSpec) -> Column:
     return F.from_csv("line", spec.schema.simpleString(), _DIALECT)
 
 
-def check_files(scanned: DataFrame, spec: TableSpec, location: str) -> CheckedFiles:
+def check_files(scanned: DataFrame, spec: TableSpec, location: str, folder: str) -> CheckedFiles:
     """Sort out the lines ``scanned`` at ``location``. A file over ``spec.max_rejects`` has no accepted rows.
 
-    Whether a file is over its budget is known only at its end, so the parsed lines are stored once
-    rather than read and parsed twice.
+    Whether a file is over its budget is known only at its end. So the parsed lines are written to a new
+    ``folder``, the typed ones apart from the rest, and only output that holds rows of a refused file
+    or an unusual header needs to be filtered and written again.
     """
-    lines = materialize(_parsed_lines(scanned, spec), "lines")
-    splits, count = materialize_measuring(_judged_splits(lines, spec, location), "splits", F.count("*"))
-    numbered = lines.join(broadcast_if_few(splits, count), SPLIT).withColumn("line_no", line_number())
-    records = numbered.where("line_no > 1 AND has_text")
+    parsed = _parsed_lines(scanned, spec, location)
+    parsed.write.partitionBy("is_typed").parquet(folder)
+    lines = scanned.sparkSession.read.schema(parsed.schema).parquet(folder)
+    lines = lines.withColumn("output", F.col("_metadata.file_name"))
+
+    spoiled = F.array_distinct(F.flatten(F.collect_set(F.when(F.col("is_spoiled"), F.col("outputs")))))
+    splits, (count, spoiled) = materialize_measuring(
+        _judged_splits(lines, spec, location), "splits", F.struct(F.count("*"), spoiled)
+    )
+    numbered = lines.drop("file_name").join(broadcast_if_few(splits.drop("outputs"), count), SPLIT)
+    records = numbered.withColumn("line_no", line_number()).where("line_no > 1 AND has_text")
+    accepted = records.where("reason IS NULL AND within_budget")
+    refiltered = accepted.where(F.col("is_typed") & F.col("output").isin(spoiled))
     return CheckedFiles(
-        accepted=records.where("reason IS NULL AND within_budget").select("file_name", *spec.names),
-        rejects=records.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line"),
+        finished=FileStore(scanned.sparkSession, folder).data_files(f"{folder}/is_typed=true", without=set(spoiled)),
+        accepted=accepted.where("NOT is_typed").unionByName(refiltered).select("file_name", *spec.names),
+        rejects=records.where("NOT is_typed AND reason IS NOT NULL").select("file_name", "line_no", "reason", "line"),
         verdicts=splits.where("lines_before = 0").select("file_name", "records", "rejects", "within_budget"),
     )
 
 
-def _parsed_lines(scanned: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every line's place with either its typed columns, or its text and the ``reason`` against it."""
+def _parsed_lines(scanned: DataFrame, spec: TableSpec, location: str) -> DataFrame:
+    """Every line's place with either its typed columns, or its text and the ``reason`` against it.
+
+    ``is_typed`` marks the acceptable lines that do not look like a header.
+    """
     judged = without_line_ends(scanned).withColumn("reason", reject_reason(spec))
     parsed = judged.withColumn("record", F.when(F.isnull("reason"), typed_record(spec)))
-    return parsed.selectExpr(
-        *SPLIT, "ordinal", "line != '' AS has_text", "reason", "if(reason IS NULL, NULL, line) AS line", "record.*"
+    return parsed.select(
+        *SPLIT,
+        "ordinal",
+        file_name(scanned.sparkSession, location).alias("file_name"),
+        (F.col("line") != "").alias("has_text"),
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
+        "record.*",
+        (F.isnull("reason") & ~F.col("line").contains(spec.names[0])).alias("is_typed"),
     )
 
 
 def _judged_splits(lines: DataFrame, spec: TableSpec, location: str) -> DataFrame:
-    """Every split with the ``records`` and ``rejects`` of its whole file, and if that is ``within_budget``."""
+    """Every split with the ``records`` and ``rejects`` of its whole file, and if that is ``within_budget``.
+
+    Its typed rows lie in its ``outputs``, and it ``is_spoiled`` if some of them must not be loaded.
+    """
     kinds = {"records": F.col("has_text"), "rejects": F.expr("has_text AND reason IS NOT NULL")}
     splits = place_splits(
         lines,
         location,
         *[F.count_if(applies).alias(kind) for kind, applies in kinds.items()],
         *[F.min_by(applies, "ordinal").alias(f"starts_with_{kind}") for kind, applies in kinds.items()],
+        F.min_by("is_typed", "ordinal").alias("starts_typed"),
+        F.collect_set(F.when(F.col("is_typed"), F.col("output"))).alias("outputs"),
     )
     # A file's first split starts with the header, which is neither a record nor a reject.
     less_header = {kind: F.expr(f"{kind} - int(lines_before = 0 AND starts_with_{kind})") for kind in kinds}
     totals = {kind: F.sum(count).over(Window.partitionBy("file_name")) for kind, count in less_header.items()}
-    return splits.withColumns(totals).withColumn("within_budget", F.col("rejects") <= spec.max_rejects)
+    judged = splits.withColumns(totals).withColumn("within_budget", F.col("rejects") <= spec.max_rejects)
+    return judged.withColumn("is_spoiled", F.expr("NOT within_budget OR (lines_before = 0 AND starts_typed)"))
 
 
 def _field_patterns(spec: TableSpec, limits: dict[str, int]) -> list[str]:

@@ -1,135 +1,168 @@
 """CSV whose quoted fields span lines, read in parallel and matched to its columns by header name.
 
-Spark's ``multiLine`` mode gives each file to a single task. Here a file is cut into chunks of
-lines instead. Whether a chunk begins inside a quoted field depends on all earlier chunks, so each
-chunk reports how it would end in either case, and a window over these flags alone settles it. The
-start of a chunk that begins mid-record then moves to the chunk where that record began, which
-leaves whole records everywhere.
+Spark's ``multiLine`` mode gives each file to a single task. Here every split joins its own lines into
+records. Only the lines at its edges, which may belong to a record of the next or the previous split,
+are set aside and joined in a second step.
+
+A quote that opens a field must close at the end of a field. If it does not, its line alone is broken,
+and reading goes on with the next line. So every line ends up in exactly one record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+import re
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions import csv_text
 from shopstrata.functions.parsing import empty_as_null
 from shopstrata.operators.frames import compute_once
-from shopstrata.sources.landing import SPLIT, file_name
-from shopstrata.sources.scratch import materialize
+from shopstrata.operators.tasks import map_rows
+from shopstrata.sources.landing import SPLIT, line_number, place_splits, starts_file
+from shopstrata.sources.scratch import broadcast_if_few, materialize, materialize_measuring
+
+# A quote that is still open after this many lines counts as never closed, which bounds a record's memory.
+MAX_RECORD_LINES = 20_000
 
-CHUNK_LINES = 1024
-# Chunks are long values; small row groups keep a batch of them small when they are read back.
-_CHUNK_STORAGE = {"parquet.block.size": str(8 * 1024**2), "parquet.page.size.row.check.min": "10"}
+_IS_WHOLE = re.compile(csv_text.RECORD).fullmatch
+_QUOTED_TEXT = re.compile(csv_text.QUOTED_TEXT).match
 
+# A line's number and text; a record has those of its first line and of all its lines.
+Line = tuple[int, str]
 
-def read_records(scanned: DataFrame, location: str, names: Sequence[str], chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """The records in the lines ``scanned`` at ``location``: ``file_name``, ``names`` as text, and two flags.
 
-    ``well_formed`` tells whether the record has as many fields as its header, and ``header_complete``
-    whether that header has all of ``names``. Empty and missing fields are null, and line breaks in
-    a field come back as line feeds. Text after a quote that never closes belongs to no record.
+def read_records(
+    scanned: DataFrame,
+    location: str,
+    names: Sequence[str],
+    required: Sequence[str] | None = None,
+    max_lines: int = MAX_RECORD_LINES,
+) -> DataFrame:
+    """The records in the lines ``scanned`` at ``location``, with ``names`` as text and two flags.
+
+    Each has its ``file_name``, first ``line_no`` and whole text (``record``). It is ``well_formed`` if its
+    quotes close and it has as many fields as its header. ``header_complete`` tells whether that header has
+    all ``required`` names. Empty and missing fields are null, and line breaks come back as line feeds.
     """
-    chunks = materialize(_chunks(scanned, location, chunk_lines), "chunks", _CHUNK_STORAGE)
-    seams = materialize(_seams(chunks), "seams")
-    text = F.concat_ws("", F.substr("text", F.zeroifnull("skip") + 1), "tail")
-    aligned = chunks.join(seams, ["file_name", "chunk"], "left").join(_layouts(seams, names), "file_name")
-
-    records = F.array_remove(csv_text.split_records(text), "")
-    rows = aligned.select("file_name", "header", "width", "positions", F.posexplode(records).alias("index", "record"))
-    rows = rows.where(F.col("header").isNull() | (F.col("index") > 0))
+    lines = scanned.select(*SPLIT, starts_file().alias("starts_file"), "ordinal", "line")
+    columns = "path string, offset long, ordinal long, record string, is_loose boolean, lines int, lead string"
+    joined = materialize(map_rows(lines, partial(_join_splits, max_lines), columns), "records")
+    lead = F.min(F.when(F.isnotnull("lead"), F.struct("ordinal", F.col("lead").alias("record")))).alias("first")
+    splits = place_splits(joined, location, lead, F.count_if("is_loose").alias("loose"), size=F.sum("lines"))
+    splits, (count, loose) = materialize_measuring(splits, "splits", F.struct(F.count("*"), F.sum("loose")))
+
+    place = ["file_name", line_number().alias("line_no"), "record"]
+    placed = joined.join(broadcast_if_few(splits, count), SPLIT)
+    records, leads = placed.where("NOT is_loose").select(*place), splits.select("*", "first.*").select(*place)
+    if loose:
+        edges = placed.where("is_loose").select(*place).repartition("file_name")
+        edges = edges.sortWithinPartitions("file_name", "line_no")
+        mended = materialize(map_rows(edges, partial(_join_edges, max_lines), edges.schema.toDDL()), "edges")
+        records, leads = records.unionByName(mended), leads.unionByName(mended)
+
+    layouts = broadcast_if_few(_layouts(leads, names, required or names), count)
+    rows = records.join(layouts, "file_name").where("line_no > header_line AND record != ''")
     rows = compute_once(rows, {"fields": csv_text.split_fields(F.col("record"))})
-    values = {
-        name: empty_as_null(csv_text.unquote(F.get("fields", F.get("positions", number))))
-        for number, name in enumerate(names)
-    }
+    values = [empty_as_null(csv_text.unquote(F.get("fields", F.get("positions", n)))) for n in range(len(names))]
     return rows.select(
         "file_name",
-        *[value.alias(name) for name, value in values.items()],
-        (F.size("fields") == F.col("width")).alias("well_formed"),
-        (F.array_min("positions") >= 0).alias("header_complete"),
-    )
-
-
-def _in_order(text: Column, order: str) -> Column:
-    """Aggregate: the non-null texts joined in ``order``."""
-    pieces = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
-    return F.array_join(pieces["text"], "")
-
-
-def _chunks(scanned: DataFrame, location: str, chunk_lines: int) -> DataFrame:
-    """Runs of up to ``chunk_lines`` lines, with what is needed to mend their borders.
-
-    ``opens`` and ``stays_open`` tell whether the chunk ends inside quotes if it begins outside or
-    inside them. ``lead`` and ``rest`` are its text up to the first record end in these two cases.
-    """
-    line = F.concat(csv_text.without_carriage_return(F.col("line")), F.lit("\n"))
-    number = F.expr(f"ordinal div {chunk_lines}").alias("number")
-    chunks = scanned.groupBy(*SPLIT, number).agg(_in_order(line, "ordinal").alias("text"))
-
-    def through_first_record(text: Column) -> Column:
-        return F.coalesce(F.concat(F.nullif(csv_text.first_record(text), F.lit("")), F.lit("\n")), text)
-
-    text = F.col("text")
-    resumed = F.concat(F.lit('"'), text)
-    return chunks.select(
-        file_name(scanned.sparkSession, location).alias("file_name"),
-        F.struct(*SPLIT, "number").alias("chunk"),
-        "text",
-        text.rlike(r"[^\n]").alias("has_text"),
-        csv_text.ends_inside_quotes(text).alias("opens"),
-        csv_text.ends_inside_quotes(resumed).alias("stays_open"),
-        (csv_text.first_record(resumed) != "").alias("ends_record"),
-        through_first_record(text).alias("lead"),
-        F.substr(through_first_record(resumed), F.lit(2)).alias("rest"),
+        "line_no",
+        "record",
+        *[value.alias(name) for name, value in zip(names, values)],
+        ((F.size("fields") == F.col("width")) & csv_text.covers(F.col("fields"), F.col("record"))).alias("well_formed"),
+        "header_complete",
     )
 
 
-def _borders(chunks: DataFrame) -> DataFrame:
-    """Per chunk: whether it ``continues`` a record, that record's ``owner``, and if it ``is_first``."""
-    in_file = Window.partitionBy("file_name").orderBy("chunk")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    flags = chunks.select("file_name", "chunk", "has_text", "opens", "stays_open", "ends_record")
-
-    # A chunk keeps the state, flips it, or ends the same way regardless. So the state after it is
-    # that of the last chunk of the third kind, flipped once for every flipping chunk since.
-    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
-    flags = flags.withColumn("flips", F.count_if(opens & ~stays_open).over(in_file))
-    anchor = F.last(F.when(opens == stays_open, opens.cast("int") + flips), ignorenulls=True).over(in_file)
-    flags = flags.withColumn("ends_open", (F.zeroifnull(anchor) + flips) % 2 == 1)
-    flags = flags.withColumn("continues", F.lag("ends_open", default=False).over(in_file))
-
-    with_record_border = F.when(~F.col("continues") | F.col("ends_record"), F.col("chunk"))
-    ever_closes = F.col("chunk") <= F.max(with_record_border).over(Window.partitionBy("file_name"))
-    return flags.select(
-        "chunk",
-        "continues",
-        F.when(F.col("continues") & ever_closes, F.max(with_record_border).over(earlier)).alias("owner"),
-        (F.col("has_text") & (F.count_if("has_text").over(in_file) == 1)).alias("is_first"),
-    )
-
-
-def _seams(chunks: DataFrame) -> DataFrame:
-    """For chunks that need it: the characters to ``skip``, the ``tail`` to add and the file's ``header``."""
-    borders = _borders(chunks).where(F.col("continues") | F.col("is_first"))
-    edges = chunks.select("file_name", "chunk", "lead", "rest").join(borders, "chunk")
-    # An edge concerns its own chunk, which loses text, and the owner, which gains it.
-    edges = edges.withColumn("target", F.explode(F.array_compact(F.array("chunk", "owner"))))
-    is_own = F.col("target") == F.col("chunk")
-    seams = edges.groupBy("file_name", "target").agg(
-        F.max(F.when(is_own & F.col("continues"), F.length("rest"))).alias("skip"),
-        F.max(F.when(is_own & F.col("is_first"), F.col("lead"))).alias("lead"),
-        _in_order(F.when(~is_own, F.col("rest")), "chunk").alias("tail"),
+def _layouts(leads: DataFrame, names: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """Per file: its header's line and width, and the position of each of ``names``, -1 if it is missing."""
+    headers = leads.where("record != ''").groupBy("file_name")
+    headers = headers.agg(F.min("line_no").alias("header_line"), F.min_by("record", "line_no").alias("header"))
+    headers = headers.withColumn("found", F.transform(csv_text.split_fields(F.col("header")), csv_text.unquote))
+    return headers.select(
+        "file_name",
+        "header_line",
+        F.size("found").alias("width"),
+        F.array(*[(F.array_position("found", name) - 1).cast("int") for name in names]).alias("positions"),
+        (F.size(F.array_except(F.lit(list(required)), "found")) == 0).alias("header_complete"),
     )
-    header = csv_text.first_record(F.concat("lead", "tail"))
-    return seams.select("file_name", F.col("target").alias("chunk"), "skip", "tail", header.alias("header"))
 
 
-def _layouts(seams: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per file, its number of fields and the position of each of ``names``, -1 if it is missing."""
-    found = F.transform(csv_text.split_fields(F.col("header")), csv_text.unquote)
-    headers = seams.where(F.col("header").isNotNull()).select("file_name", found.alias("found"))
-    positions = F.array(*[(F.array_position("found", name) - 1).cast("int") for name in names])
-    return headers.select("file_name", F.size("found").alias("width"), positions.alias("positions"))
+def _opens(line: str) -> bool:
+    """Whether a line that starts a record ends inside quotes."""
+    return '"' in line and not _IS_WHOLE(line)
+
+
+def _effect_inside_quotes(line: str) -> str:
+    """Whether a line that starts inside quotes ``closes`` its record, ``continues`` it or ``breaks`` it."""
+    quote = _QUOTED_TEXT(line).end()
+    if quote == len(line):
+        return "continues"
+    if line[quote + 1 : quote + 2] not in ("", ","):
+        return "breaks"
+    return "continues" if _opens(line[quote + 1 :]) else "closes"
+
+
+def _join_lines(lines: Iterable[Line], held: deque[Line], max_lines: int) -> Iterator[Line]:
+    """The records of consecutive lines. Those from a quote on that is still open at the end stay in ``held``."""
+    for number, line in lines:
+        if len(held) >= max_lines:
+            yield held.popleft()
+            while held and not _opens(held[0][1]):
+                yield held.popleft()
+        effect = _effect_inside_quotes(line) if held else None
+        if effect == "closes":
+            yield held[0][0], "\n".join([*(text for _, text in held), line])
+            held.clear()
+            continue
+        if effect == "breaks":
+            yield from held
+            held.clear()
+        if held or _opens(line):
+            held.append((number, line))
+        else:
+            yield number, line
+
+
+def _leading_edge(lines: Iterator[Line], ahead: list[Line], max_lines: int) -> Iterator[Line]:
+    """The first lines of a split, as far as an earlier record may reach. Others that were read go to ``ahead``."""
+    for number, line in lines:
+        ahead.append((number, line))
+        effect = _effect_inside_quotes(line)
+        if effect == "breaks" or len(ahead) >= max_lines:
+            return
+        if effect == "closes":
+            yield from ahead
+            ahead.clear()
+            if not _opens(line):
+                return
+    yield from ahead
+    ahead.clear()
+
+
+def _join_splits(max_lines: int, rows: Iterator[dict]) -> Iterator[tuple]:
+    """Each split's records, and its edges as loose lines. Its first record with text comes again as ``lead``."""
+    for (*split, is_start), own in itertools.groupby(rows, itemgetter(*SPLIT, "starts_file")):
+        lines, ahead, held = ((row["ordinal"], row["line"].removesuffix("\r")) for row in own), [], deque()
+        if not is_start:
+            yield from ((*split, *line, True, 1, None) for line in _leading_edge(lines, ahead, max_lines))
+        has_lead = False
+        for number, record in _join_lines(itertools.chain(ahead, lines), held, max_lines):
+            yield *split, number, record, False, record.count("\n") + 1, None if has_lead else record or None
+            has_lead = has_lead or record != ""
+        yield from ((*split, *line, True, 1, None) for line in held)
+
+
+def _join_edges(max_lines: int, rows: Iterator[dict]) -> Iterator[tuple]:
+    """The records of loose lines. No record reaches across a gap in their numbers."""
+    runs = itertools.groupby(enumerate(rows), lambda item: (item[1]["file_name"], item[1]["line_no"] - item[0]))
+    for (name, _), run in runs:
+        lines, held = ((row["line_no"], row["record"]) for _, row in run), deque()
+        yield from ((name, *record) for record in _join_lines(lines, held, max_lines))
+        yield from ((name, *line) for line in held)

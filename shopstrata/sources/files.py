@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -53,6 +53,11 @@ class FileStore:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self, folder: str, without: Collection[str] = ()) -> list[str]:
+        """The paths of the files that Spark has written to a folder, but for some names."""
+        names = [name for name in self.names_in(folder) if name.startswith("part-") and name not in without]
+        return [f"{folder}/{name}" for name in names]
+
     def has_entry(self, folder: str, prefix: str) -> bool:
         """Whether a folder has an entry whose name starts with ``prefix``; the listing stops at the first."""
         entries = self._system.listStatusIterator(self._path(folder))

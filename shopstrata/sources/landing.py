@@ -6,7 +6,9 @@ A data set is a file, or a folder of files. A file that was uploaded in pieces m
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,37 +32,48 @@ def scan_lines(spark: SparkSession, location: str) -> DataFrame:
     Lines lose their line feed and files a leading byte-order mark. A missing location has no lines.
     Ordinals differ from scan to scan, so store the rows before using them more than once.
     """
-    paths = [location] if FileStore(spark, location).exists(location) else []
-    return with_ordinals(spark.read.text(paths, **_TEXT_OPTIONS).selectExpr(*_LINE_COLUMNS))
+    return _scan(spark, [location] if FileStore(spark, location).exists(location) else [])
 
 
-def stream_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of the files that arrive in a folder. :func:`with_ordinals` makes a batch of them a scan."""
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    return reader.text(location, **_TEXT_OPTIONS).selectExpr(*_LINE_COLUMNS)
+def stream_paths(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path`` of each file that arrives in a folder. No file is opened."""
+    reader = spark.readStream.format("binaryFile").options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+    files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(location)
+    return files.selectExpr("_metadata.file_path AS path")
 
 
-def with_ordinals(lines: DataFrame) -> DataFrame:
-    """Number lines that come straight from their files; within a split the numbers have no gaps."""
+def scan_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Like :func:`scan_lines`, for files that :func:`stream_paths` has named."""
+    return _scan(spark, [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths])
+
+
+def _scan(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    lines = spark.read.text(patterns, **_TEXT_OPTIONS).selectExpr(*_LINE_COLUMNS)
     return lines.withColumn("ordinal", F.monotonically_increasing_id())
 
 
+def starts_file() -> Column:
+    """Whether a scanned split is sure to be the first of its file. Of a piece, its path alone cannot tell."""
+    return (F.col("offset") == 0) & ~F.col("path").contains(f"{PARTS_SUFFIX}/")
+
+
 def file_name(spark: SparkSession, location: str) -> Column:
     """The name, relative to ``location``, of the landed file that a scanned ``path`` belongs to."""
-    depth = FileStore(spark, location).qualified(location).count("/")
-    from_location = F.regexp_replace("path", rf"\A(?:[^/]*/){{{depth}}}", "")
-    whole_file = F.substring_index(from_location, f"{PARTS_SUFFIX}/", 1)
-    relative = F.regexp_replace(whole_file, r"\A[^/]*/", "")
+    parent = F.substring_index("path", "/", FileStore(spark, location).qualified(location).count("/"))
+    whole_file = F.substring_index(F.substr("path", F.length(parent) + 2), f"{PARTS_SUFFIX}/", 1)
+    relative = F.substr(whole_file, F.instr(whole_file, "/") + 1)
     # Paths are percent-encoded, but unlike in a web form a plus sign stands for itself.
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return F.when(F.col("path").contains("%"), decoded).otherwise(relative)
 
 
-def place_splits(lines: DataFrame, location: str, *measures: Column) -> DataFrame:
+def place_splits(lines: DataFrame, location: str, *measures: Column, size: Column | None = None) -> DataFrame:
     """Per split of stored :func:`scan_lines` rows: ``file_name``, ``lines_before`` it, and ``measures``.
 
     Only these summaries are put in order, so lines get their :func:`line_number` without a sort.
+    The aggregate ``size`` counts a split's lines where a row may stand for several.
     """
-    extent = [F.count("*").alias("lines"), F.min("ordinal").alias("first_ordinal")]
+    extent = [(F.count("*") if size is None else size).alias("lines"), F.min("ordinal").alias("first_ordinal")]
     splits = lines.groupBy(*SPLIT).agg(*extent, *measures)
     named = splits.withColumn("file_name", file_name(lines.sparkSession, location))
     in_file = Window.partitionBy("file_name").orderBy(*SPLIT)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from shopstrata.functions.parsing import empty_as_null, longer_than
 from shopstrata.functions.reviews import is_bad_time, review_time, time_text, valid_score
 from shopstrata.operators.frames import any_of
+from shopstrata.sources.csv_lines import CheckedFiles
 from shopstrata.sources.csv_multiline import read_records
+from shopstrata.sources.files import FileStore
 from shopstrata.sources.landing import scan_lines
 from shopstrata.sources.schemas import CLEAN_REVIEWS, REVIEWS
 
@@ -28,7 +30,7 @@ def read_review_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def review_records(scanned: DataFrame, location: str) -> DataFrame:
-    """Every record of scanned review files without its comments, and why it must be ``skipped``, if so.
+    """Every record of scanned review files with its place and text, and why it must be ``skipped``, if so.
 
     The reasons are ``bad_header`` if the file lacks a needed column, ``malformed`` and ``bad_score``.
     """
@@ -37,8 +39,28 @@ def review_records(scanned: DataFrame, location: str) -> DataFrame:
         .when(~F.col("well_formed"), "malformed")
         .when(valid_score(F.col("review_score")).isNull(), "bad_score")
     )
-    records = read_records(scanned, location, CLEAN_REVIEWS.names)
-    return records.select("file_name", *CLEAN_REVIEWS.names, skipped.alias("skipped"))
+    records = read_records(scanned, location, REVIEWS.names, required=CLEAN_REVIEWS.names)
+    return records.select("file_name", "line_no", "record", *REVIEWS.names, skipped.alias("skipped"))
+
+
+def check_review_files(scanned: DataFrame, location: str, folder: str) -> CheckedFiles:
+    """Write the records of scanned review files to a new ``folder``, and sort them out.
+
+    Every record that can be read is accepted, uncleaned. The rejects are what cleaning skips, those with a
+    bad score included, and count against no budget.
+    """
+    is_read = F.isnull("skipped") | (F.col("skipped") == "bad_score")
+    text = F.when(F.isnotnull("skipped"), F.col("record"))
+    parsed = review_records(scanned, location).withColumns({"record": text, "is_read": is_read})
+    parsed.write.partitionBy("is_read").parquet(folder)
+    records = scanned.sparkSession.read.schema(parsed.schema).parquet(folder)
+    counts = F.count("*").alias("records"), F.count("skipped").alias("rejects")
+    return CheckedFiles(
+        finished=FileStore(scanned.sparkSession, folder).data_files(f"{folder}/is_read=true"),
+        accepted=records.select("file_name", *REVIEWS.names).limit(0),
+        rejects=records.where("skipped IS NOT NULL").select("file_name", "line_no", "skipped", "review_id", "record"),
+        verdicts=records.groupBy("file_name").agg(*counts, F.lit(True).alias("within_budget")),
+    )
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:

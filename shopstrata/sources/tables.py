@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shopstrata.session import tune
 from shopstrata.sources import schemas
 from shopstrata.sources.files import ANY_FILE_AGE
 from shopstrata.sources.schemas import TableSpec
@@ -30,10 +28,7 @@ def _table(spec: TableSpec) -> property:
 
 
 class Tables:
-    """A folder with a Parquet file or folder ``<table>.parquet`` per input, or a warehouse's raw layer.
-
-    Opening one applies :func:`shopstrata.session.tune` to the session.
-    """
+    """A folder with a Parquet file or folder ``<table>.parquet`` per input, or a warehouse's raw layer."""
 
     customers = _table(schemas.CUSTOMERS)
     orders = _table(schemas.ORDERS)
@@ -49,21 +44,26 @@ class Tables:
     csv_lines = _table(schemas.CSV_LINES)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        tune(spark)
         self.spark = spark
         self.folder = str(folder)
         self._warehouse = Warehouse.find(spark, self.folder)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table as it is now. Inputs that no build loads are Parquet tables in a warehouse folder too."""
-        if self._warehouse is None or spec not in schemas.EXPORTS:
-            return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{table_name(spec)}.parquet")
-        if spec != schemas.REVIEWS:
+        """The table as it is now. Inputs that no build has loaded are Parquet tables in a warehouse folder too."""
+        if self.edition(spec):
             return self._warehouse.read(raw_table(spec)).select(*spec.names)
-        # A warehouse keeps only cleaned reviews. As text they are raw reviews without comments.
-        cleaned = self._warehouse.read(raw_table(schemas.CLEAN_REVIEWS))
-        values = {name: F.col(name) if name in cleaned.columns else F.lit(None) for name in spec.names}
-        return cleaned.select(*[value.cast("string").alias(name) for name, value in values.items()])
+        return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{table_name(spec)}.parquet")
+
+    def edition(self, spec: TableSpec) -> str | None:
+        """A name for the present content of a loaded input; None for a plain Parquet table, which has no versions."""
+        version = self._warehouse and self._warehouse.version(raw_table(spec))
+        return version and f"{self._warehouse.location(raw_table(spec))}@{version.number}"
+
+    def derived(self, table: str, spec: TableSpec) -> DataFrame | None:
+        """The warehouse's ``table``, provided that it is labelled with the present :meth:`edition` of its input."""
+        edition = self.edition(spec)
+        version = edition and self._warehouse.version(table)
+        return self._warehouse.read(table) if version and version.label == edition else None
 
     def stream(self, spec: TableSpec, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The table as a stream of the Parquet files that arrive in it."""

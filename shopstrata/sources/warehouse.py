@@ -17,13 +17,14 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstrata.session import tune
+from shopstrata.sources.catalog import Catalog
 from shopstrata.sources.files import FileStore
 from shopstrata.sources.scratch import scratch_folder
 
@@ -31,7 +32,8 @@ LAYERS = ("raw", "staging", "mart", "quarantine")
 
 # The month of rows that have none.
 NO_MONTH = "none"
-_WHOLE_TABLE = "all"
+# The part that holds the rows of the last write of a whole table.
+WHOLE_TABLE = "all"
 _MONTH_FOLDER = "stored_month"
 
 
@@ -53,10 +55,10 @@ class Warehouse:
     """Tables named ``layer.table`` under one root folder. A table has one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        tune(spark)
         self.spark = spark
         self._files = FileStore(spark, root)
         self.root = self._files.qualified(root)
+        self._catalog = Catalog(spark, self.root)
         for layer in LAYERS:
             self._files.make_folder(f"{self.root}/{layer}")
 
@@ -67,8 +69,9 @@ class Warehouse:
 
     @classmethod
     def find(cls, spark: SparkSession, root: str) -> Warehouse | None:
-        """The warehouse at ``root`` if orders were ever loaded into one there. Nothing is created."""
-        return cls(spark, root) if FileStore(spark, root).exists(f"{root}/raw/orders/versions") else None
+        """The warehouse at ``root`` if there is one. Nothing is created."""
+        files = FileStore(spark, root)
+        return cls(spark, root) if all(files.exists(f"{root}/{layer}") for layer in LAYERS) else None
 
     def location(self, table: str) -> str:
         """The folder that holds everything belonging to ``table``."""
@@ -89,20 +92,32 @@ class Warehouse:
             return None
         return Version(**json.loads(self._files.read_text(self._pointer(table, number))))
 
-    def read(self, table: str, months: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of a table, or only some months of one that is stored by month."""
+    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of a table, or only some of its named parts or months."""
         version = self.version(table)
         if version is None:
             raise MissingTableError(f"{table} has not been built in {self.root}")
-        wanted = version.folders.keys() if months is None else version.folders.keys() & set(months)
+        wanted = version.folders.keys() if parts is None else version.folders.keys() & set(parts)
         folders = [f"{self.location(table)}/{version.folders[part]}" for part in sorted(wanted)]
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         return reader.parquet(*folders)
 
-    def has_files(self, table: str) -> bool:
-        """Whether any data file has been written for the current version."""
-        folders = (f"{self.location(table)}/{folder}" for folder in self.version(table).folders.values())
-        return any(self._files.has_entry(folder, "part-") for folder in folders)
+    def register(self, prefix: str = "") -> list[str]:
+        """Show the layers as databases and the tables as views in the session's catalog, and return the views.
+
+        From then on every write moves its table's view along, or adds it. ``prefix`` goes before the
+        database names, so that several warehouses can share a catalog.
+        """
+        for layer in LAYERS:
+            self._catalog.add_database(prefix + layer)
+        tables = self.tables()
+        for table in tables:
+            self._show(table, self.version(table))
+        return [prefix + table for table in tables]
+
+    def workspace(self, table: str) -> AbstractContextManager[str]:
+        """A new, temporary folder beside a table, from which a write can ``adopt`` files."""
+        return self._files.temporary_folder(self.location(table))
 
     def changed_months(self, table: str, since: int) -> set[str]:
         """The months that were rewritten, added or removed after version ``since``."""
@@ -129,20 +144,24 @@ class Warehouse:
         label: str | None = None,
         audit: Callable[[DataFrame], None] | None = None,
         part: str | None = None,
+        adopt: Iterable[str] = (),
     ) -> DataFrame:
         """Replace the whole table, or add or replace a named ``part`` of it, and return the stored rows.
 
         ``audit`` sees the written rows before anyone else can, and keeps them unpublished by raising.
+        ``adopt`` names Parquet files with further rows, which are moved in from a :meth:`workspace`.
         """
         folder = _new_folder()
         target = f"{self.location(table)}/{folder}"
         rows.write.parquet(target)
+        for path in adopt:
+            self._files.rename(path, f"{target}/{path.rpartition('/')[2]}")
         stored = self.spark.read.schema(rows.schema).parquet(target)
         if audit:
             audit(stored)
         current = self.version(table) if part else None
         kept = current.folders if current else {}
-        self._publish(table, rows.schema, kept | {part or _WHOLE_TABLE: folder}, label)
+        self._publish(table, rows.schema, kept | {part or WHOLE_TABLE: folder}, label)
         return stored
 
     def write_months(
@@ -180,7 +199,7 @@ class Warehouse:
         folder = "appended"
         self._files.make_folder(f"{self.location(table)}/{folder}")
         if self.version(table) is None:
-            self._publish(table, schema, {_WHOLE_TABLE: folder}, None)
+            self._publish(table, schema, {WHOLE_TABLE: folder}, None)
         return f"{self.location(table)}/{folder}"
 
     def _pointer(self, table: str, number: int) -> str:
@@ -200,6 +219,13 @@ class Warehouse:
     def _publish(self, table: str, schema: StructType, folders: dict[str, str], label: str | None) -> None:
         version = Version(self._latest_number(table) + 1, schema.jsonValue(), folders, label)
         self._files.publish(self._pointer(table, version.number), json.dumps(asdict(version)).encode())
+        self._show(table, version)
+
+    def _show(self, table: str, version: Version) -> None:
+        (layer, name), location = table.split("."), self.location(table)
+        for database in self._catalog.databases(layer):
+            filled = [path for path in version.folders.values() if self._files.has_entry(f"{location}/{path}", "part-")]
+            self._catalog.show(database, name, StructType.fromJson(version.schema), location, filled)
 
 
 def _new_folder() -> str:

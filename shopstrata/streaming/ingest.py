@@ -1,48 +1,51 @@
 """Extending the raw layer with newly landed files, instead of reloading all of them.
 
-Spark's file source remembers the files it has seen, by path: a repaired file must land under a new
-name, and every file, or folder of pieces, must be moved into place complete. Each batch is checked
-like a full load and stored as a part of its own, which a replay overwrites.
+Files are known by their path: a repaired file must land under a new name, and every file, or folder of
+pieces, must be moved into place complete. The stream carries only paths, so a file that the last full
+build has loaded is not even opened. Each batch is checked like a full load and added to the tables as a
+part of its own, which a replay overwrites.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstrata.plans.raw import declare_tables, load_lines, loaded_table
+from shopstrata.plans.raw import declare_tables, load_lines, loaded_table, verdict_table
 from shopstrata.sources.files import FileStore
-from shopstrata.sources.landing import stream_lines, with_ordinals
+from shopstrata.sources.landing import file_name, scan_files, stream_paths
 from shopstrata.sources.schemas import EXPORTS, TableSpec
+from shopstrata.sources.warehouse import WHOLE_TABLE
 from shopstrata.streaming.sinks import Sinks
 
 _SERIES_PREFIX = "ingest-"
 
 
 def start_ingest(landing: str, sinks: Sinks, specs: Sequence[TableSpec] = EXPORTS) -> list[StreamingQuery]:
-    """Load each file in the data sets' subfolders of ``landing`` exactly once. Missing subfolders are made."""
+    """Add each new file in the data sets' subfolders of ``landing`` exactly once. Missing subfolders are made."""
     files = FileStore(sinks.warehouse.spark, landing)
     files.require(landing)
     for spec in specs:
         files.make_folder(f"{landing}/{spec.name}")
-    return [_start(spec, f"{landing}/{spec.name}", sinks) for spec in specs]
+    return [_start(spec, files.qualified(f"{landing}/{spec.name}"), sinks) for spec in specs]
 
 
 def _start(spec: TableSpec, location: str, sinks: Sinks) -> StreamingQuery:
     warehouse, table = sinks.warehouse, loaded_table(spec)
-    # No checkpoint knows the files of a full build. So after one a new series starts, with a checkpoint
-    # of its own and a first batch that replaces the table.
+    # A full build replaces all earlier batches. So after one a new series starts, with a checkpoint of its own.
     current = warehouse.version(table)
     is_continued = current is not None and (current.label or "").startswith(_SERIES_PREFIX)
     series = current.label if is_continued else _SERIES_PREFIX + uuid.uuid4().hex
     declare_tables(warehouse, spec)
 
     def load(batch: DataFrame, number: int) -> None:
-        part = f"batch-{number}" if number else None
-        load_lines(with_ordinals(batch), spec, location, partial(warehouse.write, label=series, part=part))
+        built = warehouse.read(verdict_table(spec), [WHOLE_TABLE]).where(F.col("location") == location)
+        new = batch.withColumn("file_name", file_name(warehouse.spark, location)).join(built, "file_name", "anti")
+        if paths := [row["path"] for row in new.select("path").collect()]:
+            load_lines(warehouse, scan_files(warehouse.spark, paths), spec, location, series, f"batch-{number}")
 
-    return sinks.each_batch(table, stream_lines(warehouse.spark, location), load, checkpoint=series)
+    return sinks.each_batch(table, stream_paths(warehouse.spark, location), load, checkpoint=series)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata import views
 from shopstrata.operators.joins import lookup
-from shopstrata.plans.changes import CURRENT_ORDERS_TABLE, current_orders, declare_current_orders, merge_changes
+from shopstrata.plans.changes import winning_changes
 from shopstrata.sources.schemas import ORDER_UPDATES, ORDERS
 from shopstrata.sources.scratch import MAX_BROADCAST_ROWS, materialize_measuring
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
+from shopstrata.streaming.journals import Journal
 from shopstrata.streaming.sinks import Sinks, await_all
 from shopstrata.streaming.totals import Totals, start_totals
 
@@ -24,7 +26,8 @@ DAILY_ORDERS = Totals(
 DAILY_CHANGES = Totals(
     "mart.live_daily_changes", "dia date, on_time long, late long, delivered long, canceled long", keys=["dia"]
 )
-LATE_CHANGES_TABLE = "quarantine.late_order_updates"
+LATE_CHANGES = Journal("quarantine.late_order_updates")
+ORDER_STATUS = Journal("staging.live_order_status", winning_changes)
 
 
 def start_daily_orders(orders: DataFrame, customers: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
@@ -54,17 +57,26 @@ def run_daily_order_stream(spark: SparkSession, data_dir: str, target: str | Non
 
 
 def start_order_status(updates: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
-    """Merge changes into the stored orders. The table is the only state, and arrival order is irrelevant."""
-    declare_current_orders(sinks.warehouse, updates)
-    return [sinks.merge(CURRENT_ORDERS_TABLE, updates, merge_changes)]
+    """Keep each order's winning change. A batch stores only its own winners, and arrival order is irrelevant.
+
+    A deletion stays on record, so that an older change that arrives later cannot revive its order.
+    """
+    changes = views.named_orders(updates)
+    changes = changes.select("order_id", "update_id", "updated_at", "status", "dias_entrega", "is_deleted")
+    ORDER_STATUS.declare(sinks.warehouse, changes)
+    return [sinks.each_batch(ORDER_STATUS.table, changes, partial(ORDER_STATUS.add, sinks.warehouse))]
+
+
+def order_status(warehouse: Warehouse) -> DataFrame:
+    """The stored status and delivery time of every order that is not deleted."""
+    return ORDER_STATUS.read(warehouse).where(~F.col("is_deleted")).drop("is_deleted")
 
 
 def run_order_status_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each order's current status and delivery time, after the changes that have arrived."""
     warehouse = Warehouse.at(spark, target)
     await_all(start_order_status(Tables(spark, data_dir).stream(ORDER_UPDATES), Sinks(warehouse)))
-    current = views.named_orders(current_orders(warehouse))
-    return current.select("order_id", "update_id", "updated_at", "status", "dias_entrega")
+    return order_status(warehouse)
 
 
 def start_change_lateness(
@@ -75,12 +87,19 @@ def start_change_lateness(
     Lateness comes from each change's own two times, not from a watermark, so a replay gives the same.
     """
     is_late = F.col("received_at") - F.col("updated_at") > F.lit(allowed)
-    set_aside = updates.where(is_late).dropDuplicates(["update_id"])
+    arrived = updates.select(
+        "update_id",
+        F.to_date("updated_at").alias("dia"),
+        is_late.alias("late"),
+        F.when(~is_late & ~F.col("is_deleted"), F.col("order_status")).alias("status"),
+        F.when(is_late, F.struct(*updates.columns)).alias("change"),
+    )
+
+    def set_aside(changes: DataFrame, number: int) -> None:
+        LATE_CHANGES.add(sinks.warehouse, changes.where("late").select("change.*"), number)
 
-    status = F.when(~is_late & ~F.col("is_deleted"), F.col("order_status"))
-    arrived = updates.withColumns({"dia": F.to_date("updated_at"), "late": is_late, "status": status})
-    counting = start_totals(DAILY_CHANGES, arrived.select("update_id", "dia", "late", "status"), _count_changes, sinks)
-    return [counting, sinks.append(LATE_CHANGES_TABLE, set_aside)]
+    LATE_CHANGES.declare(sinks.warehouse, updates)
+    return [start_totals(DAILY_CHANGES, arrived, _count_changes, sinks, set_aside)]
 
 
 def _count_changes(changes: DataFrame) -> DataFrame:

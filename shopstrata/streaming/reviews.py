@@ -11,14 +11,25 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstrata import views
 from shopstrata.functions.dates import month_label, month_of
 from shopstrata.functions.reviews import is_dissatisfied, review_time, score_measures
+from shopstrata.operators.skew import measured_join
 from shopstrata.sources.schemas import ORDERS, REVIEWS
-from shopstrata.sources.scratch import materialize_measuring
+from shopstrata.sources.scratch import join_side, materialize
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
+from shopstrata.streaming.journals import Journal
 from shopstrata.streaming.sinks import Sinks, await_all
 
 SATISFACTION_TABLE = "mart.live_monthly_satisfaction"
-ALERTS_TABLE = "mart.bad_review_alerts"
+
+
+def _one_alert_per_order(matches: DataFrame) -> DataFrame:
+    orders = matches.groupBy("order_id", "data_entrega")
+    return orders.agg(F.min("first_answer").alias("first_answer"), F.min("lowest_score").alias("lowest_score"))
+
+
+ALERTS = Journal("mart.bad_review_alerts", _one_alert_per_order)
+# Deliveries, which have a ``data_entrega``, and bad reviews, which have the other columns of an alert.
+ALERT_EVENTS = Journal("staging.alert_events")
 
 
 def start_satisfaction(reviews: DataFrame, sinks: Sinks) -> list[StreamingQuery]:
@@ -45,8 +56,8 @@ def start_bad_review_alerts(
 ) -> list[StreamingQuery]:
     """Keep one alert per delivered order with a score of 1 or 2 answered ``within`` its delivery.
 
-    Either side may arrive first. Only deliveries and bad reviews enter the join, each once, so its
-    state is narrow and repeated rows cannot multiply.
+    Either side may arrive first, so deliveries and bad reviews are stored as they come. Each batch
+    then matches all events of its own orders, in a batch join in which a hot order can be split.
     """
     deliveries = views.named_orders(orders).where(views.is_delivered()).select("order_id", "data_entrega")
     complaints = (
@@ -58,33 +69,23 @@ def start_bad_review_alerts(
             F.col("review_score").alias("lowest_score"),
         )
     )
-    wait = F.col("first_answer") - F.col("data_entrega")
-    matches = (
-        deliveries.dropna()
-        .dropDuplicates(["order_id"])
-        .join(complaints.dropna().dropDuplicates(), "order_id")
-        .where(wait.between(F.lit(timedelta(0)), F.lit(within)))
-        .withColumn("ano_mes", month_label("data_entrega"))
-    )
-    sinks.warehouse.declare(ALERTS_TABLE, matches.schema)
-    return [sinks.merge(ALERTS_TABLE, matches, _merge_alerts)]
-
-
-def _merge_alerts(warehouse: Warehouse, matches: DataFrame) -> None:
-    """Fold matches into the alerts of their delivery months. Taking minimums makes a replay harmless."""
-    matches, months = materialize_measuring(matches, "matches", F.collect_set("ano_mes"))
-    if months:
-        alerts = (
-            warehouse.read(ALERTS_TABLE, months)
-            .unionByName(matches)
-            .groupBy("order_id", "data_entrega", "ano_mes")
-            .agg(F.min("first_answer").alias("first_answer"), F.min("lowest_score").alias("lowest_score"))
-        )
-        warehouse.write_months(ALERTS_TABLE, alerts, "ano_mes", replacing=months)
+    events = deliveries.dropna().unionByName(complaints.dropna(), allowMissingColumns=True)
+    wait, warehouse = F.col("first_answer") - F.col("data_entrega"), sinks.warehouse
+
+    def match(batch: DataFrame, number: int) -> None:
+        touched = join_side(ALERT_EVENTS.add(warehouse, batch, number).select("order_id").distinct(), "orders")
+        known = materialize(warehouse.read(ALERT_EVENTS.table).join(touched, "order_id", "left_semi"), "events")
+        delivered, complained = (known.select(*side.columns).dropna() for side in (deliveries, complaints))
+        matches = measured_join(complained, delivered.distinct(), "order_id")
+        ALERTS.add(warehouse, matches.where(wait.between(F.lit(timedelta(0)), F.lit(within))), number)
+
+    for journal in (ALERT_EVENTS, ALERTS):
+        journal.declare(warehouse, events)
+    return [sinks.each_batch(ALERTS.table, events, match)]
 
 
 def run_bad_review_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The delivered orders that got a bad review within 30 days, for support to follow up."""
     warehouse, tables = Warehouse.at(spark, target), Tables(spark, data_dir)
     await_all(start_bad_review_alerts(tables.stream(ORDERS), tables.stream(REVIEWS), Sinks(warehouse)))
-    return warehouse.read(ALERTS_TABLE).drop("ano_mes")
+    return ALERTS.read(warehouse)

@@ -54,10 +54,6 @@ class Sinks:
         self.warehouse.declare(table, totals.schema)
         return self.each_batch(table, totals, publish, mode="complete")
 
-    def merge(self, table: str, rows: DataFrame, merge: Callable[[Warehouse, DataFrame], None]) -> StreamingQuery:
-        """Hand each batch to ``merge``, which must have no effect on rows that it has seen before."""
-        return self.each_batch(table, rows, lambda batch, _: merge(self.warehouse, batch))
-
     def each_batch(
         self,
         table: str,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shopstrata.sources.scratch import materialize
 from shopstrata.streaming.sinks import Sinks
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -35,10 +36,17 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return seen.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
-def start_totals(totals: Totals, rows: DataFrame, count: Transform, sinks: Sinks) -> StreamingQuery:
+def start_totals(
+    totals: Totals,
+    rows: DataFrame,
+    count: Transform,
+    sinks: Sinks,
+    set_aside: Callable[[DataFrame, int], object] | None = None,
+) -> StreamingQuery:
     """Add ``count`` of each batch's new rows to the stored ``totals``.
 
     The table is published with the number of its last batch, so a replay is not added again.
+    Before that, ``set_aside`` gets the new rows and the batch's number, perhaps more than once.
     """
     warehouse, schema = sinks.warehouse, StructType.fromDDL(totals.columns)
 
@@ -47,6 +55,9 @@ def start_totals(totals: Totals, rows: DataFrame, count: Transform, sinks: Sinks
             # Spark saves a batch's state only as the batch is read.
             batch.write.format("noop").mode("overwrite").save()
             return
+        if set_aside:
+            batch = materialize(batch, "arrivals")
+            set_aside(batch, number)
         new = count(batch)
         both = warehouse.read(totals.table).select(*new.columns).unionByName(new)
         sums = both.groupBy(*totals.keys).agg(*[F.sum(name).alias(name) for name in new.drop(*totals.keys).columns])

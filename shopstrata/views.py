@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import Period, days_between
 from shopstrata.functions.reviews import valid_score
-from shopstrata.operators.joins import COPIES, lookup, weight_of, weighted_join
+from shopstrata.operators.joins import COPIES, lookup, weight_of, weighted_join, weighted_table_join
 
 DELIVERED = "delivered"
 CANCELED = "canceled"
@@ -75,7 +75,7 @@ def buyers(customers: DataFrame, *columns: str) -> DataFrame:
 
 def staged_orders(orders: DataFrame, customers: DataFrame, *customer_columns: str) -> DataFrame:
     """Purchases of known customers, weighted by ``copies``, with the customer columns asked for."""
-    return weighted_join(purchases(orders), buyers(customers, *customer_columns), "customer_id")
+    return weighted_table_join(purchases(orders), buyers(customers, *customer_columns), "customer_id")
 
 
 def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:

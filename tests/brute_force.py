@@ -87,3 +87,31 @@ def named_records(text: str) -> list[dict[str, str | None]]:
     return [
         {name: value or None for name, value in zip(header, record)} for record in records if len(record) == len(header)
     ]
+
+
+def joined_records(lines: list[str], max_lines: int) -> list[tuple[int, str]]:
+    """Each record's first line number and text. A line whose quote is not properly closed stands alone."""
+
+    def ends_inside_quotes(line: str, state: str) -> bool | None:
+        is_carried = state == "quoted"
+        for character in line:
+            if state == "quoted":
+                state = "quote" if character == '"' else state
+            elif character == '"' and state in ("start", "quote"):
+                state = "quoted"
+            elif character != "," and is_carried:
+                return None
+            else:
+                state, is_carried = "start" if character == "," else "plain", False
+        return state == "quoted"
+
+    records, first = [], 0
+    while first < len(lines):
+        last, is_open = first, ends_inside_quotes(lines[first], "start")
+        while is_open and last + 1 < min(len(lines), first + max_lines):
+            last += 1
+            is_open = ends_inside_quotes(lines[last], "quoted")
+        last = last if is_open is False else first
+        records.append((first + 1, "\n".join(lines[first : last + 1])))
+        first = last + 1
+    return records

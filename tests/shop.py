@@ -36,6 +36,7 @@ TABLES = {
     "sellers": [("s1", "01000", "alfa, centro", "AA"), ("s2", "02000", "beta", "BB")],
     "geolocation": [("01000", "-20.5", "-45.5", "alfa", "AA"), ("02000", "-10.5", "-40.5", "beta", "BB")],
     "category_translation": [("cama", "bedding")],
+    "state_regions": [("AA", "south"), ("NA", "north")],
     "reviews": [
         ("r1", "o1", "5", None, 'good,\n"really"', "2017-01-12 00:00:00", "2017-01-13 10:00:00.5"),
         ("r2", "o2", " 5 ", None, None, None, None),

@@ -7,10 +7,12 @@ from shopstrata.cli import main
 from shopstrata.functions.collation import CASE_INSENSITIVE
 from shopstrata.jobs import all_jobs
 from shopstrata.plans.etl import Build, build_warehouse
-from shopstrata.plans.marts import Mart, publish
+from shopstrata.plans.marts import Mart, mart_headlines, publish, run_collated_mart_layer
+from shopstrata.plans.regions import regional_summary
+from shopstrata.plans.repair import copies_table, repair_double_loads
 from shopstrata.quality.results import QualityError
 from shopstrata.reports import questions
-from shopstrata.sources.schemas import EXPORTS, PAYMENTS
+from shopstrata.sources.schemas import EXPORTS, PAYMENTS, STATE_REGIONS
 from shopstrata.sources.warehouse import Warehouse
 from tests import shop
 from tests.support import assert_same_rows, csv_text, frame, write_files, write_tables
@@ -25,11 +27,11 @@ class DyingWarehouse(Warehouse):
         super().__init__(spark, root)
         self.fatal_table = fatal_table
 
-    def write(self, table, rows, label=None, audit=None):
+    def write(self, table, rows, label=None, audit=None, **options):
         def die(_):
             raise InterruptedError(table)
 
-        return super().write(table, rows, label, die if table == self.fatal_table else audit)
+        return super().write(table, rows, label, die if table == self.fatal_table else audit, **options)
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +77,7 @@ def test_a_later_build_replaces_only_the_layers_asked_for(spark, landing, tmp_pa
     assert main(["build", landing, root, "--collation", CASE_INSENSITIVE, "--register", "folded_"]) == 0
     assert "orders_clientes" in capsys.readouterr().out
     assert spark.sql("SELECT qtd FROM folded_mart.q08_status_mix WHERE status = 'DELIVERED'").first()["qtd"] == 5
+    assert_same_rows(mart_headlines(Warehouse(spark, root)), run_collated_mart_layer(spark, root))
 
     write_files(tmp_path, {"few.csv": "header\no1,c1,shipped,,,,,\n"})
     assert main(["build", landing, root, "--layers", "raw", "--file", f"orders={tmp_path}/few.csv"]) == 0
@@ -110,11 +113,38 @@ def test_a_mart_with_wrong_shares_is_not_published(spark, tmp_path):
     assert warehouse.tables() == []
 
 
-@pytest.mark.parametrize("name", ["satisfaction", "seller_scorecard", "delivery_by_distance"])
+REVIEW_CHECKS = ["review_outcomes", "row_counts", "repeated_keys", "orphans", "column_profile", "complaint_terms"]
+
+
+@pytest.mark.parametrize("name", ["satisfaction", "seller_scorecard", "delivery_by_distance", *REVIEW_CHECKS])
 def test_jobs_read_a_built_warehouse_like_a_data_folder(spark, built, tmp_path, name):
-    loadable = {**shop.TABLES, "reviews": shop.TABLES["reviews"][:3]}
     job = all_jobs()[name]
-    assert_same_rows(job(spark, built.root), job(spark, write_tables(tmp_path, **loadable)))
+    assert_same_rows(job(spark, built.root), job(spark, write_tables(tmp_path, **shop.TABLES)))
+
+
+def test_a_landed_region_lookup_adds_the_regional_marts(spark, tmp_path):
+    lookup = {"state_regions/all.csv": csv_text([STATE_REGIONS.names, *shop.TABLES["state_regions"]])}
+    root = str(tmp_path / "warehouse")
+    counts = build_warehouse(spark, write_files(tmp_path / "landing", FILES | lookup), root)
+    assert (counts["raw.state_regions"], counts["mart.delivery_disparity"], counts["mart.sales_rollup"]) == (2, 1, 8)
+    summary = ["south|3|3|60.00|4|25.01|AA|AA|1.00", "unknown|2|2|40.00|1|20.00|AA|AA|1.00"]
+    assert sorted(shop.as_text(regional_summary(Warehouse(spark, root)))) == summary
+    for name in ("region_share", "delivery_disparity", "sales_rollup"):
+        assert_same_rows(all_jobs()[name](spark, root), Warehouse(spark, root).read(f"mart.{name}"))
+
+
+def test_a_repair_undoes_files_that_were_sent_twice(spark, built, tmp_path, capsys):
+    again = {name.replace("export", "resent"): text for name, text in FILES.items() if "geolocation" not in name}
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    Build(warehouse, write_files(tmp_path / "landing", FILES | again)).run(["raw", "staging"])
+    report = set(shop.as_text(repair_double_loads(warehouse)))
+    assert {"raw|payments|6|3|86.00|43.00", "staging|orders_clientes|24|6|None|None"} < report
+
+    assert main(["repair", warehouse.root]) == 0 and "86.00" not in capsys.readouterr().out
+    for table in built.tables():
+        if table.startswith(("raw.", "staging.")):
+            assert_same_rows(warehouse.read(table), built.read(table))
+    assert_same_rows(warehouse.read(copies_table(PAYMENTS)).select("file_name", "copies"), [("resent.csv", 1)] * 3)
 
 
 def test_the_run_command_keeps_a_report_as_a_mart(spark, built, tmp_path, capsys):

@@ -40,7 +40,7 @@ def test_every_line_is_loaded_quarantined_or_refused_with_its_file(spark, wareho
     assert {reason for _, _, reason, _ in rejected} == {"malformed", "bad_value", "too_long"}
     assert_same_rows(warehouse.read(f"raw.{spec.name}"), loaded)
     assert_same_rows(warehouse.read(raw.reject_table(spec)), rejected)
-    assert_same_rows(warehouse.read(raw.verdict_table(spec)), verdicts)
+    assert_same_rows(warehouse.read(raw.verdict_table(spec)).drop("location"), verdicts)
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -73,8 +73,12 @@ def test_files_in_pieces_and_compressed_files_are_numbered_through(spark, tmp_pa
     assert_same_rows(read_landing(spark, landing, ["orders", "absent"]), [("orders", *line) for line in expected])
 
 
-@pytest.mark.parametrize("chunk_lines", [1, 3, 1000])
-def test_records_that_span_lines_chunks_and_splits_come_back_whole(spark, tmp_path, chunk_lines):
+def splits_of(size):
+    return TINY_SPLITS | {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.minPartitionNum": 1}
+
+
+@pytest.mark.parametrize("split_bytes", [150, 1500, 10**6])
+def test_records_that_span_lines_and_splits_come_back_whole(spark, tmp_path, split_bytes):
     chance = random.Random(10)
 
     def records(count):
@@ -88,8 +92,8 @@ def test_records_that_span_lines_chunks_and_splits_come_back_whole(spark, tmp_pa
         "bare.csv": "x,y,z\n",
     }
     landing = write_files(tmp_path, files)
-    with settings(spark, TINY_SPLITS):
-        found = read_records(scan_lines(spark, landing), landing, ["x", "y", "z"], chunk_lines)
+    with settings(spark, splits_of(split_bytes) | {"spark.sql.files.maxPartitionNum": 100}):
+        found = read_records(scan_lines(spark, landing), landing, ["x", "y", "z"]).drop("line_no", "record")
     expected = [
         (name, record.get("x"), record.get("y"), record.get("z"), True, "y" in record)
         for name, text in files.items()
@@ -98,10 +102,43 @@ def test_records_that_span_lines_chunks_and_splits_come_back_whole(spark, tmp_pa
     assert_same_rows(found.where("well_formed"), expected)
 
 
-def test_a_quote_that_never_closes_spoils_nothing_before_it(spark, tmp_path):
-    landing = write_files(tmp_path, {"a.csv": 'x,y\n1,2\n3,"open\n4,5\n', "b.csv": "x,y\n6,7\n"})
-    found = read_records(scan_lines(spark, landing), landing, ["x", "y"], chunk_lines=1).where("well_formed")
-    assert_same_rows(found.select("x", "y"), [("1", "2"), ("6", "7")])
+@pytest.mark.parametrize("split_bytes", [3000, 10**6])
+@pytest.mark.parametrize("comment", ["plain", 'two\n"lines", quoted'])
+def test_a_quote_that_never_closes_costs_only_its_own_line(spark, warehouse, tmp_path, split_bytes, comment):
+    reviews = [[f"r{number}", "o", "5", "", comment, "", ""] for number in range(5001)]
+    start, broken = csv_text([REVIEWS.names, reviews[0]]), 'bad,o,5,,"never closed,,'
+    landing = write_files(tmp_path / "landing", {"a.csv": f"{start}{broken}\n{csv_text(reviews[1:])}"})
+    with settings(spark, splits_of(split_bytes) | {"spark.sql.files.maxPartitionNum": 40}):
+        loaded = raw.load_files(warehouse, REVIEWS, landing)
+    assert_same_rows(loaded.select("review_id"), [review[:1] for review in reviews])
+    quarantined = warehouse.read(raw.reject_table(REVIEWS)).select("file_name", "line_no", "skipped", "record")
+    assert_same_rows(quarantined, [("a.csv", start.count("\n") + 1, "malformed", broken)])
+
+
+@pytest.mark.parametrize("max_lines", [4, 1000])
+def test_every_line_is_in_one_record_wherever_a_file_with_stray_quotes_is_cut(spark, max_lines):
+    chance, scanned, expected = random.Random(11), [], []
+    for number in range(400):
+        lines = ["x,y", *chance.choices(["1,2", "", '3,"a', 'b"', '",4', '5,"', 'c","d', '"e"f,6', '7,""'], k=30)]
+        expected += [(str(number), *record) for record in brute_force.joined_records(lines, max_lines)[1:] if record[1]]
+        size = 1 + number % 8 if number % 10 else 100
+        scanned += [(f"file:/landing/{number}", n // size, line, n) for n, line in enumerate(lines)]
+    scanned = frame(spark, scanned, "path string, offset long, line string, ordinal long").coalesce(1)
+    found = read_records(scanned, "/landing", ["x", "y"], max_lines=max_lines)
+    assert_same_rows(found.select("file_name", "line_no", "record"), expected)
+
+
+def test_typed_rows_are_written_once_unless_a_refused_file_lies_among_them(spark, warehouse, tmp_path, monkeypatch):
+    def count_and_write(table, rows, **options):
+        rewritten[table] = rows.count()
+        return write(table, rows, **options)
+
+    rewritten, write = {}, warehouse.write
+    monkeypatch.setattr(warehouse, "write", count_and_write)
+    good = csv_text([SELLERS.names, *[(f"s{number}", "01000", "city", "AA") for number in range(100)]])
+    files = {"good.csv": good, "refused.csv": good + "bad\n" * 11, "renamed.csv": "a,b,c,d\ns,,,\n"}
+    assert raw.load_files(warehouse, SELLERS, write_files(tmp_path / "landing", files)).count() == 101
+    assert rewritten["raw.sellers"] == 1
 
 
 def test_the_cleaned_export_holds_only_valid_scores_and_no_comments(spark, tmp_path):

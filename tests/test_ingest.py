@@ -47,6 +47,22 @@ def test_a_full_load_in_between_doubles_nothing(ingest, warehouse, tmp_path):
     assert ingest(c=0) == ["a", "b", "c"]
 
 
+def test_a_build_is_extended_without_reading_its_files_again(ingest, warehouse, tmp_path):
+    files = {"archived.csv": "header\narchived,,,\nbad\n", "kept.csv": "header\nkept,,,\n"}
+    load_files(warehouse, SELLERS, write_files(tmp_path / "sellers", files))
+    (tmp_path / "sellers/archived.csv").rename(tmp_path / "archived.csv")
+    write_files(tmp_path, {"sellers/kept.csv": "header\nread again,,,\n"})
+    assert ingest() == ["archived", "kept"]
+    assert ingest(**{"new {1}+%20[a]": 0}) == ingest() == ["archived", "kept", "new {1}+%20[a]"]
+    assert_same_rows(load_report(warehouse, [SELLERS]), [("sellers", 3, 0, 3, 1)])
+
+
+def test_rows_from_a_file_elsewhere_stay_and_do_not_hide_a_namesake(ingest, warehouse, tmp_path):
+    write_files(tmp_path, {"other/a.csv": "header\nelsewhere,,,\n"})
+    load_files(warehouse, SELLERS, f"{tmp_path}/other/a.csv")
+    assert ingest(a=0) == ["a", "elsewhere"]
+
+
 def test_a_late_copy_of_an_old_file_is_not_ignored(ingest, tmp_path):
     ingest(a=0)
     write_files(tmp_path, {"sellers/old.csv": "header\nold,,,\n"})

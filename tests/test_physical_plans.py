@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shopstrata import views
 from shopstrata.jobs import all_jobs
-from shopstrata.operators.joins import lookup, weighted_join
+from shopstrata.operators.joins import lookup, weighted_join, weighted_table_join
+from shopstrata.operators.skew import measured_join
 from shopstrata.reports import questions, sales
 from shopstrata.sources.tables import Tables
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 
 REPORTS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("shopstrata.reports")}
 
@@ -74,6 +75,31 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, plan_of, join
         assert "skew=true" in plan_of(total)
 
 
+@pytest.mark.parametrize("job", [questions.run_status_mix, questions.run_delivery_time])
+def test_orders_and_customers_are_shuffled_once_each(spark, odd_dir, plan_of, job):
+    with settings(spark, LARGE_TABLES):
+        assert plan_of(job(spark, odd_dir)).count("Exchange hashpartitioning(customer_id") == 2
+
+
+def test_only_the_hot_keys_of_two_tables_take_the_splittable_join(spark, plan_of):
+    facts = spark.range(9000).selectExpr("CASE id % 6 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key", "id AS fact")
+    dimension = spark.range(9000).selectExpr("if(id % 3 = 1, 2, id) AS key", "id % 2 AS label")
+    with settings(spark, LARGE_TABLES):
+        joined = weighted_table_join(facts, dimension, "key", max_rows=500)
+        assert re.search(r"IN \((0,2|2,0)\)", plan_of(joined))
+        assert_same_rows(joined, weighted_join(facts, dimension, "key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_too_large_to_broadcast_salts_its_hot_keys(spark, how):
+    facts = spark.range(0, 9000, 1, 16).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id AS fact")
+    records = spark.range(6000).selectExpr("id AS key", "-id AS label")
+    with settings(spark, LARGE_TABLES | {"spark.sql.adaptive.enabled": False}):
+        joined = measured_join(facts, records, "key", how, max_broadcast_rows=100, max_rows=500)
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2500
+        assert_same_rows(joined, facts.join(records, "key", how))
+
+
 def test_copies_on_both_sides_of_a_join_are_never_multiplied_out(spark):
     copies = spark.range(1_000_000).selectExpr("'c' AS customer_id")
     orders = copies.selectExpr(

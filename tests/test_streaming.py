@@ -12,7 +12,8 @@ from shopstrata.sources.schemas import CUSTOMERS, PAYMENTS
 from shopstrata.sources.tables import Tables, table_name
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming.items import REJECTS_TABLE
-from shopstrata.streaming.orders import LATE_CHANGES_TABLE
+from shopstrata.streaming.journals import Journal
+from shopstrata.streaming.orders import LATE_CHANGES, ORDER_STATUS
 from shopstrata.streaming.payments import PAYMENT_MIX, start_payment_mix
 from shopstrata.streaming.sinks import STATE_SETTINGS, Sinks
 from tests.support import INPUTS, assert_matches_sql
@@ -61,13 +62,32 @@ def test_a_batch_that_fails_while_writing_is_done_again(spark, odd_dir, tmp_path
 def test_late_changes_and_bad_lines_are_set_aside_once(spark, warehouse, odd_dir):
     STREAMS["change_lateness_stream"](spark, odd_dir, warehouse.root)
     late = "SELECT DISTINCT * FROM order_updates WHERE received_at > updated_at + INTERVAL 24 HOURS"
-    assert_matches_sql(warehouse.read(LATE_CHANGES_TABLE), odd_dir, late)
+    assert_matches_sql(warehouse.read(LATE_CHANGES.table), odd_dir, late)
 
     STREAMS["item_stream"](spark, odd_dir, warehouse.root)
     bad = f"SELECT * EXCLUDE (dataset) FROM ({definition('line_quarantine')}) WHERE dataset = 'order_items'"
     assert_matches_sql(warehouse.read(REJECTS_TABLE), odd_dir, bad)
 
 
+def test_a_batch_of_one_change_stores_one_row(spark, warehouse, odd_dir, tmp_path):
+    inbox = deliver(odd_dir, tmp_path / "inbox", 0)
+    STREAMS["order_status_stream"](spark, inbox, warehouse.root)
+    before = warehouse.version(ORDER_STATUS.table).folders
+    pq.write_table(pq.read_table(f"{odd_dir}/order_updates.parquet")[-1:], f"{inbox}/order_updates.parquet/1.parquet")
+    STREAMS["order_status_stream"](spark, inbox, warehouse.root)
+    assert before.items() < warehouse.version(ORDER_STATUS.table).folders.items()
+    assert warehouse.read(ORDER_STATUS.table, ["batch-1"]).count() == 1
+
+
+def test_a_journal_is_compacted_without_doubling_a_replayed_batch(spark, warehouse):
+    journal = Journal("staging.numbers", max_parts=2)
+    journal.declare(warehouse, spark.range(0))
+    for batch in (0, 1, 1, 2, 2, 3):
+        journal.add(warehouse, spark.range(batch, batch + 1), batch)
+        assert len(warehouse.version(journal.table).folders) <= 2
+    assert sorted(row.id for row in warehouse.read(journal.table).collect()) == [0, 1, 2, 3]
+
+
 def test_a_running_query_keeps_its_table_current(spark, warehouse, odd_dir, tmp_path):
     payments = Tables(spark, deliver(odd_dir, tmp_path / "inbox", 0)).stream(PAYMENTS)
     (query,) = start_payment_mix(payments, Sinks(warehouse, interval="200 milliseconds"))

@@ -6,8 +6,8 @@ import pytest
 
 from shopstrata.session import concurrently, tune
 from shopstrata.sources import scratch
-from shopstrata.sources.catalog import register
 from shopstrata.sources.files import FileStore
+from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, settings
 
@@ -56,7 +56,7 @@ def test_reading_a_table_that_was_never_built_is_an_error(warehouse):
         warehouse.read("raw.orders")
 
 
-def test_the_catalog_shows_every_kind_of_table_and_moves_on_when_asked(spark, tmp_path):
+def test_the_catalog_shows_every_kind_of_table_and_follows_every_write(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/team's data")
     sales = frame(spark, [("2018-01", 1), ("2018-02", 2)], SALES)
     warehouse.write("raw.whole", sales)
@@ -64,14 +64,26 @@ def test_the_catalog_shows_every_kind_of_table_and_moves_on_when_asked(spark, tm
     warehouse.declare("staging.declared", sales.schema)
     warehouse.stream_target("raw.streamed", sales.schema)
 
-    counts = {view: spark.table(view).count() for view in register(warehouse, "shop_")}
+    counts = {view: spark.table(view).count() for view in warehouse.register("shop_")}
     assert counts == {"shop_raw.whole": 2, "shop_mart.monthly": 2, "shop_staging.declared": 0, "shop_raw.streamed": 0}
     assert all(spark.table(view).dtypes == sales.dtypes for view in counts)
 
     warehouse.write("raw.whole", sales.limit(1))
+    Warehouse(spark, warehouse.root).write("mart.added", sales)
+    assert (spark.table("shop_raw.whole").count(), spark.table("shop_mart.added").count()) == (1, 2)
+
+    successor = Warehouse(spark, f"{tmp_path}/successor")
+    successor.write("raw.whole", sales)
+    successor.register("shop_")
+    warehouse.write("raw.whole", sales.limit(0))
     assert spark.table("shop_raw.whole").count() == 2
-    register(warehouse, "shop_")
-    assert spark.table("shop_raw.whole").count() == 1
+
+
+def test_opening_data_changes_no_setting(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Tables(session, Warehouse(session, str(tmp_path)).root)
+    assert session.conf.getAll == before
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):

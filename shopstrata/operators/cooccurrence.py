@@ -1,43 +1,58 @@
 """The exact top partners of every item, by the number of baskets they share.
 
 Pairs are listed only inside baskets of a bounded size, which is linear work. A larger basket is
-never expanded into its pairs, yet still counts in full, thanks to two observations:
-
-* A partner met only in an item's largest basket shares exactly one basket with it, and such ties
-  go to the smaller id. So that basket need only offer its first few ids.
-* Items that lie in the same large baskets have the same overlaps, so these are worked out once
-  for the whole class.
+never expanded into its pairs, yet still counts in full. Items that lie in the same large baskets
+have the same overlaps, so they form a class, named after its smallest item. Overlaps of classes are
+counted inside tasks, which pass on only each class's best partners and the pairs that also share a
+small basket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections import defaultdict
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.operators.frames import union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.summaries import top_per_group
+from shopstrata.operators.tasks import map_groups
 from shopstrata.sources.scratch import materialize, materialize_measuring
 
 MAX_PAIRED_ROWS = 64
+# A task compares two tiles of classes, each with about this many memberships of large baskets.
+TILE_ROWS = 500_000
 # An item in more large baskets than this forms a class of its own, which bounds the class key.
-_MAX_CLASS_BASKETS = 16
+_MAX_CLASS_BASKETS = 256
 
 
-def top_partners(entries: DataFrame, limit: int, max_paired_rows: int = MAX_PAIRED_ROWS) -> DataFrame:
+def top_partners(
+    entries: DataFrame,
+    limit: int,
+    max_paired_rows: int = MAX_PAIRED_ROWS,
+    only: DataFrame | None = None,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
     """Up to ``limit`` partners for each item of ``entries`` (``basket``, ``item``; repeats allowed).
 
     Returns ``item``, ``partner``, ``shared`` (baskets holding both), ``baskets`` (those holding the
-    item) and ``rank``, which counts from 1 by ``shared`` with ties to the smaller partner.
+    item) and ``rank``, which counts from 1 by ``shared`` with ties to the smaller partner. With ``only``,
+    just the partners of its values of ``item`` are looked for.
     """
     entries = entries.select("basket", "item").dropna()
-    large = entries.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > max_paired_rows)
+    large = entries.groupBy("basket").count().where(F.col("count") > max_paired_rows).select("basket")
     large, large_count = materialize_measuring(large, "large-baskets", F.count("*"))
     if not large_count:
-        pairs = _count_pairs(entries)
+        pairs = _count_pairs(entries, only)
     else:
         members = materialize(entries.join(large, "basket").distinct(), "large-basket-items")
-        pairs = _add_large_baskets(_count_pairs(entries.join(large, "basket", "left_anti")), members, limit)
+        small_pairs = _count_pairs(entries.join(large, "basket", "left_anti"), only)
+        pairs = _add_large_baskets(small_pairs, members, limit, only, tile_rows)
 
     # An item's pair with itself counts its baskets. Ranked first, it survives the cut.
     is_partner = F.col("item") != F.col("partner")
@@ -46,54 +61,93 @@ def top_partners(entries: DataFrame, limit: int, max_paired_rows: int = MAX_PAIR
     return counted.where(is_partner).withColumn("rank", F.col("rank") - 1)
 
 
-def _count_pairs(entries: DataFrame) -> DataFrame:
+def _among(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    return rows if only is None else rows.join(only, "item", "left_semi")
+
+
+def _count_pairs(entries: DataFrame, only: DataFrame | None) -> DataFrame:
     baskets = entries.groupBy("basket").agg(F.collect_set("item").alias("items"))
-    items = baskets.select(F.explode("items").alias("item"), "items")
+    items = _among(baskets.select(F.explode("items").alias("item"), "items"), only)
     pairs = items.select("item", F.explode("items").alias("partner"))
     return pairs.groupBy("item", "partner").agg(F.count("*").alias("shared"))
 
 
-def _add_large_baskets(small_pairs: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+def _add_large_baskets(
+    small_pairs: DataFrame, members: DataFrame, limit: int, only: DataFrame | None, tile_rows: int
+) -> DataFrame:
     """Extend pair counts by the large baskets, for every pair that can reach an item's top."""
     classes = materialize(_classes(members), "item-classes")
-    partners = members.select("basket", F.col("item").alias("partner"))
-    in_largest = partners.select(F.col("basket").alias("largest"), "partner", F.lit(1).alias("in_largest"))
-
-    other_baskets = members.join(classes, "item").where(F.col("basket") != F.col("largest"))
-    met = other_baskets.select("class", "largest", "basket").distinct().join(partners, "basket")
-    in_others = materialize(met.groupBy("class", "largest", "partner").agg(F.count("*").alias("in_others")), "overlaps")
-
-    def with_overlap(pairs: DataFrame) -> DataFrame:
-        joined = pairs.join(in_others, ["class", "largest", "partner"], "left")
-        joined = joined.join(in_largest, ["largest", "partner"], "left")
-        return joined.withColumn("overlap", F.zeroifnull("in_others") + F.zeroifnull("in_largest"))
-
+    wanted, partner_classes = _among(classes, only), classes.toDF("partner", "other")
+    classed = lookup(lookup(small_pairs, classes, "item"), partner_classes, "partner")
+    classed = materialize(classed, "classed-pairs")
     # One more than the limit, because the item itself may be among them.
-    first_ids = top_per_group(in_largest, ["largest"], ["partner"], limit + 1, "rank").select("largest", "partner")
-    offered = lookup(classes.select("class", "largest").distinct(), first_ids, "largest")
-    contenders = with_overlap(offered.unionByName(in_others.drop("in_others")).distinct())
-    class_best = top_per_group(contenders, ["class"], [F.desc("overlap"), "partner"], limit + 1, "rank")
-    class_best = materialize(class_best.select("class", "partner"), "class-partners")
-
-    nothing = F.lit(0).alias("shared")
-    candidates = union_all(
-        [
-            small_pairs,
-            classes.join(class_best, "class").select("item", "partner", nothing),
-            classes.select("item", F.col("item").alias("partner"), nothing),
-        ]
-    )
-    candidates = candidates.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
-    scored = with_overlap(candidates.join(classes, "item", "left"))
-    return scored.select("item", "partner", (F.col("shared") + F.col("overlap")).alias("shared"))
+    overlaps = _overlaps(members, classes, wanted, classed.select("class", "other"), limit + 1, tile_rows)
+
+    # Ties go to the smaller id, so the best items are among the first ones of the best classes.
+    best = top_per_group(overlaps, ["class"], [F.desc("overlap"), "other"], limit + 1, "rank")
+    first_items = top_per_group(partner_classes, ["other"], ["partner"], limit + 1, "rank").drop("rank")
+    offers = lookup(best, first_items, "other")
+    offers = top_per_group(offers, ["class"], [F.desc("overlap"), "partner"], limit + 1, "rank")
+    own = lookup(wanted, overlaps.where("class = other"), "class")
+    candidates = [
+        small_pairs.withColumn("overlap", F.lit(0)),
+        classed.join(overlaps, ["class", "other"]).select("item", "partner", "shared", "overlap"),
+        lookup(wanted, offers, "class").selectExpr("item", "partner", "0 AS shared", "overlap"),
+        own.selectExpr("item", "item AS partner", "0 AS shared", "overlap"),
+    ]
+    shared = F.max("shared") + F.max("overlap")
+    return union_all(candidates).groupBy("item", "partner").agg(shared.alias("shared"))
 
 
 def _classes(members: DataFrame) -> DataFrame:
-    """Each item's ``largest`` basket, and a ``class`` shared only by items in the same large baskets."""
-    items = members.groupBy("item").agg(
-        F.count("*").alias("count"), F.max_by("basket", F.struct("size", "basket")).alias("largest")
-    )
+    """Each ``item`` with its ``class``: the smallest item that lies in just the same large baskets."""
+    items = members.groupBy("item").count()
     in_few = lookup(members, items.where(F.col("count") <= _MAX_CLASS_BASKETS).select("item"), "item")
     listed = in_few.groupBy("item").agg(F.to_json(F.sort_array(F.collect_list("basket"))).alias("baskets"))
-    name = F.coalesce("baskets", F.to_json(F.struct("item")))
-    return items.join(listed, "item", "left").select("item", "largest", name.alias("class"))
+    named = lookup(listed, listed.groupBy("baskets").agg(F.min("item").alias("class")), "baskets")
+    return items.join(named, "item", "left").select("item", F.coalesce("class", "item").alias("class"))
+
+
+def _overlaps(
+    members: DataFrame, classes: DataFrame, wanted: DataFrame, asked: DataFrame, limit: int, tile_rows: int
+) -> DataFrame:
+    """The ``overlap`` of each ``wanted`` class with itself, its best ``other`` classes and the ``asked`` ones."""
+    asking = wanted.select("class", F.lit(True).alias("asks")).distinct()
+    names = classes.where("item = class").join(asking, "class", "left")
+    rows, count = materialize_measuring(lookup(members, names, "item"), "class-baskets", F.count("*"))
+    tiles = math.ceil(count / tile_rows)
+
+    def tile(name: str) -> Column:
+        return F.pmod(F.hash(name), F.lit(tiles))
+
+    # A membership goes only to the tiles in which its basket has a class to meet.
+    met = lookup(rows, rows.select("basket", tile("class").alias("met")), "basket")
+    sides = [
+        met.where("asks").select("basket", "class", (tile("class") * tiles + F.col("met")).alias("task")),
+        met.select("basket", F.col("class").alias("other"), (F.col("met") * tiles + tile("class")).alias("task")),
+        asked.distinct().withColumn("task", tile("class") * tiles + tile("other")),
+    ]
+    dealt = sides[0].unionByName(sides[1], allowMissingColumns=True).unionByName(sides[2], allowMissingColumns=True)
+    columns = f"{dealt.select('class', 'other').schema.toDDL()}, overlap long"
+    return materialize(map_groups(dealt, "task", tiles**2, partial(_count_overlaps, limit), columns), "overlaps")
+
+
+def _count_overlaps(limit: int, rows: pa.Table) -> pa.Table:
+    """Count one class at a time, so that a task never holds more than that one's partners."""
+    others = sorted(rows["other"].drop_null().unique().to_pylist())
+    numbers = {other: number for number, other in enumerate(others)}
+    baskets_of, numbers_in, asked = defaultdict(list), defaultdict(list), defaultdict(list)
+    for basket, name, other in zip(*rows.select(["basket", "class", "other"]).to_pydict().values()):
+        if other is None:
+            baskets_of[name].append(basket)
+        else:
+            (numbers_in[basket] if name is None else asked[name]).append(numbers[other])
+
+    contents, found = {basket: np.array(content, np.int32) for basket, content in numbers_in.items()}, []
+    for name, baskets in baskets_of.items():
+        met, counts = np.unique(np.concatenate([contents[basket] for basket in baskets]), return_counts=True)
+        is_kept = np.isin(met, [numbers.get(name, -1), *asked[name]])
+        is_kept[np.argsort(-counts, kind="stable")[:limit]] = True
+        found += [(name, others[number], count) for number, count in zip(met[is_kept], counts[is_kept])]
+    schema = rows.select(["class", "other"]).schema.append(pa.field("overlap", pa.int64()))
+    return pa.table(list(zip(*found)), schema=schema) if found else schema.empty_table()

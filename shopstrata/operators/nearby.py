@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.geo import chord_to_km, km_to_chord, unit_vector
-from shopstrata.sources.scratch import materialize_measuring
+from shopstrata.sources.scratch import broadcast_if_few, materialize_measuring
 
 LEAF_SITES = 32
 
@@ -32,7 +32,8 @@ def sites_nearby(
     ``lat``, ``lng`` and ``weight``. Without sites the weight is 0 and the distance null.
     """
     crowded_level = F.max(F.when(F.col("sites") > leaf_sites, F.col("level")))
-    tree, last_crowded = materialize_measuring(_tree(sites), "site-tree", crowded_level)
+    sizes = F.array(*[F.count_if(F.col("level") == level) for level in range(_SITE_LEVEL + 1)])
+    tree, (last_crowded, sizes) = materialize_measuring(_tree(sites), "site-tree", F.struct(crowded_level, sizes))
     depth = min((last_crowded or 0) + 1, _LEVELS)
 
     kept = [name for name in places.columns if name not in ("lat", "lng")]
@@ -44,7 +45,8 @@ def sites_nearby(
     walk = walk.repartition(partitions, key).withColumns({"open": _cell(0), **unknown})
     for parent_level, level in enumerate([*range(1, depth + 1), _SITE_LEVEL]):
         children = tree.where(F.col("level") == level).withColumn("open", _cell(parent_level, "low_"))
-        walk = _descend(walk, children, key, reach)
+        # The coarse levels, where all places open the same few cells, are always small enough to broadcast.
+        walk = _descend(walk, broadcast_if_few(children, sizes[level]), key, reach)
 
     return walk.groupBy(*kept).agg(
         F.sum(F.when(F.col("far") <= reach, F.col("weight")).otherwise(0)).alias("weight_within"),
@@ -83,7 +85,9 @@ def _descend(walk: DataFrame, children: DataFrame, key: str, reach: float) -> Da
 
     opened = F.col("cell_weight").isNotNull()
     child = {"near": near, "far": far, "weight": F.col("cell_weight")}
-    cells = walk.join(children, "open", "left")
+    # Settled rows get scattered keys that no cell has, where null would bring them all to one task.
+    scattered = F.coalesce("open", F.bitwise_not(F.shiftrightunsigned(F.xxhash64(key), 1)))
+    cells = walk.withColumn("open", scattered).join(children, "open", "left")
     cells = cells.withColumns({name: F.when(opened, value).otherwise(F.col(name)) for name, value in child.items()})
     cells = cells.withColumn("open", F.when(opened, _cell("level", "low_"))).select(*walk.columns)
     cells = cells.withColumn("best", F.min("far").over(Window.partitionBy(key)))

@@ -6,7 +6,10 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from fractions import Fraction
+from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from shopstrata.operators.nearby import sites_nearby
 from shopstrata.operators.quantiles import MIDDLE_RANKS, order_statistics, percentile_rank
 from shopstrata.operators.sequences import Scan, per_sequence, scan_in_chunks
 from shopstrata.operators.skew import by_group_size
+from shopstrata.sources.scratch import scratch_folder, temporary_scratch
 from tests import brute_force
 from tests.support import assert_same_rows, frame
 
@@ -119,10 +123,23 @@ def test_top_partners_count_large_baskets_in_full(spark, max_paired_rows):
         shared = Counter(partner for basket in own for partner in basket - {item})
         best = sorted(shared, key=lambda partner: (-shared[partner], partner))[:4]
         expected += [(item, partner, shared[partner], len(own), rank) for rank, partner in enumerate(best, start=1)]
-    found = top_partners(rows, 4, max_paired_rows)
+    found = top_partners(rows, 4, max_paired_rows, tile_rows=150)
     assert_same_rows(found.select("item", "partner", "shared", "baskets", "rank"), expected)
 
 
+def test_overlapping_large_baskets_are_counted_without_storing_their_pairs(spark):
+    holds = np.argsort(np.random.default_rng(0).random((200, 3000)), axis=1) < 400
+    shared = (holds.T.astype(float) @ holds).astype(int)
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5].tolist()
+    with temporary_scratch(spark):
+        found = top_partners(frame(spark, np.argwhere(holds).tolist(), "basket int, item int"), 5)
+        expected = [(item, partner, int(shared[item, partner])) for item in range(3000) for partner in best[item]]
+        assert_same_rows(found.select("item", "partner", "shared"), expected)
+        stored = Path(scratch_folder(spark, "probe")).parent.glob("*/*.parquet")
+        assert 0 < sum(pq.read_metadata(path).num_rows for path in stored) < 3 * holds.sum()
+
+
 @pytest.mark.parametrize("leaf_sites", [2, 1000])
 def test_nearby_sites_in_a_city_at_the_pole_and_across_the_date_line(spark, leaf_sites):
     chance = random.Random(6)

@@ -2,21 +2,24 @@
 
 Naive Bayes combines two kinds of evidence: how typical the product's weight, density and price are
 of a category, and what else its main seller offers. Evidence that a product lacks is left out.
+Every category can be proposed; a rare one is merely unlikely.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata import views
 from shopstrata.operators.joins import lookup
-from shopstrata.sources.scratch import materialize_measuring
+from shopstrata.sources.scratch import broadcast_if_few, materialize_measuring
 from shopstrata.sources.tables import Tables
 
 TRAITS = ("weight", "density", "price")
-# Rarer categories are mostly misspellings and are never proposed. This also bounds the model's size.
-MIN_CATEGORY_SHARE = 0.001
+# Categories are scored in pages of about this many, so that no row grows with the vocabulary.
+PAGE_CATEGORIES = 256
 # A seller's range starts as this many products spread like the whole catalogue.
 SELLER_PRIOR_PRODUCTS = 2.0
 # A trait's spread within a category starts as this variance, worth this many products.
@@ -36,47 +39,73 @@ def product_traits(products: DataFrame, items: DataFrame, translations: DataFram
     )
     weight = F.log("product_weight_g")
     volume = F.log("product_length_cm") + F.log("product_height_cm") + F.log("product_width_cm")
-    described = views.with_category(products, translations).select(
-        "product_id",
-        F.nullif("categoria", F.lit(views.NO_CATEGORY)).alias("categoria"),
-        weight.alias("weight"),
-        (weight - volume).alias("density"),
-    )
+    named = products.withColumn("spelling", _spelling())
+    described = lookup(named, _categories_by_spelling(products, translations), "spelling", "left")
+    described = described.select("product_id", "categoria", weight.alias("weight"), (weight - volume).alias("density"))
     return described.distinct().join(sold, "product_id", "left")
 
 
+def _spelling() -> Column:
+    return F.lower(F.trim("product_category_name"))
+
+
+def _categories_by_spelling(products: DataFrame, translations: DataFrame) -> DataFrame:
+    """Names that differ only in case and blanks are one category: the translated one, else the commonest."""
+    names = views.with_category(products.groupBy("product_category_name").count(), translations)
+    precedence = F.struct(F.isnotnull("product_category_name_english"), "count", "categoria")
+    known = names.where(F.col("categoria") != views.NO_CATEGORY)
+    return known.groupBy(_spelling().alias("spelling")).agg(F.max_by("categoria", precedence).alias("categoria"))
+
+
 def propose_categories(products: DataFrame, items: DataFrame, translations: DataFrame) -> DataFrame:
     """For every product without a category: the ``proposed_category``, its probability and the runner-up.
 
     The proposal is null only if no product has a category to learn from.
     """
-    traits, examples = materialize_measuring(
-        product_traits(products, items, translations), "product-traits", F.count("categoria")
-    )
+    sizes = F.struct(F.count("categoria"), F.approx_count_distinct("categoria"))
+    traits, (examples, kinds) = materialize_measuring(product_traits(products, items, translations), "traits", sizes)
     known, unknown = traits.dropna(subset="categoria"), traits.where(F.isnull("categoria")).drop("categoria")
+    pages = max(math.ceil(kinds / PAGE_CATEGORIES), 1)
+    page = F.pmod(F.hash("categoria"), F.lit(pages)).alias("page")
     profiles = known.groupBy("categoria").agg(
         (F.count("*") / max(examples, 1)).alias("prior"), *[_distribution(trait) for trait in TRAITS]
     )
-    model = profiles.where(F.col("prior") >= MIN_CATEGORY_SHARE).agg(F.collect_list(F.struct(*profiles.columns)))
-    ranges = known.groupBy(F.struct("seller_id", "categoria").alias("shelf"), "seller_id").count().dropna()
-
-    options = unknown.withColumn("model", model.scalar()).select(*unknown.columns, F.inline_outer("model"))
-    options = options.withColumn("shelf", F.struct("seller_id", "categoria"))
-    options = lookup(options, ranges.drop("seller_id"), "shelf", "left")
-    belief = F.log(F.zeroifnull("count") + SELLER_PRIOR_PRODUCTS * F.col("prior"))
-    options = options.withColumn("belief", sum((F.zeroifnull(_log_density(trait)) for trait in TRAITS), belief))
-
-    ranked = Window.partitionBy("product_id").orderBy(F.desc("belief"), "categoria")
-    options = options.withColumns(
-        {
-            "rank": F.row_number().over(ranked),
-            "runner_up": F.lead("categoria").over(ranked),
-            "odds": F.exp(F.col("belief") - F.first("belief").over(ranked)),
-        }
+    model = profiles.groupBy(page).agg(F.collect_list(F.struct(*profiles.columns)).alias("profiles"))
+    ranges = known.dropna(subset="seller_id").groupBy("seller_id", "categoria").count()
+    ranges = ranges.groupBy(F.struct("seller_id", page).alias("shelf"))
+    ranges = ranges.agg(F.collect_list(F.struct("categoria", "count")).alias("range"))
+
+    options = unknown.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
+    options = lookup(options.withColumn("shelf", F.struct("seller_id", "page")), ranges, "shelf", "left")
+    options = options.join(broadcast_if_few(model, kinds), "page", "left")
+    ranked = options.select("product_id", F.sort_array(F.transform("profiles", _doubt)).alias("ranked"))
+    paged = ranked.groupBy("product_id").agg(
+        F.sort_array(F.flatten(F.collect_list(F.slice("ranked", 1, 2)))).alias("best"),
+        F.collect_list(_joint_doubt(F.col("ranked.doubt"))).alias("doubts"),
     )
-    options = options.withColumn("confidence", 1 / F.sum("odds").over(Window.partitionBy("product_id")))
-    best = options.where(F.col("rank") == 1)
-    return best.select("product_id", F.col("categoria").alias("proposed_category"), "confidence", "runner_up")
+    return paged.select(
+        "product_id",
+        F.get("best", 0)["categoria"].alias("proposed_category"),
+        F.exp(_joint_doubt(F.col("doubts")) - F.get("best", 0)["doubt"]).alias("confidence"),
+        F.get("best", 1)["categoria"].alias("runner_up"),
+    )
+
+
+def _doubt(profile: Column) -> Column:
+    """A category beside the negative log of its unnormalised probability, which sorts the likeliest first."""
+    offered = F.get(F.filter("range", lambda entry: entry["categoria"] == profile["categoria"]), 0)["count"]
+    belief = F.log(F.coalesce(offered, F.lit(0)) + SELLER_PRIOR_PRODUCTS * profile["prior"])
+    belief = sum((F.coalesce(_log_density(trait, profile[f"usual_{trait}"]), F.lit(0.0)) for trait in TRAITS), belief)
+    return F.struct((-belief).alias("doubt"), profile["categoria"].alias("categoria"))
+
+
+def _joint_doubt(doubts: Column) -> Column:
+    """The doubt in any one of several alternatives; null if there are none."""
+
+    def either(one: Column, other: Column) -> Column:
+        return F.least(one, other) - F.coalesce(F.log1p(F.exp(-F.abs(one - other))), F.lit(0.0))
+
+    return F.aggregate(doubts, F.lit(None).cast("double"), either)
 
 
 def _distribution(trait: str) -> Column:
@@ -88,9 +117,8 @@ def _distribution(trait: str) -> Column:
     return F.struct(*shape).alias(f"usual_{trait}")
 
 
-def _log_density(trait: str) -> Column:
+def _log_density(trait: str, usual: Column) -> Column:
     """Student's t with four degrees of freedom, whose heavy tails forgive a mistyped measure."""
-    usual = F.col(f"usual_{trait}")
     return -2.5 * F.log1p((F.col(trait) - usual["mean"]) ** 2 / (4 * usual["variance"])) - F.log(usual["variance"]) / 2
 
 

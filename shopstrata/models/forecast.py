@@ -1,7 +1,8 @@
 """A forecast of daily orders per state.
 
 Most states have too few orders for a model of their own, so the total is forecast and then shared
-out. The total is a damped trend through recent weeks, times the usual share of each weekday.
+out. The total is a damped trend times the usual share of each weekday. All history counts, each week
+by half as much as the one ``HALF_LIFE_WEEKS`` after it.
 """
 
 from __future__ import annotations
@@ -14,11 +15,10 @@ from pyspark.sql import functions as F
 from shopstrata import views
 from shopstrata.functions.dates import Period
 from shopstrata.operators.frames import join_null_safe
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import materialize_measuring
 from shopstrata.sources.tables import Tables
 
 FORECAST_PERIOD = Period(date(2018, 8, 1), date(2018, 9, 1))
-HISTORY_WEEKS = 26
 HALF_LIFE_WEEKS = 6
 TREND_DAMPING = 0.7
 # A day counts for at most this multiple of its weekday's median, so that a sale is not projected forward.
@@ -28,18 +28,22 @@ SPIKE_LIMIT = 1.5
 def forecast_daily_orders(staged: DataFrame, period: Period = FORECAST_PERIOD) -> DataFrame:
     """A ``forecast`` for each day of ``period`` and each state seen before it, beside the true orders.
 
-    The forecast uses nothing from the period or later.
+    The forecast uses nothing from the period or later. If no state has any order for some time before the
+    period, the export is taken to have stopped, and the forecast carries on from where it did.
     """
     daily = staged.groupBy(F.to_date("data_compra").alias("dia"), "estado")
-    daily = materialize(daily.agg(F.count_distinct("order_id").alias("pedidos")), "daily-orders")
-    history = daily.where(F.col("dia") < period.start)
+    daily = daily.agg(F.count_distinct("order_id").alias("pedidos"))
+    is_past = F.col("dia") < period.start
+    last_known = F.max(F.when(is_past, F.datediff("dia", F.lit(period.start))))
+    daily, last_known = materialize_measuring(daily, "daily-orders", last_known)
+    history, end = daily.where(is_past), period.start + timedelta(days=(last_known or -1) + 1)
 
-    states = history.groupBy("estado").agg(F.sum(F.col("pedidos") * _recency(period)).alias("volume"))
+    states = history.groupBy("estado").agg(F.sum(F.col("pedidos") * _recency(end)).alias("volume"))
     states = states.withColumn("share", F.try_divide("volume", F.sum("volume").over(Window.partitionBy())))
     days = states.withColumn("dia", F.explode(_days(F.lit(period.start), period.end)))
-    days = days.withColumn("weekday", F.weekday("dia")).join(_weekday_model(history, period), "weekday", "left")
+    days = days.withColumn("weekday", F.weekday("dia")).join(_weekday_model(history, end), "weekday", "left")
 
-    weekly = F.col("level") + TREND_DAMPING * F.col("slope") * (_week(period) - F.col("level_week"))
+    weekly = F.col("level") + TREND_DAMPING * F.col("slope") * (_week(period.start) - F.col("level_week"))
     forecast = F.greatest(weekly * F.col("weekday_share") * F.col("share"), F.lit(0.0))
     return join_null_safe(days, daily, ["dia", "estado"], "left").select(
         "dia", "estado", F.zeroifnull("pedidos").alias("pedidos"), forecast.alias("forecast")
@@ -51,36 +55,38 @@ def _days(start: Column, end: date) -> Column:
     return F.transform(numbers, lambda number: F.date_from_unix_date(number))
 
 
-def _week(period: Period) -> Column:
-    """Whole weeks from the start of the period to ``dia``; negative in the past."""
-    return F.floor(F.datediff("dia", F.lit(period.start)) / 7)
+def _week(start: date) -> Column:
+    """Whole weeks from ``start`` to ``dia``; negative before it."""
+    return F.floor(F.datediff("dia", F.lit(start)) / 7)
 
 
-def _recency(period: Period) -> Column:
-    return F.pow(2.0, _week(period) / HALF_LIFE_WEEKS)
+def _recency(end: date) -> Column:
+    return F.pow(2.0, _week(end) / HALF_LIFE_WEEKS)
 
 
-def _weekday_model(history: DataFrame, period: Period) -> DataFrame:
+def _weekday_model(history: DataFrame, end: date) -> DataFrame:
     """Each weekday's share of a week, with the weighted least-squares line through the weekly totals."""
-    earliest = F.lit(period.start - timedelta(weeks=HISTORY_WEEKS))
-    first_week = F.date_add(F.lit(period.start), (F.min(_week(period)) * 7).cast("int"))
-    calendar = history.agg(F.explode(_days(F.greatest(first_week, earliest), period.start)).alias("dia"))
+    first_day = F.date_add(F.lit(end), (F.min(_week(end)) * 7).cast("int"))
+    calendar = history.agg(F.explode(_days(first_day, end)).alias("dia"))
     totals = calendar.join(history, "dia", "left").groupBy("dia").agg(F.zeroifnull(F.sum("pedidos")).alias("orders"))
 
-    # From here on there is one row per day of the history window.
-    usual = F.percentile("orders", 0.5).over(Window.partitionBy(F.weekday("dia")))
+    # From here on there is one row per day. A median takes whole numbers as weights.
+    usual = F.percentile("orders", 0.5, F.ceil(_recency(end) * 1e9)).over(Window.partitionBy(F.weekday("dia")))
     chance = 2 * F.sqrt(usual + 1)
     totals = totals.withColumn("orders", F.least("orders", SPIKE_LIMIT * usual + chance))
 
+    def total(value: Column | int) -> Column:
+        return F.sum(value * _recency(end)).over(Window.partitionBy())
+
     def average(value: Column) -> Column:
-        return F.sum(value * _recency(period)).over(everything) / F.sum(_recency(period)).over(everything)
+        return total(value) / total(1)
 
-    everything, week, weekly = Window.partitionBy(), _week(period), F.col("orders") * 7
+    week, weekly = _week(end), F.col("orders") * 7
     totals = totals.withColumns({"level": average(weekly), "level_week": average(week)})
     offset = week - F.col("level_week")
     # The 1 keeps a history of only a week or two from producing a steep slope.
     slope = average(offset * weekly) / (average(offset * offset) + 1)
-    totals = totals.withColumns({"slope": slope, "share": F.try_divide("orders", F.sum("orders").over(everything))})
+    totals = totals.withColumns({"slope": slope, "share": F.try_divide(weekly * _recency(end), total(weekly))})
     weekdays = totals.groupBy(F.weekday("dia").alias("weekday"), "level", "level_week", "slope")
     return weekdays.agg(F.sum("share").alias("weekday_share"))
 

@@ -2,13 +2,12 @@
 
 A product's score is the best of three estimates of the chance that the person buys it next:
 
-* ``bought_together``: how often it shares an order with something that the person bought and liked,
-  if it is one of that product's closest partners;
-* ``same_category``: its popularity, raised because the person's latest liked purchase was of its kind;
+* ``bought_together``: how often it shares an order with something that the person bought and liked;
+* ``same_category``: its popularity, raised because the person has liked a purchase of its kind;
 * ``best_seller``: its popularity alone.
 
-Popularity counts only buyers who left no bad review. The two popularity lists are read as deep as
-each person needs, so even someone who owns all best sellers gets a full set of recommendations.
+Popularity counts only buyers who left no bad review. Every list is read as deep as each person
+needs, so even someone who owns all best sellers and closest partners gets the next ones.
 """
 
 from __future__ import annotations
@@ -22,11 +21,11 @@ from shopstrata.operators.cooccurrence import top_partners
 from shopstrata.operators.frames import union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.sequences import Scan, scan_in_chunks
+from shopstrata.operators.skew import measured_join
 from shopstrata.operators.summaries import top_per_group
-from shopstrata.sources.scratch import join_side, materialize_measuring
+from shopstrata.sources.scratch import broadcast_if_few, materialize_measuring
 from shopstrata.sources.tables import Tables
 
-PARTNERS_PER_PRODUCT = 10
 CATEGORY_BOOST = 2.0
 # Added to a product's orders, so that a coincidence among a few of them does not look like a rule.
 PRIOR_ORDERS = 20
@@ -34,19 +33,25 @@ PRIOR_ORDERS = 20
 PARTNER_DISCOUNT = 0.1
 
 _ALL_PRODUCTS = ""
+# Partner lists are first read to this multiple of the offers wanted, and this many times deeper where they run out.
+_DEEPENING = 8
 
 
-def purchased_products(staged: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+def purchased_products(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame
+) -> DataFrame:
     """One row per order of a person and catalogue product in it, and whether the purchase was ``liked``.
 
     It was unless the order was lost or badly reviewed. ``shelf`` names the product's category list.
+    Orders without a purchase time count too.
     """
-    placed = views.distinct_orders(staged.dropna(subset="cliente_id"), "cliente_id", "status", "data_compra")
+    placed = lookup(views.named_orders(orders), views.buyers(customers, "cliente_id").dropna(), "customer_id")
+    placed = views.distinct_orders(placed, "cliente_id", "status")
     disliked = F.coalesce(views.is_lost() | is_dissatisfied(F.col("lowest_score")), F.lit(False))
     placed = placed.join(views.order_scores(reviews), "order_id", "left").withColumn("liked", ~disliked)
     shelves = products.select("product_id", F.concat(F.lit("/"), "product_category_name").alias("shelf"))
     lines = lookup(items.select("order_id", "product_id").distinct(), shelves, "product_id")
-    return lookup(lines, placed.select("order_id", "cliente_id", "data_compra", "liked"), "order_id")
+    return lookup(lines, placed.select("order_id", "cliente_id", "liked"), "order_id")
 
 
 def recommend_products(persons: DataFrame, purchased: DataFrame, limit: int = 5) -> DataFrame:
@@ -54,7 +59,8 @@ def recommend_products(persons: DataFrame, purchased: DataFrame, limit: int = 5)
     purchased, likes = materialize_measuring(purchased, "purchases", F.count_if("liked"))
     # What a person owns enters as a candidate without a reason, which vetoes the product.
     owned = purchased.select("cliente_id", "product_id", F.lit(None).alias("reason"), F.lit(0.0).alias("score"))
-    offers = union_all([owned, _partner_offers(purchased), _popular_offers(persons, purchased, max(likes, 1), limit)])
+    popular = _popular_offers(persons, purchased, max(likes, 1), limit)
+    offers = union_all([owned, _partner_offers(purchased, limit), popular])
 
     reasons = ("bought_together", "same_category", "best_seller")
     scores = {reason: F.max(F.when(F.col("reason") == reason, F.col("score"))) for reason in reasons}
@@ -68,33 +74,48 @@ def recommend_products(persons: DataFrame, purchased: DataFrame, limit: int = 5)
     return ranked.select("cliente_id", "rank", "product_id", "score", "reason")
 
 
-def _partner_offers(purchased: DataFrame) -> DataFrame:
-    entries = purchased.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
+def _partner_offers(purchased: DataFrame, limit: int) -> DataFrame:
+    """For each liked product, at least ``limit`` partners that are new to the person, or all there are."""
+    entries = purchased.selectExpr("order_id AS basket", "product_id AS item")
+    owned = purchased.selectExpr("cliente_id", "product_id AS partner", "true AS is_owned").distinct()
     score = PARTNER_DISCOUNT * (F.col("shared") - 1) / (F.col("baskets") + PRIOR_ORDERS)
-    rules = top_partners(entries, PARTNERS_PER_PRODUCT).where(F.col("shared") > 1).select("item", "partner", score)
-    offers = lookup(purchased.where("liked"), rules.toDF("product_id", "partner", "score"), "product_id")
-    return offers.selectExpr("cliente_id", "partner AS product_id", "'bought_together' AS reason", "score")
+    wanting = purchased.where("liked").selectExpr("cliente_id", "product_id AS item").distinct()
+    offers, depth, only = [], limit, None
+    while True:
+        depth *= _DEEPENING
+        rules = top_partners(entries, depth, only=only).where("shared > 1").withColumn("score", score)
+        met = lookup(wanting, rules.select("item", "partner", "rank", "score"), "item")
+        met, deepest = materialize_measuring(met.join(owned, ["cliente_id", "partner"], "left"), "met", F.max("rank"))
+        offers.append(met.selectExpr("cliente_id", "partner AS product_id", "'bought_together' AS reason", "score"))
+        if deepest != depth:
+            return union_all(offers)
+        has_run_out = (F.max("rank") == depth) & (F.count_if(F.isnull("is_owned")) < limit)
+        wanting = met.groupBy("cliente_id", "item").agg(has_run_out.alias("out")).where("out").drop("out")
+        wanting, count = materialize_measuring(wanting, "wanting", F.count("*"))
+        if not count:
+            return union_all(offers)
+        only = broadcast_if_few(wanting.select("item").distinct(), count)
 
 
 def _popular_offers(persons: DataFrame, purchased: DataFrame, likes: int, limit: int) -> DataFrame:
-    # Among the first limit + n places of a list, at least limit are new to someone with n purchases.
+    # Among the first limit + n places of a list, at least limit are new to someone with n purchases from it.
     everyone = purchased.unionByName(persons.select("cliente_id").dropna(), allowMissingColumns=True)
-    visitors = everyone.groupBy("cliente_id").agg(
-        (F.count("product_id") + limit).alias("depth"),
-        F.max(F.when(F.col("liked"), F.struct("data_compra", "shelf")))["shelf"].alias("shelf"),
-    )
-    visitors, deepest = materialize_measuring(visitors, "visitors", F.max("depth"))
-    listed = join_side(_popularity_lists(purchased, likes).where(F.col("place") <= (deepest or 0)), "shelves")
-    overall = listed.where(F.col("shelf") == _ALL_PRODUCTS)
+    is_overall = F.col("shelf") == _ALL_PRODUCTS
+    visits = _on_both_lists(everyone).groupBy("cliente_id", "shelf")
+    visits = visits.agg((F.count("product_id") + limit).alias("depth"), F.bool_or("liked").alias("liked"))
+    visits, deepest = materialize_measuring(visits.where(is_overall | F.col("liked")), "visits", F.max("depth"))
+    listed = _popularity_lists(purchased, likes).where(F.col("place") <= (deepest or 0))
+
+    page = F.concat("page", "shelf")
+    visits = visits.withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth")))).withColumn("page", page)
+    listed = listed.withColumn("page", _page("place")).withColumn("page", page).drop("shelf")
+    offers = measured_join(visits, listed, "page").where("place <= depth")
+    reason = F.when(is_overall, "best_seller").otherwise("same_category").alias("reason")
+    return offers.select("cliente_id", "product_id", reason, "score")
+
 
-    # The overall list alone fills a person's places, so nothing below its last needed entry matters.
-    floors = overall.selectExpr("place AS depth", "score AS floor")
-    visits = visitors.join(floors, "depth", "left")
-    visits = visits.withColumn("shelf", F.explode(F.array(F.lit(_ALL_PRODUCTS), "shelf")))
-    visits = visits.withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
-    offers = visits.join(listed.withColumn("page", _page("place")), ["shelf", "page"]).where("place <= depth")
-    reason = F.when(F.col("shelf") == _ALL_PRODUCTS, "best_seller").otherwise("same_category").alias("reason")
-    return offers.where(F.col("score") >= F.zeroifnull("floor")).select("cliente_id", "product_id", reason, "score")
+def _on_both_lists(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shelf", F.explode(F.array_compact(F.array(F.lit(_ALL_PRODUCTS), "shelf"))))
 
 
 def _page(place: str) -> Column:
@@ -105,15 +126,13 @@ def _page(place: str) -> Column:
 def _popularity_lists(purchased: DataFrame, likes: int) -> DataFrame:
     """Every sold product's ``place`` and ``score`` on the overall list and on that of its category."""
     popularity = purchased.groupBy("product_id", "shelf").agg((F.count_if("liked") / likes).alias("share"))
-    listed = popularity.withColumn("shelf", F.explode(F.array_compact(F.array(F.lit(_ALL_PRODUCTS), "shelf"))))
     boost = F.when(F.col("shelf") == _ALL_PRODUCTS, 1.0).otherwise(CATEGORY_BOOST)
-    scored = listed.select("shelf", "product_id", (boost * F.col("share")).alias("score"))
+    scored = _on_both_lists(popularity).select("shelf", "product_id", (boost * F.col("share")).alias("score"))
     return scan_in_chunks(scored, Scan(["shelf"], [F.desc("score"), "product_id"], running={"place": F.lit(1)}))
 
 
 def run_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend five new products to every customer, to lift the low repeat rate."""
     tables = Tables(spark, data_dir)
-    staged = views.staged_orders(tables.orders, tables.customers, "cliente_id")
-    purchased = purchased_products(staged, tables.items, tables.products, tables.reviews)
+    purchased = purchased_products(tables.orders, tables.customers, tables.items, tables.products, tables.reviews)
     return recommend_products(views.buyers(tables.customers, "cliente_id"), purchased)

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from shopstrata.operators.joins import lookup
 
 _RIDGE = 1e-3
-# Features are flags, days or logarithms, for which differences below this do not matter.
-_GRID = 0.25
 
 
 def sigmoid(margin: Column) -> Column:
@@ -68,15 +66,8 @@ def fit_regression(
         total = total or 0.0
         return Regression(math.log((total + 1) / (count - total + 1)) if logistic else total / max(count, 1))
 
-    values = labelled.select("label", *[term.alias(name) for name, term in terms.items()])
-    vector = array_to_vector(F.array(*terms))
-    if logistic:
-        # This fit passes over its input dozens of times, so alike examples go in as one weighted row.
-        alike = values.groupBy("label", *[(F.rint(F.col(name) / _GRID) * _GRID).alias(name) for name in terms]).count()
-        learner = LogisticRegression(regParam=_RIDGE, tol=1e-4, weightCol="count")
-        fitted = learner.fit(alike.withColumn("features", vector))
-    else:
-        fitted = LinearRegression(regParam=_RIDGE).fit(values.withColumn("features", vector))
+    learner = LogisticRegression(regParam=_RIDGE, tol=1e-4) if logistic else LinearRegression(regParam=_RIDGE)
+    fitted = learner.fit(labelled.select("label", array_to_vector(F.array(*terms.values())).alias("features")))
     model = Regression(fitted.intercept, terms, dict(zip(terms, fitted.coefficients.toArray().tolist())))
 
     # One Newton step per group column, each on what the ones before it left unexplained.

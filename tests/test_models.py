@@ -1,5 +1,6 @@
 """Models: accuracy on held-out data, no use of the future, and an answer for every odd row."""
 
+import re
 from datetime import date
 
 import numpy as np
@@ -11,9 +12,11 @@ from shopstrata import views
 from shopstrata.definitions import definition
 from shopstrata.functions.dates import midnight
 from shopstrata.models import categories, forecast, orders, recommendations
+from shopstrata.models.regression import fit_regression
 from shopstrata.reports.geography import stored_centres
+from shopstrata.sources.schemas import CATEGORY_TRANSLATION, ORDER_ITEMS, PRODUCTS
 from shopstrata.sources.tables import Tables
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 
 DAYS = "order_delivered_customer_date::DATE - order_purchase_timestamp::DATE"
 
@@ -152,30 +155,83 @@ def test_every_uncategorised_product_gets_one_proposal(spark, odd_dir):
     assert np.all((found.confidence > 0) & (found.confidence <= 1))
 
 
+def test_every_category_can_be_proposed_and_spellings_are_merged(spark):
+    products = [(f"known{n}-{copy}", f"kind{n}") for n in range(1200) for copy in range(2)]
+    products += [("shouted", " KIND7 "), *[(f"new{n}", None) for n in range(1200)]]
+    items = [("o", 1, key, f"seller{re.search('[0-9]+', key + str(name))[0]}") for key, name in products]
+    inputs = (products, PRODUCTS), (items, ORDER_ITEMS), ([("kind7", "seventh")], CATEGORY_TRANSLATION)
+    found = categories.propose_categories(*[frame(spark, *table) for table in inputs])
+    expected = [(f"new{n}", "seventh" if n == 7 else f"kind{n}", "kind0" if n == 7 else "seventh") for n in range(1200)]
+    assert_same_rows(found.select("product_id", "proposed_category", "runner_up"), expected)
+
+
+def test_old_history_reaches_the_forecast(spark):
+    days = pd.date_range("2017-01-02", "2017-12-31")
+    placed = [(f"{day}-{n}", str(day), "AA") for day in days for n in range(2 if day.weekday() > 4 else 9)]
+    staged = frame(spark, placed, "order_id string, data_compra timestamp_ntz, estado string")
+    found = forecast.forecast_daily_orders(staged)
+    assert found.count() == 31
+    assert all(row.forecast == pytest.approx(2 if row.dia.weekday() > 4 else 9) for row in found.collect())
+
+
+def test_a_logistic_fit_sees_small_differences(spark):
+    examples = spark.range(200).selectExpr("id / 2000 AS feature", "id >= 100 AS outcome")
+    model = fit_regression(examples, F.col("outcome"), {"feature": F.col("feature")}, logistic=True)
+    assert model.with_margin(examples).where("(margin > 0) != outcome").count() <= 2
+
+
 def purchases(tables, order_rows):
-    staged = views.staged_orders(order_rows, tables.customers, "cliente_id")
-    return recommendations.purchased_products(staged, tables.items, tables.products, tables.reviews)
+    others = tables.customers, tables.items, tables.products, tables.reviews
+    return recommendations.purchased_products(order_rows, *others)
 
 
 def test_everyone_gets_as_many_new_products_as_there_are_up_to_five(spark, odd_dir):
-    tables = Tables(spark, odd_dir)
-    owned = purchases(tables, tables.orders).toPandas()
+    statement = """SELECT customer_unique_id, product_id FROM raw_customers JOIN raw_orders USING (customer_id)
+        JOIN raw_order_items USING (order_id) JOIN raw_products USING (product_id)"""
+    owned = pd.DataFrame(run_sql(odd_dir, statement)[1], columns=["cliente_id", "product_id"]).dropna()
     found = recommendations.run_recommendations(spark, odd_dir).toPandas().sort_values("rank")
-    for (person,) in tables.customers.select("customer_unique_id").dropna().distinct().collect():
+    for (person,) in Tables(spark, odd_dir).customers.select("customer_unique_id").dropna().distinct().collect():
         new = set(owned.product_id) - set(owned.product_id[owned.cliente_id == person])
         offered = found[found.cliente_id == person]
         assert list(offered["rank"]) == list(range(1, min(5, len(new)) + 1))
         assert offered.product_id.is_unique and set(offered.product_id) <= new and offered.score.is_monotonic_decreasing
 
 
+def test_a_purchase_without_a_time_is_not_recommended_again(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        customers=[("c1", "ana"), ("c2", "bia")],
+        orders=[("undated", "c1", "delivered"), ("o2", "c2", "delivered", "2018-01-01 00:00:00")],
+        order_items=[("undated", 1, "p1"), ("o2", 1, "p1"), ("o2", 2, "p2")],
+        products=[("p1",), ("p2",)],
+    )
+    found = recommendations.run_recommendations(spark, data_dir)
+    assert rows_of(found.select("cliente_id", "product_id")) == [("ana", "p2")]
+
+
+def liked_purchases(spark, history):
+    rows = frame(spark, history, "cliente_id string, product_id string, shelf string, order_id string")
+    return rows.withColumns({"order_id": F.coalesce("order_id", "cliente_id"), "liked": F.lit(True)})
+
+
+def test_owning_the_closest_partners_leads_to_the_next_and_every_liked_category_counts(spark):
+    history = [(f"pair{n}-{m}", item) for n in range(31) for m in range(20) for item in ("camera", f"lens{n:02}")]
+    history += [("ana", item, None, item) for item in ["camera", *[f"lens{n:02}" for n in range(30)]]]
+    history += [(f"other{n}", f"rarity{n}") for n in range(9000)]
+    history += [(f"{item}{n}", *item) for n in range(15) for item in [("novel", "/books"), ("mug", "/home")]]
+    history += [("ana", "atlas", "/books", "first"), ("ana", "pan", "/home", "second")]
+    purchased = liked_purchases(spark, history)
+    found = recommendations.recommend_products(purchased, purchased, limit=3).where("cliente_id = 'ana'")
+    expected = [("lens30", "bought_together"), ("mug", "same_category"), ("novel", "same_category")]
+    assert_same_rows(found.select("product_id", "reason"), expected)
+
+
 def test_a_partner_or_a_product_of_the_same_kind_beats_a_slightly_better_seller(spark):
     history = [(f"pair{n}", product, None) for n in range(20) for product in ("camera", "tripod")]
     history += [(f"reader{n}", "novel", "/books") for n in range(20)] + [(f"crowd{n}", "mug", None) for n in range(25)]
     history += [(f"other{n}", f"rarity{n}", None) for n in range(900)]
     history += [("ana", "camera", None), ("bia", "atlas", "/books")]
-    purchased = frame(spark, history, "cliente_id string, product_id string, shelf string").selectExpr(
-        "*", "cliente_id AS order_id", "true AS liked", "TIMESTAMP_NTZ '2018-01-01' AS data_compra"
-    )
+    purchased = liked_purchases(spark, history)
     found = recommendations.recommend_products(frame(spark, [("new",)], "cliente_id string"), purchased, limit=1)
     assert_same_rows(
         found.where("cliente_id IN ('ana', 'bia', 'new')").select("cliente_id", "product_id", "reason"),
@@ -194,3 +250,19 @@ def test_recommendations_find_held_out_purchases_more_often_than_best_sellers_do
     found = recommendations.recommend_products(known, known).select(*key).toPandas()
     best_sellers = pairs.drop(held_out.index).product_id.value_counts().index[:5]
     assert len(found.merge(held_out)) > 1.2 * held_out.product_id.isin(best_sellers).sum()
+
+
+def test_recommendations_keep_up_with_best_sellers_on_later_orders(spark, large_dir):
+    tables, key, is_past = Tables(spark, large_dir), ["cliente_id", "product_id"], bought_before(date(2018, 3, 1))
+    known, later = (purchases(tables, tables.orders.where(period)) for period in (is_past, ~is_past))
+    owned, later = (rows.select(*key).distinct().toPandas() for rows in (known, later.join(known, key, "anti")))
+    ranking = owned.product_id.value_counts().index
+    baseline = [
+        (person, product)
+        for person, own in owned[owned.cliente_id.isin(later.cliente_id)].groupby("cliente_id").product_id
+        for product in ranking[~ranking.isin(own)][:5]
+    ]
+    found = recommendations.recommend_products(known, known).select(*key).toPandas()
+    hits, baseline_hits = (len(offers.merge(later)) for offers in (found, pd.DataFrame(baseline, columns=key)))
+    print(f"{hits} later purchases were recommended, and {baseline_hits} were among the best sellers")
+    assert hits >= baseline_hits - baseline_hits**0.5 > 0

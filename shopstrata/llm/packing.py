@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.llm.tables import read_table
-from shopstrata.llm.tasks import map_batches, map_groups
 from shopstrata.llm.tokens import TokenEncoder
 from shopstrata.operators.skew import hot_keys, salt_of
+from shopstrata.operators.tasks import map_batches, map_groups
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from shopstrata.llm.svm import Classifier, fit_classifier
 from shopstrata.llm.tables import read_table
-from shopstrata.llm.tasks import map_batches, map_values, utf8
+from shopstrata.llm.tasks import map_values, utf8
+from shopstrata.operators.tasks import map_batches
 from shopstrata.sources.scratch import join_side, materialize, temporary_scratch
 
 # Shapes have buckets of their own, so that the many rare word pairs cannot drown them.

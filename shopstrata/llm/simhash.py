@@ -20,8 +20,9 @@ from xxhash import xxh64_intdigest
 from shopstrata.llm import golay
 from shopstrata.llm.groups import Forest, smallest_reachable
 from shopstrata.llm.tables import read_table
-from shopstrata.llm.tasks import map_batches, map_values, task_count, utf8
+from shopstrata.llm.tasks import map_values, task_count, utf8
 from shopstrata.operators.skew import measured_join
+from shopstrata.operators.tasks import map_batches
 from shopstrata.sources.scratch import broadcast_if_few, materialize, materialize_measuring, materialize_step
 
 SHINGLE_WORDS = 3

@@ -1,47 +1,17 @@
-"""Running this package's Python functions inside Spark tasks, over Arrow batches."""
+"""Python functions of whole texts as columns, and the number of tasks for work that grows on the way."""
 
 from __future__ import annotations
 
-import io
 import math
-import threading
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from shopstrata.sources.files import FileStore
-from shopstrata.sources.scratch import application_folder
-
-# Rows go back to Spark whenever their texts and bytes add up to this size.
-BATCH_BYTES = 4 * 1024**2
-_ROW_OVERHEAD_BYTES = 256
-
-_LIBRARY = Path(__file__).parents[1]
-_ARCHIVE = "shopstrata-tasks.zip"
-_shipping = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library without having it installed. It is sent once per application."""
-    context = spark.sparkContext
-    with _shipping:
-        # A library that is not a folder came in through --py-files, and has been sent already.
-        if not _LIBRARY.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in _LIBRARY.rglob("*.py"):
-                archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-        folder = application_folder(spark)
-        store = FileStore(spark, folder)
-        store.publish(f"{folder}/{_ARCHIVE}", content.getvalue())
-        context.addPyFile(store.qualified(f"{folder}/{_ARCHIVE}"))
+from shopstrata.operators.tasks import ship_library
 
 
 def utf8(text: Column | str) -> Column:
@@ -64,36 +34,3 @@ def map_values(function: Callable, result_type: str, *columns: Column | str) ->
         return pa.array(list(map(function, *values)), arrow_type)
 
     return F.arrow_udf(apply, result_type)(*columns)
-
-
-def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str
-) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, columns)
-
-
-def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[Sequence]], columns: str) -> DataFrame:
-    """Stream each partition through ``function``, which takes rows as dicts and yields tuples of DDL ``columns``."""
-    schema = to_arrow_schema(DataType.fromDDL(columns))
-
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for row in function(row for batch in batches for row in batch.to_pylist()):
-            held.append(row)
-            size += _ROW_OVERHEAD_BYTES + sum(len(value) for value in row if isinstance(value, (str, bytes)))
-            if size >= BATCH_BYTES:
-                yield pa.record_batch(list(zip(*held)), schema=schema)
-                held, size = [], 0
-        if held:
-            yield pa.record_batch(list(zip(*held)), schema=schema)
-
-    return map_batches(rows, stream, columns)
-
-
-def map_groups(rows: DataFrame, number: str, groups: int, function: Callable, columns: str | DataType) -> DataFrame:
-    """Apply ``function`` to the Arrow table of each group. Groups are numbered from 0 and get a task each."""
-    ship_library(rows.sparkSession)
-    dealt = rows.repartitionById(groups, number).groupBy(number)
-    return dealt.applyInArrow(lambda table: function(table.drop_columns(number)), columns)

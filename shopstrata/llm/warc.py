@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.llm.tables import read_table
-from shopstrata.llm.tasks import map_rows, utf8
+from shopstrata.llm.tasks import utf8
 from shopstrata.llm.warc_format import Chunk, Header, decode_records, encode_records, read_payload
 from shopstrata.operators.skew import measured_join
+from shopstrata.operators.tasks import map_rows
 from shopstrata.sources.files import FileStore
 from shopstrata.sources.scratch import materialize, scratch_folder
 

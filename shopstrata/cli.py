@@ -20,7 +20,7 @@ from shopstrata.quality.results import QualityError
 from shopstrata.session import build_session
 from shopstrata.sources.landing import read_landing
 from shopstrata.sources.schemas import EXPORTS, STATE_REGIONS
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import materialize, temporary_scratch
 from shopstrata.sources.warehouse import MissingTableError, Warehouse
 from shopstrata.streaming.ingest import start_ingest
 from shopstrata.streaming.sinks import Sinks, await_all
@@ -99,9 +99,11 @@ def _show(rows: DataFrame, args: argparse.Namespace) -> None:
 
 def _check(args: argparse.Namespace) -> int:
     """List landed files with a wrong header or too many bad lines; the exit status is 1 if there are any."""
-    problems = materialize(file_problems(read_landing(build_session(), args.landing, DATASETS)), "problems")
-    _show(problems.orderBy("dataset", "file_name"), args)
-    return 0 if problems.isEmpty() else 1
+    spark = build_session()
+    with temporary_scratch(spark):
+        problems = materialize(file_problems(read_landing(spark, args.landing, DATASETS)), "problems")
+        _show(problems.orderBy("dataset", "file_name"), args)
+        return 0 if problems.isEmpty() else 1
 
 
 def _build(args: argparse.Namespace) -> None:
@@ -136,13 +138,14 @@ def _list(_: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run one job and print its result."""
     spark, job = build_session(), jobs.all_jobs()[args.job]
-    if jobs.keeps_tables(job):
-        result = job(spark, args.data, args.target)
-    elif args.target:
-        result = Warehouse(spark, args.target).write(f"mart.{args.job}", job(spark, args.data))
-    else:
-        result = job(spark, args.data)
-    _show(result, args)
+    with temporary_scratch(spark):
+        if jobs.keeps_tables(job):
+            result = job(spark, args.data, args.target)
+        elif args.target:
+            result = Warehouse(spark, args.target).write(f"mart.{args.job}", job(spark, args.data))
+        else:
+            result = job(spark, args.data)
+        _show(result, args)
 
 
 def _sql(args: argparse.Namespace) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.frames import any_of, join_null_safe
 from shopstrata.operators.skew import MAX_GROUP_ROWS, by_group_size
-from shopstrata.sources.scratch import materialize_measuring
+from shopstrata.sources.scratch import broadcast_if_few, materialize_measuring
 
 _SUBDIVISIONS = 1024
 
@@ -90,22 +90,23 @@ def _narrow(
 
     span = (F.col("_high") - F.col("_low")).cast("double")
     subdivision = F.floor((F.col("_value") - F.col("_low")).cast("double") / span * _SUBDIVISIONS)
+    sizes = F.struct(F.count_if(_is_mixed()), F.max(F.when(_is_mixed(), F.col("_rows"))))
     while True:
-        cells, most_crowded = materialize_measuring(cells, "rank-cells", F.max(F.when(_is_mixed(), F.col("_rows"))))
+        cells, (mixed, most_crowded) = materialize_measuring(cells, "rank-cells", sizes)
         if (most_crowded or 0) <= max_rows:
             break
-        cells = _subdivide(cells, values, keys, ranks, subdivision)
+        cells = _subdivide(cells, mixed, values, keys, ranks, subdivision)
 
-    exact = _subdivide(cells, values, keys, ranks, F.col("_value"))
+    exact = _subdivide(cells, mixed, values, keys, ranks, F.col("_value"))
     picks = [F.max(F.when(_holds(rank), F.col("_low"))).alias(name) for name, rank in ranks.items()]
     return exact.groupBy(*keys, "count", "mean").agg(*picks)
 
 
 def _subdivide(
-    cells: DataFrame, values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], by: Column
+    cells: DataFrame, mixed: int, values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], by: Column
 ) -> DataFrame:
-    """Split the cells that hold several values and keep the parts in which a rank lies."""
-    paired = join_null_safe(values, cells.where(_is_mixed()), keys)
+    """Split the ``mixed`` cells, which hold several values, and keep the parts in which a rank lies."""
+    paired = join_null_safe(values, broadcast_if_few(cells.where(_is_mixed()), mixed), keys)
     inside = paired.where(F.col("_value").between(F.col("_low"), F.col("_high")))
     parts = inside.groupBy(*keys, "_below", "count", "mean", by).agg(*_cell_columns())
     return _holding_ranks(parts, keys, ranks).unionByName(cells.where(~_is_mixed()))

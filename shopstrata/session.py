@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -90,9 +91,9 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item at once, so that small tables do not queue behind large ones.
 
-    Results keep the order of the items. The jobs inherit the caller's job group and scheduler
-    pool. A failure is raised only after the running jobs have ended.
+    Results keep the order of the items. The jobs inherit the caller's job group, scheduler pool and
+    scratch folder. A failure is raised only after the running jobs have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

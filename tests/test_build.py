@@ -107,7 +107,7 @@ def test_a_mart_with_wrong_shares_is_not_published(spark, tmp_path):
         return questions.payment_mix(payments).withColumn("percentual", F.col("percentual") / 2)
 
     warehouse = Warehouse(spark, str(tmp_path))
-    mart = Mart("payments", halved, (PAYMENTS,), "qtd_transacoes", is_distribution=True)
+    mart = Mart("payments", halved, (PAYMENTS,), is_distribution=True)
     with pytest.raises(QualityError):
         publish(warehouse, mart, lambda spec: frame(spark, shop.TABLES[spec.name], spec))
     assert warehouse.tables() == []

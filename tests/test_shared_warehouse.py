@@ -1,6 +1,7 @@
 """Jobs that share one warehouse do not spoil each other's tables."""
 
-from shopstrata.definitions import definition
+import itertools
+
 from shopstrata.jobs import all_jobs, keeps_tables
 from shopstrata.plans import marts, raw
 from shopstrata.plans.etl import Build
@@ -9,9 +10,8 @@ from shopstrata.session import concurrently
 from shopstrata.sources.schemas import GEOLOCATION
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, write_files
+from tests.support import assert_same_rows, write_files
 from tests.test_build import FILES
-from tests.test_definitions import STATEMENT_NAMES
 
 JOBS = [(name, job) for name, job in all_jobs().items() if keeps_tables(job)]
 
@@ -20,15 +20,19 @@ def versions(warehouse, *layers):
     return {table: warehouse.version(table) for table in warehouse.tables() if table.startswith(layers)}
 
 
-def test_every_job_gives_its_own_result_after_all_others_in_either_order(spark, odd_dir, tmp_path):
+def test_every_job_gives_its_solo_result_among_all_others_in_either_order(spark, odd_dir, tmp_path):
     def run_in_turn(direction):
-        warehouse = Warehouse(spark, f"{tmp_path}/{direction}")
-        for name, job in JOBS[::direction]:
-            quarantined, statement = versions(warehouse, "quarantine"), definition(STATEMENT_NAMES.get(name, name))
-            assert_matches_sql(job(spark, odd_dir, warehouse.root), odd_dir, statement)
+        results = {}
+        for name, job in JOBS[:: direction or 1]:
+            warehouse = Warehouse(spark, f"{tmp_path}/{direction or name}")
+            quarantined = versions(warehouse, "quarantine")
+            results[name] = job(spark, odd_dir, warehouse.root).collect()
             assert quarantined.items() <= versions(warehouse, "quarantine").items()
+        return results
 
-    concurrently(spark, run_in_turn, [1, -1])
+    solo, *shared = concurrently(spark, run_in_turn, [None, 1, -1])
+    for name, results in itertools.product(solo, shared):
+        assert_same_rows(results[name], solo[name])
 
 
 def test_publishing_marts_in_place_leaves_raw_tables_and_quarantines_alone(spark, warehouse, tmp_path):

@@ -69,6 +69,11 @@ def test_late_changes_and_bad_lines_are_set_aside_once(spark, warehouse, odd_dir
     assert_matches_sql(warehouse.read(REJECTS_TABLE), odd_dir, bad)
 
 
+def test_a_batch_too_large_to_broadcast_is_counted_alike(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("shopstrata.streaming.orders.MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(STREAMS["daily_order_stream"](spark, odd_dir), odd_dir, definition("daily_order_stream"))
+
+
 def test_a_batch_of_one_change_stores_one_row(spark, warehouse, odd_dir, tmp_path):
     inbox = deliver(odd_dir, tmp_path / "inbox", 0)
     STREAMS["order_status_stream"](spark, inbox, warehouse.root)

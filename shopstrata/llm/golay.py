@@ -4,9 +4,10 @@ Every 23-bit word lies within 3 bits of exactly one of 4096 codewords, its home.
 are the homes of the words 1 bit away: its own alone, or six. Words 2 bits apart share the home of the word
 between them. Of two words 1 bit apart one has even weight, and its home is nearby for the other.
 
-A value is cut into three segments. Three errors either put one in each segment, or leave some segment
-untouched with at most two in the next. Each case has its family of keys, of 33 bits or more, so close
-values always share a key and two unrelated ones about once in 50 million pairs.
+A value is cut into three segments. Three errors either leave some segment untouched with at most two in
+the next, or put one in each. The keys for the first case are a segment and a nearby codeword of the next.
+Those for the second are a codeword of each of two segments, and the last segment without one of its thirds.
+So close values always share a key, and two unrelated ones about once in 30 million pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import combinations
 import numpy as np
 
 MAX_DISTANCE = 3
-MEAN_KEYS = 48
+MEAN_KEYS = 46
 
 # The code's generator polynomial, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101
@@ -26,7 +27,8 @@ WORD_BITS, CHECK_BITS, INDEX_BITS = 23, 11, 12
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
 _MAX_NEARBY = 6
-_FAMILY_SHIFT = 3 * INDEX_BITS
+_THIRD_BITS = 7
+_FAMILY_SHIFT = 2 * INDEX_BITS + WORD_BITS
 
 
 def syndromes(words: np.ndarray) -> np.ndarray:
@@ -57,16 +59,19 @@ def fuzzy_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     segments = [values >> first & (1 << width) - 1 for first, width in SEGMENTS]
     nearby = [nearby_codewords(segment) for segment in segments]
     keys, counted = [], []
-    for family, untouched in enumerate(segments, start=1):
-        indices, counts = nearby[family % len(segments)]
+    for family, untouched in enumerate(segments):
+        indices, counts = nearby[(family + 1) % len(segments)]
         keys.append(family << _FAMILY_SHIFT | untouched[:, None] << INDEX_BITS | indices)
         counted.append(counts)
 
-    joint, joint_counts = np.zeros((len(values), 1), np.int64), np.ones((len(values), 1), bool)
-    for segment, (indices, counts) in zip(segments, nearby):
-        needed = counts & ((np.bitwise_count(segment) % 2 == 1)[:, None] | (np.arange(_MAX_NEARBY) == 0))
-        joint = (joint[:, :, None] << INDEX_BITS | indices[:, None]).reshape(len(values), -1)
-        joint_counts = (joint_counts[:, :, None] & needed[:, None]).reshape(len(values), -1)
-
-    chosen = np.hstack([*counted, joint_counts])
-    return np.hstack([*keys, joint])[chosen], np.repeat(values, chosen.sum(axis=1))
+    # Against a single error, a word of even weight needs only its home.
+    is_odd, is_home = np.bitwise_count(segments)[:, :, None] % 2 == 1, np.arange(_MAX_NEARBY) == 0
+    first, second = (nearby[number][1] & (is_odd[number] | is_home) for number in (0, 1))
+    pairs = (nearby[0][0][:, :, None] << INDEX_BITS | nearby[1][0][:, None]).reshape(len(values), -1)
+    for third in range(3):
+        rest = segments[2] & ~((1 << _THIRD_BITS) - 1 << third * _THIRD_BITS)
+        keys.append(len(keys) << _FAMILY_SHIFT | rest[:, None] << 2 * INDEX_BITS | pairs)
+        counted.append((first[:, :, None] & second[:, None]).reshape(len(values), -1))
+
+    chosen = np.hstack(counted)
+    return np.hstack(keys)[chosen], np.repeat(values, chosen.sum(axis=1))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.collation import collated
 from shopstrata.operators.frames import row_counts
-from shopstrata.plans.marts import MARTS, Mart, publish
+from shopstrata.plans.marts import MARTS, Mart, publish, with_monthly_orders
 from shopstrata.plans.raw import load_files, load_report, loaded_table
 from shopstrata.plans.regions import REGIONAL_INPUTS, REGIONAL_MARTS, regional_summary
 from shopstrata.plans.staging import ORDERS_TABLE, STAGING_TABLES, stage
@@ -105,7 +105,8 @@ class Build:
         return {table: partial(stage, self.warehouse, table, self._raw) for table in tables}
 
     def _mart_steps(self, marts: Iterable[Mart]) -> dict[str, partial]:
-        return {mart.table: partial(publish, self.warehouse, mart, self._raw) for mart in marts}
+        read = with_monthly_orders(self.warehouse, self._raw)
+        return {mart.table: partial(publish, self.warehouse, mart, read) for mart in marts}
 
 
 def build_warehouse(spark: SparkSession, landing: str, target: str) -> dict[str, int]:

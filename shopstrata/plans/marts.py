@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType
 
 from shopstrata import views
 from shopstrata.functions.collation import folded, with_folded_text
@@ -19,11 +22,13 @@ from shopstrata.reports import questions
 from shopstrata.session import concurrently
 from shopstrata.sources.reviews import accepted_reviews
 from shopstrata.sources.schemas import CLEAN_REVIEWS, ORDER_ITEMS, PAYMENTS, REVIEWS, SELLERS, TableSpec
+from shopstrata.sources.scratch import materialize
 from shopstrata.sources.tables import Tables
 from shopstrata.sources.warehouse import Warehouse
 
 ORDER_FACTS_TABLE = "mart.order_facts"
 STAGED_REVIEWS_TABLE = "staging.reviews_limpo"
+MONTHLY_ORDERS = TableSpec("monthly_orders", {"month": DateType(), "pedidos": LongType()})
 
 
 @dataclass(frozen=True)
@@ -43,13 +48,17 @@ class Mart:
         return f"mart.{self.name}"
 
 
+def _growth(months: DataFrame) -> DataFrame:
+    return questions.growth_of_months(months.where(views.REPORTING_PERIOD.contains(F.col("month"))))
+
+
 MARTS = (
     Mart("q01_payment_mix", questions.payment_mix, (PAYMENTS,), is_distribution=True),
     Mart("q02_repeat_rate", questions.repeat_rate, (ORDERS_TABLE,)),
     Mart("q03_top_states", questions.top_states, (ORDERS_TABLE,)),
-    Mart("q04_top_months", questions.top_months, (ORDERS_TABLE,)),
+    Mart("q04_top_months", questions.rank_months, (MONTHLY_ORDERS,)),
     Mart("q05_top_categories", questions.top_categories, (ORDER_ITEMS, ORDERS_TABLE, CATEGORIES_TABLE)),
-    Mart("q06_mom_growth", questions.monthly_growth, (ORDERS_TABLE,)),
+    Mart("q06_mom_growth", _growth, (MONTHLY_ORDERS,)),
     Mart("q07_delivery_time", questions.delivery_time, (ORDERS_TABLE,)),
     Mart("q08_status_mix", questions.status_mix, (ORDERS_TABLE,), is_distribution=True),
     Mart("q09_top_sellers", questions.top_sellers, (ORDER_ITEMS, SELLERS)),
@@ -73,6 +82,20 @@ _HEADLINES = {
 }
 
 
+def with_monthly_orders(warehouse: Warehouse, raw: RawReader) -> RawReader:
+    """Extend a reader by the staged orders per month. Two marts need them, and the first to ask counts them."""
+    lock = threading.Lock()
+    counted = cache(lambda: materialize(questions.monthly_orders(warehouse.read(ORDERS_TABLE)), "months"))
+
+    def read(spec: TableSpec) -> DataFrame:
+        if spec != MONTHLY_ORDERS:
+            return raw(spec)
+        with lock:
+            return counted()
+
+    return read
+
+
 def publish(warehouse: Warehouse, mart: Mart, raw: RawReader, label: str | None = None) -> DataFrame:
     """Replace one mart. A distribution whose shares do not add up raises, and the old mart stays."""
     inputs = [warehouse.read(source) if isinstance(source, str) else raw(source) for source in mart.inputs]
@@ -92,7 +115,7 @@ def publish_answers(warehouse: Warehouse, raw: RawReader) -> None:
         return warehouse.read(STAGED_REVIEWS_TABLE) if spec == CLEAN_REVIEWS else raw(spec)
 
     concurrently(warehouse.spark, prepare, [*STAGING_TABLES, STAGED_REVIEWS_TABLE])
-    concurrently(warehouse.spark, lambda mart: publish(warehouse, mart, read), MARTS)
+    concurrently(warehouse.spark, partial(publish, warehouse, raw=with_monthly_orders(warehouse, read)), MARTS)
 
 
 def mart_summary(warehouse: Warehouse) -> DataFrame:

@@ -83,12 +83,17 @@ def monthly_orders(staged: DataFrame) -> DataFrame:
 
 def top_months(staged: DataFrame, limit: int | None = 15) -> DataFrame:
     """Calendar months by orders of any status; ties go to the earlier month."""
-    months = monthly_orders(staged).select(
+    return rank_months(monthly_orders(staged), limit)
+
+
+def rank_months(months: DataFrame, limit: int | None = 15) -> DataFrame:
+    """:func:`top_months` from the counts of :func:`monthly_orders`."""
+    named = months.select(
         month_label("month").alias("ano_mes"),
         F.col("pedidos").alias("qtd_pedidos"),
         month_name("month").alias("mes_extenso"),
     )
-    return top(months, limit, "qtd_pedidos", "ano_mes")
+    return top(named, limit, "qtd_pedidos", "ano_mes")
 
 
 def run_top_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +129,11 @@ def monthly_growth(
     staged: DataFrame, period: Period = views.REPORTING_PERIOD, excluded_months: Collection[str] = ()
 ) -> DataFrame:
     """Orders per month against the month listed before it; growth above 9999.99 % is null."""
-    months = monthly_orders(staged.where(period.contains(F.col("data_compra"))))
+    return growth_of_months(monthly_orders(staged.where(period.contains(F.col("data_compra")))), excluded_months)
+
+
+def growth_of_months(months: DataFrame, excluded_months: Collection[str] = ()) -> DataFrame:
+    """:func:`monthly_growth` from the counts of :func:`monthly_orders`."""
     months = months.withColumn("ano_mes", month_label("month")).where(~F.col("ano_mes").isin(list(excluded_months)))
     grown = with_growth(months, "ano_mes", "pedidos", "pedidos_mes_anterior", "crescimento_mom_pct", precision=6)
     change = (F.col("pedidos") - F.col("pedidos_mes_anterior")).alias("variacao_absoluta")

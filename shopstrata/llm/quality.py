@@ -22,7 +22,7 @@ from shopstrata.llm.svm import Classifier, fit_classifier
 from shopstrata.llm.tables import read_table
 from shopstrata.llm.tasks import map_values, utf8
 from shopstrata.operators.tasks import map_batches
-from shopstrata.sources.scratch import join_side, materialize, temporary_scratch
+from shopstrata.sources.scratch import MAX_BROADCAST_ROWS, materialize, materialize_measuring, temporary_scratch
 
 # Shapes have buckets of their own, so that the many rare word pairs cannot drown them.
 WORD_BUCKETS = 1 << 18
@@ -38,6 +38,8 @@ _LOWER = string.ascii_lowercase.encode() + bytes(range(128, 256))
 _CHARACTER_CLASSES = bytes.maketrans(
     _LOWER + (string.ascii_uppercase + string.digits).encode(), b"a" * len(_LOWER) + b"A" * 26 + b"0" * 10
 )
+# The bitmap of labelled ids has 2**20 words of 64 bits.
+_BITMAP_WORD_BITS = 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,12 +87,25 @@ def train(
     valid = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     agreed = valid.agg(F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other")
     with temporary_scratch(documents.sparkSession):
-        known = join_side(agreed.select("doc_id", F.col("label").cast("int")), "labels")
-        examples = documents.select("doc_id", utf8("text").alias("text")).join(known, "doc_id")
+        texts = documents.select("doc_id", utf8("text").alias("text"))
+        examples = with_labels(texts, agreed.select("doc_id", F.col("label").cast("int")))
         rows, classes = _fit_sample(examples, max_fit_rows, max_fit_indicators)
         return fit_classifier(class_counts(examples), rows, classes, cost)
 
 
+def with_labels(texts: DataFrame, labels: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join on ``doc_id``. If labels are too many to broadcast, a bitmap of them keeps other texts from the shuffle."""
+    labels, count = materialize_measuring(labels, "labels", F.count("*"))
+    if count <= max_broadcast_rows:
+        return texts.join(F.broadcast(labels), "doc_id")
+    place = F.xxhash64(F.col("doc_id").cast("string"))
+    word, bit = F.shiftrightunsigned(place, 64 - _BITMAP_WORD_BITS), F.pmod(place, F.lit(64)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = labels.groupBy(word.alias("word")).agg(F.bit_or(one).alias("bits"))
+    sifted = texts.join(F.broadcast(bitmap), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "semi")
+    return sifted.join(labels, "doc_id")
+
+
 def class_counts(examples: DataFrame) -> np.ndarray:
     """For each ``label`` and indicator, how many of the texts hold it."""
     partial = map_batches(examples.select("label", "text"), _count_indicators, "feature int, bad long, good long")

@@ -48,6 +48,12 @@ def test_counts_cover_every_example(spark):
     assert np.array_equal(counts, expected)
 
 
+def test_labels_too_many_to_broadcast_reach_all_their_texts(spark):
+    labels = spark.range(-3000, 3000, 7).selectExpr("int(id) AS doc_id", "abs(id) % 2 AS label")
+    joined = quality.with_labels(spark.range(-5000, 5000).toDF("doc_id"), labels, max_broadcast_rows=10)
+    assert_same_rows(joined, labels)
+
+
 def test_log_count_ratios_worked_by_hand():
     ratios = svm.log_count_ratios(np.array([[0, 2], [5, 1]]))
     assert ratios == pytest.approx(np.log([(6 / 8) / (1 / 4), (2 / 8) / (3 / 4)]))

@@ -140,7 +140,9 @@ def sequences(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_id: int =
 
 def word_encoder(tokenizer_dir: str | None = None) -> TokenEncoder:
     """The standard vocabulary, from ``tokenizer_dir`` or else the folder that ``TOKENIZER_DIR`` names."""
-    return TokenEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), by_word=True)
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"name the folder that holds {VOCABULARY}, or set TOKENIZER_DIR")
+    return TokenEncoder(os.path.join(folder, VOCABULARY), by_word=True)
 
 
 def run_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

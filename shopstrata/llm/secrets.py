@@ -73,32 +73,42 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     """The highest entropy, in bits per character, of any window of a run of ``characters`` that is long enough.
 
     With counts ``c`` in a window of ``w``, the entropy is ``log w - sum(c log c) / w``. Each step
-    changes two of the counts, and so two terms of the sum.
+    changes two of the counts, and so two terms of the sum. The counts are bit fields of a few longs,
+    since a step has to copy them all, and a character is known by the first bit of its field.
     """
-    window = characters.window
+    window, width = characters.window, characters.window.bit_length()
     terms = [count * math.log2(count or 1) for count in range(window + 2)]
     growth = constant([more - less for less, more in zip(terms, terms[1:])], "array<double>")
+    places = (divmod(number, 62 // width) for number in range(len(characters.alphabet)))
+    fields = [64 * word + width * slot for word, slot in places]
+
+    def count_of(field: Column, counts: Column) -> Column:
+        return F.call_function("shiftright", counts[F.shiftright(field, 6)], field % 64).bitwiseAND(2**width - 1)
 
     def state(counts: Column, current: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), current.alias("current"), least.alias("least"))
 
-    def slide(symbols: Column) -> Column:
+    def slide(run: Column) -> Column:
         def step(before: Column, place: Column) -> Column:
-            entering, leaving, counts = symbols[place], F.get(symbols, place - window), before["counts"]
-            lost = growth[counts[leaving] - _one_if(leaving != entering)]
-            current = before["current"] + growth[counts[entering]] - F.coalesce(lost, F.lit(0.0))
-            moved = F.transform(counts, lambda count, at: count + _one_if(at == entering) - _one_if(at == leaving))
+            entering, leaving, counts = run[place], F.get(run, place - window), before["counts"]
+            lost = growth[count_of(leaving, counts) - (leaving != entering).cast("int")]
+            current = before["current"] + growth[count_of(entering, counts)] - F.coalesce(lost, F.lit(0.0))
+            moved = F.transform(counts, lambda packed, word: packed + _one(entering, word) - _one(leaving, word))
             return state(moved, current, F.least(before["least"], F.when(place >= window - 1, current)))
 
-        empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0.0), F.lit(math.inf))
-        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["least"]
+        empty = state(F.array_repeat(F.lit(0).cast("long"), fields[-1] // 64 + 1), F.lit(0.0), F.lit(math.inf))
+        return F.aggregate(F.sequence(F.lit(0), F.size(run) - 1), empty, step)["least"]
+
+    def field_of(character: Column) -> Column:
+        return F.element_at(constant(fields, "array<int>"), F.instr(F.lit(characters.alphabet), character))
 
-    symbols = F.transform(F.split(candidate, ""), lambda character: F.instr(F.lit(characters.alphabet), character) - 1)
-    return math.log2(window) - let(symbols, slide) / window
+    return math.log2(window) - let(F.transform(F.split(candidate, ""), field_of), slide) / window
 
 
-def _one_if(condition: Column) -> Column:
-    return F.when(condition, 1).otherwise(0)
+def _one(field: Column, word: Column) -> Column:
+    """What a count of 1 in ``field`` adds to the numbered ``word``."""
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), field % 64)
+    return F.when(F.shiftright(field, 6) == word, one).otherwise(0)
 
 
 def secret_spans(

@@ -19,6 +19,8 @@ from shopstrata.sources.scratch import application_folder
 # Rows go back to Spark whenever their texts and bytes add up to this size.
 BATCH_BYTES = 4 * 1024**2
 _ROW_OVERHEAD_BYTES = 256
+# Beyond this many tasks a shuffle's bookkeeping costs more than larger tasks do.
+MAX_TASKS = 50_000
 
 _LIBRARY = Path(__file__).parents[1]
 _ARCHIVE = "shopstrata-tasks.zip"
@@ -69,7 +71,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[Sequ
 
 
 def map_groups(rows: DataFrame, number: str, groups: int, function: Callable, columns: str | DataType) -> DataFrame:
-    """Apply ``function`` to the Arrow table of each group. Groups are numbered from 0 and get a task each."""
+    """Apply ``function`` to the Arrow table of each group. Groups are numbered from 0 and dealt out evenly."""
     ship_library(rows.sparkSession)
-    dealt = rows.repartitionById(groups, number).groupBy(number)
+    dealt = rows.repartitionById(min(groups, MAX_TASKS), number).groupBy(number)
     return dealt.applyInArrow(lambda table: function(table.drop_columns(number)), columns)

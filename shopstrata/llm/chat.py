@@ -88,8 +88,8 @@ class Flattener:
 
 
 def text_parts(text: Column | str) -> Column:
-    """A plain text as the only part of its turn."""
-    return F.array(F.named_struct(F.lit("type"), F.lit("text"), F.lit("text"), text))
+    """A plain text as the only part of its turn. Bytes that are not UTF-8 become the replacement character."""
+    return F.array(F.named_struct(F.lit("type"), F.lit("text"), F.lit("text"), F.make_valid_utf8(text)))
 
 
 def block_of(turn: Column, block_turns: int = BLOCK_TURNS) -> Column:

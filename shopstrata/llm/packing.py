@@ -59,7 +59,8 @@ class Bins:
 def cut_pieces(documents: DataFrame, encoder: TokenEncoder, capacity: int, end_id: int = END_ID) -> DataFrame:
     """Each row's tokens and a closing ``end_id``, in pieces of at most ``capacity``.
 
-    ``start`` counts the document's tokens before the piece, and ``doc_tokens`` all of them.
+    ``start`` counts the document's tokens before the piece, and ``doc_tokens`` all of them. Bytes that are
+    not UTF-8 are read as the replacement character.
     """
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
@@ -70,7 +71,8 @@ def cut_pieces(documents: DataFrame, encoder: TokenEncoder, capacity: int, end_i
                 some = batch.slice(first, count)
                 yield _pieces(some["doc_id"], shared.value.encode(some["text"]), capacity, end_id)
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
     return map_batches(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 

@@ -106,5 +106,11 @@ def test_only_the_seed_settles_the_layout(spark, encoder):
     assert layout(documents, 0) == layout(documents[::-1], 0) != layout(documents, 1)
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, tokenizer, encoder):
+    # The text is corrupted on purpose.
+    pieces = packing.pack(spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text"), encoder)
+    assert_same_rows([piece[:5] for piece in pieces.collect()], expected_pieces(tokenizer, [(1, "a\ufffdb")], 2048))
+
+
 def test_an_empty_table_has_no_pieces(spark, encoder):
     assert packing.pack(table(spark, "documents", []), encoder).collect() == []

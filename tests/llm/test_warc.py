@@ -5,6 +5,7 @@ import hashlib
 import io
 import tracemalloc
 from datetime import datetime, timezone
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,21 @@ def test_shuffled_chunks_are_written_once_they_are_in_order_again(spark, tmp_pat
     assert_same_rows(warc.read_archives(spark, str(tmp_path), 10_000).drop("archive"), chunks.distinct())
 
 
+def test_a_task_that_dies_and_is_run_again_leaves_every_record_once(spark, tmp_path, monkeypatch):
+    def dying(rows):
+        yield from rows[:-2]
+        raise InterruptedError
+
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    chunks = warc.page_chunks(table(spark, "pages", PAGES), CAPTURED)
+    rows = [row.asDict() for row in chunks.collect()]
+    with pytest.raises(InterruptedError):
+        list(warc._write_partition(tmp_path.as_uri(), 1000, 1, dying(rows)))
+    list(warc._write_partition(tmp_path.as_uri(), 1000, 1, iter(rows)))
+    read = warc.read_archives(spark, str(tmp_path))
+    assert_same_rows(read.select("record_id", "data"), chunks.select("record_id", "data"))
+
+
 def test_a_foreign_archive_is_read_and_a_wrong_digest_shows(spark, tmp_path):
     def record(kind, block, more=""):
         return f"WARC/1.0\r\nwarc-type: {kind}\r\n{more}content-length: {len(block)}\r\n\r\n{block}\r\n\r\n"

@@ -39,7 +39,7 @@ def weighted_table_join(facts: DataFrame, dimension: DataFrame, key: str, max_ro
     if will_be_broadcast(dimension):
         return weighted_join(facts, dimension, key)
     hot = hot_keys(facts.select(key).union(dimension.select(key)).dropna(), key, max_rows)
-    if len(hot) == MAX_NAMED_GROUPS:
+    if len(hot) > MAX_NAMED_GROUPS:
         return weighted_join(facts, dimension, key)
     if not hot:
         return _weigh(facts, _counted(dimension.repartition(key)), key)

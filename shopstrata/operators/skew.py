@@ -26,11 +26,11 @@ Plan = Callable[[DataFrame], DataFrame]
 
 
 def hot_keys(rows: DataFrame, key: str, max_rows: int = MAX_GROUP_ROWS) -> list:
-    """The keys of the largest groups that have about ``max_rows`` rows or more; ``MAX_NAMED_GROUPS`` at most."""
+    """The keys with about ``max_rows`` rows or more, largest first. The list ends one past ``MAX_NAMED_GROUPS``."""
     fraction = min(1.0, _SAMPLES_AT_LIMIT / max_rows)
     sampled = rows.select(F.col(key).alias("key")).sample(fraction, seed=0).groupBy("key").count()
     huge = sampled.where(F.col("count") >= fraction * max_rows)
-    return [row["key"] for row in huge.orderBy(F.desc("count")).take(MAX_NAMED_GROUPS)]
+    return [row["key"] for row in huge.orderBy(F.desc("count")).take(MAX_NAMED_GROUPS + 1)]
 
 
 def is_among(key: str, values: list) -> Column:
@@ -51,7 +51,7 @@ def by_group_size(rows: DataFrame, key: str, ordinary: Plan, huge: Plan, max_row
     hot = hot_keys(rows, key, max_rows)
     if not hot:
         return ordinary(rows)
-    if len(hot) == MAX_NAMED_GROUPS:
+    if len(hot) > MAX_NAMED_GROUPS:
         return huge(rows)
     is_huge = is_among(key, hot)
     return ordinary(rows.where(~is_huge)).unionByName(huge(rows.where(is_huge)))

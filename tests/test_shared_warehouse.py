@@ -1,6 +1,7 @@
 """Jobs that share one warehouse do not spoil each other's tables."""
 
 import itertools
+import threading
 
 from shopstrata.jobs import all_jobs, keeps_tables
 from shopstrata.plans import marts, raw
@@ -21,12 +22,16 @@ def versions(warehouse, *layers):
 
 
 def test_every_job_gives_its_solo_result_among_all_others_in_either_order(spark, odd_dir, tmp_path):
+    # The three runs share one SQL catalog, so they take turns at each job.
+    turns = {name: threading.Lock() for name, _ in JOBS}
+
     def run_in_turn(direction):
         results = {}
         for name, job in JOBS[:: direction or 1]:
             warehouse = Warehouse(spark, f"{tmp_path}/{direction or name}")
             quarantined = versions(warehouse, "quarantine")
-            results[name] = job(spark, odd_dir, warehouse.root).collect()
+            with turns[name]:
+                results[name] = job(spark, odd_dir, warehouse.root).collect()
             assert quarantined.items() <= versions(warehouse, "quarantine").items()
         return results
 

@@ -33,8 +33,12 @@ class Forest:
 
 
 def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each ``node`` in ``links`` (``a``, ``b``), the smallest ``first_id`` among its connected ``nodes``."""
-    linked = measured_join(nodes.select("node", "first_id"), connected_components(links), "node")
-    members = materialize(linked, "members")
+    """The smallest ``first_id`` that ``links`` (``a``, ``b``) lead to from each ``node``, as its ``component_id``.
+
+    Nodes without links or further ``copies``, which are most, are left out: their one row is its own group.
+    """
+    linked = measured_join(nodes, connected_components(links), "node", "left")
+    shared = linked.where("component IS NOT NULL OR copies > 1")
+    members = materialize(shared.selectExpr("node", "first_id", "coalesce(component, node) AS component"), "members")
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return measured_join(members, smallest, "component").select("node", "component_id")

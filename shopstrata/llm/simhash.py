@@ -80,15 +80,16 @@ def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, max_bu
         raise ValueError(f"the fuzzy keys find distances from 0 to {golay.MAX_DISTANCE}, not {max_distance}")
     stored = materialize(rows, "fingerprints")
 
-    def label_nodes() -> DataFrame:
-        distinct = stored.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
+    def label_shared_nodes() -> DataFrame:
+        distinct = stored.groupBy(F.col("fingerprint").alias("node"))
+        distinct = distinct.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         nodes, count = materialize_measuring(distinct, "nodes", F.count("*"))
-        linked = smallest_reachable(nodes, _links(nodes.select("node"), count, max_distance, max_bucket))
-        component_id = F.coalesce("component_id", "first_id").alias("component_id")
-        return nodes.join(linked, "node", "left").select(F.col("node").alias("fingerprint"), component_id)
+        links = _links(nodes.select("node"), count, max_distance, max_bucket)
+        return smallest_reachable(nodes, links).withColumnRenamed("node", "fingerprint")
 
-    labels = materialize_step(rows.sparkSession, "groups", label_nodes)
-    return measured_join(stored, labels, "fingerprint").select(*rows.columns, "component_id")
+    labels = materialize_step(rows.sparkSession, "groups", label_shared_nodes)
+    labelled = measured_join(stored, labels, "fingerprint", "left")
+    return labelled.select(*rows.columns, F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _links(nodes: DataFrame, count: int, max_distance: int, max_bucket: int) -> DataFrame:

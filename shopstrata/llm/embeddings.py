@@ -1,48 +1,42 @@
 """Near-duplicate embeddings, found through a small-world graph per shard.
 
 Equal vectors are a single node. Nodes are dealt at random into shards of a bounded size, so a crowd of
-near copies is spread over all of them. Each shard's graph is built once and stored. Then every vector
-queries every shard, in one task per pair of shards, which counts the links of its rows and passes on only
-enough of them to connect the same rows. The number of searches is that of the nodes times the shards.
+near copies is spread over all of them. Each shard's graph is built once and stored in the shared scratch
+folder. Then every vector queries every shard, in one task per pair of shards. The task reads its two graphs
+from that folder, counts the links of its rows and passes on only enough of them to connect the same rows.
+The number of searches is that of the nodes times the shards.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopstrata.llm.groups import Forest, smallest_reachable
 from shopstrata.llm.hnsw import DEGREE, Graph
 from shopstrata.llm.shard_search import Search, Shard, merged_links, query_shard
 from shopstrata.llm.tables import read_table
+from shopstrata.llm.tasks import locate
 from shopstrata.operators.skew import measured_join
-from shopstrata.operators.tasks import map_groups
-from shopstrata.sources.scratch import materialize, materialize_measuring
+from shopstrata.operators.tasks import map_groups, map_rows
+from shopstrata.sources.files import FileStore
+from shopstrata.sources.scratch import materialize, materialize_measuring, materialize_step, scratch_folder
 
 # The components of all vectors in one shard. A task holds two shards, at about 30 bytes per component.
 SHARD_COMPONENTS = 6_000_000
 
 # A node's links and name weigh as much as this many components.
 _NODE_OVERHEAD = 16
-_FINDINGS = pa.schema(
-    [
-        ("node", pa.string()),
-        ("n_links", pa.int64()),
-        ("root", pa.string()),
-        ("query_shard", pa.int32()),
-        ("shard", pa.int32()),
-        ("beam", pa.int32()),
-        ("recall", pa.float64()),
-    ]
-)
+_FINDINGS = "node string, n_links long, root string, audit struct<query_shard int, shard int, beam int, recall double>"
 
 
 class NearDuplicates(NamedTuple):
@@ -62,64 +56,64 @@ def near_duplicate_vectors(
     that is null, empty or zero, or has a null or non-finite component, links with nothing. Repeated rows link
     with each other, and a null id links but is never kept. Other columns are ignored, and no rows give no rows.
     """
-    named = embeddings.select("vec_id", "embedding", _node_of(F.col("embedding")).alias("node"))
-    rows = materialize(named.drop("embedding"), "vector-rows")
-    distinct = named.where(F.col("node").isNotNull()).groupBy("node")
-    distinct = distinct.agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
-    )
-    nodes, components = materialize_measuring(distinct, "vectors", F.sum(F.size("embedding") + _NODE_OVERHEAD))
+    spark, named = embeddings.sparkSession, embeddings.select("vec_id", "embedding", _node_of(F.col("embedding")))
+    rows = materialize(named.select("vec_id", "node", F.size("embedding").alias("length")), "vector-rows")
+    distinct = rows.dropna(subset="node").groupBy("node", "length")
+    distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    nodes, components = materialize_measuring(distinct, "nodes", F.sum(F.col("length") + _NODE_OVERHEAD))
 
     # The fewest shards that fit in memory, and whose pairs still keep every core busy.
-    cores = embeddings.sparkSession.sparkContext.defaultParallelism
-    shards = math.ceil(max((components or 0) / shard_components, math.sqrt(2 * cores)))
-    findings = materialize(_search_shards(_build_shards(nodes, shards), shards, search), "vector-links")
-
-    linked = findings.where(F.col("node").isNotNull())
-    counts = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    labels = smallest_reachable(nodes, linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    per_node = nodes.join(counts.join(labels, "node"), "node", "left").select(
-        "node",
-        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component_id", "first_id").alias("component_id"),
-    )
+    shards = math.ceil(max((components or 0) / shard_components, math.sqrt(2 * spark.sparkContext.defaultParallelism)))
+    findings = materialize_step(spark, "links", lambda: _search_shards(spark, _build_shards(named, shards), search))
+
+    linked = findings.dropna(subset="node")
+    link_counts = linked.select("node", "n_links").union(nodes.where("copies > 1").selectExpr("node", "copies - 1"))
+    labels = smallest_reachable(nodes, linked.selectExpr("node AS a", "root AS b"))
+    labels = labels.join(link_counts.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
     component_id = F.coalesce("component_id", "vec_id")
-    groups = measured_join(rows, per_node.where("n_links > 0"), "node", "left").select(
+    groups = measured_join(rows, labels, "node", "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
         F.coalesce(component_id == F.col("vec_id"), F.lit(False)).alias("kept"),
     )
-    return NearDuplicates(groups, findings.where(F.isnull("node")).select("query_shard", "shard", "beam", "recall"))
+    return NearDuplicates(groups, findings.dropna(subset="audit").select("audit.*"))
 
 
 def _node_of(vector: Column) -> Column:
     """A 128-bit name that equal vectors share; null for a vector without a direction."""
     is_finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
     name = F.concat_ws("-", *[F.hex(F.xxhash64(F.lit(seed), vector)) for seed in (0, 1)])
-    return F.when(is_finite & F.exists(vector, lambda component: component != 0), name)
+    return F.when(is_finite & F.exists(vector, lambda component: component != 0), name).alias("node")
+
 
+def _build_shards(named: DataFrame, shards: int) -> list[str]:
+    """Store the nodes with their ``links`` in the layers of their shard's graph, and return each shard's folder."""
+    distinct = named.dropna(subset="node").groupBy("node")
+    nodes = distinct.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+    shard = F.pmod(F.hash("node"), F.lit(shards))
+    columns = f"{nodes.schema.toDDL()}, links array<array<int>>"
+    graphs = map_groups(nodes.withColumn("shard", shard), "shard", shards, _build, columns)
 
-def _build_shards(nodes: DataFrame, shards: int) -> DataFrame:
-    """The nodes with their ``shard``, and their ``links`` in its graph's layers, lowest first."""
-    rows = nodes.select("node", "copies", "embedding", F.pmod(F.hash("node"), F.lit(shards)).alias("shard"))
-    columns = f"{rows.schema.toDDL()}, links array<array<int>>"
-    return materialize(map_groups(rows.withColumn("task", rows["shard"]), "task", shards, _build, columns), "graphs")
+    folder = scratch_folder(named.sparkSession, "graphs")
+    graphs.withColumn("shard", shard).write.partitionBy("shard").parquet(folder)
+    store = FileStore(named.sparkSession, folder)
+    return [store.qualified(f"{folder}/{name}") for name in store.names_in(folder) if name.startswith("shard=")]
 
 
 def _build(shard: pa.Table) -> pa.Table:
     built = []
-    for rows in _by_length(shard):
+    for rows in _by_length(shard).values():
         layers = Graph.build(_unit_vectors(rows), DEGREE).layers
         links = [[layer[node] for layer in layers if node < len(layer)] for node in range(len(rows))]
         built.append(rows.append_column("links", pa.array(links, pa.list_(pa.list_(pa.int32())))))
     return pa.concat_tables(built)
 
 
-def _by_length(rows: pa.Table) -> list[pa.Table]:
+def _by_length(rows: pa.Table) -> dict[int, pa.Table]:
     """The rows of each vector length, in the order of their names: random, and the same in every task."""
     lengths = pc.list_value_length(rows["embedding"])
-    return [rows.filter(pc.equal(lengths, length)).sort_by("node") for length in pc.unique(lengths)]
+    return {length: rows.filter(pc.equal(lengths, length)).sort_by("node") for length in lengths.unique().to_pylist()}
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
@@ -141,24 +135,22 @@ def _load(rows: pa.Table) -> Shard:
     return Shard(vectors, Graph(vectors.astype(np.float32), layers))
 
 
-def _search_shards(graphs: DataFrame, shards: int, search: Search) -> DataFrame:
-    paired = graphs.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    low, high = F.least("shard", "partner"), F.greatest("shard", "partner")
-    numbered = paired.withColumn("task", F.shiftright(high * (high + 1), 1) + low)
-    tasks = shards * (shards + 1) // 2
-    return map_groups(numbered, "task", tasks, partial(_search_pair, search), from_arrow_schema(_FINDINGS))
+def _search_shards(spark: SparkSession, folders: list[str], search: Search) -> DataFrame:
+    pairs = len(folders) * (len(folders) + 1) // 2
+    return map_rows(spark.range(0, pairs, 1, max(pairs, 1)), partial(_search_pairs, folders, search), _FINDINGS)
 
 
-def _search_pair(search: Search, pair: pa.Table) -> pa.Table:
-    numbers, findings = sorted({pair["shard"][0].as_py(), pair["partner"][0].as_py()}), []
-    for rows in _by_length(pair):
-        sides = [rows.filter(pc.equal(rows["shard"], number)) for number in numbers]
-        if all(map(len, sides)):
-            findings += _link_sides(sides, numbers, search)
-    return pa.Table.from_pylist(findings, _FINDINGS)
+def _search_pairs(folders: list[str], search: Search, pairs: Iterator[dict]) -> Iterator[tuple]:
+    for pair in pairs:
+        high = (math.isqrt(8 * pair["id"] + 1) - 1) // 2
+        numbers = sorted({pair["id"] - high * (high + 1) // 2, high})
+        places = [locate(folders[number]) for number in numbers]
+        stored = [_by_length(pq.read_table(path, filesystem=system, partitioning=None)) for system, path in places]
+        for length in stored[0].keys() & stored[-1].keys():
+            yield from _link_sides([shard[length] for shard in stored], numbers, search)
 
 
-def _link_sides(sides: list[pa.Table], numbers: list[int], search: Search) -> list[dict]:
+def _link_sides(sides: list[pa.Table], numbers: list[int], search: Search) -> Iterator[tuple]:
     """The audits, and each linked node's count and root, for one shard with itself or two with each other."""
     shards = [_load(side) for side in sides]
     outcomes = [query_shard(asking.vectors, asked, search) for asking, asked in zip(shards, shards[::-1])]
@@ -175,11 +167,10 @@ def _link_sides(sides: list[pa.Table], numbers: list[int], search: Search) -> li
 
     linked = np.flatnonzero(counts)
     names, roots = (both["node"].take(rows).to_pylist() for rows in (linked, forest.roots[linked]))
-    audits = [
-        {"query_shard": asking, "shard": asked, "beam": outcome.beam, "recall": outcome.recall}
-        for asking, asked, outcome in zip(numbers, numbers[::-1], outcomes)
-    ]
-    return audits + [dict(node=n, n_links=count, root=root) for n, count, root in zip(names, counts[linked], roots)]
+    for name, count, root in zip(names, counts[linked].tolist(), roots):
+        yield name, count, root, None
+    for asking, asked, outcome in zip(numbers, numbers[::-1], outcomes):
+        yield None, None, None, (asking, asked, outcome.beam, outcome.recall)
 
 
 def run_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
-"""Python functions of whole texts as columns, and the number of tasks for work that grows on the way."""
+"""What the operators' Python tasks have in common."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from shopstrata.operators.tasks import ship_library
+from shopstrata.operators.tasks import MAX_TASKS, ship_library
 
 
 def utf8(text: Column | str) -> Column:
@@ -20,8 +22,14 @@ def utf8(text: Column | str) -> Column:
 
 
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
-    """Enough tasks to use every core, and to give none much more than ``work_per_task``."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
+    """Enough tasks to use every core, and if possible to give none more than ``work_per_task``."""
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(work / work_per_task), MAX_TASKS))
+
+
+def locate(address: str) -> tuple[FileSystem, str]:
+    """The file system and path under which a task opens what Spark knows by a qualified ``address``."""
+    scheme, _, rest = address.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
 def map_values(function: Callable, result_type: str, *columns: Column | str) -> Column:

@@ -14,15 +14,13 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.llm.tables import read_table
-from shopstrata.llm.tasks import utf8
+from shopstrata.llm.tasks import locate, utf8
 from shopstrata.llm.warc_format import Chunk, Header, decode_records, encode_records, read_payload
 from shopstrata.operators.skew import measured_join
 from shopstrata.operators.tasks import map_rows
@@ -101,8 +99,8 @@ def write_archives(
 ) -> DataFrame:
     """Write chunks in record order to ``.warc.gz`` files in a new or empty folder, and list these files.
 
-    A file gets its name only once it is complete. A task that is run again writes the same names, so a
-    lost executor leaves no record twice. The file ``_SUCCESS`` marks a finished folder.
+    A file gets its name only once it is complete. A task that is run again on the same rows writes the
+    same names, so a lost executor leaves no record twice. The file ``_SUCCESS`` marks a finished folder.
     """
     store = FileStore(chunks.sparkSession, folder)
     if store.exists(folder) and store.has_entry(folder, ""):
@@ -116,7 +114,7 @@ def write_archives(
 
 
 def _write_partition(folder: str, max_archive_bytes: int, level: int, rows: Iterator[dict]) -> Iterator[tuple]:
-    (system, root), fields = _locate(folder), len(Header._fields)
+    (system, root), fields = locate(folder), len(Header._fields)
     values = (tuple(row.values()) for row in rows)
     portions = encode_records(((Header(*row[:fields]), Chunk(*row[fields:])) for row in values), level)
     for number, first in enumerate(portions):
@@ -144,7 +142,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 
 def _read_files(chunk_bytes: int, files: Iterator[dict]) -> Iterator[tuple]:
     for file in files:
-        system, path = _locate(file["path"])
+        system, path = locate(file["path"])
         with io.BufferedReader(system.open_input_stream(path), 1024**2) as stream:
             try:
                 for header, chunk in decode_records(stream, chunk_bytes):
@@ -153,11 +151,6 @@ def _read_files(chunk_bytes: int, files: Iterator[dict]) -> Iterator[tuple]:
                 raise ValueError(f"cannot read {file['path']}: {error}") from error
 
 
-def _locate(address: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = address.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def list_records(chunks: DataFrame) -> DataFrame:
     """One row per record, from its last chunk.
 

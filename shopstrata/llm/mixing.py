@@ -22,7 +22,6 @@ from shopstrata.llm.tables import read_table
 from shopstrata.llm.tasks import task_count
 from shopstrata.operators.frames import join_null_safe
 from shopstrata.operators.sequences import Scan, scan_in_chunks
-from shopstrata.operators.skew import measured_join
 from shopstrata.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,10 +43,15 @@ _SOURCES = pa.schema(
 
 
 class Mix(NamedTuple):
-    """``documents`` tells how much is ``taken`` of each document, and ``pieces`` which words fill each ``slot``."""
+    """Three views of a mix.
+
+    ``documents`` tells how much is ``taken`` of each document, and ``pieces`` which words fill each ``slot``.
+    ``rows`` has every input row, with all its columns, as often as it is taken; from half of it counts as once.
+    """
 
     documents: DataFrame
     pieces: DataFrame
+    rows: DataFrame
 
 
 def word_count(text: Column | str) -> Column:
@@ -105,7 +109,9 @@ def mix_sources(
     pieces = filled.select("slot", "offset", "source", "doc_id", "epoch", "start", "length")
     taken = pieces.groupBy("doc_id", "source").agg(F.sum("length").alias("taken"))
     report = join_null_safe(planned, taken, ["doc_id", "source"], "left").fillna({"taken": 0})
-    return Mix(report.select("doc_id", "size", "source_size", "target", "taken", "source"), pieces)
+    report = report.select("doc_id", "size", "source_size", "target", "taken", "source")
+    has_size = F.col("text").rlike(WORD) if size is None else size > 0
+    return Mix(report, pieces, _taken_rows(documents.where(has_size), report, seed))
 
 
 def _plan_sources(spark: SparkSession, totals: dict, targets: dict, block_size: int) -> tuple[DataFrame, int]:
@@ -120,11 +126,16 @@ def _plan_sources(spark: SparkSession, totals: dict, targets: dict, block_size:
     return spark.createDataFrame(pa.Table.from_pylist(rows, _SOURCES)), end
 
 
+def _draw(seed: int, epoch: Column) -> Column:
+    """The number by which a document is shuffled in an epoch."""
+    return F.xxhash64(F.lit(seed), epoch.cast("long"), "doc_id")
+
+
 def _cut_blocks(planned: DataFrame, block_size: int, seed: int) -> DataFrame:
     """The pieces of documents in each source's numbered blocks. A source is known by its ``first_point``."""
     wanted = planned.where("size > 0 and quota > 0").drop("target", "source_size", "end_point")
     repeated = wanted.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
-    shuffled = repeated.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+    shuffled = repeated.withColumn("draw", _draw(seed, F.col("epoch")))
     lined_up = scan_in_chunks(shuffled, Scan(["first_point"], ["epoch", "draw", "doc_id"], {"end": F.col("size")}))
 
     begin, end = F.col("end") - F.col("size"), F.least("end", "quota")
@@ -172,13 +183,14 @@ def _earlier_points_below(limit: str, bits: int) -> Column:
     return F.expr(" + ".join(counts))
 
 
-def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
-    """Each row of ``documents``, with all its columns, as often as the mix takes it; from half of it counts as once."""
-    key = F.struct("doc_id", "source").alias("key")
-    copies = mix.documents.where("2 * taken >= size and size > 0")
-    copies = copies.select(key, F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    joined = measured_join(documents.select(key, F.struct("*").alias("document")), copies, "key")
-    return joined.select(F.inline(F.array_repeat("document", F.col("copies"))))
+def _taken_rows(documents: DataFrame, report: DataFrame, seed: int) -> DataFrame:
+    """A source is taken up to some epoch and draw. Every row can be held against these, so no text is shuffled."""
+    epoch = (F.round(F.try_divide("taken", "size")) - 1).cast("int")
+    last = F.max(F.struct(epoch.alias("epoch"), _draw(seed, epoch).alias("draw"))).alias("last")
+    ends = report.where(epoch >= 0).groupBy("source").agg(last)
+    rows = documents.select("doc_id", "source", F.struct("*").alias("row"))
+    copies = F.col("last.epoch") + (_draw(seed, F.col("last.epoch")) <= F.col("last.draw")).cast("int")
+    return join_null_safe(rows, F.broadcast(ends), ["source"]).select(F.inline(F.array_repeat("row", copies)))
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def test_mixed_documents_are_repeated_with_all_their_columns(spark, mix):
     copies = {row.doc_id: math.floor(row.taken / row.size + 0.5) for row in mix.documents.where("size > 0").collect()}
     expected = table(spark, "documents", [row for row in DOCUMENTS for _ in range(copies.get(row[0], 0))])
     assert set(copies.values()) >= {0, 1, 3}
-    assert_same_rows(mixing.mixed_documents(table(spark, "documents", DOCUMENTS), mix), expected)
+    assert_same_rows(mix.rows, expected)
 
 
 def test_sizes_may_be_given_and_the_mix_may_be_smaller(spark):

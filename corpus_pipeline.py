@@ -39,7 +39,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row from none to three times, so that the sources reach their weights. Rows without words go."""
-    return mixing.mixed_documents(docs, mixing.mix_sources(docs, mixing.cycled_weights))
+    return mixing.mix_sources(docs, mixing.cycled_weights).rows
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

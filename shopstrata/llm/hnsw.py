@@ -15,7 +15,13 @@ BUILD_BEAM = 48
 NONE = -1
 
 _MAX_WAVE = 512
-_QUERIES_AT_ONCE = 512
+_QUERIES_AT_ONCE = 2048
+# Neighbours' vectors are fetched in portions of this many components, which stay in the processor's cache.
+_COMPONENTS_AT_ONCE = 65_536
+
+# An entry of a beam is one integer that sorts best first: its distance, its node, and a bit once it is expanded.
+_SCORE_STEPS = 2**20
+_EMPTY = (4 * _SCORE_STEPS << 33) - 1
 
 
 @dataclass(frozen=True)
@@ -57,29 +63,39 @@ class Graph:
         return entries
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return np.where(nodes == NONE, -np.inf, (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0])
+        scores = np.empty((*nodes.shape, 1), np.float32)
+        step = max(_COMPONENTS_AT_ONCE // (nodes.shape[1] * queries.shape[1]), 1)
+        for rows in (slice(first, first + step) for first in range(0, len(nodes), step)):
+            np.matmul(self.vectors.take(nodes[rows], axis=0), queries[rows, :, None], out=scores[rows])
+        return np.where(nodes == NONE, -np.inf, scores[:, :, 0])
 
     def _walk(self, queries: np.ndarray, entries: np.ndarray, level: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Beam search: every query expands its best node not yet expanded, until its beam has none."""
+        """Beam search: every query expands its best node not yet expanded, until its beam has none.
+
+        Visited nodes need no record, as one that has left a beam is too far to enter it again.
+        """
         links, rows = self.layers[level], np.arange(len(queries))
-        found = np.full((len(queries), beam), NONE, np.int32)
-        found[:, 0] = entries
-        scores, is_open = self._scores(queries, found), found != NONE
-        # The extra column is the one that NONE indexes.
-        seen = np.zeros((len(queries), len(links) + 1), bool)
-        seen[rows, entries] = True
-        while len(rows := rows[is_open[rows].any(axis=1)]):
-            best = is_open[rows].argmax(axis=1)
-            is_open[rows, best] = False
-            neighbours = links[found[rows, best]]
-            cells = rows[:, None] * seen.shape[1] + neighbours % seen.shape[1]
-            neighbours[seen.take(cells)] = NONE
-            seen.put(cells, True)
-            both = np.hstack([scores[rows], self._scores(queries[rows], neighbours)])
-            kept = _best_cells(both, beam)
-            scores[rows], found[rows] = both.take(kept), np.hstack([found[rows], neighbours]).take(kept)
-            is_open[rows] = np.hstack([is_open[rows], neighbours != NONE]).take(kept)
-        return found, scores
+        finished, beams = np.empty((len(queries), beam), np.int64), np.full((len(queries), beam), _EMPTY)
+        beams[:, 0] = _entries(self._scores(queries, entries[:, None])[:, 0], entries)
+        while len(rows):
+            is_expanded = beams & 1
+            is_done, best = is_expanded.all(axis=1), is_expanded.argmin(axis=1)
+            if is_done.any():
+                finished[rows[is_done]] = beams[is_done]
+                rows, beams, queries, best = (values[~is_done] for values in (rows, beams, queries, best))
+            cells = np.arange(len(rows)), best
+            beams[cells] |= 1
+            self._offer(beams, queries, links[_nodes(beams[cells])])
+        return _nodes(finished), _scores_of(finished)
+
+    def _offer(self, beams: np.ndarray, queries: np.ndarray, neighbours: np.ndarray) -> None:
+        """Merge into each beam the neighbours that beat its last entry and are not in it yet."""
+        scores = self._scores(queries, neighbours)
+        rows, columns = np.nonzero(scores > _scores_of(beams[:, -1:]) + 1 / _SCORE_STEPS)
+        is_new = (_nodes(beams)[rows] != neighbours[rows, columns, None]).all(axis=1)
+        cells, offered = (rows[is_new], columns[is_new]), np.full(neighbours.shape, _EMPTY)
+        offered[cells] = _entries(scores[cells], neighbours[cells])
+        beams[:] = np.sort(np.hstack([beams, offered]), axis=1)[:, : beams.shape[1]]
 
     def _insert(self, wave: np.ndarray, top: int, degree: int, beam: int) -> None:
         vectors = self.vectors[wave]
@@ -125,6 +141,18 @@ class Graph:
             links[nodes] = candidates[:, :room]
 
 
+def _entries(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return ((1 - scores) * _SCORE_STEPS).astype(np.int64) << 33 | nodes.astype(np.int64) << 1
+
+
+def _nodes(entries: np.ndarray) -> np.ndarray:
+    return (entries >> 1).astype(np.int32)
+
+
+def _scores_of(entries: np.ndarray) -> np.ndarray:
+    return 1 - (entries >> 33).astype(np.float32) / _SCORE_STEPS
+
+
 def _best_cells(scores: np.ndarray, count: int) -> np.ndarray:
     """The flat indices of each row's ``count`` highest scores, best first."""
     return np.argsort(-scores, axis=1)[:, :count] + np.arange(len(scores))[:, None] * scores.shape[1]

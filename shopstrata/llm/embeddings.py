@@ -63,7 +63,7 @@ def near_duplicate_vectors(
     nodes, components = materialize_measuring(distinct, "nodes", F.sum(F.col("length") + _NODE_OVERHEAD))
 
     # The fewest shards that fit in memory, and whose pairs still keep every core busy.
-    shards = math.ceil(max((components or 0) / shard_components, math.sqrt(2 * spark.sparkContext.defaultParallelism)))
+    shards = max(math.ceil((components or 0) / shard_components), math.isqrt(2 * spark.sparkContext.defaultParallelism))
     findings = materialize_step(spark, "links", lambda: _search_shards(spark, _build_shards(named, shards), search))
 
     linked = findings.dropna(subset="node")

@@ -7,7 +7,7 @@ then publishes a small numbered pointer file::
     <root>/<layer>/<table>/data-<id>/part-*.parquet
     <root>/<layer>/<table>/versions/0000000002.json
 
-Readers follow the highest pointer. A folder that no pointer names is simply never read. Nothing is
+Readers follow the highest pointer. A folder that no pointer names is simply never read. No version is
 deleted here; :meth:`Warehouse.unused_folders` tells a retention job what it may remove.
 """
 

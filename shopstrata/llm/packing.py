@@ -111,7 +111,8 @@ def pack(
     checksum = F.crc32("ids").alias("ids_crc32")
     pieces = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *(["ids"] if with_ids else []))
 
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start", salt_of("doc_id", hot_keys(documents, "doc_id")))
+    # The checksum scatters different texts under one id, and the salt the many copies of one row.
+    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids_crc32", salt_of("doc_id", hot_keys(documents, "doc_id")))
     dealt = pieces.withColumn("draw", draw).withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
     columns = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
     return map_groups(dealt, "group", groups, partial(_pack_group, capacity, groups), columns)

@@ -106,6 +106,14 @@ def test_only_the_seed_settles_the_layout(spark, encoder):
     assert layout(documents, 0) == layout(documents[::-1], 0) != layout(documents, 1)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_under_one_id_are_dealt_to_all_groups(spark, encoder, doc_id):
+    documents = table(spark, "documents", [(doc_id, prose(5, n)) for n in range(1000)])
+    # A sequence has room for everything, so each one holds a whole group.
+    pieces = packing.pack(documents, encoder, capacity=10**6, group_bytes=10_000)
+    assert max(row["count"] for row in pieces.groupBy("sequence_id").count().collect()) < 200
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark, tokenizer, encoder):
     # The text is corrupted on purpose.
     pieces = packing.pack(spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text"), encoder)

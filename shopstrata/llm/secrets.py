@@ -66,6 +66,9 @@ ALLOW_LIST = (
 
 REDACTED = "[REDACTED]"
 
+# An array of single characters takes many times the memory of its text, so long texts are handled in blocks.
+BLOCK_CHARS = 256
+
 _OCCURRENCES = "array<struct<value: string, end: int>>"
 
 
@@ -111,6 +114,13 @@ def _one(field: Column, word: Column) -> Column:
     return F.when(F.shiftright(field, 6) == word, one).otherwise(0)
 
 
+def looks_random(candidate: Column, characters: CharacterClass) -> Column:
+    """Whether any window of a run reaches ``min_bits``. Blocks overlap, so that every window lies whole in one."""
+    overlapping = f"(?=(.{{{characters.window},{BLOCK_CHARS + characters.window - 1}}}+)).{{1,{BLOCK_CHARS}}}+"
+    blocks = F.regexp_extract_all(candidate, F.lit(overlapping), 1)
+    return F.exists(blocks, lambda block: peak_entropy(block, characters) >= characters.min_bits)
+
+
 def secret_spans(
     text: Column | str,
     formats: Sequence[Format] = FORMATS,
@@ -135,7 +145,7 @@ def secret_spans(
     def of_class(rank: int, characters: CharacterClass) -> Column:
         def secret_length(run: Column) -> Column:
             allowed = run.rlike("|".join(f"(?:{pattern})" for pattern in allow_list)) if allow_list else F.lit(False)
-            return F.when(allowed, None).when(peak_entropy(run, characters) >= characters.min_bits, F.length(run))
+            return F.when(allowed, None).when(looks_random(run, characters), F.length(run))
 
         member = f"[{re.escape(characters.alphabet)}]"
         return _spans(text, f"(?<!{member}){member}{{{characters.window},}}", rank, characters.kind, secret_length)
@@ -170,21 +180,29 @@ def _spans(text: Column, pattern: str, rank: int, kind: str, secret_length: Call
 def redact(text: Column, spans: Column, marker: str = REDACTED) -> Column:
     """``text`` with ``marker`` in place of each secret of its ``spans``; secrets that touch get one marker."""
 
-    def pieces(characters: Column, found: Column) -> Column:
+    def pieces(blocks: Column, found: Column) -> Column:
         # With starts and ends each in order, text is uncovered just where an end comes before the next start.
         firsts = F.array_prepend(F.sort_array(found["end"]), 0)
-        ends = F.array_append(F.sort_array(found["secret_start"]), F.size(characters))
+        ends = F.array_append(F.sort_array(found["secret_start"]), F.length(text))
         gaps = F.zip_with(firsts, ends, lambda first, end: F.struct(first.alias("first"), (end - first).alias("size")))
         kept = F.filter(gaps, lambda gap, number: (gap["size"] > 0) | (number == 0) | (number == F.size(found)))
-        return F.transform(kept, lambda gap: F.array_join(F.slice(characters, gap["first"] + 1, gap["size"]), ""))
+        return F.transform(kept, lambda gap: _excerpt(blocks, gap["first"], gap["size"]))
 
     def rewritten(found: Column) -> Column:
-        joined = F.array_join(let(F.split(text, ""), lambda characters: pieces(characters, found)), marker)
+        in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}+"), 0)
+        joined = F.array_join(let(in_blocks, lambda blocks: pieces(blocks, found)), marker)
         return F.when(F.size(found) > 0, joined).otherwise(text)
 
     return let(spans, rewritten)
 
 
+def _excerpt(blocks: Column, first: Column, size: Column) -> Column:
+    """``size`` characters from place ``first``. A plain substring would walk the text from its start each time."""
+    skipped = first % BLOCK_CHARS
+    before, further = (F.floor(chars / BLOCK_CHARS).cast("int") for chars in (first, skipped + size))
+    return F.substring(F.array_join(F.slice(blocks, before + 1, further + 1), ""), skipped + 1, size)
+
+
 def scan_secrets(documents: DataFrame, **rules: Sequence) -> DataFrame:
     """Each row's ``doc_id`` and the ``spans`` that :func:`secret_spans` finds in its ``text`` under ``rules``.
 

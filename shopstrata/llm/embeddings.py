@@ -4,7 +4,8 @@ Equal vectors are a single node. Nodes are dealt at random into shards of a boun
 near copies is spread over all of them. Each shard's graph is built once and stored in the shared scratch
 folder. Then every vector queries every shard, in one task per pair of shards. The task reads its two graphs
 from that folder, counts the links of its rows and passes on only enough of them to connect the same rows.
-The number of searches is that of the nodes times the shards.
+Where only Spark can open the folder, the graphs reach the same tasks by a shuffle. The number of searches is
+that of the nodes times the shards.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from shopstrata.llm.groups import Forest, smallest_reachable
 from shopstrata.llm.hnsw import DEGREE, Graph
 from shopstrata.llm.shard_search import Search, Shard, merged_links, query_shard
 from shopstrata.llm.tables import read_table
-from shopstrata.llm.tasks import locate
+from shopstrata.llm.tasks import can_locate, locate
 from shopstrata.operators.skew import measured_join
 from shopstrata.operators.tasks import map_groups, map_rows
 from shopstrata.sources.files import FileStore
@@ -64,7 +67,7 @@ def near_duplicate_vectors(
 
     # The fewest shards that fit in memory, and whose pairs still keep every core busy.
     shards = max(math.ceil((components or 0) / shard_components), math.isqrt(2 * spark.sparkContext.defaultParallelism))
-    findings = materialize_step(spark, "links", lambda: _search_shards(spark, _build_shards(named, shards), search))
+    findings = materialize_step(spark, "links", lambda: _search_shards(named, shards, search))
 
     linked = findings.dropna(subset="node")
     link_counts = linked.select("node", "n_links").union(nodes.where("copies > 1").selectExpr("node", "copies - 1"))
@@ -87,18 +90,13 @@ def _node_of(vector: Column) -> Column:
     return F.when(is_finite & F.exists(vector, lambda component: component != 0), name).alias("node")
 
 
-def _build_shards(named: DataFrame, shards: int) -> list[str]:
-    """Store the nodes with their ``links`` in the layers of their shard's graph, and return each shard's folder."""
+def _build_shards(named: DataFrame, shards: int) -> DataFrame:
+    """The nodes with their ``shard``, and their ``links`` in the layers of its graph."""
     distinct = named.dropna(subset="node").groupBy("node")
     nodes = distinct.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     shard = F.pmod(F.hash("node"), F.lit(shards))
     columns = f"{nodes.schema.toDDL()}, links array<array<int>>"
-    graphs = map_groups(nodes.withColumn("shard", shard), "shard", shards, _build, columns)
-
-    folder = scratch_folder(named.sparkSession, "graphs")
-    graphs.withColumn("shard", shard).write.partitionBy("shard").parquet(folder)
-    store = FileStore(named.sparkSession, folder)
-    return [store.qualified(f"{folder}/{name}") for name in store.names_in(folder) if name.startswith("shard=")]
+    return map_groups(nodes.withColumn("shard", shard), "shard", shards, _build, columns).withColumn("shard", shard)
 
 
 def _build(shard: pa.Table) -> pa.Table:
@@ -135,19 +133,45 @@ def _load(rows: pa.Table) -> Shard:
     return Shard(vectors, Graph(vectors.astype(np.float32), layers))
 
 
-def _search_shards(spark: SparkSession, folders: list[str], search: Search) -> DataFrame:
+def _search_shards(named: DataFrame, shards: int, search: Search) -> DataFrame:
+    spark, graphs = named.sparkSession, _build_shards(named, shards)
+    folder = scratch_folder(spark, "graphs")
+    graphs.write.partitionBy("shard").parquet(folder)
+    store = FileStore(spark, folder)
+    if not can_locate(store.qualified(folder)):
+        return _search_shuffled(spark.read.schema(graphs.schema).parquet(folder), shards, search)
+
+    folders = [store.qualified(f"{folder}/{name}") for name in store.names_in(folder) if name.startswith("shard=")]
     pairs = len(folders) * (len(folders) + 1) // 2
-    return map_rows(spark.range(0, pairs, 1, max(pairs, 1)), partial(_search_pairs, folders, search), _FINDINGS)
+    return map_rows(spark.range(0, pairs, 1, max(pairs, 1)), partial(_search_stored, folders, search), _FINDINGS)
 
 
-def _search_pairs(folders: list[str], search: Search, pairs: Iterator[dict]) -> Iterator[tuple]:
+def _search_stored(folders: list[str], search: Search, pairs: Iterator[dict]) -> Iterator[tuple]:
     for pair in pairs:
         high = (math.isqrt(8 * pair["id"] + 1) - 1) // 2
         numbers = sorted({pair["id"] - high * (high + 1) // 2, high})
         places = [locate(folders[number]) for number in numbers]
         stored = [_by_length(pq.read_table(path, filesystem=system, partitioning=None)) for system, path in places]
-        for length in stored[0].keys() & stored[-1].keys():
-            yield from _link_sides([shard[length] for shard in stored], numbers, search)
+        yield from _search_pair(stored, numbers, search)
+
+
+def _search_shuffled(graphs: DataFrame, shards: int, search: Search) -> DataFrame:
+    fields = pa.struct(to_arrow_schema(DataType.fromDDL(_FINDINGS)))
+
+    def search_group(rows: pa.Table) -> pa.Table:
+        numbers = sorted({rows["shard"][0].as_py(), rows["other"][0].as_py()})
+        stored = [_by_length(rows.filter(pc.equal(rows["shard"], number))) for number in numbers]
+        return pa.Table.from_struct_array(pa.array(list(_search_pair(stored, numbers, search)), fields))
+
+    low, high = F.least("shard", "other"), F.greatest("shard", "other")
+    copied = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    paired = copied.withColumn("pair", F.shiftright(high * (high + 1), 1) + low)
+    return map_groups(paired, "pair", shards * (shards + 1) // 2, search_group, _FINDINGS)
+
+
+def _search_pair(stored: list[dict[int, pa.Table]], numbers: list[int], search: Search) -> Iterator[tuple]:
+    for length in stored[0].keys() & stored[-1].keys():
+        yield from _link_sides([shard[length] for shard in stored], numbers, search)
 
 
 def _link_sides(sides: list[pa.Table], numbers: list[int], search: Search) -> Iterator[tuple]:

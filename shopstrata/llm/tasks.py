@@ -7,7 +7,7 @@ from collections.abc import Callable
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -32,6 +32,15 @@ def locate(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+def can_locate(address: str) -> bool:
+    """Whether Arrow finds ``address``. It lacks some of Hadoop's file systems, and their settings and credentials."""
+    try:
+        system, path = locate(address)
+        return system.get_file_info(path).type != FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False
+
+
 def map_values(function: Callable, result_type: str, *columns: Column | str) -> Column:
     """The column of ``function(*values)``."""
     ship_library(SparkSession.active())

@@ -1,6 +1,8 @@
 """Embedding groups against all pairs."""
 
 import math
+import uuid
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -26,6 +28,16 @@ def shard():
     return Shard(vectors, Graph.build(vectors))
 
 
+@pytest.fixture(params=["plain", "spark-only"])
+def any_scratch(request, spark, tmp_path):
+    """A scratch folder under its plain address, or behind a Hadoop mount table, which Arrow cannot read."""
+    mount = f"scratch{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./shared", tmp_path.as_uri())
+    address = tmp_path.as_uri() if request.param == "plain" else f"viewfs://{mount}/shared"
+    with patch("shopstrata.sources.scratch.scratch_root", return_value=address):
+        yield
+
+
 def test_the_graph_has_shrinking_layers_of_distinct_links(shard):
     assert [layer.shape for layer in shard.graph.layers] == [(3000, 32), (187, 16), (11, 16)]
     for layer in shard.graph.layers:
@@ -47,6 +59,7 @@ def test_beams_widen_until_the_audit_passes(shard):
     assert hopeless.recall < 0.99 and hopeless.is_crowded.all()
 
 
+@pytest.mark.usefixtures("any_scratch")
 def test_pairs_chains_and_crowds_are_grouped_as_by_comparing_all_pairs(spark):
     random = np.random.default_rng(2)
     vectors = unit(random.normal(size=(1200, 32)))
@@ -65,6 +78,7 @@ def test_pairs_chains_and_crowds_are_grouped_as_by_comparing_all_pairs(spark):
     assert min(audit.recall for audit in audits) >= 0.98
 
 
+@pytest.mark.usefixtures("any_scratch")
 def test_odd_vectors_and_the_threshold(spark, tmp_path):
     loners = [None, None, [], [0.0, 0.0, 0.0], [0.0, -0.0, 0.0], [1.0, None, 0.0], [math.nan] * 3, [math.inf, 0.0, 0.0]]
     rows = [
@@ -82,5 +96,6 @@ def test_odd_vectors_and_the_threshold(spark, tmp_path):
     assert_same_rows(embeddings.run_near_duplicate_vectors(spark, data_folder(tmp_path, embeddings=rows)), expected)
 
 
+@pytest.mark.usefixtures("any_scratch")
 def test_an_empty_table_has_no_groups(spark):
     assert embeddings.near_duplicate_vectors(table(spark, "embeddings", [])).groups.collect() == []

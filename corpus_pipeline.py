@@ -7,6 +7,9 @@ every stage; the stages say what becomes of them.
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +17,11 @@ from pyspark.sql import functions as F
 
 from shopstrata.llm import mixing, packing, quality, secrets, simhash
 from shopstrata.llm.tables import read_table
-from shopstrata.sources.scratch import materialize_step
+from shopstrata.session import build_session
+from shopstrata.sources.scratch import materialize_step, temporary_scratch
+from shopstrata.sources.warehouse import Warehouse
+
+SEQUENCES_TABLE = "mart.training_sequences"
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +69,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_step(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def build(warehouse: Warehouse, data_dir: str, run_id: str) -> dict[str, int]:
+    """Publish each stage as ``staging.corpus_<stage>`` and then the padded sequences, and count the tables' rows.
+
+    Given the ``run_id`` of a build that stopped, this goes on after the last table that the build finished.
+    """
+    steps = {f"staging.corpus_{name}": stage for name, stage in STAGES}
+    steps[SEQUENCES_TABLE] = lambda spark, pieces, data_dir: packing.sequences(pieces)
+    spark, origin, counts = warehouse.spark, data_dir, {}
+    rows = read_table(spark, data_dir, "documents")
+    for table, step in steps.items():
+        label, stored = f"run {run_id} from {origin}", warehouse.version(table)
+        if stored is None or stored.label != label:
+            with temporary_scratch(spark):
+                warehouse.write(table, step(spark, rows, data_dir), label)
+        rows, origin = warehouse.read(table), f"{table} version {warehouse.version(table).number}"
+        counts[table] = rows.count()
+    return counts
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training sequences, and print how many rows each stage passed on."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("warehouse", help="folder for the stages' tables and the sequences")
+    parser.add_argument("--run-id", default=uuid.uuid4().hex, help="give the id of a stopped build to resume it")
+    args = parser.parse_args(argv)
+    print(f"run id: {args.run_id}", flush=True)
+    warehouse = Warehouse(build_session("corpus-pipeline"), args.warehouse)
+    for table, count in build(warehouse, args.corpus, args.run_id).items():
+        print(f"{table}: {count} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -39,6 +39,27 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, data_dir), pieces)
 
 
+def test_a_stopped_build_goes_on_after_its_last_finished_stage(spark, warehouse, tmp_path, monkeypatch, capsys):
+    data_dir = data_folder(tmp_path / "corpus", documents=DOCUMENTS, labels=LABELS)
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        patch.delenv("TOKENIZER_DIR")
+        corpus_pipeline.build(warehouse, data_dir, "monday")
+    assert len(warehouse.tables()) == 4
+
+    corpus_pipeline.main([data_dir, warehouse.root, "--run-id", "monday"])
+    assert [warehouse.version(name).number for name in warehouse.tables()] == [1] * 6
+    assert "staging.corpus_simhash_near_dedup: 61 rows" in capsys.readouterr().out
+    packed = warehouse.read(corpus_pipeline.SEQUENCES_TABLE).selectExpr("inline(arrays_zip(doc_ids, lengths))")
+    assert_same_rows(packed, corpus_pipeline.run(spark, data_dir).select("doc_id", "length").collect())
+
+
+def test_a_build_reuses_nothing_of_another_run(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    for run_id, documents in [("monday", CLEAN), ("tuesday", [])]:
+        counts = corpus_pipeline.build(warehouse, data_folder(tmp_path / "corpus", documents=documents), run_id)
+        assert [count > 0 for count in counts.values()] == [bool(documents)] * 2
+
+
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
 def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, rows):
     docs, data_dir = table(spark, "documents", rows), data_folder(tmp_path, labels=[])

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
 
+from pyarrow.fs import FileType
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ CHUNK_COLUMNS = """record_id string, record_type string, target_uri string, date
     content_type string, http_head binary, payload_bytes long, payload_digest string,
     chunk_no long, data binary, running_digest string, is_last boolean"""
 
+_ARCHIVE_COLUMNS = "archive string, records long, bytes long"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
@@ -99,21 +101,22 @@ def write_archives(
 ) -> DataFrame:
     """Write chunks in record order to ``.warc.gz`` files in a new or empty folder, and list these files.
 
-    A file gets its name only once it is complete. A task that is run again on the same rows writes the
-    same names, so a lost executor leaves no record twice. The file ``_SUCCESS`` marks a finished folder.
+    Tasks write hidden drafts, and only those of the attempts that Spark commits get their names. So a lost or
+    speculative attempt adds no record, in whatever order it got its rows. ``_SUCCESS`` marks a finished folder.
     """
     store = FileStore(chunks.sparkSession, folder)
     if store.exists(folder) and store.has_entry(folder, ""):
         raise FileExistsError(f"{folder} is not empty")
     store.make_folder(folder)
-    write = partial(_write_partition, store.qualified(folder), max_archive_bytes, level)
-    rows = chunks.select(*Header._fields, *Chunk._fields)
-    written = materialize(map_rows(rows, write, "archive string, records long, bytes long"), "archives")
+    address, rows = store.qualified(folder), chunks.select(*Header._fields, *Chunk._fields)
+    write = partial(_write_drafts, address, max_archive_bytes, level)
+    drafts = materialize(map_rows(rows, write, f"draft string, {_ARCHIVE_COLUMNS}"), "drafts")
+    written = materialize(map_rows(drafts, partial(_name_drafts, address), _ARCHIVE_COLUMNS), "archives")
     store.publish(f"{folder}/_SUCCESS", b"")
     return written
 
 
-def _write_partition(folder: str, max_archive_bytes: int, level: int, rows: Iterator[dict]) -> Iterator[tuple]:
+def _write_drafts(folder: str, max_archive_bytes: int, level: int, rows: Iterator[dict]) -> Iterator[tuple]:
     (system, root), fields = locate(folder), len(Header._fields)
     values = (tuple(row.values()) for row in rows)
     portions = encode_records(((Header(*row[:fields]), Chunk(*row[fields:])) for row in values), level)
@@ -126,8 +129,17 @@ def _write_partition(folder: str, max_archive_bytes: int, level: int, rows: Iter
                 records, size = records + ends_record, size + len(data)
                 if ends_record and size >= max_archive_bytes:
                     break
-        system.move(draft, f"{root}/{name}")
-        yield f"{folder}/{name}", records, size
+        yield draft, name, records, size
+
+
+def _name_drafts(folder: str, drafts: Iterator[dict]) -> Iterator[tuple]:
+    system, root = locate(folder)
+    for row in drafts:
+        target = f"{root}/{row['archive']}"
+        # An earlier attempt of this task may have got this far.
+        if system.get_file_info(target).type == FileType.NotFound:
+            system.move(row["draft"], target)
+        yield f"{folder}/{row['archive']}", row["records"], row["bytes"]
 
 
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

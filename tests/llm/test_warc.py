@@ -88,8 +88,13 @@ def test_a_task_that_dies_and_is_run_again_leaves_every_record_once(spark, tmp_p
     chunks = warc.page_chunks(table(spark, "pages", PAGES), CAPTURED)
     rows = [row.asDict() for row in chunks.collect()]
     with pytest.raises(InterruptedError):
-        list(warc._write_partition(tmp_path.as_uri(), 1000, 1, dying(rows)))
-    list(warc._write_partition(tmp_path.as_uri(), 1000, 1, iter(rows)))
+        list(warc._write_drafts(tmp_path.as_uri(), 1000, 1, dying(rows)))
+    # The second attempt cuts its files at other records, and is lost after it has written them all.
+    lost, committed = (list(warc._write_drafts(tmp_path.as_uri(), size, 1, iter(rows))) for size in (1, 1000))
+    assert len(lost) > len(committed)
+    drafts = [dict(zip(("draft", "archive", "records", "bytes"), draft)) for draft in committed]
+    for reached in (drafts[:1], drafts):
+        list(warc._name_drafts(tmp_path.as_uri(), iter(reached)))
     read = warc.read_archives(spark, str(tmp_path))
     assert_same_rows(read.select("record_id", "data"), chunks.select("record_id", "data"))
 

repair_double_loads: write each repaired table once

Symptom: A repair wrote every raw table twice and read it five times, however few of its rows were copies.
Evidence: On 0.07 GB (1.44 M raw rows) the query read 10,747,799 rows. The counted scratch table was scanned for the quarantine (1.41 M) and again to be rewritten (1.43 M), and the old tables were scanned once more for the figures before (1.44 M).
Fix: The one pass that counts copies now also takes the figures before, and writes rows without copies to files of their own, without sorting. The repaired table adopts those files, so only rows with copies are read again. The figures after are still counted from the stored tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 743 -> 517 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.71 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2002 -> 1444 s, shuffle 12.70 -> 12.70 GB, spill 0.00 -> 0.00 GB, read 29.79 -> 16.34 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 567 -> 530 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.68 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.decimals import MONEY, money_or_zero
-from shopstrata.operators.frames import union_all
+from shopstrata.operators.frames import literal_rows, union_all
 from shopstrata.plans.raw import load_reviews, writer
 from shopstrata.plans.staging import STAGING_TABLES, stage_all
-from shopstrata.session import concurrently
+from shopstrata.session import concurrently, set_defaults
 from shopstrata.sources import schemas
 from shopstrata.sources.reviews import clean_reviews
 from shopstrata.sources.schemas import TableSpec
@@ -20,6 +24,7 @@ from shopstrata.sources.warehouse import Warehouse
 # Address points have no key, and equal ones are separate addresses.
 REPAIRED = tuple(spec for spec in schemas.EXPORTS if spec != schemas.GEOLOCATION)
 _AMOUNTS = {raw_table(schemas.ORDER_ITEMS): "price", raw_table(schemas.PAYMENTS): "payment_value"}
+_BEFORE_COLUMNS = f"layer string, tabela string, rows_before long, amount_before {MONEY.simpleString()}"
 
 
 def copies_table(spec: TableSpec) -> str:
@@ -33,34 +38,64 @@ def repair_double_loads(warehouse: Warehouse) -> DataFrame:
     Returns each raw and staging table's rows, and its money where it has any, before and after. A second
     repair changes nothing. Marts are left for the next build.
     """
-    before = _figures(warehouse, "before")
-    concurrently(warehouse.spark, lambda spec: _remove_copies(warehouse, spec), REPAIRED)
+    with _unsorted_writes(warehouse.spark):
+        found = concurrently(warehouse.spark, lambda spec: _remove_copies(warehouse, spec), REPAIRED)
+    raw_before = literal_rows(warehouse.spark, found, _BEFORE_COLUMNS)
+    before = raw_before.unionByName(_figures(warehouse, "before", STAGING_TABLES))
     stage_all(warehouse, lambda spec: warehouse.read(raw_table(spec)))
     if cleaned := warehouse.version(raw_table(schemas.CLEAN_REVIEWS)):
         load_reviews(clean_reviews(warehouse.read(raw_table(schemas.REVIEWS))), writer(warehouse, cleaned.label))
-    both = before.join(_figures(warehouse, "after"), ["layer", "tabela"])
+    after = _figures(warehouse, "after", [*map(raw_table, REPAIRED), *STAGING_TABLES])
+    both = before.join(after, ["layer", "tabela"])
     return both.select("layer", "tabela", "rows_before", "rows_after", "amount_before", "amount_after")
 
 
-def _remove_copies(warehouse: Warehouse, spec: TableSpec) -> None:
-    rows, version = warehouse.read(raw_table(spec)), warehouse.version(raw_table(spec))
+def _remove_copies(warehouse: Warehouse, spec: TableSpec) -> tuple:
+    """Repair one raw table in one scan, and return its ``_BEFORE_COLUMNS`` as that scan found them.
+
+    Rows without copies are written apart from the others. The repaired table adopts their files, so
+    only rows with copies are read and written again.
+    """
+    table = raw_table(spec)
+    rows, version = warehouse.read(table), warehouse.version(table)
     counted = rows.groupBy(*rows.columns).count()
     # Of copies that came in several files, one from the first file stays.
     origin = [name for name in rows.columns if name not in spec.names]
     stays = F.row_number().over(Window.partitionBy(*spec.names).orderBy(*origin)) == 1 if origin else F.lit(True)
     counted = counted.withColumn("stays", stays).withColumn("copies", F.expr("count - int(stays)")).drop("count")
-    with temporary_scratch(warehouse.spark):
-        counted, removed = materialize_measuring(counted, "counted", F.sum("copies"))
+    counted = counted.withColumn("has_copies", F.col("copies") > 0)
+    stored = F.expr("copies + int(stays)")
+    measures = F.struct(F.sum("copies"), F.zeroifnull(F.sum(stored)), _amount(table, stored))
+    with temporary_scratch(warehouse.spark, warehouse.location(table)):
+        counted, (removed, *figures) = materialize_measuring(counted, "counted", measures, partition_by="has_copies")
         if removed:
-            copies = counted.where("copies > 0").drop("stays").hint("rebalance")
+            repeated = counted.where("has_copies").drop("has_copies")
+            copies = repeated.drop("stays").hint("rebalance")
             warehouse.write(copies_table(spec), copies, part=f"version-{version.number}")
-            warehouse.write(raw_table(spec), counted.where("stays").select(*rows.columns), version.label)
+            finished = [unquote(path) for path in counted.inputFiles() if path.split("/")[-2] == "has_copies=false"]
+            warehouse.write(table, repeated.where("stays").select(*rows.columns), version.label, adopt=finished)
+    return *table.split("."), *figures
+
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task fill two files at once. Spark sorts the task's rows as soon as it has this many open."""
+    unset = set_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"})
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
-def _figures(warehouse: Warehouse, moment: str) -> DataFrame:
+
+def _figures(warehouse: Warehouse, moment: str, tables: Iterable[str]) -> DataFrame:
     def of(table: str) -> DataFrame:
-        amount = money_or_zero(F.sum(_AMOUNTS[table])) if table in _AMOUNTS else F.lit(None).cast(MONEY)
-        figures = warehouse.read(table).agg(*map(F.lit, table.split(".")), F.count("*"), amount)
+        figures = warehouse.read(table).agg(*map(F.lit, table.split(".")), F.count("*"), _amount(table))
         return figures.toDF("layer", "tabela", f"rows_{moment}", f"amount_{moment}")
 
-    return union_all(map(of, [*map(raw_table, REPAIRED), *STAGING_TABLES]))
+    return union_all(map(of, tables))
+
+
+def _amount(table: str, weight: Column | int = 1) -> Column:
+    """Aggregate: the table's money, with each row counted ``weight`` times; null for a table without money."""
+    return money_or_zero(F.sum(F.col(_AMOUNTS[table]) * weight)) if table in _AMOUNTS else F.lit(None).cast(MONEY)

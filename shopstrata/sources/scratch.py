@@ -44,9 +44,12 @@ def application_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Discard what this thread materialises inside the block, for a step that ends in a stored table."""
-    parent = application_folder(spark)
+def temporary_scratch(spark: SparkSession, parent: str | None = None) -> Iterator[None]:
+    """Discard what this thread materialises inside the block, for a step that ends in a stored table.
+
+    It all goes to a new folder. Have that made in a table's location, as ``parent``, if the table is to adopt files.
+    """
+    parent = parent or application_folder(spark)
     with FileStore(spark, parent).temporary_folder(parent) as folder:
         token = _step_folder.set(folder)
         try:
@@ -55,13 +58,15 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
-def materialize(rows: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
-    """Write ``rows`` once and read them back.
+def materialize(
+    rows: DataFrame, purpose: str, options: dict[str, str] | None = None, partition_by: str | None = None
+) -> DataFrame:
+    """Write ``rows`` once, with a subfolder for each value of ``partition_by`` if given, and read them back.
 
     This cuts the lineage, pins anything non-deterministic, and gives Spark the table's true size
     when it decides whether a later join may broadcast it.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, purpose), options)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose), options, partition_by)
 
 
 def materialize_step(spark: SparkSession, purpose: str, step: Callable[[], DataFrame]) -> DataFrame:
@@ -71,15 +76,19 @@ def materialize_step(spark: SparkSession, purpose: str, step: Callable[[], DataF
         return _store(step(), folder)
 
 
-def _store(rows: DataFrame, folder: str, options: dict[str, str] | None = None) -> DataFrame:
-    rows.write.options(**(options or {})).parquet(folder)
+def _store(
+    rows: DataFrame, folder: str, options: dict[str, str] | None = None, partition_by: str | None = None
+) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_measuring(
+    rows: DataFrame, purpose: str, measure: Column, partition_by: str | None = None
+) -> tuple[DataFrame, Any]:
     """:func:`materialize`, plus the value of one aggregate taken during the write."""
     observation = Observation()
-    written = materialize(rows.observe(observation, measure.alias("measure")), purpose)
+    written = materialize(rows.observe(observation, measure.alias("measure")), purpose, partition_by=partition_by)
     return written, observation.get["measure"]
 
 

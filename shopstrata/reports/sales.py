sales_rollup: stop shuffling every customer once per level

Symptom: The rollup shuffled 121 MB for 44 MB of input.
Evidence: The distinct count of customers ran after the rows were expanded to four levels, so 225,330 orders became 887,462 shuffled rows with a customer id each. That stage wrote 44 MB and had the largest task memory, 113 MB.
Fix: Sales are summed per customer, state and month first. A window marks the level from which a row is its customer's first in its group, and the rollup only adds up those marks. However many orders a customer has, the window gets one row per state and month.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 285 -> 297 s, shuffle 1.25 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.47 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 327 -> 210 MB; at 6 GB of input CPU 766 -> 550 s, shuffle 7.53 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.80 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 654 -> 419 MB; with hot keys, at 1 GB of input CPU 275 -> 256 s, shuffle 1.25 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.47 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 327 -> 210 MB.

@@ -14,6 +14,8 @@ from shopstrata.operators.joins import COPIES
 from shopstrata.operators.summaries import top_per_group, with_growth, with_share
 from shopstrata.sources.tables import Tables
 
+_ROLLUP_KEYS = ("macro_region", "estado", "ano_mes")
+
 
 def _weighted_revenue() -> Column:
     return money_or_zero(F.sum(F.col("price") * F.col(COPIES)))
@@ -110,31 +112,52 @@ def sales_rollup(staged: DataFrame, items: DataFrame, regions: DataFrame) -> Dat
 
     Repeated rows count once. Customers are counted afresh at each level, so they need not add up.
     """
-    delivered = views.distinct_orders(staged.where(views.is_delivered()), "cliente_id", "estado", "data_compra")
+    dated = staged.where(views.is_delivered()).withColumn("ano_mes", month_of("data_compra"))
+    delivered = views.distinct_orders(dated, "cliente_id", "estado", "ano_mes")
     baskets = (
         views.distinct_items(items, "price")
         .groupBy("order_id")
         .agg(F.count("*").alias("items"), F.sum("price").alias("revenue"))
     )
-    sales = views.with_region(delivered.join(baskets, "order_id"), regions)
-    return _roll_up(sales, F.count("*"), F.sum("items"), money_or_zero(F.sum("revenue")))
+    # Summed up first, so that the window gets few rows of a customer, however many orders there are.
+    bought = (
+        delivered.join(baskets, "order_id")
+        .groupBy("cliente_id", "estado", "ano_mes")
+        .agg(F.count("*").alias("orders"), F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
+    )
+    sales = views.with_region(bought, regions).withColumn("new_from", _level_of_first_appearance())
+    # A distinct count would shuffle every customer once for each level.
+    customers = F.count(F.when(F.col("new_from") <= _level(), F.col("cliente_id")))
+    return _roll_up(sales, F.sum("orders"), customers, F.sum("items"), money_or_zero(F.sum("revenue")))
 
 
 def roll_up_lines(sold: DataFrame, regions: DataFrame) -> DataFrame:
     """Like :func:`sales_rollup`, for weighted delivered items, among which an order may have several customers."""
-    return _roll_up(views.with_region(sold, regions), F.count_distinct("order_id"), F.sum(COPIES), _weighted_revenue())
+    sales = views.with_region(sold, regions).withColumn("ano_mes", month_of("data_compra"))
+    orders, customers = F.count_distinct("order_id"), F.count_distinct("cliente_id")
+    return _roll_up(sales, orders, customers, F.sum(COPIES), _weighted_revenue())
+
+
+def _level_of_first_appearance() -> Column:
+    """The coarsest level at which a row is its customer's first in its group; it is so at all finer levels too."""
+    history = Window.partitionBy("cliente_id").orderBy(*_ROLLUP_KEYS)
+    first = F.when(F.row_number().over(history) == 1, 0)
+    for level, key in enumerate(_ROLLUP_KEYS, start=1):
+        first = first.when(~F.lag(key).over(history).eqNullSafe(F.col(key)), level)
+    return first
+
+
+def _level() -> Column:
+    return len(_ROLLUP_KEYS) - F.bit_count(F.grouping_id())
 
 
-def _roll_up(sales: DataFrame, orders: Column, items: Column, revenue: Column) -> DataFrame:
-    keys, customers = ["macro_region", "estado", "ano_mes"], F.count_distinct("cliente_id")
+def _roll_up(sales: DataFrame, orders: Column, customers: Column, items: Column, revenue: Column) -> DataFrame:
     measures = {"qtd_pedidos": orders, "qtd_clientes": customers, "qtd_vendida": items, "receita_total": revenue}
-    level = (len(keys) - F.bit_count(F.grouping_id())).alias("level")
     return (
-        sales.withColumn("ano_mes", month_of("data_compra"))
-        .rollup(*keys)
-        .agg(level, *[measure.alias(name) for name, measure in measures.items()])
+        sales.rollup(*_ROLLUP_KEYS)
+        .agg(_level().alias("level"), *[measure.alias(name) for name, measure in measures.items()])
         .withColumn("ano_mes", month_label("ano_mes"))
-        .select("level", *keys, *measures)
+        .select("level", *_ROLLUP_KEYS, *measures)
     )
 
 

@@ -81,6 +81,39 @@ def test_the_rollup_adds_up_everything_but_customers(answer):
     ]
 
 
+def test_the_rollup_counts_a_customer_once_in_each_group_and_a_nameless_one_never(answer):
+    bought = [
+        *[("ana", "AA", month) for month in (1, 1, 2)],
+        *[("ana", state, 1) for state in ("BB", "ZZ", None)],
+        *[("bia", None, month) for month in (1, 2)],
+        *[(None, state, 1) for state in ("AA", "CC")],
+    ]
+    tables = {
+        "customers": [(f"c{n}", person, None, None, state) for n, (person, state, _) in enumerate(bought)],
+        "orders": [(f"o{n}", f"c{n}", "delivered", f"2018-0{month}-01") for n, (*_, month) in enumerate(bought)],
+        "order_items": [(f"o{n}", 1, "p", "s", None, person and "1.00") for n, (person, *_) in enumerate(bought)],
+        "state_regions": [("AA", "south"), ("BB", "south"), ("CC", "north")],
+    }
+    assert answer("sales_rollup", **twice(tables)) == [
+        "0|None|None|None|10|2|10|8.00",
+        "1|north|None|None|1|0|1|0.00",
+        "1|south|None|None|5|1|5|4.00",
+        "1|unknown|None|None|4|2|4|4.00",
+        "2|north|CC|None|1|0|1|0.00",
+        "2|south|AA|None|4|1|4|3.00",
+        "2|south|BB|None|1|1|1|1.00",
+        "2|unknown|None|None|3|2|3|3.00",
+        "2|unknown|ZZ|None|1|1|1|1.00",
+        "3|north|CC|2018-01|1|0|1|0.00",
+        "3|south|AA|2018-01|3|1|3|2.00",
+        "3|south|AA|2018-02|1|1|1|1.00",
+        "3|south|BB|2018-01|1|1|1|1.00",
+        "3|unknown|None|2018-01|2|2|2|2.00",
+        "3|unknown|None|2018-02|1|1|1|1.00",
+        "3|unknown|ZZ|2018-01|1|1|1|1.00",
+    ]
+
+
 def test_an_order_is_open_until_the_eve_of_its_delivery_and_overdue_after_its_promised_day(answer):
     def order(key, status, bought, delivered, promised=None):
         return key, key, status, f"{bought} 23:00:00", None, None, f"{delivered} 01:00:00", promised

@@ -81,6 +81,13 @@ def test_orders_and_customers_are_shuffled_once_each(spark, odd_dir, plan_of, jo
         assert plan_of(job(spark, odd_dir)).count("Exchange hashpartitioning(customer_id") == 2
 
 
+def test_the_rollup_does_not_shuffle_its_customers_once_for_each_level(spark, odd_dir, plan_of):
+    with settings(spark, LARGE_TABLES):
+        after_expansion, _ = plan_of(sales.run_sales_rollup(spark, odd_dir)).split("Expand")
+    (shuffle,) = re.findall("Exchange.*", after_expansion)
+    assert "cliente_id" not in shuffle
+
+
 def test_only_the_hot_keys_of_two_tables_take_the_splittable_join(spark, plan_of):
     facts = spark.range(9000).selectExpr("CASE id % 6 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key", "id AS fact")
     dimension = spark.range(9000).selectExpr("if(id % 3 = 1, 2, id) AS key", "id % 2 AS label")

sales_rollup: shuffle the order items once

Symptom: The rollup still shuffled 101 MB for 44 MB of input, and every item crossed the network twice.
Evidence: Items were shuffled by all their columns to drop repeats (15 MB, 360,860 rows), and again by order to be summed (14 MB, 331,894 rows).
Fix: Items are shuffled by order once, and one sort serves the removal of repeats, the totals and the join. Huge orders are found from a sample of the ids and keep the two-step plan, so that none lands in one task. Every item is still counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 285 -> 297 s, shuffle 1.25 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.47 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 327 -> 210 MB; at 6 GB of input CPU 766 -> 550 s, shuffle 7.53 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.80 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 654 -> 419 MB; with hot keys, at 1 GB of input CPU 275 -> 256 s, shuffle 1.25 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.47 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 327 -> 210 MB.

@@ -114,11 +114,7 @@ def sales_rollup(staged: DataFrame, items: DataFrame, regions: DataFrame) -> Dat
     """
     dated = staged.where(views.is_delivered()).withColumn("ano_mes", month_of("data_compra"))
     delivered = views.distinct_orders(dated, "cliente_id", "estado", "ano_mes")
-    baskets = (
-        views.distinct_items(items, "price")
-        .groupBy("order_id")
-        .agg(F.count("*").alias("items"), F.sum("price").alias("revenue"))
-    )
+    baskets = views.item_totals(items, ["price"], {"items": F.count("*"), "revenue": F.sum("price")})
     # Summed up first, so that the window gets few rows of a customer, however many orders there are.
     bought = (
         delivered.join(baskets, "order_id")

@@ -7,14 +7,17 @@ The *distinct* views count every record once. Output columns keep their Portugue
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import Period, days_between
 from shopstrata.functions.reviews import valid_score
 from shopstrata.operators.joins import COPIES, lookup, weight_of, weighted_join, weighted_table_join
+from shopstrata.operators.skew import MAX_GROUP_ROWS, by_group_size
+from shopstrata.operators.summaries import top_per_group
 
 DELIVERED = "delivered"
 CANCELED = "canceled"
@@ -86,11 +89,48 @@ def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
     return orders.select("order_id", *columns).dropDuplicates(["order_id"])
 
 
-def distinct_items(items: DataFrame, *columns: str) -> DataFrame:
-    """One row per unit sold: ``order_id`` and ``columns``."""
+def distinct_items(items: DataFrame, *columns: str, by_order: bool = False) -> DataFrame:
+    """One row per unit sold: ``order_id`` and ``columns``.
+
+    With ``by_order`` the rows come out partitioned by order and sorted by it and ``columns``, which spares
+    windows and joins on the order their shuffle and sort. All items of an order then meet in one task.
+    """
+    if by_order:
+        units = items.select("order_id", *columns, "order_item_id").repartition("order_id")
+        return top_per_group(units, units.columns, ["order_id"], 1, "_copy").select("order_id", *columns)
     return items.select("order_id", "order_item_id", *columns).distinct().drop("order_item_id")
 
 
+def item_totals(
+    items: DataFrame,
+    columns: Sequence[str],
+    totals: Mapping[str, Column],
+    per: Sequence[str] = (),
+    max_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """One row per order and ``per``, with the aggregates ``totals`` over the ``columns`` of its distinct items.
+
+    The items are shuffled once, by order. Only orders of about ``max_rows`` rows or more are first spread
+    over all tasks.
+    """
+    keys = ["order_id", *per]
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        # The rows are sorted already. A window streams them, where grouping would fill hash tables and sort again.
+        group = Window.partitionBy(*keys).orderBy(*columns)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        units = distinct_items(rows, *per, *columns, by_order=True)
+        measures = [total.over(whole).alias(name) for name, total in totals.items()]
+        totalled = units.select(*keys, *measures, F.row_number().over(group).alias("_unit"))
+        return totalled.where("_unit = 1").drop("_unit")
+
+    def huge(rows: DataFrame) -> DataFrame:
+        units = distinct_items(rows, *per, *columns)
+        return units.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+
+    return by_group_size(items, "order_id", ordinary, huge, max_rows)
+
+
 def distinct_payments(payments: DataFrame, *columns: str) -> DataFrame:
     """One row per payment: its key and ``columns``."""
     return payments.select("order_id", "payment_sequential", *columns).distinct()

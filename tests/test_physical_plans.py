@@ -88,6 +88,29 @@ def test_the_rollup_does_not_shuffle_its_customers_once_for_each_level(spark, od
     assert "cliente_id" not in shuffle
 
 
+def test_the_rollup_shuffles_items_and_delivered_orders_by_order_once_each(spark, odd_dir, plan_of):
+    with settings(spark, LARGE_TABLES):
+        assert plan_of(sales.run_sales_rollup(spark, odd_dir)).count("Exchange hashpartitioning(order_id") == 2
+
+
+def test_item_totals_take_one_shuffle_one_sort_and_no_hash_table(spark, odd_dir, plan_of):
+    totals = views.item_totals(Tables(spark, odd_dir).items, ["price"], {"revenue": F.sum("price")}, per=["seller_id"])
+    assert re.findall("Exchange|Sort|HashAggregate", plan_of(totals)) == ["Sort", "Exchange"]
+
+
+def test_item_totals_set_huge_orders_apart_and_count_only_equal_rows_once(spark, plan_of):
+    items = spark.range(9000).selectExpr(
+        "CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 101 END AS order_id",
+        "nullif(id % 4, 0) AS order_item_id",
+        "nullif(id % 3, 0) AS seller_id",
+        "nullif(id % 7, 0) AS price",
+    )
+    totals = {"items": F.count("*"), "revenue": F.sum("price")}
+    totalled = views.item_totals(items, ["price"], totals, per=["seller_id"], max_rows=500)
+    assert "Union" in plan_of(totalled)
+    assert_same_rows(totalled, items.distinct().groupBy("order_id", "seller_id").agg(*totals.values()))
+
+
 def test_only_the_hot_keys_of_two_tables_take_the_splittable_join(spark, plan_of):
     facts = spark.range(9000).selectExpr("CASE id % 6 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key", "id AS fact")
     dimension = spark.range(9000).selectExpr("if(id % 3 = 1, 2, id) AS key", "id % 2 AS label")

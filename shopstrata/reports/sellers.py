seller_scorecard: shuffle the order items once

Symptom: The scorecard shuffled 109 MB for 47 MB of input.
Evidence: Order and seller ids crossed the network three times: to drop repeated items (27 MB), to sum them per order and seller (27 MB), and to join them to the orders (22 MB).
Fix: The totals per order and seller come from one shuffle by order, whose sort serves the join too. Huge orders are still spread over all tasks first, and nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 232 -> 208 s, shuffle 1.12 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.31 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 608 -> 584 s, shuffle 6.84 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.87 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 236 -> 299 s, shuffle 1.08 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.31 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -52,11 +52,8 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame, re
     Repeated rows count once, and an order with several sellers counts for each. A handover is late
     if it missed any of the seller's deadlines in the order; an order's score is its lowest.
     """
-    shipments = (
-        views.distinct_items(items, "seller_id", "price", "shipping_limit_date")
-        .groupBy("order_id", "seller_id")
-        .agg(F.count("*").alias("items"), F.sum("price").alias("revenue"), F.min("shipping_limit_date").alias("due"))
-    )
+    totals = {"items": F.count("*"), "revenue": F.sum("price"), "due": F.min("shipping_limit_date")}
+    shipments = views.item_totals(items, ["price", "shipping_limit_date"], totals, per=["seller_id"])
     outcomes = views.distinct_orders(views.named_orders(orders), "status", "data_envio")
     outcomes = outcomes.join(views.order_scores(reviews), "order_id", "left")
     figures = (

@@ -68,6 +68,22 @@ def test_the_scorecard_counts_a_shared_order_for_each_seller_and_a_handover_on_t
     assert answer("seller_scorecard", **twice(tables)) == expected
 
 
+def test_the_scorecard_counts_different_items_under_one_key_and_none_without_an_order_or_seller(answer):
+    tables = {
+        "sellers": [("s1",), (None,)],
+        "orders": [("o1", "c", None, None, None, "2018-01-02"), (None, "c", "canceled")],
+        "order_items": [
+            ("o1", 1, "p", "s1", None, "1.00"),
+            ("o1", 1, "p", "s1", "2018-01-01", "2.00"),
+            ("o1", None, "p", "s1", None, None),
+            ("o1", 2, "p", None, None, "4.00"),
+            (None, 1, "p", "s1", None, "8.00"),
+        ],
+        "reviews": [("r1", None, "1")],
+    }
+    assert answer("seller_scorecard", **twice(tables)) == ["None|0|0|0.00|0|0|None", "s1|1|3|3.00|0|1|None"]
+
+
 def test_the_rollup_adds_up_everything_but_customers(answer):
     assert answer("sales_rollup", **twice(shop.TABLES)) == [
         "0|None|None|None|4|3|5|45.01",

@@ -9,7 +9,7 @@ from shopstrata import views
 from shopstrata.jobs import all_jobs
 from shopstrata.operators.joins import lookup, weighted_join, weighted_table_join
 from shopstrata.operators.skew import measured_join
-from shopstrata.reports import questions, sales
+from shopstrata.reports import questions, sales, sellers
 from shopstrata.sources.tables import Tables
 from tests.support import assert_same_rows, settings
 
@@ -93,6 +93,13 @@ def test_the_rollup_shuffles_items_and_delivered_orders_by_order_once_each(spark
         assert plan_of(sales.run_sales_rollup(spark, odd_dir)).count("Exchange hashpartitioning(order_id") == 2
 
 
+def test_the_scorecard_shuffles_its_items_once(spark, odd_dir, plan_of):
+    with settings(spark, LARGE_TABLES):
+        plan = plan_of(sellers.run_seller_scorecard(spark, odd_dir))
+    # One each for the items, the orders, the reviews and the scored orders.
+    assert plan.count("Exchange hashpartitioning(order_id") == 4
+
+
 def test_item_totals_take_one_shuffle_one_sort_and_no_hash_table(spark, odd_dir, plan_of):
     totals = views.item_totals(Tables(spark, odd_dir).items, ["price"], {"revenue": F.sum("price")}, per=["seller_id"])
     assert re.findall("Exchange|Sort|HashAggregate", plan_of(totals)) == ["Sort", "Exchange"]
